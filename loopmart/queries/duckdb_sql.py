@@ -1,8 +1,9 @@
 """The results of the ready-made jobs stated as plain SQL, to check the Spark jobs against.
 
 Each file in ``sql`` holds one DuckDB query over the input tables, written for clarity and not for
-speed. It may select from other files by their names. DuckDB divides decimals in floating point, so
-two shorthands stand for exact results with halves away from zero:
+speed. It may select from other files by their names, and a line ``-- raw_readings := other`` makes
+all of them read another file in place of that input table. DuckDB divides decimals in floating
+point, so two shorthands stand for exact results with halves away from zero:
 
 - ``exact_ratio(n, d, p, s)``: the integers n over d, as a decimal(p, s)
 - ``exact_mean(column, p, s)``: the mean of a decimal column, as a decimal(p, s)
@@ -29,6 +30,9 @@ def sql_for(name: str) -> str:
 
 def _gather(name: str, parts: dict[str, str]) -> None:
     text = (_FOLDER / f"{name}.sql").read_text()
+    for table, stand_in in re.findall(r"^-- (\w+) := (\w+)$", text, re.MULTILINE):
+        _gather(stand_in, parts)
+        parts[table] = f"SELECT * FROM {stand_in}\n"
     for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
         if used not in parts and has_sql(used):
             _gather(used, parts)

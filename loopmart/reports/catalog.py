@@ -1,0 +1,38 @@
+"""The reports that a stored warehouse can answer, by name."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from loopmart.reports import dashboard, estimates, special_days, trends
+from loopmart.reports.views import VIEWS, bottlenecks
+from loopmart.warehouse.store import Star
+
+Report = Callable[[Star], DataFrame]
+
+
+def _from_view(view: str, summarise: Callable[[DataFrame], DataFrame]) -> Report:
+    return lambda star: summarise(VIEWS[view](star))
+
+
+REPORTS: dict[str, Report] = {
+    **VIEWS,
+    "delay_by_day_of_month": _from_view("day_vs_night", dashboard.delay_by_day_of_month),
+    "weekday_heatmap": _from_view("day_vs_night", dashboard.weekday_heatmap),
+    "weekend_split": _from_view("day_vs_night", dashboard.weekend_split),
+    "holiday_weekday_baseline": _from_view(
+        "holiday_vs_normal", special_days.holiday_weekday_baseline
+    ),
+    "delay_outlier_days": _from_view("holiday_vs_normal", special_days.delay_outlier_days),
+    "top_bottlenecks": lambda star: dashboard.top_bottlenecks(
+        bottlenecks(star.daily, star.stations, star.districts)
+    ),
+    "freeway_hour_heatmap": lambda star: dashboard.freeway_hour_heatmap(star.facts, star.districts),
+    "district_hours": lambda star: dashboard.district_hours(star.facts),
+    "delay_subtotals": lambda star: dashboard.delay_subtotals(star.daily, star.districts),
+    "yearly_delay": lambda star: trends.yearly_delay(star.facts),
+    "station_recovery": lambda star: trends.station_recovery(star.daily),
+    "rolling_delay_trend": lambda star: trends.rolling_delay_trend(star.daily),
+    "delay_concentration": lambda star: trends.delay_concentration(star.facts),
+    "delay_percentiles": lambda star: estimates.delay_percentiles(star.facts),
+}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopmart.operators.materialize import cached
+from loopmart.operators.materialize import checkpoint
 from loopmart.operators.merge import upsert
 from loopmart.schemas import LINEAGE, READING_VALUES
 from loopmart.sources.tables import SnapshotTable
@@ -65,5 +65,4 @@ class StatusBoardStream:
 
     def _publish(self, changed: DataFrame) -> None:
         # The upsert reads its source twice, and the state must be updated only once.
-        with cached(changed):
-            self._board.write(upsert(self._board.read(), changed, ["station_id"]))
+        self._board.write(upsert(self._board.read(), checkpoint(changed), ["station_id"]))
