@@ -60,7 +60,10 @@ class DelayModel:
 
     def _time_lost(self, factor: str) -> str:
         shortfall = f"({self._free_flow} - {_SPEED}) * {self._length} * {factor}"
-        return f"greatest(try_divide({shortfall}, {self._free_flow} * {_SPEED}), 0)"
+        lost = f"greatest(try_divide({shortfall}, {self._free_flow} * {_SPEED}), 0)"
+        # Most hours flow freely, and decimal division is the costliest step of a report.
+        flows_freely = f"{_SPEED} >= {self._free_flow} AND {self._length} >= 0 AND {factor} >= 0"
+        return f"IF({flows_freely}, 0, {lost})"
 
 
 STANDARD_DELAY = DelayModel()

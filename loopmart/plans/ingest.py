@@ -1,16 +1,18 @@
 """Copying landed files into raw staging, with bad lines set aside in the quarantine."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date, wall_clock
+from loopmart.plans.concurrency import run_together
 from loopmart.schemas import FILE_LISTING
 from loopmart.sources.layouts import HOURLY, LAYOUTS, Layout
 from loopmart.sources.lines import split_rejects
 from loopmart.sources.tables import literal_table
-from loopmart.sources.text_files import parsed_files, scan_files
+from loopmart.sources.text_files import parse_files, scan_files
 from loopmart.warehouse.facts import stamp
 from loopmart.warehouse.store import Warehouse
 
@@ -25,21 +27,20 @@ def ingest_files(
 
     Until the files are recorded, doing this again replaces whatever the batch stored before.
     """
+    spark = warehouse.spark
     # Spark plans a scan from a list of paths, so the names have to be gathered. No content is.
     chosen = files.select(*FILE_LISTING).collect()
-    for layout in LAYOUTS:
-        sizes = {
-            name: size for name, size, _ in chosen if name.startswith(f"{layout.kind}/")
-        }
-        if not sizes:
-            continue
-        spread = any(name.endswith(".gz") and sizes[name] > LARGE_GZIP_BYTES for name in sizes)
-        with parsed_files(scan_files(warehouse.spark, landing, sizes), layout, spread) as lines:
+
+    def ingest(layout: Layout) -> None:
+        sizes = {name: size for name, size, _ in chosen if name.startswith(f"{layout.kind}/")}
+        if sizes:
+            spread = any(name.endswith(".gz") and sizes[name] > LARGE_GZIP_BYTES for name in sizes)
+            lines = parse_files(scan_files(spark, landing, sizes), layout, spread)
             store_lines(warehouse, lines, layout, batch_id, run_ts)
+
+    run_together(spark, *[partial(ingest, layout) for layout in LAYOUTS])
     if chosen:
-        record_loaded(
-            warehouse, literal_table(warehouse.spark, chosen, FILE_LISTING), batch_id, run_ts
-        )
+        record_loaded(warehouse, literal_table(spark, chosen, FILE_LISTING), batch_id, run_ts)
 
 
 def store_lines(
@@ -49,10 +50,14 @@ def store_lines(
     accepted, rejected = split_rejects(parsed, layout)
     rows = with_lineage(accepted, batch_id, run_ts)
     if layout is HOURLY:
-        warehouse.raw_readings.replace_partitions(rows.withColumn("sample_date", sample_date()))
+        table, rows = warehouse.raw_readings, rows.withColumn("sample_date", sample_date())
     else:
-        warehouse.raw_inventory.replace_partitions(rows)
-    quarantine_lines(warehouse, rejected, layout, batch_id, run_ts)
+        table = warehouse.raw_inventory
+    run_together(
+        warehouse.spark,
+        lambda: table.replace_partitions(rows),
+        lambda: quarantine_lines(warehouse, rejected, layout, batch_id, run_ts),
+    )
 
 
 def quarantine_lines(

@@ -9,6 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from loopmart.plans import batch as steps
+from loopmart.plans.concurrency import run_together
 from loopmart.plans.ingest import ingest_files
 from loopmart.sources.landing import (
     LOAD_MEMORY,
@@ -26,8 +27,7 @@ class Step(Enum):
     """What a load stores, in order."""
 
     RAW = "raw"
-    STAGING = "staging"
-    DIMENSIONS = "dimensions"
+    STAGING_AND_DIMENSIONS = "staging and dimensions"
     FACTS = "facts"
     ROLLUP = "rollup"
 
@@ -106,10 +106,12 @@ def _run_steps(
     batch = steps.stored_batch(warehouse, batch_id, run_ts)
     if not batch.sample_dates and not warehouse.raw_inventory.has_partition(batch_id):
         return
-    steps.stage_readings(warehouse, batch)
-    yield Step.STAGING
-    steps.merge_dimensions(warehouse, batch)
-    yield Step.DIMENSIONS
+    run_together(
+        warehouse.spark,
+        lambda: steps.stage_readings(warehouse, batch),
+        lambda: steps.merge_dimensions(warehouse, batch),
+    )
+    yield Step.STAGING_AND_DIMENSIONS
     steps.append_facts(warehouse, batch, steps.staged_readings(warehouse, batch))
     yield Step.FACTS
     steps.refresh_rollup(warehouse, batch)

@@ -2,7 +2,8 @@
 
 Spark's CSV reader does not fit these files: it knows one null token, treats the per-lane fields
 as damage, accepts exponents and cannot say which field failed. So lines are split and cast with
-built-in expressions.
+built-in expressions. One pattern recognises the usual, tidy line, which only needs splitting.
+Other lines are first tidied field by field.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 from loopmart.sources.layouts import Layout
 
 _NULL_TOKENS = "('', 'NULL', 'null')"
-_NUMBER = r"r'\A *[+-]?(?:\d++\.?\d*+|\.\d++) *\z'"
-_TIME = r"r'\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:[0-5]\d\z'"
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++) *"
+_TIME = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:[0-5]\d"
+
+# Takes the place of a number or time that is not even written like one.
+_UNREADABLE = "'?'"
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -23,10 +28,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     file whose name lacks the date it needs fail with NO_EDITION_DATE at position 0.
     """
     carried = lines.columns
-    texts = [
-        f"IF(get(_cells, {index}) IN {_NULL_TOKENS}, NULL, get(_cells, {index})) AS _{name}"
-        for index, name in enumerate(layout.fields)
-    ]
+    texts = [f"nullif(get(_cells, {no}), '') AS _{name}" for no, name in enumerate(layout.fields)]
     values = {name: _typed(name, layout) for name in layout.fields}
     faults = dict(enumerate((_fault(name, layout) for name in layout.fields), start=1))
     if layout.dated_by_name:
@@ -56,19 +58,45 @@ def split_rejects(parsed: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
 
 
 def _cells(layout: Layout) -> Column:
-    """The line's fields without their quotes. A field with broken quoting is taken as it stands."""
-    delimiter = layout.delimiter
-    quoted = '"[^"]*+(?:""[^"]*+)*+"'
-    cell = f"({quoted}|[^{delimiter}]*+){delimiter}"
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    """The line's fields as text that Spark's casts read correctly, and '' for null.
+
+    A field with broken quoting is taken as it stands, up to the next delimiter.
+    """
+    delimiter, types = layout.delimiter, list(layout.fields.values())
+    tidy_line = delimiter.join(_tidy_pattern(sql_type, delimiter) for sql_type in types)
+    any_cell = f"({_QUOTED}|[^{delimiter}]*+){delimiter}"
+    cells = f"slice(regexp_extract_all(line_text || '{delimiter}', r'{any_cell}'), 1, {len(types)})"
+    inside_quotes = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    unquoted = f"transform({cells}, cell -> IF({_is('cell', _QUOTED)}, {inside_quotes}, cell))"
+    by_position = " ".join(f"WHEN no = {no} THEN {_tidied(kind)}" for no, kind in enumerate(types))
     return F.expr(
-        rf"""IF(contains(line_text, '"'),
-                transform(regexp_extract_all(line_text || '{delimiter}', r'{cell}'),
-                          cell -> IF(cell RLIKE r'\A{quoted}\z', {unquoted}, cell)),
-                split(line_text, '{delimiter}', {len(layout.fields) + 1}))"""
+        rf"""IF(line_text RLIKE r'\A{tidy_line}(?:{delimiter}|\z)',
+                split(line_text, '{delimiter}', {len(types) + 1}),
+                transform({unquoted},
+                          (cell, no) -> CASE WHEN cell IN {_NULL_TOKENS} THEN '' {by_position} END))"""
     )
 
 
+def _tidy_pattern(sql_type: str, delimiter: str) -> str:
+    """Matches fields that need no tidying."""
+    if sql_type == "string":
+        return f'(?!NULL|null)[^"{delimiter}]*+'
+    if sql_type == "timestamp_ntz":
+        return _TIME
+    return r"(?:-?\d++)?+(?:\.\d++)?+" if sql_type.startswith("decimal") else r"\d*+"
+
+
+def _tidied(sql_type: str) -> str:
+    """Any unquoted, non-null ``cell`` in tidy form. Integers are rounded like other numbers."""
+    if sql_type == "string":
+        return "cell"
+    if sql_type == "timestamp_ntz":
+        return f"IF({_is('cell', _TIME)}, cell, {_UNREADABLE})"
+    whole = "coalesce(STRING(try_cast(cell AS DECIMAL(38,0))), cell)"
+    number = "cell" if sql_type.startswith("decimal") else whole
+    return f"IF({_is('cell', _NUMBER)}, {number}, {_UNREADABLE})"
+
+
 def _typed(name: str, layout: Layout) -> str:
     """The value of a field, null if its text is missing or unusable."""
     text, sql_type = f"_{name}", layout.fields[name]
@@ -76,24 +104,25 @@ def _typed(name: str, layout: Layout) -> str:
         return f"IF(length({text}) <= {layout.max_characters[name]}, {text}, NULL)"
     if sql_type == "timestamp_ntz":
         day = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"
-        time = f"try_cast({day} || substr({text}, 11) AS TIMESTAMP_NTZ)"
-        return f"IF({text} RLIKE {_TIME}, {time}, NULL)"
-    # Integers go through a decimal so that "12.5" is rounded like any other number.
-    number = text if sql_type.startswith("decimal") else f"try_cast({text} AS DECIMAL(19,0))"
-    return f"IF({text} RLIKE {_NUMBER}, try_cast({number} AS {sql_type}), NULL)"
+        text = f"{day} || substr({text}, 11)"
+    return f"try_cast({text} AS {sql_type})"
 
 
 def _fault(name: str, layout: Layout) -> tuple[str, str]:
     """The condition under which a field fails, and the reason to give then."""
     text = f"_{name}"
     reason = {"string": "'TOO_LONG'", "timestamp_ntz": "'BAD_TIME'"}.get(
-        layout.fields[name], f"IF({text} RLIKE {_NUMBER}, 'OVERFLOW', 'BAD_NUMBER')"
+        layout.fields[name], f"IF({text} = {_UNREADABLE}, 'BAD_NUMBER', 'OVERFLOW')"
     )
     if name in layout.required:
         return f"{name} IS NULL", f"IF({text} IS NULL, 'MISSING', {reason})"
     return f"{name} IS NULL AND {text} IS NOT NULL", reason
 
 
+def _is(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
 def _date_in(file_name: str) -> str:
     """The first yyyy_MM_dd in a name, null if there is none or it is no real date."""
     digits = rf"regexp_substr({file_name}, r'\d{{4}}_\d\d_\d\d')"

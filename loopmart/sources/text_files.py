@@ -1,12 +1,11 @@
 """Reading landed text files, plain or gzipped, with the name and line number of every line."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loopmart.operators.materialize import broadcast_if_small, cached
+from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.sources import folders
 from loopmart.sources.landing import relative_name
 from loopmart.sources.layouts import Layout
@@ -25,9 +24,8 @@ def scan_arrivals(spark: SparkSession, landing: str, layout: Layout) -> DataFram
     return _located(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True), landing)
 
 
-@contextmanager
-def parsed_files(scanned: DataFrame, layout: Layout, spread: bool = False) -> Iterator[DataFrame]:
-    """Parse scanned lines once and give them their ``line_no``, for use inside the block.
+def parse_files(scanned: DataFrame, layout: Layout, spread: bool = False) -> DataFrame:
+    """Parse scanned lines, once and now, and give them their ``line_no``.
 
     A gzip file can only be unpacked by one task. With ``spread`` that task does nothing else, and
     the much costlier parsing is shared by the cluster.
@@ -35,11 +33,8 @@ def parsed_files(scanned: DataFrame, layout: Layout, spread: bool = False) -> It
     lines = scanned.withColumn("_scan_id", F.monotonically_increasing_id())
     if spread:
         lines = lines.hint("rebalance", "_scan_id")
-    parsed = parse_lines(lines, layout).withColumn(
-        "line_text", F.expr("IF(field_no IS NULL, NULL, line_text)")
-    )
-    with cached(parsed):
-        yield _numbered(parsed)
+    text_of_rejects = F.expr("IF(field_no IS NULL, NULL, line_text)")
+    return _numbered(checkpoint(parse_lines(lines, layout).withColumn("line_text", text_of_rejects)))
 
 
 def _located(text: DataFrame, landing: str) -> DataFrame:

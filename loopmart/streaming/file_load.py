@@ -9,7 +9,7 @@ from loopmart.plans.load import run_batch
 from loopmart.sources import folders
 from loopmart.sources.landing import upload_date
 from loopmart.sources.layouts import HOURLY
-from loopmart.sources.text_files import parsed_files, scan_arrivals
+from loopmart.sources.text_files import parse_files, scan_arrivals
 from loopmart.streaming.drain import drain
 from loopmart.warehouse.store import Warehouse
 
@@ -22,11 +22,11 @@ def run_stream(landing: str, warehouse: Warehouse, progress_folder: str, run_ts:
     """
 
     def load(scanned: DataFrame, delivery: int) -> None:
-        with parsed_files(scanned, HOURLY, spread=True) as lines:
-            days = [day for (day,) in lines.select(upload_date()).distinct().collect()]
-            for day in sorted(days, key=lambda day: day or date.min):
-                batch_id = _batch_id(warehouse.spark, progress_folder, day, delivery)
-                load_day(lines.where(upload_date().eqNullSafe(day)), batch_id)
+        lines = parse_files(scanned, HOURLY, spread=True)
+        days = [day for (day,) in lines.select(upload_date()).distinct().collect()]
+        for day in sorted(days, key=lambda day: day or date.min):
+            batch_id = _batch_id(warehouse.spark, progress_folder, day, delivery)
+            load_day(lines.where(upload_date().eqNullSafe(day)), batch_id)
 
     def load_day(lines: DataFrame, batch_id: str) -> None:
         run_batch(
