@@ -7,17 +7,20 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loopmart.catalog import REPORTS
 from loopmart.plans.load import run_backfill, run_load
 from loopmart.plans.publish import control_totals, publish_views, refresh_extracts
 from loopmart.plans.seed import seed_all
 from loopmart.quality import load_checks
 from loopmart.queries.catalog import QUERIES
-from loopmart.reports.catalog import REPORTS
 from loopmart.session import build_session
 from loopmart.sources.landing import file_inventory, list_files
 from loopmart.streaming.file_load import run_stream
+from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def seed(spark: SparkSession, args: Namespace) -> None:
     """Store the calendar, hours, districts and holidays."""
@@ -48,32 +51,27 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     run_stream(args.landing, warehouse, f"{warehouse.root}/stream_progress", args.run_time)
 
 
-def check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count raw, staged, fact and rollup rows per year."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return load_checks.rows_by_year(
-        raw_rows=warehouse.raw_readings.read(),
-        staged_rows=warehouse.staging.read(),
-        hourly_rows=warehouse.facts.read(),
-        daily_rows=warehouse.daily.read(),
-    )
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fact partitions that late batches have left in many small files."""
+    rewritten = Warehouse(spark, args.warehouse).facts.compact()
+    log.info("compacted %d dates", len(rewritten))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a report on the warehouse, or on some of its dates and districts."""
-    star = Warehouse(spark, args.warehouse).star().scoped(args.start, args.end, args.districts)
-    return REPORTS[args.report](star)
+    """Run a report, audit or analysis on the warehouse, or on some of its dates and districts."""
+    scope = Scope(args.start, args.end, args.districts)
+    return REPORTS[args.report](Star(Warehouse(spark, args.warehouse), scope))
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over the five published views."""
-    publish_views(Warehouse(spark, args.warehouse).star())
+    publish_views(Star(Warehouse(spark, args.warehouse)))
     return spark.sql(args.statement)
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the dashboard extracts, and give the control totals of all views."""
-    publish_views(Warehouse(spark, args.warehouse).star())
+    publish_views(Star(Warehouse(spark, args.warehouse)))
     return control_totals(spark, refresh_extracts(spark, args.extracts))
 
 
@@ -107,7 +105,7 @@ _COMMANDS = {
     load: ("landing", "warehouse", *_RUN),
     backfill: ("landing", "warehouse", "years", *_RUN, *_RESULT),
     stream: ("landing", "warehouse", "--run-time"),
-    check: ("warehouse", *_RESULT),
+    compact: ("warehouse",),
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),
     publish: ("warehouse", "extracts", *_RESULT),

@@ -1 +1 @@
-"""Column expressions. Each takes column names and stays inside Spark's generated code."""
+"""Column expressions built from Spark's own functions, so that they run in generated code."""

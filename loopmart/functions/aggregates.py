@@ -8,25 +8,45 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loopmart.functions.fixed_point import from_units, scale_of, to_units
 
-def total(column: str, sql_type: str) -> Column:
+_LOW_BITS = 24
+
+
+def total(value: Column | str, sql_type: str) -> Column:
     """The sum as the given decimal type, or null if it does not fit."""
-    return F.expr(f"try_cast(sum({column}) AS {sql_type})")
+    return F.sum(value).try_cast(sql_type)
+
+
+def hourly_total(measure: str, sql_type: str) -> Column:
+    """A faster ``total`` for a measure of single readings that has the scale of the result.
+
+    The high and the low bits of its units are summed apart, so that plain integers hold the sums
+    of hundreds of billions of readings.
+    """
+    units = to_units(F.col(measure), scale_of(sql_type))
+    high = F.sum(F.shiftright(units, _LOW_BITS)).cast("decimal(20,0)")
+    low = F.sum(units.bitwiseAND(2**_LOW_BITS - 1))
+    return from_units(high * 2**_LOW_BITS + low, sql_type)
 
 
-def mean(column: str, sql_type: str = "double") -> Column:
+def mean(value: Column | str, sql_type: str = "double") -> Column:
     """The unweighted mean, rounded once to the given type.
 
     Spark's ``avg`` keeps only four more decimals than its input, too few for the reports.
     """
-    return F.expr(f"try_cast(try_divide(sum({column}), count({column})) AS {sql_type})")
+    return F.try_divide(F.sum(value), F.count(value)).try_cast(sql_type)
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double, null if the denominator is null or zero."""
-    return F.expr(f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))")
+    return F.try_divide(_as_double(numerator), _as_double(denominator))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Columns under the names they are mapped from, for ``agg`` and ``select``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def _as_double(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("double")

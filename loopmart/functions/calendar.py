@@ -53,9 +53,9 @@ def date_attributes(*names: str, key: str = "posted_date_sk") -> dict[str, Colum
     return {name: F.expr(rules[name]) for name in names}
 
 
-def is_weekend(time: str = "sample_datetime") -> Column:
+def is_weekend(time: Column | str = "sample_datetime") -> Column:
     """Whether a time falls on a Saturday or Sunday."""
-    return F.expr(f"weekday({time}) >= 5")
+    return F.weekday(time) >= 5
 
 
 def hour_attributes(*names: str, hour: str = "hour_sk") -> dict[str, Column]:

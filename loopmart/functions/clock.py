@@ -43,3 +43,8 @@ def epoch_micros(time: str = "sample_datetime") -> Column:
 def hour_start(epoch_hour: str) -> Column:
     """The time at which an hour, counted from 1970, begins."""
     return F.expr(f"timestampadd(HOUR, {epoch_hour}, {_EPOCH})")
+
+
+def hours_of_day(time: str = "sample_datetime") -> Column:
+    """An aggregate: the hours of the day that occur, as bits 0 to 23 of an integer."""
+    return F.expr(f"bit_or(shiftleft(1, hour({time})))")

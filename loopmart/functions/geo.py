@@ -20,12 +20,9 @@ def point_in_space() -> Column:
 
     A grid over these coordinates has no special cases at the poles or the date line.
     """
-    from_axis = f"{EARTH_RADIUS_MI}D * cos(radians(latitude))"
-    return F.expr(
-        f"""array({from_axis} * cos(radians(longitude)),
-                  {from_axis} * sin(radians(longitude)),
-                  {EARTH_RADIUS_MI}D * sin(radians(latitude)))"""
-    )
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    from_axis, height = EARTH_RADIUS_MI * F.cos(latitude), EARTH_RADIUS_MI * F.sin(latitude)
+    return F.array(from_axis * F.cos(longitude), from_axis * F.sin(longitude), height)
 
 
 def chord_miles(surface_miles: float) -> float:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 def freeway_label(number: str = "freeway", direction: str = "direction_of_travel") -> Column:
     """A label such as ``SR-5 N``."""
-    return F.expr(f"concat('SR-', {number}, ' ', {direction})")
+    return F.concat(F.lit("SR-"), number, F.lit(" "), direction)
 
 
 def default_station_name(station_id: str = "station_id") -> Column:
     """The name of a station that the inventory does not name."""
-    return F.expr(f"concat('Station ', {station_id})")
+    return F.concat(F.lit("Station "), station_id)
 
 
 def time_class(is_daylight: str) -> Column:
     """``DAYLIGHT`` or ``NIGHT``."""
-    return F.expr(f"IF({is_daylight}, 'DAYLIGHT', 'NIGHT')")
+    return F.when(F.col(is_daylight), "DAYLIGHT").otherwise("NIGHT")

@@ -1,8 +1,11 @@
 """Delay and travel measures of one hourly reading.
 
-Each formula is arranged so that its only division comes last. The decimal result is then exact
-before it is rounded, once and halves away from zero, to the stored type. A result too large for
-that type is null. A speed of zero means "not measured", a missing flow counts as no vehicles.
+With speed v, free-flow speed f, station length L and flow q, a vehicle loses L/v - L/f hours, and
+all vehicles together travel qL miles in qL/v hours. A speed of zero means "not measured", and a
+missing flow counts as no vehicles.
+
+Lengths are taken in thousandths and speeds and flows in hundredths, so that integer division gives
+each measure in thousandths, exactly and rounded once. A result too large for its column is null.
 """
 
 from dataclasses import dataclass
@@ -11,12 +14,13 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loopmart.schemas import FACT_VALUES
+from loopmart.functions.fixed_point import from_units, quotient, rounded_quotient, to_units
+from loopmart.schemas import FACT_VALUES, READING_VALUES
 
 CONGESTED_BELOW_MPH = 35
+MAX_PLAUSIBLE_FLOW = 20_000
 
-_SPEED = "avg_speed_mph"
-_FLOW = "coalesce(total_flow_veh, 0.00)"
+_HUNDREDTHS = 100
 
 
 @dataclass(frozen=True)
@@ -28,57 +32,61 @@ class DelayModel:
 
     def free_flow_speed(self) -> Column:
         """The speed against which delay is measured."""
-        return F.expr(self._free_flow)
+        return F.lit(self.free_flow_mph).cast(FACT_VALUES["free_flow_speed_mph"])
 
     def length(self) -> Column:
         """The miles of road that the reading stands for."""
-        return F.expr(self._length)
+        default = F.lit(self.default_length_mi).cast(READING_VALUES["station_length_mi"])
+        return F.coalesce("station_length_mi", default)
 
     def delay_minutes(self) -> Column:
         """Minutes that each vehicle loses against free flow; never negative."""
-        return _where_speed_is_known(self._time_lost("60"), "delay_min_per_veh")
+        lost = self._time_lost(to_units(self.length(), 3) * (60 * _HUNDREDTHS))
+        return from_units(lost, FACT_VALUES["delay_min_per_veh"])
 
     def delay_vehicle_hours(self) -> Column:
         """Hours that all vehicles together lose against free flow; never negative."""
-        return _where_speed_is_known(self._time_lost(_FLOW), "delay_veh_hours")
+        return from_units(self._time_lost(self._distance()), FACT_VALUES["delay_veh_hours"])
 
     def vehicle_miles(self) -> Column:
         """Miles that all vehicles together travel."""
-        return F.expr(f"try_cast({_FLOW} * {self._length} AS {FACT_VALUES['vmt']})")
+        return from_units(rounded_quotient(self._distance(), _HUNDREDTHS), FACT_VALUES["vmt"])
 
     def vehicle_hours(self) -> Column:
         """Hours that all vehicles together travel."""
-        return _where_speed_is_known(f"try_divide({_FLOW} * {self._length}, {_SPEED})", "vht")
-
-    @property
-    def _free_flow(self) -> str:
-        return f"CAST({self.free_flow_mph} AS DECIMAL(6,2))"
+        return from_units(rounded_quotient(self._distance(), _speed()), FACT_VALUES["vht"])
 
-    @property
-    def _length(self) -> str:
-        return f"coalesce(station_length_mi, CAST({self.default_length_mi} AS DECIMAL(6,3)))"
+    def _distance(self) -> Column:
+        flow = F.coalesce(to_units(F.col("total_flow_veh"), 2), F.lit(0))
+        return to_units(self.length(), 3) * flow
 
-    def _time_lost(self, factor: str) -> str:
-        shortfall = f"({self._free_flow} - {_SPEED}) * {self._length} * {factor}"
-        lost = f"greatest(try_divide({shortfall}, {self._free_flow} * {_SPEED}), 0)"
-        # Most hours flow freely, and decimal division is the costliest step of a report.
-        flows_freely = f"{_SPEED} >= {self._free_flow} AND {self._length} >= 0 AND {factor} >= 0"
-        return f"IF({flows_freely}, 0, {lost})"
+    def _time_lost(self, distance: Column) -> Column:
+        speed, free_flow = _speed(), to_units(self.free_flow_speed(), 2)
+        # Only the remainders get a common denominator: with the whole distance it could overflow.
+        whole = quotient(distance, speed) - quotient(distance, free_flow)
+        remainder = (distance % speed) * free_flow - (distance % free_flow) * speed
+        lost = whole + F.floor(remainder / (speed * free_flow) + 0.5)
+        # ``greatest`` skips nulls, and would give every ramp a delay of zero.
+        return F.when(lost < 0, 0).otherwise(lost)
 
 
 STANDARD_DELAY = DelayModel()
 
 
-def is_congested(speed: str = _SPEED) -> Column:
+def is_congested(speed: str = "avg_speed_mph") -> Column:
     """Whether a speed was measured and is that of a queue."""
-    return F.expr(f"{speed} > 0 AND {speed} < {CONGESTED_BELOW_MPH}")
+    return (F.col(speed) > 0) & (F.col(speed) < CONGESTED_BELOW_MPH)
 
 
 def is_mainline_with_speed() -> Column:
     """Whether a reading comes from the main lanes and has a usable speed."""
-    return F.expr(f"lane_type = 'ML' AND {_SPEED} > 0")
+    return F.expr("lane_type = 'ML' AND avg_speed_mph > 0")
+
+
+def has_plausible_flow() -> Column:
+    """Whether a reading has a flow that a freeway could carry in an hour."""
+    return F.col("total_flow_veh").between(0, MAX_PLAUSIBLE_FLOW)
 
 
-def _where_speed_is_known(formula: str, fact_column: str) -> Column:
-    # ``greatest`` skips nulls, so without this guard every ramp would report a delay of zero.
-    return F.expr(f"IF({_SPEED} <> 0, try_cast({formula} AS {FACT_VALUES[fact_column]}), NULL)")
+def _speed() -> Column:
+    return F.nullifzero(to_units(F.col("avg_speed_mph"), 2))

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loopmart.functions.measures import is_congested, is_mainline_with_speed
 from loopmart.models.weekly_pattern import WeeklyPattern
@@ -18,7 +19,7 @@ def outcomes(readings: DataFrame) -> DataFrame:
 
 def train(outcome_rows: DataFrame, cutoff: date, path: str) -> WeeklyPattern:
     """Learn how often each station was congested at each hour before ``cutoff``, and store it."""
-    return WeeklyPattern.fit(outcome_rows, "INT(is_congested)", cutoff, path, default=0.0)
+    return WeeklyPattern.fit(outcome_rows, F.col("is_congested"), cutoff, path, default=0.0)
 
 
 def with_risk(station_times: DataFrame, model: WeeklyPattern) -> DataFrame:

@@ -5,15 +5,15 @@ reproduces every station's and every date's total (iterative proportional fittin
 factors, one number per day, leave the cluster. Station factors follow from them inside each pass.
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import total
+from loopmart.functions.aggregates import hourly_total, total
 from loopmart.functions.clock import sample_date
+from loopmart.functions.vectors import constant, element_sum
 from loopmart.operators.components import with_component
 from loopmart.operators.materialize import checkpoint
 from loopmart.sources.tables import literal_table
@@ -30,7 +30,10 @@ def flow_index(readings: DataFrame) -> DataFrame:
     """
     stations = checkpoint(
         readings.groupBy("station_id", F.unix_date(sample_date()).alias("day"))
-        .agg(F.count("total_flow_veh").alias("flows"), F.sum("total_flow_veh").alias("flow"))
+        .agg(
+            F.count("total_flow_veh").alias("flows"),
+            hourly_total("total_flow_veh", "decimal(20,2)").alias("flow"),
+        )
         .where("flows = 24 AND flow > 0")
     )
     days = checkpoint(
@@ -80,14 +83,13 @@ def flow_index(readings: DataFrame) -> DataFrame:
 def _fitted_totals(schedules: DataFrame, log_factors: np.ndarray) -> np.ndarray:
     """Each day's total if every station spread its flow over its days by the given factors."""
     factors = np.exp(log_factors - log_factors.mean())
-    factor_of = f"from_json('{json.dumps(factors.tolist())}', 'array<double>')"
+    factor_of = constant(factors)
+    own_days = element_sum(F.transform("nodes", lambda node: F.get(factor_of, node)))
     sums = (
-        schedules.selectExpr(
-            "nodes", f"flow / aggregate(nodes, 0D, (sum, node) -> sum + {factor_of}[node]) AS factor"
-        )
-        .selectExpr("explode(nodes) AS node", "factor")
+        schedules.withColumn("station_factor", F.col("flow") / own_days)
+        .select(F.explode("nodes").alias("node"), "station_factor")
         .groupBy("node")
-        .sum("factor")
+        .sum("station_factor")
     )
     return factors * np.array([station_factors for _, station_factors in sorted(sums.collect())])
 

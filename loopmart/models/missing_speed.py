@@ -7,9 +7,10 @@ same occupancy, which also stands in for stations without a history.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopmart.functions.aggregates import mean, ratio
 from loopmart.functions.measures import STANDARD_DELAY
 from loopmart.models.weekly_pattern import before
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
@@ -25,38 +26,39 @@ def estimate_speeds(readings: DataFrame, cutoff: date) -> DataFrame:
 
     ``role`` is MISSING where no speed was measured, and HELD_OUT where one is there to compare.
     """
+    speed, typical = F.col("avg_speed_mph"), F.col("typical")
     usable = checkpoint(
-        readings.where("lane_type = 'ML' AND total_flow_veh > 0 AND avg_occupancy > 0")
-        .withColumn("is_past", before(cutoff))
-        .selectExpr(
+        readings.where("lane_type = 'ML' AND total_flow_veh > 0 AND avg_occupancy > 0").select(
             *READING_KEY,
-            "avg_speed_mph",
-            "(is_past AND avg_speed_mph > 0) IS TRUE AS is_training",
-            "DOUBLE(total_flow_veh) / DOUBLE(avg_occupancy) AS flow_per_occupancy",
-            f"floor(least(avg_occupancy, 1) * {OCCUPANCY_BANDS}) AS band",
+            speed,
+            (before(cutoff) & (speed > 0)).eqNullSafe(True).alias("is_training"),
+            ratio("total_flow_veh", "avg_occupancy").alias("flow_per_occupancy"),
+            F.floor(F.least("avg_occupancy", F.lit(1)) * OCCUPANCY_BANDS).alias("band"),
         )
     )
     training = usable.where("is_training")
     factors = training.groupBy("station_id").agg(
-        F.expr("percentile_approx(avg_speed_mph / flow_per_occupancy, 0.5, 200) AS factor")
+        F.percentile_approx(speed / F.col("flow_per_occupancy"), 0.5, 200).alias("factor")
     )
-    curve = training.groupBy("band").agg(F.expr("DOUBLE(avg(avg_speed_mph)) AS typical"))
+    curve = training.groupBy("band").agg(mean(speed).alias("typical"))
 
-    own = f"coalesce(factor * flow_per_occupancy, typical, {STANDARD_DELAY.free_flow_mph})"
-    restrained = _clamp(own, f"typical - {MAX_DEPARTURE_MPH}", f"typical + {MAX_DEPARTURE_MPH}")
+    free_flow = STANDARD_DELAY.free_flow_speed()
+    own = F.coalesce(F.col("factor") * F.col("flow_per_occupancy"), typical, free_flow)
+    restrained = _clamp(own, typical - MAX_DEPARTURE_MPH, typical + MAX_DEPARTURE_MPH)
     return (
         usable.where("NOT is_training")
         .join(broadcast_if_small(factors), "station_id", "left")
         # The curve has one row per band.
         .join(F.broadcast(curve), "band", "left")
-        .selectExpr(
+        .select(
             *READING_KEY,
-            "IF(avg_speed_mph > 0, 'HELD_OUT', 'MISSING') AS role",
-            "avg_speed_mph",
-            f"{_clamp(restrained, *SPEED_RANGE_MPH)} AS estimated_speed_mph",
+            F.when(speed > 0, "HELD_OUT").otherwise("MISSING").alias("role"),
+            speed,
+            _clamp(restrained, *SPEED_RANGE_MPH).alias("estimated_speed_mph"),
         )
     )
 
 
-def _clamp(value: str, low: object, high: object) -> str:
-    return f"least(greatest({value}, {low}), {high})"
+def _clamp(value: Column, low: Column | int, high: Column | int) -> Column:
+    """The value within the bounds. A null bound sets no limit."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -2,14 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import mean
 from loopmart.functions.calendar import DAY_PERIODS, is_weekend
+from loopmart.functions.measures import has_plausible_flow
+from loopmart.functions.vectors import distance, element_sum
 from loopmart.operators.materialize import checkpoint
 
-MAX_PLAUSIBLE_FLOW = 20_000
 ATTEMPTS = 3
 
 
@@ -17,34 +18,34 @@ def weekday_profiles(readings: DataFrame) -> DataFrame:
     """For each station that covers all 24 hours, the share of a weekday's flow in each."""
     return (
         readings.where(~is_weekend())
-        .where(f"total_flow_veh BETWEEN 0 AND {MAX_PLAUSIBLE_FLOW}")
+        .where(has_plausible_flow())
         .groupBy("station_id", F.hour("sample_datetime").alias("hour"))
         .agg(mean("total_flow_veh").alias("flow"))
         .groupBy("station_id")
         .agg(F.expr("sort_array(collect_list(struct(hour, flow))).flow AS flows"))
-        .withColumn("day_flow", F.expr(_sum_of("flows")))
+        .withColumn("day_flow", element_sum("flows"))
         .where("size(flows) = 24 AND day_flow > 0")
         .selectExpr("station_id", "transform(flows, flow -> flow / day_flow) AS profile")
     )
 
 
-def cluster_stations(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_stations(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """Each station's k-means cluster, its distance from the cluster's mean, and its peak shares."""
-    members = _assign(checkpoint(profiles), clusters)
-    hourly_means = ", ".join(f"avg(profile[{hour}])" for hour in range(24))
-    centres = members.groupBy("cluster_no").agg(F.expr(f"array({hourly_means}) AS centre"))
+    members = _assign(checkpoint(weekday_profiles(readings)), clusters)
+    hourly_means = [F.avg(F.get("profile", hour)) for hour in range(24)]
+    centres = members.groupBy("cluster_no").agg(F.array(*hourly_means).alias("centre"))
 
-    def share(period: str) -> str:
+    def share(period: str) -> Column:
         first, last = DAY_PERIODS[period]
-        return _sum_of(f"slice(profile, {first + 1}, {last - first + 1})")
+        return element_sum(F.slice("profile", first + 1, last - first + 1))
 
     # There is one centre per cluster.
-    return members.join(F.broadcast(centres), "cluster_no").selectExpr(
+    return members.join(F.broadcast(centres), "cluster_no").select(
         "station_id",
-        f"{share('AM_PEAK')} AS am_share",
-        f"{share('PM_PEAK')} AS pm_share",
+        share("AM_PEAK").alias("am_share"),
+        share("PM_PEAK").alias("pm_share"),
         "cluster_no",
-        f"sqrt({_sum_of('zip_with(profile, centre, (a, b) -> pow(a - b, 2))')}) AS distance",
+        distance("profile", "centre").alias("distance"),
     )
 
 
@@ -58,7 +59,3 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         for seed in range(ATTEMPTS)
     ]
     return min(attempts, key=lambda model: model.summary.trainingCost).transform(points)
-
-
-def _sum_of(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, value) -> total + value)"

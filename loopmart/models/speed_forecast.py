@@ -19,24 +19,23 @@ from loopmart.warehouse.staging import READING_GRAIN
 
 SLOWEST_FORECAST_MPH = 1
 
+# Departures from the usual speed up to this size are mostly noise, and fade faster than large ones.
+NOISE_MPH = 5
+
 _DEFAULT_SPEED = float(STANDARD_DELAY.free_flow_mph)
-_FEATURES = {
-    "usual_change": "usual_now - usual_before",
-    "excess": "previous_speed_mph - usual_before",
-    "small_excess": "greatest(least(previous_speed_mph - usual_before, 5), -5)",
-    "excess_at_rush_hour": f"(previous_speed_mph - usual_before) * (1 - usual_now / {_DEFAULT_SPEED})",
-}
+_FEATURES = ("usual_change", "excess", "small_excess", "excess_at_rush_hour")
 
 
 def mainline_speeds(readings: DataFrame) -> DataFrame:
     """The readings that ``train`` and ``forecast`` work on, computed once for both."""
-    return checkpoint(readings.where(is_mainline_with_speed()).select(*READING_KEY, "avg_speed_mph"))
+    usable = readings.where(is_mainline_with_speed())
+    return checkpoint(usable.select(*READING_KEY, "avg_speed_mph"))
 
 
 def train(speeds: DataFrame, cutoff: date, path: str) -> None:
     """Learn from the speeds before ``cutoff`` and store the model in the new folder ``path``."""
-    history = speeds.where(before(cutoff))
-    pattern = WeeklyPattern.fit(history, "avg_speed_mph", cutoff, f"{path}/usual", _DEFAULT_SPEED)
+    history, speed = speeds.where(before(cutoff)), F.col("avg_speed_mph")
+    pattern = WeeklyPattern.fit(history, speed, cutoff, f"{path}/usual", _DEFAULT_SPEED)
     examples = _with_features(_successive_hours(history), pattern).selectExpr(
         *_FEATURES, "DOUBLE(actual_speed_mph - previous_speed_mph) AS change"
     )
@@ -51,11 +50,12 @@ def forecast(speeds: DataFrame, start: date, path: str) -> DataFrame:
     pattern = WeeklyPattern.load(speeds.sparkSession, f"{path}/usual", _DEFAULT_SPEED)
     regression = LinearRegressionModel.load(f"{path}/regression")
     targets = _with_features(_successive_hours(speeds).where(~before(start)), pattern)
-    return regression.transform(_assembled(targets)).selectExpr(
+    predicted = F.col("previous_speed_mph") + F.col("prediction")
+    return regression.transform(_assembled(targets)).select(
         *READING_KEY,
         "actual_speed_mph",
         "previous_speed_mph",
-        f"greatest(previous_speed_mph + prediction, {SLOWEST_FORECAST_MPH}) AS predicted_speed_mph",
+        F.greatest(predicted, F.lit(SLOWEST_FORECAST_MPH)).alias("predicted_speed_mph"),
     )
 
 
@@ -70,9 +70,18 @@ def _successive_hours(speeds: DataFrame) -> DataFrame:
 
 
 def _with_features(pairs: DataFrame, pattern: WeeklyPattern) -> DataFrame:
-    pairs = pattern.with_usual(pairs, "usual_now")
-    pairs = pattern.with_usual(pairs, "usual_before", at="sample_datetime - INTERVAL 1 HOUR")
-    return pairs.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+    an_hour_ago = F.expr("sample_datetime - INTERVAL 1 HOUR")
+    pairs = pattern.with_usual(pattern.with_usual(pairs, "usual_now"), "usual_before", an_hour_ago)
+    usual_now, usual_before = F.col("usual_now"), F.col("usual_before")
+    excess = F.col("previous_speed_mph") - usual_before
+    return pairs.withColumns(
+        {
+            "usual_change": usual_now - usual_before,
+            "excess": excess,
+            "small_excess": F.greatest(F.least(excess, F.lit(NOISE_MPH)), F.lit(-NOISE_MPH)),
+            "excess_at_rush_hour": excess * (1 - usual_now / _DEFAULT_SPEED),
+        }
+    )
 
 
 def _assembled(rows: DataFrame) -> DataFrame:

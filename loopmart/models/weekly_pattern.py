@@ -1,12 +1,16 @@
 """The usual value of a quantity for each station at each hour of a weekday or weekend day."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopmart.functions.calendar import is_weekend
+from loopmart.functions.clock import wall_clock
+from loopmart.functions.vectors import constant
 from loopmart.sources.tables import SnapshotTable
 
 # Traffic drifts over the years, so the weeks just before the cutoff count several times.
@@ -30,34 +34,32 @@ class WeeklyPattern:
 
     @classmethod
     def fit(
-        cls, history: DataFrame, value: str, cutoff: date, path: str, default: float
-    ) -> "WeeklyPattern":
+        cls, history: DataFrame, value: Column, cutoff: date, path: str, default: float
+    ) -> Self:
         """Learn ``value`` from readings before ``cutoff`` and store the pattern at ``path``."""
-        weight = f"IF(sample_datetime >= DATE '{cutoff - RECENT}', {RECENT_WEIGHT}, 1)"
+        weight = F.when(before(cutoff - RECENT), 1).otherwise(RECENT_WEIGHT)
         cells = (
             history.where(before(cutoff))
             .groupBy("station_id", _slot("sample_datetime").alias("slot"))
-            .agg(
-                F.expr(f"DOUBLE(sum({weight} * {value})) AS total"),
-                F.expr(f"sum({weight}) AS weight"),
-            )
+            .agg(F.sum(weight * value.cast("double")).alias("total"), F.sum(weight).alias("weight"))
         )
         return cls(SnapshotTable(history.sparkSession, path, _CELLS).write(cells), default)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, default: float) -> "WeeklyPattern":
+    def load(cls, spark: SparkSession, path: str, default: float) -> Self:
         """Read a stored pattern."""
         return cls(SnapshotTable(spark, path, _CELLS).read(), default)
 
-    def with_usual(self, rows: DataFrame, name: str, at: str = "sample_datetime") -> DataFrame:
+    def with_usual(
+        self, rows: DataFrame, name: str, at: Column | str = "sample_datetime"
+    ) -> DataFrame:
         """Add the usual value of each row's station at the time ``at``. It is never null."""
-        network = f"array({', '.join(f'{value}D' for value in self._network)})[slot]"
-        usual = f"""(coalesce(total, 0) + {NETWORK_WEIGHT} * {network})
-                    / (coalesce(weight, 0) + {NETWORK_WEIGHT})"""
+        total = F.zeroifnull("total") + NETWORK_WEIGHT * F.get(constant(self._network), "slot")
+        weight = F.zeroifnull("weight") + NETWORK_WEIGHT
         return (
             rows.withColumn("slot", _slot(at))
             .join(self.cells, ["station_id", "slot"], "left")
-            .selectExpr(*rows.columns, f"{usual} AS {name}")
+            .select(*rows.columns, (total / weight).alias(name))
         )
 
     @cached_property
@@ -68,8 +70,8 @@ class WeeklyPattern:
 
 def before(cutoff: date) -> Column:
     """Whether a reading was sampled before a date, and so may be learned from."""
-    return F.expr(f"sample_datetime < TIMESTAMP_NTZ '{cutoff}'")
+    return F.col("sample_datetime") < wall_clock(datetime.combine(cutoff, time.min))
 
 
-def _slot(time: str) -> Column:
-    return F.expr(f"hour({time}) + IF(weekday({time}) >= 5, 24, 0)")
+def _slot(moment: Column | str) -> Column:
+    return F.hour(moment) + F.when(is_weekend(moment), 24).otherwise(0)

@@ -17,7 +17,7 @@ def top_per_key(
     also lets Spark drop the columns that the caller does not use.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(f"{rank} <= {count}")
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: Iterable[str], order: Iterable[Column | str]) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_BYTES_PER_FIELD = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -56,9 +58,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     comes back unmarked and takes an ordinary shuffle join, whose hot keys Spark splits.
     """
     stored = checkpoint(rows)
-    text_bytes = [
-        f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{16 * len(stored.columns)}L", *text_bytes])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    texts = [name for name, sql_type in stored.dtypes if sql_type == "string"]
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name in texts]
+    row_bytes = sum(text_bytes, start=F.lit(_BYTES_PER_FIELD * len(stored.columns)))
+    size = stored.select(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= limit_bytes else stored

@@ -5,12 +5,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopmart.operators.latest import latest_per_key
+
 KEY_LANES = 256
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Matched rows take all source values, nulls included. Others are added; none is deleted."""
-    return target.join(source, list(keys), "left_anti").unionByName(source)
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Iterable[str], tie_break: Iterable[str] = ()
+) -> DataFrame:
+    """Matched rows take all source values, nulls included. Others are added; none is deleted.
+
+    Of several source rows with one key, the greatest in the ``tie_break`` columns wins. Removing
+    those repeats and merging take one shuffle together, and the source is read only once.
+    """
+    both = source.withColumn("_is_new", F.lit(True)).unionByName(target, allowMissingColumns=True)
+    return latest_per_key(both, keys, ["_is_new", *tie_break]).select(*target.columns)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -29,7 +38,7 @@ def assign_keys(
     natural_key = list(natural_key)
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(KEY_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint")
-    highest = existing.selectExpr(f"coalesce(max({key}), 0)").scalar()
+    highest = existing.select(F.zeroifnull(F.max(key))).scalar()
     return new_rows.withColumn(key, (turn - 1) * KEY_LANES + lane + 1).withColumn(
         key, F.col(key) + highest
     )

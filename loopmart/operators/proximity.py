@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.geo import chord_miles, point_in_space
+from loopmart.functions.vectors import distance, length
 from loopmart.operators.components import with_component
 from loopmart.operators.latest import top_per_key
 from loopmart.operators.materialize import checkpoint
@@ -57,16 +58,18 @@ def _linked_cubes(
     witnesses: int,
 ) -> DataFrame:
     """The (src, dst) of those candidate pairs of cubes that have two points within reach."""
-    distance = " + ".join(f"pow(a[{axis}] - b[{axis}], 2)" for axis in range(3))
-    is_linked = F.expr(f"exists(seen, a -> exists(other_seen, b -> {distance} <= {reach**2}D))")
-    cubes_between = " + ".join(
-        f"pow(greatest(abs(cube[{axis}] - other_cube[{axis}]) - 1, 0), 2)" for axis in range(3)
+
+    def has_partner(point: Column) -> Column:
+        return F.exists("other_seen", lambda other: distance(point, other) <= reach)
+
+    cubes_between = F.zip_with(
+        "cube", "other_cube", lambda a, b: F.greatest(F.abs(a - b) - 1, F.lit(0))
     )
     links = []
     while True:
         judged = checkpoint(
-            pairs.where(f"sqrt({cubes_between}) * {side}D <= {reach}D")
-            .withColumn("is_linked", is_linked)
+            pairs.where(length(cubes_between) * side <= reach)
+            .withColumn("is_linked", F.exists("seen", has_partner))
             .where("is_linked OR is_crowded OR other_is_crowded")
             .select(*keys, "src", "dst", "cube", "other_cube", "is_linked")
         )
@@ -79,7 +82,7 @@ def _linked_cubes(
 
 
 def _cube_of_point(side: float) -> Column:
-    return F.expr(f"transform(point, x -> floor(x / {side}D))")
+    return F.transform("point", lambda coordinate: F.floor(coordinate / side))
 
 
 def _cubes(points: DataFrame, keys: Sequence[str], side: float, witnesses: int) -> DataFrame:
@@ -96,7 +99,7 @@ def _neighbours(cubes: DataFrame, keys: Sequence[str]) -> DataFrame:
     offsets = ", ".join(f"array{step}" for step in _NEIGHBOUR_OFFSETS)
     return (
         cubes.withColumn("offset", F.expr(f"explode(array({offsets}))"))
-        .withColumn("other_cube", F.expr("zip_with(cube, offset, (x, step) -> x + step)"))
+        .withColumn("other_cube", F.zip_with("cube", "offset", lambda index, step: index + step))
         .join(_as_other(cubes, keys), [*keys, "other_cube"])
         .withColumnsRenamed({"node": "src", "other_node": "dst"})
     )

@@ -33,13 +33,9 @@ def with_running_totals(
         .withColumns({f"{name}_total": F.sum(name).over(all_slices) for name in amounts})
         .drop(*amounts)
     )
-    zero = F.lit(0)
+    in_slice = {name: F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts}
     return sliced.join(offsets, slice_key).withColumns(
-        {
-            f"{name}_before": F.coalesce(f"{name}_before", zero)
-            + F.coalesce(F.sum(name).over(earlier_rows), zero)
-            for name in amounts
-        }
+        {f"{name}_before": F.zeroifnull(f"{name}_before") + in_slice[name] for name in amounts}
     )
 
 
@@ -57,14 +53,21 @@ def with_next(
     numbered: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``next_<column>`` from the row at the following position; null on a key's last row."""
-    followers = numbered.selectExpr(
-        *keys, f"{position} - 1 AS {position}", *[f"{name} AS next_{name}" for name in columns]
+    followers = numbered.select(
+        *keys,
+        (F.col(position) - 1).alias(position),
+        *[F.col(name).alias(f"next_{name}") for name in columns],
     )
     return numbered.join(followers, [*keys, position], "left")
 
 
 def with_quantile(
-    rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str, weight: str = "1"
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percent: int,
+    name: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each group's value at ascending position ceil(percent * n / 100), without interpolation.
 
@@ -72,7 +75,7 @@ def with_quantile(
     counts are in ``weight``. Values must not be null.
     """
     group = Window.partitionBy(*keys)
-    count = F.expr(f"sum({weight})")
+    count = F.sum(weight) if weight else F.count("*")
     reached = count.over(group.orderBy(value)) * 100 >= count.over(group) * percent
     candidates = rows.withColumn(name, F.when(reached, F.col(value)))
     return candidates.withColumn(name, F.min(name).over(group))

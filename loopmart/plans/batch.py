@@ -17,7 +17,7 @@ from loopmart.operators.merge import upsert
 from loopmart.schemas import LINEAGE
 from loopmart.warehouse import facts
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import READING_GRAIN, latest_inventory, latest_readings
+from loopmart.warehouse.staging import READING_GRAIN, latest_inventory
 from loopmart.warehouse.stations import (
     enrich_stations,
     merge_profiles,
@@ -68,9 +68,9 @@ def as_one_batch(raw: DataFrame, batch_id: str, run_ts: datetime) -> Batch:
 
 def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
     """Deduplicate the batch and upsert it into staging."""
-    arrived = latest_readings(batch.raw).withColumn("sample_date", sample_date())
+    arrived = batch.raw.withColumn("sample_date", sample_date())
     stored = warehouse.staging.read_partitions(batch.sample_dates)
-    warehouse.staging.replace_partitions(upsert(stored, arrived, READING_GRAIN))
+    warehouse.staging.replace_partitions(upsert(stored, arrived, READING_GRAIN, LINEAGE))
 
 
 def staged_readings(warehouse: Warehouse, batch: Batch) -> DataFrame:

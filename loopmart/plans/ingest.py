@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date, wall_clock
@@ -29,18 +29,19 @@ def ingest_files(
     """
     spark = warehouse.spark
     # Spark plans a scan from a list of paths, so the names have to be gathered. No content is.
-    chosen = files.select(*FILE_LISTING).collect()
+    chosen = files.select(*FILE_LISTING, "paths").collect()
 
     def ingest(layout: Layout) -> None:
-        sizes = {name: size for name, size, _ in chosen if name.startswith(f"{layout.kind}/")}
-        if sizes:
-            spread = any(name.endswith(".gz") and sizes[name] > LARGE_GZIP_BYTES for name in sizes)
-            lines = parse_files(scan_files(spark, landing, sizes), layout, spread)
+        of_kind = [file for file in chosen if file.file_name.startswith(f"{layout.kind}/")]
+        if of_kind:
+            scanned = scan_files(spark, [path for file in of_kind for path in file.paths])
+            lines = parse_files(scanned, landing, layout, spread=any(map(_is_large_gzip, of_kind)))
             store_lines(warehouse, lines, layout, batch_id, run_ts)
 
     run_together(spark, *[partial(ingest, layout) for layout in LAYOUTS])
     if chosen:
-        record_loaded(warehouse, literal_table(spark, chosen, FILE_LISTING), batch_id, run_ts)
+        loaded = [[file[name] for name in FILE_LISTING] for file in chosen]
+        record_loaded(warehouse, literal_table(spark, loaded, FILE_LISTING), batch_id, run_ts)
 
 
 def store_lines(
@@ -78,3 +79,7 @@ def with_lineage(lines: DataFrame, batch_id: str, run_ts: datetime) -> DataFrame
     return lines.withColumnRenamed("line_no", "file_row_number").withColumns(
         {"ingest_batch_id": F.lit(batch_id), "ingest_ts": wall_clock(run_ts)}
     )
+
+
+def _is_large_gzip(file: Row) -> bool:
+    return file.file_name.endswith(".gz") and file.size_bytes / len(file.paths) > LARGE_GZIP_BYTES

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.aggregates import total
 from loopmart.reports.views import VIEWS
 from loopmart.sources.tables import SnapshotTable
-from loopmart.warehouse.store import Star
+from loopmart.warehouse.star import Star
 
 # The views that read hourly facts, and are too slow for a dashboard to query directly.
 EXTRACTED_VIEWS = ("wait_by_freeway_hour", "day_vs_night")

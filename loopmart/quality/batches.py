@@ -49,6 +49,7 @@ def reading_fates(load: SingleLoad, districts: DataFrame) -> DataFrame:
         )
     )
     delivered = load.raw.groupBy(*_STATION_BATCH, F.lit("SUPERSEDED").alias("fate")).agg(*tally)
+    flow_if_any = F.when(F.col("flows") > 0, F.col("flow"))
     return (
         kept.unionByName(delivered)
         .groupBy(*_STATION_BATCH, "fate")
@@ -58,7 +59,7 @@ def reading_fates(load: SingleLoad, districts: DataFrame) -> DataFrame:
         .agg(
             F.sum("readings").alias("raw_rows"),
             F.count("*").alias("stations"),
-            total("IF(flows > 0, flow, NULL)", "decimal(22,2)").alias("total_flow_veh"),
+            total(flow_if_any, "decimal(22,2)").alias("total_flow_veh"),
         )
     )
 
@@ -132,7 +133,7 @@ def restatements(raw: DataFrame) -> DataFrame:
         _with_replaced_values(deliveries, ["flow", "delay"])
         .withColumn("sample_date", sample_date())
         .groupBy("ingest_batch_id", *_STATION_DAY)
-        .agg(*[F.expr(f"{change} AS {name}") for name, change in changes.items()])
+        .agg(*[F.expr(change).alias(name) for name, change in changes.items()])
         .withColumns({name: F.sum(name).over(so_far) for name in changes})
         .withColumn("new", totals)
         .withColumn("old", F.lag("new").over(so_far))

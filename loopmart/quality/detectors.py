@@ -1,11 +1,18 @@
 """Finding detectors that are silent or faulty, and patching short holes in what they report."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import ratio
 from loopmart.functions.calendar import in_calendar
-from loopmart.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_start, sample_date
+from loopmart.functions.clock import (
+    MICROS_PER_HOUR,
+    epoch_micros,
+    hour_start,
+    hours_of_day,
+    sample_date,
+)
+from loopmart.functions.fixed_point import quotient
 from loopmart.operators.materialize import checkpoint
 from loopmart.operators.sequences import pair_with_previous
 from loopmart.schemas import READING_KEY
@@ -22,34 +29,37 @@ def detector_health(readings: DataFrame) -> DataFrame:
     DEAD: no vehicle was counted. IMPLAUSIBLE: a measure is out of range. STUCK: the same flow and
     occupancy keep coming back. LOW_OBSERVED: mostly imputed. INCOMPLETE: hours are missing.
     """
-    is_implausible = f"""least(total_flow_veh, avg_occupancy, avg_speed_mph) < 0
-                         OR avg_occupancy > 1 OR avg_speed_mph > {MAX_PLAUSIBLE_MPH}"""
-    is_stuck = f"total_flow_veh > 0 AND avg_occupancy IS NOT NULL AND readings >= {STUCK_READINGS}"
-    status = f"""CASE WHEN count_if(total_flow_veh > 0) = 0 THEN 'DEAD'
-                      WHEN any(is_implausible) THEN 'IMPLAUSIBLE'
-                      WHEN any({is_stuck}) THEN 'STUCK'
-                      WHEN (sum(pct_total) >= {MIN_PCT_OBSERVED} * sum(pct_count)) IS NOT TRUE
-                          THEN 'LOW_OBSERVED'
-                      WHEN bit_count(bit_or(hours)) < 24 THEN 'INCOMPLETE'
-                      ELSE 'GOOD' END AS status"""
+    flow, occupancy, speed = F.col("total_flow_veh"), F.col("avg_occupancy"), F.col("avg_speed_mph")
+    is_negative = F.least(flow, occupancy, speed) < 0
+    is_implausible = is_negative | (occupancy > 1) | (speed > MAX_PLAUSIBLE_MPH)
+    is_stuck = (flow > 0) & occupancy.isNotNull() & (F.col("readings") >= STUCK_READINGS)
+    is_well_observed = F.sum("pct_total") >= MIN_PCT_OBSERVED * F.sum("pct_count")
+    status = (
+        F.when(F.count_if(flow > 0) == 0, "DEAD")
+        .when(F.bool_or("is_implausible"), "IMPLAUSIBLE")
+        .when(F.bool_or(is_stuck), "STUCK")
+        .when(~is_well_observed.eqNullSafe(True), "LOW_OBSERVED")
+        .when(F.bit_count(F.bit_or("hours")) < 24, "INCOMPLETE")
+        .otherwise("GOOD")
+    )
     station_day = ["station_id", "sample_date"]
     return (
         readings.withColumn("sample_date", sample_date())
         # Equal values are rare, so combining them before a shuffle of their own would save nothing.
         .repartition(*station_day)
-        .groupBy(*station_day, "total_flow_veh", "avg_occupancy")
+        .groupBy(*station_day, flow, occupancy)
         .agg(
             F.count("*").alias("readings"),
             F.sum("pct_observed").alias("pct_total"),
             F.count("pct_observed").alias("pct_count"),
-            F.expr(f"any({is_implausible}) AS is_implausible"),
-            F.expr("bit_or(shiftleft(1, hour(sample_datetime))) AS hours"),
+            F.bool_or(is_implausible).alias("is_implausible"),
+            hours_of_day().alias("hours"),
         )
         .groupBy(*station_day)
         .agg(
             F.sum("readings").alias("readings"),
-            ratio("sum(pct_total)", "sum(pct_count)").alias("avg_pct_observed"),
-            F.expr(status),
+            ratio(F.sum("pct_total"), F.sum("pct_count")).alias("avg_pct_observed"),
+            status.alias("status"),
         )
     )
 
@@ -63,7 +73,7 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     station_days = checkpoint(
         readings.where(in_calendar("sample_datetime"))
         .groupBy("station_id", F.unix_date(sample_date()).alias("day"))
-        .agg(F.expr("bit_or(shiftleft(1, hour(sample_datetime))) AS hours"))
+        .agg(hours_of_day().alias("hours"))
     )
     network_days = station_days.groupBy("day").agg(F.bit_or("hours").alias("hours"))
     network_gaps = _gaps(network_days).withColumn("is_network_gap", F.lit(True))
@@ -88,18 +98,20 @@ def fill_speed_gaps(readings: DataFrame, max_hole_hours: int = 5) -> DataFrame:
     Only deduplicated readings taken exactly on the hour are used. ``had_reading`` tells a reading
     without a usable speed from no reading at all.
     """
-    on_the_hour = (
-        readings.withColumn("micros", epoch_micros())
-        .where(f"micros % {MICROS_PER_HOUR} = 0")
-        .selectExpr(*READING_KEY, f"micros DIV {MICROS_PER_HOUR} AS hour", "avg_speed_mph AS speed")
+    micros = epoch_micros()
+    on_the_hour = readings.where(micros % MICROS_PER_HOUR == 0).select(
+        *READING_KEY,
+        quotient(micros, MICROS_PER_HOUR).alias("hour"),
+        F.col("avg_speed_mph").alias("speed"),
     )
     holes = pair_with_previous(
         on_the_hour.where("speed > 0"), ["station_id"], "hour", max_hole_hours + 1, ["speed"]
     ).where("step > 1")
+    weighted_ends = F.expr("previous_speed * back + speed * (step - back)")
     filled = holes.withColumn("back", F.expr("explode(sequence(1, step - 1))")).select(
         "station_id",
         hour_start("hour - back").alias("sample_datetime"),
-        ratio("previous_speed * back + speed * (step - back)", "step").alias("filled_speed_mph"),
+        ratio(weighted_ends, "step").alias("filled_speed_mph"),
         F.expr("INT(step - 1) AS hole_hours"),
     )
     unusable = on_the_hour.where("(speed > 0) IS NOT TRUE")
@@ -110,20 +122,21 @@ def fill_speed_gaps(readings: DataFrame, max_hole_hours: int = 5) -> DataFrame:
 
 def _gaps(days: DataFrame, *keys: str) -> DataFrame:
     """The runs of missing hours in rows of one ``hours`` bit mask per key and calendar ``day``."""
+    hours = F.col("hours")
 
-    def last_hour_in(mask: str) -> str:
-        return f"day * 24 + length(bin({mask})) - 1"
+    def hours_without(neighbours: Column) -> Column:
+        edges = hours.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit(edges, hour) == 1)
 
-    earlier_today = "hours & (shiftleft(1, hour) - 1)"
-    run_starts = "filter(sequence(0, 23), h -> bit_get(hours & ~shiftleft(hours, 1), h) = 1)"
-    by_day = Window.partitionBy(*keys).orderBy("day")
+    # A stretch of readings starts where the hour before is missing, and ends where the next one is.
+    stretches = F.arrays_zip(
+        hours_without(F.shiftleft(hours, 1)).alias("start"),
+        hours_without(F.shiftright(hours, 1)).alias("end"),
+    )
+    start, end = (24 * F.col("day") + F.col(edge) for edge in ("start", "end"))
+    previous_end = F.lag(end).over(Window.partitionBy(*keys).orderBy(start))
     return (
-        days.withColumn("last_seen", F.lag(F.expr(last_hour_in("hours"))).over(by_day))
-        .withColumn("hour", F.expr(f"explode({run_starts})"))
-        .selectExpr(
-            *keys,
-            f"IF(({earlier_today}) = 0, last_seen, {last_hour_in(earlier_today)}) + 1 AS first_hour",
-            "day * 24 + hour - 1 AS last_hour",
-        )
+        days.select(*keys, "day", F.inline(stretches))
+        .select(*keys, (previous_end + 1).alias("first_hour"), (start - 1).alias("last_hour"))
         .where("first_hour <= last_hour")
     )

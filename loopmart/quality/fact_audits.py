@@ -17,20 +17,17 @@ def unapplied_corrections(
     """Hours whose staged flow, occupancy or speed differs from their newest fact, side by side."""
     compared = {"flow": "total_flow_veh", "occupancy": "avg_occupancy", "speed": "avg_speed_mph"}
     shown = {"batch_id": "ingest_batch_id", **compared, "delay": "delay_veh_hours"}
-    newest_facts = latest_per_key(facts, READING_GRAIN, ["version_no"]).selectExpr(
-        *READING_GRAIN, *[f"{column} AS fact_{name}" for name, column in shown.items()]
+    newest_facts = latest_per_key(facts, READING_GRAIN, ["version_no"]).select(
+        *READING_GRAIN, *[F.col(column).alias(f"fact_{name}") for name, column in shown.items()]
     )
-    differs = [f"fact_{name} IS DISTINCT FROM {column}" for name, column in compared.items()]
-    side_by_side = [
-        side
-        for name, column in shown.items()
-        for side in (f"fact_{name}", f"{column} AS staged_{name}")
-    ]
+    # Structs, unlike single values, compare null as equal to null.
+    differs = F.struct(*[f"fact_{name}" for name in compared]) != F.struct(*compared.values())
     return (
         newest_facts.join(staging, list(READING_GRAIN))
-        .where(" OR ".join(differs))
+        .where(differs)
         .withColumn("delay_veh_hours", model.delay_vehicle_hours())
-        .selectExpr(*READING_KEY, *side_by_side)
+        .withColumnsRenamed({column: f"staged_{name}" for name, column in shown.items()})
+        .select(*READING_KEY, *[f"{side}_{name}" for name in shown for side in ("fact", "staged")])
     )
 
 
@@ -58,7 +55,8 @@ def closed_version_impact(daily: DataFrame, stations: DataFrame, districts: Data
     closed = stations.where("NOT is_current").selectExpr(
         "station_nk AS station_id", "version_no", "true AS is_closed"
     )
-    delay = "coalesce(total_delay_veh_hours, 0)"
+    delay = F.zeroifnull("total_delay_veh_hours")
+    closed_delay = F.when(F.col("is_closed"), delay).otherwise(0)
     return (
         daily.join(districts, "district_sk", "left_semi")
         .join(closed, list(STATION_VERSION), "left")
@@ -69,6 +67,6 @@ def closed_version_impact(daily: DataFrame, stations: DataFrame, districts: Data
             F.count_distinct("station_id").alias("stations"),
             F.count_distinct("posted_date_sk").alias("days_observed"),
             total(delay, "decimal(26,3)").alias("total_delay_veh_hours"),
-            total(f"IF(is_closed, {delay}, 0)", "decimal(26,3)").alias("closed_delay_veh_hours"),
+            total(closed_delay, "decimal(26,3)").alias("closed_delay_veh_hours"),
         )
     )

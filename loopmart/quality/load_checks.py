@@ -7,40 +7,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import total
+from loopmart.functions.aggregates import hourly_total, total
 from loopmart.functions.calendar import date_attributes
 from loopmart.schemas import STATION_TRACKED
-from loopmart.sources.landing import classify_files, uploaded_name
+from loopmart.sources.file_names import classify_files, uploaded_name
 from loopmart.sources.layouts import HOURLY, INVENTORY, Layout
 from loopmart.sources.lines import is_data_line
-from loopmart.warehouse.store import Star, Warehouse
+from loopmart.warehouse.star import Star
+from loopmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def file_load_report(parsed: DataFrame, layout: Layout) -> DataFrame:
     """For every uploaded file, how many of its parsed lines load and where the first bad one is."""
+    is_data = is_data_line(layout)
+    status = (
+        F.when(F.col("rows_rejected") == 0, "LOADED")
+        .when(F.col("rows_loaded") == 0, "LOAD_FAILED")
+        .otherwise("PARTIALLY_LOADED")
+    )
     return (
-        parsed.withColumn("is_data", is_data_line(layout))
-        .withColumn("error_line", F.expr("IF(is_data AND field_no IS NOT NULL, line_no, NULL)"))
-        .groupBy("file_name", "upload_date")
+        parsed.withColumn("error_line", F.when(is_data & F.isnotnull("field_no"), F.col("line_no")))
+        .groupBy(F.lit(layout.kind).alias("kind"), "file_name", "upload_date")
         .agg(
-            F.count_if("is_data").alias("rows_parsed"),
+            F.count_if(is_data).alias("rows_parsed"),
+            (F.count_if(is_data) - F.count("error_line")).alias("rows_loaded"),
             F.count("error_line").alias("rows_rejected"),
             F.min("error_line").alias("first_error_line"),
         )
-        .selectExpr(
-            f"'{layout.kind}' AS kind",
-            "file_name",
-            "upload_date",
-            "rows_parsed",
-            "rows_parsed - rows_rejected AS rows_loaded",
-            "rows_rejected",
-            "first_error_line",
-            """CASE rows_rejected WHEN 0 THEN 'LOADED'
-                                  WHEN rows_parsed THEN 'LOAD_FAILED'
-                                  ELSE 'PARTIALLY_LOADED' END AS status""",
-        )
+        .withColumn("status", status)
     )
 
 
@@ -71,17 +67,16 @@ def log_row_counts(star: Star) -> None:
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, and its total flow if it has flows."""
-    summaries = [
-        rows.agg(
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        flow = F.col("total_flow_veh") if "total_flow_veh" in rows.columns else F.lit(None)
+        return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            total(
-                "total_flow_veh" if "total_flow_veh" in rows.columns else "NULL", "decimal(26,2)"
-            ).alias("total_flow_veh"),
+            total(flow, "decimal(26,2)").alias("total_flow_veh"),
         )
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+
+    return reduce(DataFrame.unionByName, [summary(name, rows) for name, rows in tables.items()])
 
 
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:
@@ -103,7 +98,9 @@ def preview(district_summary: DataFrame, count: int = 20) -> DataFrame:
     return district_summary.orderBy(F.desc("year"), F.desc("month"), "district_sk").limit(count)
 
 
-def with_reading_counts(dimension: DataFrame, key: str, raw: DataFrame, lookup: Column) -> DataFrame:
+def with_reading_counts(
+    dimension: DataFrame, key: str, raw: DataFrame, lookup: Column
+) -> DataFrame:
     """Add ``raw_rows`` to a dimension: how many readings ``lookup`` resolves to each key."""
     counts = raw.groupBy(lookup.alias(key)).agg(F.count("*").alias("raw_rows"))
     return dimension.join(counts, key, "left").fillna(0, ["raw_rows"])
@@ -132,7 +129,7 @@ def station_totals(star: Star) -> DataFrame:
     """Each station's current attributes with its numbers of facts and rollup rows and its delay."""
     hourly = star.facts.groupBy("station_id").agg(
         F.count("*").alias("hourly_rows"),
-        total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+        hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
     )
     daily = star.daily.groupBy("station_id").agg(F.count("*").alias("daily_rows"))
     return (
@@ -173,7 +170,7 @@ def backfill_report(warehouse: Warehouse) -> DataFrame:
         daily_rows=warehouse.daily.read(),
     )
     delay = facts.groupBy(_year_of(facts).alias("year")).agg(
-        total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours")
+        hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours")
     )
     return files.join(counts, "year", "left").fillna(0).join(delay, "year", "left")
 

@@ -1,10 +1,12 @@
 """Audits of the station dimension and the station inventory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopmart.functions.clock import sample_date
 from loopmart.operators.ranking import with_next, with_position
-from loopmart.schemas import ROAD
+from loopmart.operators.sequences import merge_runs
+from loopmart.schemas import ROAD, STATION_TRACKED
 
 # A change in any of these between two editions of the inventory is a new state of the station.
 PHYSICAL_ATTRIBUTES = (*ROAD, "station_type", "lane_count", "abs_pm", "latitude", "longitude")
@@ -18,63 +20,77 @@ def version_audit(stations: DataFrame) -> DataFrame:
         ["effective_from", "station_sk"],
         "position",
     )
-    is_bad = "is_current <> (effective_to IS NULL) OR effective_to < effective_from"
-    overlaps = "coalesce(effective_to > next_effective_from, next_effective_from IS NOT NULL)"
+    start, end, next_start = map(F.col, ("effective_from", "effective_to", "next_effective_from"))
+    is_bad = (F.col("is_current") != end.isNull()) | (end < start)
+    overlaps = next_start.isNotNull() & (end.isNull() | (end > next_start))
     return (
         with_next(in_order, ["station_nk"], "position", ["effective_from"])
         .groupBy("station_nk")
         .agg(
             F.count("*").alias("versions"),
             F.count_if("is_current").alias("current_rows"),
-            F.expr(f"count_if({is_bad}) AS bad_rows"),
-            F.expr("count_if(effective_to < next_effective_from) AS gaps"),
-            F.expr(f"count_if({overlaps}) AS overlapping_pairs"),
+            F.count_if(is_bad).alias("bad_rows"),
+            F.count_if(end < next_start).alias("gaps"),
+            F.count_if(overlaps).alias("overlapping_pairs"),
         )
         .selectExpr("*", "current_rows = 1 AND bad_rows + gaps + overlapping_pairs = 0 AS is_sound")
     )
 
 
+def reported_periods(readings: DataFrame) -> DataFrame:
+    """The periods in which a station's deduplicated readings keep one road, district and type.
+
+    The dimension dates a change by the load that noticed it, and misses one that was undone before
+    the next load. These periods follow the sample times instead.
+    """
+    time, state = F.col("sample_datetime"), list(STATION_TRACKED)
+    rows = readings.withColumnRenamed("lane_type", "station_type").withColumns(
+        {"day": sample_date(), "first_sample": time, "last_sample": time, "readings": F.lit(1)}
+    )
+    combine = {"first_sample": F.min, "last_sample": F.max, "readings": F.sum}
+    within_days = merge_runs(rows, ["station_id", "day"], "first_sample", state, combine)
+    periods = merge_runs(within_days, ["station_id"], "first_sample", state, combine)
+    return periods.withColumnRenamed("run_no", "period_no")
+
+
 def inventory_history(editions: DataFrame) -> DataFrame:
     """Effective-dated states of each station, from one inventory row per station and date."""
-    by_date = Window.partitionBy("station_id").orderBy("meta_effective_date")
-    by_version = Window.partitionBy("station_id").orderBy("version_no")
-    state = F.struct(*PHYSICAL_ATTRIBUTES)
-    return (
-        editions.withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(by_date)))
-        .withColumn("version_no", F.count_if("is_change").over(by_date).cast("int"))
-        .groupBy("station_id", "version_no", *PHYSICAL_ATTRIBUTES)
-        .agg(F.min("meta_effective_date").alias("valid_from"), F.count("*").alias("editions"))
-        .select(
-            "station_id",
-            "version_no",
-            "valid_from",
-            F.lead("valid_from").over(by_version).alias("valid_to"),
-            "editions",
-            *PHYSICAL_ATTRIBUTES,
-        )
+    rows = editions.withColumns({"valid_from": F.col("meta_effective_date"), "editions": F.lit(1)})
+    combine = {"valid_from": F.min, "editions": F.sum}
+    in_order = Window.partitionBy("station_id").orderBy("run_no")
+    return merge_runs(rows, ["station_id"], "valid_from", PHYSICAL_ATTRIBUTES, combine).select(
+        "station_id",
+        F.col("run_no").alias("version_no"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        "editions",
+        *PHYSICAL_ATTRIBUTES,
     )
 
 
 def inventory_conflicts(profiles: DataFrame, inventory: DataFrame) -> DataFrame:
     """Whether each station's newest reading agrees with its newest inventory row."""
-    compared = {
-        "freeway_differs": "freeway",
-        "direction_differs": "direction_of_travel",
-        "district_differs": "district",
-        "type_differs": "station_type",
-    }
-    has_both = "last_sample IS NOT NULL AND meta_effective_date IS NOT NULL"
+    is_reported, is_listed = F.isnotnull("last_sample"), F.isnotnull("meta_effective_date")
+
+    def differs(column: str) -> Column:
+        agrees = F.equal_null(f"reported.{column}", f"listed.{column}")
+        return F.when(is_reported & is_listed, ~agrees)
+
     flags = {
-        flag: F.expr(f"IF({has_both}, reported.{column} IS DISTINCT FROM listed.{column}, NULL)")
-        for flag, column in compared.items()
+        "freeway_differs": differs("freeway"),
+        "direction_differs": differs("direction_of_travel"),
+        "district_differs": differs("district"),
+        "type_differs": differs("station_type"),
     }
-    status = f"""CASE WHEN meta_effective_date IS NULL THEN 'NO_METADATA'
-                      WHEN last_sample IS NULL THEN 'NO_READINGS'
-                      WHEN {" OR ".join(flags)} THEN 'DIFFERS'
-                      ELSE 'AGREES' END AS status"""
+    status = (
+        F.when(~is_listed, "NO_METADATA")
+        .when(~is_reported, "NO_READINGS")
+        .when(F.greatest(*flags), "DIFFERS")
+        .otherwise("AGREES")
+    )
     return (
         profiles.alias("reported")
         .join(inventory.alias("listed"), "station_id", "full")
         .withColumns(flags)
-        .selectExpr("station_id", status, *flags, "last_sample", "meta_effective_date")
+        .select("station_id", status.alias("status"), *flags, "last_sample", "meta_effective_date")
     )

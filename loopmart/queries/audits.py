@@ -19,6 +19,12 @@ def load_check_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total flow of the hourly facts and of their rollup. The two flows must agree."""
+    load = Inputs(spark, data_dir).one_load
+    return load_checks.table_totals({"facts": load.facts, "rollup": load.daily})
+
+
 def district_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of the district scorecard."""
     inputs = Inputs(spark, data_dir)
@@ -66,6 +72,11 @@ def station_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_records.version_audit(Inputs(spark, data_dir)["station_dim"])
 
 
+def station_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station changed road, district or type, by sample time instead of load time."""
+    return station_records.reported_periods(Inputs(spark, data_dir).one_load.staging)
+
+
 def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective-dated station versions from the inventory, tracking lanes and location too."""
     editions = inventory_editions(Inputs(spark, data_dir)["raw_station_meta"])

@@ -2,21 +2,26 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart import schemas
 from loopmart.operators.materialize import checkpoint, scratch_folder
+from loopmart.plans.concurrency import run_together
 from loopmart.plans.ingest import ingest_files, quarantine_lines, record_loaded
 from loopmart.plans.load import Step, run_backfill, run_load
-from loopmart.quality import load_checks
+from loopmart.plans.seed import seed_dates, seed_districts
+from loopmart.quality import integrity, load_checks
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse
-from loopmart.sources import landing as landing_area
+from loopmart.sources.file_names import landed_name, upload_date, uploaded_name
+from loopmart.sources.landing import file_inventory, list_files, missing_exports, new_files
 from loopmart.sources.layouts import HOURLY, INVENTORY, LAYOUTS, Layout
 from loopmart.sources.line_archive import restore_files, upload_dates
 from loopmart.sources.lines import parse_lines, split_rejects
 from loopmart.streaming.file_load import run_stream
+from loopmart.warehouse.star import Star
 from loopmart.warehouse.store import Warehouse
 
 _ARCHIVES = {HOURLY.kind: "hour_lines", INVENTORY.kind: "meta_lines"}
@@ -26,7 +31,7 @@ def scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily load on each upload day's hourly files, and return the stored rollup."""
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     archive = Inputs(spark, data_dir)["hour_lines"]
-    for day in _arrivals(archive, upload_dates(archive), landing, upload_folders=False):
+    for day in _arrivals(archive, upload_dates(archive), landing):
         _daily_run(landing, warehouse, day)
     return warehouse.daily.read().select(*schemas.VERSIONED_DAILY)
 
@@ -36,7 +41,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     archive = Inputs(spark, data_dir)["hour_lines"]
     days = upload_dates(archive)
-    for day in _arrivals(archive, days, landing, upload_folders=False):
+    for day in _arrivals(archive, days, landing):
         if day == days[0]:
             _daily_run(landing, warehouse, day, stop_after=Step.RAW)
         if day == days[-1]:
@@ -50,7 +55,7 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     progress = scratch_folder(spark, "progress")
     archive = Inputs(spark, data_dir)["hour_lines"]
-    for day in _arrivals(archive, upload_dates(archive), landing, upload_folders=True):
+    for day in _arrivals(archive, upload_dates(archive), landing):
         run_stream(landing, warehouse, progress, datetime.combine(day, time.min))
     return warehouse.facts.read().select(*schemas.VERSIONED_FACTS)
 
@@ -59,11 +64,20 @@ def manual_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all hourly and inventory files in one run, and return each station's load totals."""
     warehouse = new_warehouse(spark)
     run_load(_land_everything(spark, data_dir, *LAYOUTS), warehouse, BATCH_ID, RUN_TS)
-    star = warehouse.star()
+    star = Star(warehouse)
     load_checks.log_row_counts(star)
     return load_checks.station_totals(star)
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all hourly files, then check every key and reference of the stored star schema."""
+    warehouse = new_warehouse(spark)
+    seed_dates(warehouse)
+    seed_districts(warehouse, Inputs(spark, data_dir)["districts"])
+    run_load(_land_everything(spark, data_dir, HOURLY), warehouse, BATCH_ID, RUN_TS)
+    return integrity.broken_rules(Star(warehouse))
+
+
 def backfill_years(
     spark: SparkSession, data_dir: str, years: tuple[str, ...] = ("2018", "2020-2023", "2022")
 ) -> DataFrame:
@@ -75,8 +89,8 @@ def backfill_years(
 
 def hourly_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all hourly files into raw staging, and return the accepted lines as typed rows."""
-    stored = _ingest(spark, data_dir, HOURLY).raw_readings.read()
-    return _as_uploaded(stored).select("file_name", "upload_date", "file_row_number", *HOURLY.fields)
+    stored = _as_uploaded(_ingest(spark, data_dir, HOURLY).raw_readings.read())
+    return stored.select("file_name", "upload_date", "file_row_number", *HOURLY.columns)
 
 
 def meta_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +101,7 @@ def meta_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_date",
         "file_row_number AS line_no",
         "meta_effective_date",
-        *INVENTORY.fields,
+        *INVENTORY.columns,
     )
 
 
@@ -96,7 +110,7 @@ def hourly_files_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     archive = Inputs(spark, data_dir)["hour_lines"]
     _, rejected = split_rejects(parse_lines(archive, HOURLY), HOURLY)
-    as_landed = rejected.withColumn("file_name", landing_area.landed_name(HOURLY))
+    as_landed = rejected.withColumn("file_name", landed_name(HOURLY))
     quarantine_lines(warehouse, as_landed, HOURLY, BATCH_ID, RUN_TS)
     return _as_uploaded(warehouse.quarantine.read()).selectExpr(
         "file_name", "upload_date", "file_row_number AS line_no", "field_no", "reason", "line_text"
@@ -118,22 +132,25 @@ def new_files_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     history = warehouse.load_history
     history.append(inputs["load_history"].withColumn("ingest_batch_id", F.lit("imported")))
-    chosen = checkpoint(landing_area.new_files(inputs["stage_files"], history.read(), RUN_TS))
+    chosen = checkpoint(new_files(inputs["stage_files"], history.read(), RUN_TS))
     record_loaded(warehouse, chosen, BATCH_ID, RUN_TS)
     return chosen
 
 
 def stage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and size the listed files per kind and year."""
-    return landing_area.file_inventory(Inputs(spark, data_dir)["stage_files"])
+    return file_inventory(Inputs(spark, data_dir)["stage_files"])
+
 
+def missing_export_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of each district for which no hourly export with content has landed."""
+    return missing_exports(Inputs(spark, data_dir)["stage_files"])
 
-def _arrivals(
-    archive: DataFrame, days: list[date], landing: str, upload_folders: bool
-) -> Iterator[date]:
+
+def _arrivals(archive: DataFrame, days: list[date], landing: str) -> Iterator[date]:
     """Yield each day once its hourly files have landed."""
     for day in days:
-        restore_files(archive.where(F.col("upload_date") == day), landing, HOURLY, upload_folders)
+        restore_files(archive.where(F.col("upload_date") == day), landing, HOURLY)
         yield day
 
 
@@ -147,18 +164,19 @@ def _daily_run(
 
 def _land_everything(spark: SparkSession, data_dir: str, *layouts: Layout) -> str:
     inputs, landing = Inputs(spark, data_dir), scratch_folder(spark, "landing")
-    for layout in layouts:
+
+    def land(layout: Layout) -> None:
         restore_files(inputs[_ARCHIVES[layout.kind]], landing, layout)
+
+    run_together(spark, *[partial(land, layout) for layout in layouts])
     return landing
 
 
 def _ingest(spark: SparkSession, data_dir: str, layout: Layout) -> Warehouse:
     warehouse, landing = new_warehouse(spark), _land_everything(spark, data_dir, layout)
-    ingest_files(warehouse, landing, landing_area.list_files(spark, landing), BATCH_ID, RUN_TS)
+    ingest_files(warehouse, landing, list_files(spark, landing), BATCH_ID, RUN_TS)
     return warehouse
 
 
 def _as_uploaded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("upload_date", landing_area.upload_date()).withColumn(
-        "file_name", landing_area.uploaded_name()
-    )
+    return rows.withColumn("upload_date", upload_date()).withColumn("file_name", uploaded_name())

@@ -11,13 +11,15 @@ from loopmart.functions.clock import sample_date
 from loopmart.operators.materialize import checkpoint
 from loopmart.plans import batch as steps
 from loopmart.plans import publish, seed
+from loopmart.plans.concurrency import run_together
 from loopmart.quality.load_checks import with_reading_counts
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse, store
 from loopmart.reports.dashboard import district_hours
 from loopmart.warehouse import facts, seeds, stations
 from loopmart.warehouse.freeways import merge_freeways
 from loopmart.warehouse.staging import count_editions, latest_readings
-from loopmart.warehouse.store import Star, Warehouse
+from loopmart.warehouse.star import Scope, Star
+from loopmart.warehouse.store import Warehouse
 
 
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,22 +111,22 @@ def scoped_fact_report(
 ) -> DataFrame:
     """Store all facts, then summarise some dates and districts by hour without reading the rest."""
     warehouse, _ = _store_facts(spark, data_dir)
-    return district_hours(facts.in_scope(warehouse.facts.read(), start, end, districts))
+    return district_hours(Star(warehouse, Scope(start, end, districts)).facts)
 
 
 def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse, publish its five views, write the extracts, and return control totals."""
     inputs = Inputs(spark, data_dir)
     warehouse, batch = _store_facts(spark, data_dir)
-    steps.refresh_rollup(warehouse, batch)
-    star = Star(
-        facts=warehouse.facts.read(),
-        daily=warehouse.daily.read(),
-        stations=stations.enrich_stations(warehouse.stations.read(), inputs.inventory),
-        districts=inputs["districts"],
-        holidays=inputs["holidays"],
+    enriched = stations.enrich_stations(warehouse.stations.read(), inputs.inventory)
+    run_together(
+        spark,
+        lambda: steps.refresh_rollup(warehouse, batch),
+        lambda: warehouse.stations.write(enriched),
+        lambda: seed.seed_districts(warehouse, inputs["districts"]),
+        lambda: seed.seed_holidays(warehouse, inputs["holidays"]),
     )
-    publish.publish_views(star)
+    publish.publish_views(Star(warehouse))
     extracts = publish.refresh_extracts(spark, f"{warehouse.root}/extracts")
     return publish.control_totals(spark, extracts)
 

@@ -38,8 +38,7 @@ def missing_speed_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations in four groups by the shape of their weekday traffic."""
-    readings = Inputs(spark, data_dir).one_load.staging
-    return profile_clusters.cluster_stations(profile_clusters.weekday_profiles(readings))
+    return profile_clusters.cluster_stations(Inputs(spark, data_dir).one_load.staging)
 
 
 def coverage_adjusted_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def delay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_weekday_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holiday's delay against ordinary days of the same weekday within four weeks."""
-    return special_days.holiday_weekday_baseline(holiday_vs_normal(spark, data_dir))
+    return special_days.weekday_baseline(holiday_vs_normal(spark, data_dir))
 
 
 def delay_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +140,9 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per batch, and estimate distinct stations and hours from them."""
+    raw = Inputs(spark, data_dir)["raw_readings"]
     sketches = estimates.coverage_table(spark, scratch_folder(spark, "coverage"))
-    sketches.replace_partitions(estimates.coverage_sketches(Inputs(spark, data_dir)["raw_readings"]))
+    sketches.replace_partitions(estimates.coverage_sketches(raw))
     return estimates.station_coverage(sketches.read())
 
 

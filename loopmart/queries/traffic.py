@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.queries.inputs import Inputs
-from loopmart.traffic import congestion, corridors, network, speeds
+from loopmart.traffic import congestion, corridors, network, speeds, volumes
 from loopmart.warehouse.staging import inventory_editions
 
 
@@ -23,7 +23,12 @@ def lane_flow_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily peak flow per lane, by the lane count of that day."""
     inputs = Inputs(spark, data_dir)
     editions = inventory_editions(inputs["raw_station_meta"])
-    return network.peak_flow_per_lane(inputs.one_load.staging, editions)
+    return volumes.peak_flow_per_lane(inputs.one_load.staging, editions)
+
+
+def annual_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's average daily traffic and design hour per year, for road planning."""
+    return volumes.annual_daily_traffic(Inputs(spark, data_dir).one_load.staging)
 
 
 def corridor_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,11 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.reliability(corridor_travel_time(spark, data_dir), holidays)
 
 
+def carpool_lane_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes per mile that carpool lanes save, per corridor, year and period."""
+    return corridors.carpool_advantage(Inputs(spark, data_dir).one_load.staging)
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken spells of congestion."""
     return congestion.episodes(Inputs(spark, data_dir).one_load.facts)

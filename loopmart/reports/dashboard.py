@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import mean, ratio, total
+from loopmart.functions.aggregates import hourly_total, mean, ratio, total
 from loopmart.functions.calendar import date_attributes
 from loopmart.functions.geo import has_position
 from loopmart.functions.labels import freeway_label
@@ -21,13 +21,11 @@ def delay_by_day_of_month(day_vs_night: DataFrame) -> DataFrame:
 
 def weekday_heatmap(day_vs_night: DataFrame) -> DataFrame:
     """Delay per vehicle by weekday, with a column per time class. Cells are sums of means."""
-    return day_vs_night.groupBy("day_name").agg(
-        *[
-            total(f"IF(time_class = '{name}', avg_delay_min_per_veh, NULL)", "decimal(32,9)").alias(
-                name.lower()
-            )
-            for name in ("DAYLIGHT", "NIGHT")
-        ]
+    return (
+        day_vs_night.withColumn("time_class", F.lower("time_class"))
+        .groupBy("day_name")
+        .pivot("time_class", ["daylight", "night"])
+        .agg(total("avg_delay_min_per_veh", "decimal(32,9)"))
     )
 
 
@@ -48,7 +46,7 @@ def freeway_hour_heatmap(facts: DataFrame, districts: DataFrame) -> DataFrame:
             F.count("*").alias("hourly_rows"),
             mean("avg_speed_mph").alias("avg_speed_mph"),
             mean("delay_min_per_veh").alias("avg_delay_min_per_veh"),
-            total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+            hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
         )
         .withColumn("place", F.row_number().over(worst_first))
         .withColumn("is_worst_hour", F.expr("(place = 1 AND total_delay_veh_hours > 0) IS TRUE"))
@@ -58,13 +56,13 @@ def freeway_hour_heatmap(facts: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def district_hours(facts: DataFrame) -> DataFrame:
-    """Coverage, speed, delay and flow per district and hour; meant for facts narrowed to a scope."""
+    """Coverage, speed, delay and flow per district and hour, for facts narrowed to a scope."""
     return facts.groupBy("district_sk", "posted_date_sk", "hour_sk").agg(
         F.count("*").alias("hourly_rows"),
         F.count_distinct("station_id").alias("stations"),
         mean("avg_speed_mph", "decimal(24,8)").alias("avg_speed_mph"),
-        total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
-        total("total_flow_veh", "decimal(22,2)").alias("total_flow_veh"),
+        hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+        hourly_total("total_flow_veh", "decimal(22,2)").alias("total_flow_veh"),
     )
 
 
@@ -94,10 +92,10 @@ def top_bottlenecks(bottlenecks: DataFrame, count: int = 20, year: int | None =
 
 def delay_map_grid(daily: DataFrame, inventory: DataFrame, cells_per_degree: int = 20) -> DataFrame:
     """Yearly delay per map cell, with the station that contributes most."""
-    cells = inventory.where(has_position()).selectExpr(
+    cells = inventory.where(has_position()).select(
         "station_id",
-        f"INT(floor({cells_per_degree} * latitude)) AS cell_row",
-        f"INT(floor({cells_per_degree} * longitude)) AS cell_col",
+        F.floor(cells_per_degree * F.col("latitude")).cast("int").alias("cell_row"),
+        F.floor(cells_per_degree * F.col("longitude")).cast("int").alias("cell_col"),
     )
     return (
         daily.where("total_delay_veh_hours IS NOT NULL")
@@ -122,11 +120,11 @@ def delay_subtotals(daily: DataFrame, districts: DataFrame) -> DataFrame:
         "total_vht": "decimal(28,3)",
     }
     path = ["year", "region", "district_sk", "freeway"]
-    level = F.expr(
-        """CASE WHEN grouping(region) = 1 THEN 'ALL'
-                WHEN grouping(district_sk) = 1 THEN 'REGION'
-                WHEN grouping(freeway) = 1 THEN 'DISTRICT'
-                ELSE 'FREEWAY' END AS level"""
+    level = (
+        F.when(F.grouping("region") == 1, "ALL")
+        .when(F.grouping("district_sk") == 1, "REGION")
+        .when(F.grouping("freeway") == 1, "DISTRICT")
+        .otherwise("FREEWAY")
     )
     # Grouping sets copy each row once per level, so days are summed to station-years first.
     station_years = (
@@ -138,7 +136,7 @@ def delay_subtotals(daily: DataFrame, districts: DataFrame) -> DataFrame:
         station_years.join(districts, "district_sk")
         .groupingSets([path[: depth + 1] for depth in range(len(path))], *path)
         .agg(
-            level,
+            level.alias("level"),
             F.count_distinct("station_id").alias("stations"),
             *[total(name, sql_type).alias(name) for name, sql_type in sums.items()],
         )

@@ -6,7 +6,7 @@ The windows here hold one row per calendar day of a freeway direction and distri
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import mean, ratio, total
+from loopmart.functions.aggregates import hourly_total, mean, ratio
 from loopmart.functions.calendar import date_attributes, hour_attributes, in_calendar
 from loopmart.functions.labels import time_class
 from loopmart.operators.ranking import with_quantile
@@ -14,14 +14,14 @@ from loopmart.operators.ranking import with_quantile
 _CORRIDOR = ("freeway_label", "district_name", "region")
 
 
-def holiday_weekday_baseline(holiday_vs_normal: DataFrame, weeks: int = 4) -> DataFrame:
+def weekday_baseline(holiday_vs_normal: DataFrame, weeks: int = 4) -> DataFrame:
     """Each holiday's delay against ordinary days of its weekday in the ``weeks`` on either side."""
     nearby = (
         Window.partitionBy(*_CORRIDOR, "day_name")
         .orderBy(F.unix_date("full_date"))
         .rangeBetween(-7 * weeks, 7 * weeks)
     )
-    ordinary_delay = F.expr("IF(day_class = 'NON_HOLIDAY', total_delay_veh_hours, NULL)")
+    ordinary_delay = F.when(F.col("day_class") == "NON_HOLIDAY", F.col("total_delay_veh_hours"))
     return (
         holiday_vs_normal.withColumns(
             {
@@ -65,7 +65,8 @@ def seasonal_day_vs_night(
     sun = sun_times.withColumnsRenamed(
         {"district": "district_sk", "month_no": "month", "day_no": "day_of_month"}
     )
-    sun_is_up = "60 * hour_sk + 30 >= sunrise_minute AND 60 * hour_sk + 30 < sunset_minute"
+    middle = 60 * F.col("hour_sk") + 30
+    sun_is_up = (middle >= F.col("sunrise_minute")) & (middle < F.col("sunset_minute"))
     return (
         facts.where(in_calendar("sample_datetime"))
         .join(districts, "district_sk", "left_semi")
@@ -73,12 +74,12 @@ def seasonal_day_vs_night(
             date_attributes("year", "month", "day_of_month") | hour_attributes("is_daylight_approx")
         )
         .join(sun, ["district_sk", "month", "day_of_month"], "left")
-        .withColumn("is_daylight", F.expr(f"coalesce({sun_is_up}, is_daylight_approx)"))
+        .withColumn("is_daylight", F.coalesce(sun_is_up, "is_daylight_approx"))
         .groupBy("district_sk", "year", "month", time_class("is_daylight").alias("time_class"))
         .agg(
             F.count("*").alias("hourly_rows"),
             F.expr("count_if(is_daylight <> is_daylight_approx) AS reclassified_rows"),
             mean("avg_speed_mph").alias("avg_speed_mph"),
-            total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+            hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
         )
     )

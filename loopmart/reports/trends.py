@@ -1,10 +1,11 @@
 """How delay develops over days and years, and how it is distributed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import ratio, total
+from loopmart.functions.aggregates import hourly_total, ratio, total
 from loopmart.functions.calendar import UNKNOWN_DATE_KEY, date_attributes
+from loopmart.functions.fixed_point import quotient
 from loopmart.operators.materialize import checkpoint
 from loopmart.operators.ranking import with_running_totals
 from loopmart.schemas import ROAD
@@ -19,15 +20,12 @@ def yearly_delay(facts: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFr
         .groupBy("year")
         .agg(
             F.count("*").alias("hourly_rows"),
-            total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+            hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
         )
     )
-    baseline = years.where(f"year = {baseline_year}").select("total_delay_veh_hours").scalar()
-    return (
-        years.withColumn("baseline", baseline)
-        .withColumn("pct_of_baseline", ratio("100 * total_delay_veh_hours", "baseline"))
-        .drop("baseline")
-    )
+    delay = F.col("total_delay_veh_hours")
+    baseline = years.where(F.col("year") == baseline_year).select(delay).scalar()
+    return years.withColumn("pct_of_baseline", ratio(100 * delay, baseline))
 
 
 def station_recovery(daily: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
@@ -47,14 +45,14 @@ def station_recovery(daily: DataFrame, baseline_year: int = BASELINE_YEAR) -> Da
     ranks = with_running_totals(ties, ["year"], [F.desc("total_delay_veh_hours")], ["stations"])
 
     station = Window.partitionBy("station_id")
-    baseline = F.expr(f"max(IF(year = {baseline_year}, delay_per_day, NULL))").over(station)
+    baseline = F.max(F.when(F.col("year") == baseline_year, F.col("delay_per_day"))).over(station)
     rank_a_year_ago = F.max("delay_rank").over(station.orderBy("year").rangeBetween(-1, -1))
     return (
         station_years.join(ranks.selectExpr(*tie, "stations_before + 1 AS delay_rank"), tie)
         .withColumns({"baseline": baseline, "rank_a_year_ago": rank_a_year_ago})
         .select(
             *station_years.columns,
-            ratio("100 * delay_per_day", "baseline").alias("pct_of_baseline"),
+            ratio(100 * F.col("delay_per_day"), "baseline").alias("pct_of_baseline"),
             "delay_rank",
             F.expr("rank_a_year_ago - delay_rank AS places_climbed"),
         )
@@ -97,30 +95,33 @@ def delay_concentration(facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("facts"), F.sum("delay_veh_hours").alias("delay"))
         .where("delay > 0")
     )
-    first_band = "(100 * facts_before + 99) DIV facts_total + 1"
-    last_band = "(100 * (facts_before + facts) - 1) DIV facts_total + 1"
+    before, count, overall = F.col("facts_before"), F.col("facts"), F.col("facts_total")
+    value, band = F.col("value"), F.col("band")
 
-    def facts_up_to(band: str) -> str:
-        return f"least(greatest(({band}) * facts_total DIV 100 - facts_before, 0), facts)"
+    def band_at(position: Column) -> Column:
+        return quotient(100 * position - 1, overall) + 1
 
+    def placed_up_to(last_band: Column) -> Column:
+        """How many of the facts with this value lie in the bands up to the given one."""
+        return F.least(F.greatest(quotient(last_band * overall, 100) - before, F.lit(0)), count)
+
+    delay_so_far = F.col("delay_before") + value * placed_up_to(band)
     return (
-        with_running_totals(histogram, [], [F.desc("value")], ["facts", "delay"])
-        .withColumn("band", F.expr(f"explode(sequence({first_band}, {last_band}))"))
-        .withColumn("placed", F.expr(facts_up_to("band")))
-        .withColumn("in_band", F.expr(f"placed - {facts_up_to('band - 1')}"))
+        with_running_totals(histogram, [], [value.desc()], ["facts", "delay"])
+        .withColumn("band", F.explode(F.sequence(band_at(before + 1), band_at(before + count))))
+        .withColumn("in_band", placed_up_to(band) - placed_up_to(band - 1))
         .where("in_band > 0")
-        .groupBy(F.expr("INT(band) AS percent_band"))
+        .groupBy(band.cast("int").alias("percent_band"))
         .agg(
             F.sum("in_band").alias("hourly_rows"),
-            F.min("value").alias("min_delay"),
-            F.max("value").alias("max_delay"),
-            total("value * in_band", "decimal(24,3)").alias("total_delay"),
-            F.max(ratio("delay_before + value * placed", "delay_total")).alias("cumulative_share"),
+            F.min(value).alias("min_delay"),
+            F.max(value).alias("max_delay"),
+            total(value * F.col("in_band"), "decimal(24,3)").alias("total_delay"),
+            F.max(ratio(delay_so_far, "delay_total")).alias("cumulative_share"),
         )
     )
 
 
 def _days_with_delay(daily: DataFrame) -> DataFrame:
-    return daily.where(
-        f"total_delay_veh_hours IS NOT NULL AND posted_date_sk <> {UNKNOWN_DATE_KEY}"
-    )
+    is_dated = F.col("posted_date_sk") != UNKNOWN_DATE_KEY
+    return daily.where(is_dated & F.isnotnull("total_delay_veh_hours"))

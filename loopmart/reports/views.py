@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import mean, named, total
+from loopmart.functions.aggregates import hourly_total, mean, named, total
 from loopmart.functions.calendar import date_attributes, hour_attributes
 from loopmart.functions.labels import freeway_label, time_class
 from loopmart.schemas import FACT_PLACE, ROAD, STATION_VERSION
-from loopmart.warehouse.store import Star
+from loopmart.warehouse.star import Star
 
 MIN_BOTTLENECK_DAYS = 10
 
@@ -114,7 +114,7 @@ def bottlenecks(
         .withColumns(date_attributes("year"))
         .groupBy(*STATION_VERSION, *_DISTRICT_NAME, "year")
         .agg(*named(measures))
-        .where(f"days_observed >= {min_days}")
+        .where(F.col("days_observed") >= min_days)
         .join(mainline, list(STATION_VERSION))
         .select(*STATION_VERSION, *_STATION, *_DISTRICT_NAME, "year", *measures)
     )
@@ -165,6 +165,6 @@ def _hourly_measures() -> dict[str, Column]:
     return {
         "avg_speed_mph": mean("avg_speed_mph", "decimal(24,8)"),
         "avg_delay_min_per_veh": mean("delay_min_per_veh", "decimal(26,9)"),
-        "total_delay_veh_hours": total("delay_veh_hours", "decimal(24,3)"),
-        "total_flow_veh": total("total_flow_veh", "decimal(22,2)"),
+        "total_delay_veh_hours": hourly_total("delay_veh_hours", "decimal(24,3)"),
+        "total_flow_veh": hourly_total("total_flow_veh", "decimal(22,2)"),
     }

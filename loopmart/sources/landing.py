@@ -1,57 +1,35 @@
-"""The landing area: what lies there, and which of it a run has to load.
-
-A landing area has the folders ``hourly`` and ``meta``. Inside them files may lie at any depth, and
-may be grouped by the day of their upload, as in ``hourly/2024-04-02/d04_...txt.gz``.
-"""
+"""The landing area: what lies there, and which of it a run has to load."""
 
 import re
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import utc_wall_clock, wall_clock
 from loopmart.schemas import FILE_LISTING
 from loopmart.sources import folders
-from loopmart.sources.layouts import HOURLY, LAYOUTS, Layout
+from loopmart.sources.file_names import below, classify_files, file_of
+from loopmart.sources.layouts import HOURLY
 from loopmart.sources.tables import empty_table
 
 LOAD_MEMORY = timedelta(days=64)
 
-_UPLOAD_FOLDER = r"r'\A[^/]+/(?:(\d{4}-\d\d-\d\d)/)?'"
-
-
-def relative_name(spark: SparkSession, path: str, landing: str) -> Column:
-    """The part of a file's full path that lies below the landing area."""
-    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folders.depth(spark, landing)}}}/"
-    return F.expr(f"regexp_replace({path}, r'{above}', '')")
-
-
-def landed_name(layout: Layout) -> Column:
-    """Where a file with some ``file_name`` and ``upload_date`` lies in a landing area."""
-    return F.expr(f"concat_ws('/', '{layout.kind}', upload_date, file_name)")
-
-
-def upload_date() -> Column:
-    """The date of the upload folder that holds ``file_name``, null if there is none."""
-    return F.expr(f"try_cast(regexp_extract(file_name, {_UPLOAD_FOLDER}, 1) AS DATE)")
-
-
-def uploaded_name() -> Column:
-    """``file_name`` as the sender gave it: without the folders for its kind and upload day."""
-    return F.expr(f"regexp_replace(file_name, {_UPLOAD_FOLDER}, '')")
-
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Name, size and UTC modification time of every landed file that has content."""
+    """Name, size, UTC modification time and ``paths`` of every landed file that has content."""
     if not folders.exists(spark, landing):
-        return empty_table(spark, FILE_LISTING)
+        return empty_table(spark, FILE_LISTING | {"paths": "array<string>"})
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(folders.escape_glob(landing)).select(
-        relative_name(spark, "path", landing).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        utc_wall_clock("modificationTime").alias("modified_at"),
+    return (
+        reader.load(folders.escape_glob(landing))
+        .groupBy(file_of(below(spark, landing, F.col("path"))).alias("file_name"))
+        .agg(
+            F.sum("length").alias("size_bytes"),
+            F.max(utc_wall_clock("modificationTime")).alias("modified_at"),
+            F.collect_list("path").alias("paths"),
+        )
     )
 
 
@@ -67,40 +45,16 @@ def new_files(
     by_content = history.groupBy(*FILE_LISTING).agg(F.max("loaded_at").alias("same_loaded_at"))
     remembered_from = datetime.min if memory is None else run_ts - memory
     is_remembered = F.col("same_loaded_at") >= wall_clock(remembered_from)
+    reason = (
+        F.when(F.isnull("last_loaded_at"), "NEW")
+        .when(F.isnull("same_loaded_at"), "CHANGED")
+        .otherwise("EXPIRED")
+    )
     return (
         listing.join(by_content, list(FILE_LISTING), "left")
         .where(~F.coalesce(is_remembered, F.lit(False)))
         .join(by_name, "file_name", "left")
-        .selectExpr(
-            *FILE_LISTING,
-            """CASE WHEN last_loaded_at IS NULL THEN 'NEW'
-                    WHEN same_loaded_at IS NULL THEN 'CHANGED'
-                    ELSE 'EXPIRED' END AS reason""",
-            "last_loaded_at",
-        )
-    )
-
-
-def classify_files(listing: DataFrame) -> DataFrame:
-    """Add the ``kind``, ``district`` and ``year`` that a file's own name states.
-
-    A file that is no regular export has the kind ``other``, no district and the year 0.
-    """
-    patterns = {layout.kind: rf"r'(?:\A|/){layout.name_pattern}\z'" for layout in LAYOUTS}
-
-    def by_pattern(value: str, otherwise: str) -> Column:
-        cases = " ".join(
-            f"WHEN file_name RLIKE {pattern} THEN {value.format(kind=kind, pattern=pattern)}"
-            for kind, pattern in patterns.items()
-        )
-        return F.expr(f"CASE {cases} ELSE {otherwise} END")
-
-    return listing.withColumns(
-        {
-            "kind": by_pattern("'{kind}'", "'other'"),
-            "district": by_pattern("INT(regexp_extract(file_name, {pattern}, 1))", "NULL"),
-            "year": by_pattern("INT(regexp_extract(file_name, {pattern}, 2))", "0"),
-        }
+        .select(*listing.columns, reason.alias("reason"), "last_loaded_at")
     )
 
 
@@ -111,7 +65,7 @@ def file_inventory(listing: DataFrame) -> DataFrame:
         .groupBy("kind", "year")
         .agg(
             F.count("*").alias("files"),
-            F.expr("count_if(size_bytes = 0) AS empty_files"),
+            F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
             F.count_distinct("district").alias("districts"),
             F.sum("size_bytes").alias("total_bytes"),
             F.max("modified_at").alias("last_modified_at"),
@@ -119,6 +73,36 @@ def file_inventory(listing: DataFrame) -> DataFrame:
     )
 
 
+def missing_exports(listing: DataFrame) -> DataFrame:
+    """The months between a district's first and last hourly export that still have to be fetched.
+
+    A month is missing if no file is named for it, or if all such files are ``empty_files``.
+    """
+    month = F.regexp_extract("file_name", r"_hour_\d{4}_(0[1-9]|1[0-2])[._][^/]*\z", 1)
+    exports = (
+        classify_files(listing)
+        .where((F.col("kind") == HOURLY.kind) & (month != ""))
+        .withColumn("month_index", 12 * F.col("year") + month.try_cast("int") - 1)
+        .groupBy("district", "month_index")
+        .agg(F.count("*").alias("files"), F.max("size_bytes").alias("largest"))
+    )
+    expected = (
+        exports.groupBy("district")
+        .agg(F.sequence(F.min("month_index"), F.max("month_index")).alias("months"))
+        .select("district", F.explode("months").alias("month_index"))
+    )
+    return (
+        expected.join(exports, ["district", "month_index"], "left")
+        .where("(largest > 0) IS NOT TRUE")
+        .selectExpr(
+            "district",
+            "INT(month_index DIV 12) AS year",
+            "month_index % 12 + 1 AS month",
+            "coalesce(files, 0) AS empty_files",
+        )
+    )
+
+
 def resolve_years(specs: Iterable[str], listing: DataFrame) -> list[int]:
     """The distinct years, ascending, that specs such as ``2018``, ``2020-2023`` or ``all`` name.
 
@@ -142,7 +126,7 @@ def resolve_years(specs: Iterable[str], listing: DataFrame) -> list[int]:
 
 def files_of_years(listing: DataFrame, years: Iterable[int]) -> DataFrame:
     """The regular exports of the given years among the files of a landing area."""
-    return _regular_exports(listing).where(F.col("year").isin(list(years))).select(*FILE_LISTING)
+    return _regular_exports(listing).where(F.col("year").isin(list(years))).select(*listing.columns)
 
 
 def _regular_exports(listing: DataFrame) -> DataFrame:

@@ -1,9 +1,18 @@
 """The two kinds of landed file, field by field."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from loopmart.schemas import INVENTORY_VALUES, READING_VALUES, Schema
+from loopmart.sources.fields import Field, Number, Text, Time
+
+# The longest text that each column takes, in Unicode characters.
+MAX_CHARACTERS = {
+    "direction_of_travel": 2,
+    "lane_type": 4,
+    "state_pm": 20,
+    "station_type": 4,
+    "station_name": 200,
+}
 
 
 @dataclass(frozen=True)
@@ -14,22 +23,32 @@ class Layout:
     """Names the format, and its folder in the landing area."""
     delimiter: str
     header_lines: int
-    fields: Schema
-    required: frozenset[str]
-    max_characters: Mapping[str, int]
+    fields: tuple[Field, ...]
     name_pattern: str
     """Matches the name of a regular export; its groups are the district and the year."""
     dated_by_name: bool = False
     """Whether rows take ``meta_effective_date`` from the name of their file."""
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the fields, in the order of a line."""
+        return [field.name for field in self.fields]
+
+
+def _optional_fields(schema: Schema) -> list[Field]:
+    return [
+        Text(name, MAX_CHARACTERS[name]) if sql_type == "string" else Number(name, sql_type)
+        for name, sql_type in schema.items()
+    ]
+
+
+_STATION = Number("station_id", "bigint", required=True)
 
 HOURLY = Layout(
     kind="hourly",
     delimiter=",",
     header_lines=0,
-    fields={"sample_datetime": "timestamp_ntz", "station_id": "bigint", **READING_VALUES},
-    required=frozenset({"sample_datetime", "station_id"}),
-    max_characters={"direction_of_travel": 2, "lane_type": 4},
+    fields=(Time("sample_datetime", required=True), _STATION, *_optional_fields(READING_VALUES)),
     name_pattern=r"d(\d{2})_text_station_hour_(\d{4})_[^/]*\.txt\.gz",
 )
 
@@ -37,14 +56,7 @@ INVENTORY = Layout(
     kind="meta",
     delimiter="\t",
     header_lines=1,
-    fields={"station_id": "bigint", **INVENTORY_VALUES},
-    required=frozenset({"station_id"}),
-    max_characters={
-        "direction_of_travel": 2,
-        "state_pm": 20,
-        "station_type": 4,
-        "station_name": 200,
-    },
+    fields=(_STATION, *_optional_fields(INVENTORY_VALUES)),
     name_pattern=r"d(\d{2})_text_meta_(\d{4})_[^/]*\.txt",
     dated_by_name=True,
 )

@@ -1,34 +1,17 @@
 """Restoring landed files from an archive table that holds them line by line.
 
-The restored files are real text files, gzipped where the name ends in ``.gz``, so an archived
-delivery can be replayed through the ordinary load.
+The restored files are real text, gzipped where the name ends in ``.gz``, so an archived delivery
+can be replayed through the ordinary load.
 """
 
-import gzip
-import posixpath
-import sys
-import uuid
-from collections.abc import Iterator
 from datetime import date
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.sources import folders
-from loopmart.sources.landing import landed_name
 from loopmart.sources.layouts import Layout
 
-LINES_PER_CHUNK = 8192
-
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LINES_PER_PART = 500_000
 
 
 def upload_dates(archive: DataFrame) -> list[date]:
@@ -37,69 +20,25 @@ def upload_dates(archive: DataFrame) -> list[date]:
 
 
 def restore_files(
-    archive: DataFrame,
-    landing: str,
-    layout: Layout,
-    upload_folders: bool = True,
-    lines_per_chunk: int = LINES_PER_CHUNK,
+    archive: DataFrame, landing: str, layout: Layout, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write the archived files into a landing area.
-
-    With ``upload_folders`` each upload day gets its own folder. Without, pass one day at a time; a
-    file then replaces an earlier one of its name. A line that the archive lacks is written empty,
-    so that the others keep their numbers.
+    """Add the archived files to a landing area, each under the day of its upload.
 
-    Chunks of lines are ordered, joined and compressed all over the cluster. The one task that
-    writes a file only appends its finished chunks, which gzip allows.
+    Files land in parts, so however long one is, no single task writes or reads all of it. A line
+    that the archive lacks is written empty where the next one needs that to keep its number.
     """
-    folder = folders.absolute(archive.sparkSession, landing)
-    name = landed_name(layout) if upload_folders else F.expr(f"'{layout.kind}/' || file_name")
-    (
-        archive.groupBy(name.alias("name"), F.expr(f"line_no DIV {lines_per_chunk}"))
-        .agg(F.expr("sort_array(collect_list(struct(line_no, line_text))) AS lines"))
-        .select("name", "lines.line_no", "lines.line_text")
-        .mapInArrow(_pack_chunks, "name string, first_line bigint, last_line bigint, data binary")
-        .repartition("name")
-        .sortWithinPartitions("name", "first_line")
-        .foreachPartition(partial(_write_files, folder=folder))
-    )
-
-
-def _encode(name: str, text: str) -> bytes:
-    data = text.encode()
-    return gzip.compress(data, compresslevel=1, mtime=0) if name.endswith(".gz") else data
-
-
-def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            name, numbers, texts = (column[index].as_py() for column in batch.columns)
-            text_of = dict(zip(numbers, texts))
-            text = "".join(f"{text_of.get(no, '')}\n" for no in range(numbers[0], numbers[-1] + 1))
-            yield pa.record_batch(
-                {
-                    "name": [name],
-                    "first_line": [numbers[0]],
-                    "last_line": [numbers[-1]],
-                    "data": [_encode(name, text)],
-                }
-            )
-
-
-def _write_files(chunks: Iterator[tuple], folder: str) -> None:
-    """Write each file under a hidden name first, so that no reader sees a part of it."""
-    file_system, root = FileSystem.from_uri(quote(folder, safe="/:@"))
-    for name, file_chunks in groupby(chunks, key=itemgetter(0)):
-        if any(part[:1] in ("", ".", "_") for part in name.split("/")):
-            raise ValueError(f"{name!r} would lie outside the landing area or be hidden in it")
-        path = f"{root}/{name}"
-        unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-        file_system.create_dir(posixpath.dirname(path))
-        with file_system.open_output_stream(unfinished, compression=None) as output:
-            next_line = 1
-            for _, first_line, last_line, data in file_chunks:
-                if first_line > next_line:
-                    output.write(_encode(name, "\n" * (first_line - next_line)))
-                output.write(data)
-                next_line = last_line + 1
-        file_system.move(unfinished, path)
+    part, line_no = ["file", "first_line"], F.col("line_no")
+    previous_no = F.lag(line_no).over(Window.partitionBy(*part).orderBy(line_no))
+    lacking = line_no - F.coalesce(previous_no + 1, "first_line")
+    lines = archive.withColumns(
+        {
+            "file": F.concat_ws("/", "upload_date", "file_name"),
+            "first_line": line_no - F.pmod(line_no - 1, lines_per_part),
+        }
+    ).withColumn("value", F.concat(F.repeat(F.lit("\n"), lacking.cast("int")), "line_text"))
+
+    is_gzip = F.col("file").endswith(".gz")
+    for compression, chosen in (("gzip", is_gzip), ("none", ~is_gzip)):
+        in_order = lines.where(chosen).sortWithinPartitions(*part, line_no).select(*part, "value")
+        writer = in_order.write.mode("append").partitionBy(*part)
+        writer.text(f"{landing}/{layout.kind}", compression)

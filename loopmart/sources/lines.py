@@ -3,21 +3,18 @@
 Spark's CSV reader does not fit these files: it knows one null token, treats the per-lane fields
 as damage, accepts exponents and cannot say which field failed. So lines are split and cast with
 built-in expressions. One pattern recognises the usual, tidy line, which only needs splitting.
-Other lines are first tidied field by field.
+Other lines are first unquoted and tidied field by field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopmart.sources.fields import Field, fits
 from loopmart.sources.layouts import Layout
 
-_NULL_TOKENS = "('', 'NULL', 'null')"
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++) *"
-_TIME = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:[0-5]\d"
+NULL_TOKENS = ("", "NULL", "null")
 
-# Takes the place of a number or time that is not even written like one.
-_UNREADABLE = "'?'"
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -27,28 +24,35 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     MISSING, BAD_TIME, BAD_NUMBER, OVERFLOW or TOO_LONG. Both are null on a good line. Lines of a
     file whose name lacks the date it needs fail with NO_EDITION_DATE at position 0.
     """
-    carried = lines.columns
-    texts = [f"nullif(get(_cells, {no}), '') AS _{name}" for no, name in enumerate(layout.fields)]
-    values = {name: _typed(name, layout) for name in layout.fields}
-    faults = dict(enumerate((_fault(name, layout) for name in layout.fields), start=1))
+    values, reasons = {}, {}
     if layout.dated_by_name:
-        values["meta_effective_date"] = _date_in("file_name")
-        faults = {0: ("meta_effective_date IS NULL", "'NO_EDITION_DATE'"), **faults}
-    first_fault = " ".join(f"WHEN {failed} THEN {no}" for no, (failed, _) in faults.items())
-    reasons = " ".join(f"WHEN {no} THEN {reason}" for no, (_, reason) in faults.items())
+        values["meta_effective_date"] = edition_date("file_name")
+        reasons[0] = F.when(F.isnull("meta_effective_date"), "NO_EDITION_DATE")
+    for field_no, field in enumerate(layout.fields, start=1):
+        text = F.nullif(F.get("_cells", field_no - 1), F.lit(""))
+        values[field.name] = field.value(text)
+        reasons[field_no] = _reason(field, text)
+    first_reason = F.coalesce(*reasons.values())
+    first_failure = F.coalesce(*[F.when(F.isnotnull(why), no) for no, why in reasons.items()])
     return (
         # The generator keeps Spark from copying the split into every condition of a later filter.
-        lines.withColumn("_cells", F.explode(F.array(_cells(layout))))
-        .selectExpr(*carried, *texts)
-        .selectExpr("*", *[f"{value} AS {name}" for name, value in values.items()])
-        .selectExpr("*", f"CASE {first_fault} END AS field_no")
-        .selectExpr(*carried, *values, "field_no", f"CASE field_no {reasons} END AS reason")
+        lines.withColumn("_cells", F.explode(F.array(_tidy_cells(F.col("line_text"), layout))))
+        .withColumns(values)
+        .withColumn("field_no", first_failure)
+        .withColumn("reason", F.when(F.isnotnull("field_no"), first_reason))
+        .drop("_cells")
     )
 
 
+def edition_date(file_name: str) -> Column:
+    """The first yyyy_MM_dd in a name, null if there is none or it is no real date."""
+    digits = F.regexp_substr(file_name, F.lit(r"\d{4}_\d\d_\d\d"))
+    return F.when(~digits.startswith("0000"), F.translate(digits, "_", "-").try_cast("date"))
+
+
 def is_data_line(layout: Layout) -> Column:
     """Whether ``line_no`` is past the header."""
-    return F.expr(f"line_no > {layout.header_lines}")
+    return F.col("line_no") > layout.header_lines
 
 
 def split_rejects(parsed: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -57,73 +61,36 @@ def split_rejects(parsed: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
     return data.where("field_no IS NULL"), data.where("field_no IS NOT NULL")
 
 
-def _cells(layout: Layout) -> Column:
-    """The line's fields as text that Spark's casts read correctly, and '' for null.
+def _tidy_cells(line: Column, layout: Layout) -> Column:
+    """The line's fields as tidy text, with '' for null."""
+    delimiter, fields = layout.delimiter, layout.fields
 
-    A field with broken quoting is taken as it stands, up to the next delimiter.
-    """
-    delimiter, types = layout.delimiter, list(layout.fields.values())
-    tidy_line = delimiter.join(_tidy_pattern(sql_type, delimiter) for sql_type in types)
-    any_cell = f"({_QUOTED}|[^{delimiter}]*+){delimiter}"
-    cells = f"slice(regexp_extract_all(line_text || '{delimiter}', r'{any_cell}'), 1, {len(types)})"
-    inside_quotes = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    unquoted = f"transform({cells}, cell -> IF({_is('cell', _QUOTED)}, {inside_quotes}, cell))"
-    by_position = " ".join(f"WHEN no = {no} THEN {_tidied(kind)}" for no, kind in enumerate(types))
-    return F.expr(
-        rf"""IF(line_text RLIKE r'\A{tidy_line}(?:{delimiter}|\z)',
-                split(line_text, '{delimiter}', {len(types) + 1}),
-                transform({unquoted},
-                          (cell, no) -> CASE WHEN cell IN {_NULL_TOKENS} THEN '' {by_position} END))"""
+    def tidied(cell: Column, index: Column) -> Column:
+        text = F.when(cell.isin(*NULL_TOKENS), "")
+        for position, field in enumerate(fields):
+            text = text.when(index == position, field.tidied(cell))
+        return text
+
+    tidy_fields = delimiter.join(field.tidy_pattern(delimiter) for field in fields)
+    is_tidy = line.rlike(rf"\A{tidy_fields}(?:{delimiter}|\z)")
+    return F.when(is_tidy, F.split(line, delimiter, len(fields) + 1)).otherwise(
+        F.transform(_unquoted_cells(line, delimiter, len(fields)), tidied)
     )
 
 
-def _tidy_pattern(sql_type: str, delimiter: str) -> str:
-    """Matches fields that need no tidying."""
-    if sql_type == "string":
-        return f'(?!NULL|null)[^"{delimiter}]*+'
-    if sql_type == "timestamp_ntz":
-        return _TIME
-    return r"(?:-?\d++)?+(?:\.\d++)?+" if sql_type.startswith("decimal") else r"\d*+"
-
-
-def _tidied(sql_type: str) -> str:
-    """Any unquoted, non-null ``cell`` in tidy form. Integers are rounded like other numbers."""
-    if sql_type == "string":
-        return "cell"
-    if sql_type == "timestamp_ntz":
-        return f"IF({_is('cell', _TIME)}, cell, {_UNREADABLE})"
-    whole = "coalesce(STRING(try_cast(cell AS DECIMAL(38,0))), cell)"
-    number = "cell" if sql_type.startswith("decimal") else whole
-    return f"IF({_is('cell', _NUMBER)}, {number}, {_UNREADABLE})"
-
-
-def _typed(name: str, layout: Layout) -> str:
-    """The value of a field, null if its text is missing or unusable."""
-    text, sql_type = f"_{name}", layout.fields[name]
-    if sql_type == "string":
-        return f"IF(length({text}) <= {layout.max_characters[name]}, {text}, NULL)"
-    if sql_type == "timestamp_ntz":
-        day = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 1, 2), substr({text}, 4, 2))"
-        text = f"{day} || substr({text}, 11)"
-    return f"try_cast({text} AS {sql_type})"
-
-
-def _fault(name: str, layout: Layout) -> tuple[str, str]:
-    """The condition under which a field fails, and the reason to give then."""
-    text = f"_{name}"
-    reason = {"string": "'TOO_LONG'", "timestamp_ntz": "'BAD_TIME'"}.get(
-        layout.fields[name], f"IF({text} = {_UNREADABLE}, 'BAD_NUMBER', 'OVERFLOW')"
-    )
-    if name in layout.required:
-        return f"{name} IS NULL", f"IF({text} IS NULL, 'MISSING', {reason})"
-    return f"{name} IS NULL AND {text} IS NOT NULL", reason
+def _unquoted_cells(line: Column, delimiter: str, count: int) -> Column:
+    """The first fields of a line. One with broken quoting is taken as it stands."""
 
+    def unquoted(cell: Column) -> Column:
+        inside = F.substring(cell, 2, F.length(cell) - 2)
+        return F.when(fits(cell, _QUOTED), F.regexp_replace(inside, '""', '"')).otherwise(cell)
 
-def _is(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+    cell_pattern = F.lit(f"({_QUOTED}|[^{delimiter}]*+){delimiter}")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), cell_pattern)
+    return F.transform(F.slice(cells, 1, count), unquoted)
 
 
-def _date_in(file_name: str) -> str:
-    """The first yyyy_MM_dd in a name, null if there is none or it is no real date."""
-    digits = rf"regexp_substr({file_name}, r'\d{{4}}_\d\d_\d\d')"
-    return f"IF({digits} >= '0001', try_cast(replace({digits}, '_', '-') AS DATE), NULL)"
+def _reason(field: Field, text: Column) -> Column:
+    """What is wrong with a field, null if nothing is."""
+    reason = F.when(F.isnotnull(text), field.fault(text))
+    return F.when(F.isnull(field.name), reason.otherwise("MISSING") if field.required else reason)

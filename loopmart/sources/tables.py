@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from loopmart.schemas import Schema, ddl
 from loopmart.sources import folders
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read Parquet under a known schema, which saves the job that would infer it."""
@@ -78,6 +81,24 @@ class PartitionedTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
+    def compact(self, max_small_files: int = 4) -> list[object]:
+        """Rewrite, sorted and in few files, the partitions that appends have left in many.
+
+        Returns the values of the first partition column that were rewritten.
+        """
+        if not folders.exists(self.spark, self.path):
+            return []
+        files = self.read().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        scattered = (
+            files.groupBy(*self.partition_by)
+            .agg(F.count_distinct("_metadata.file_name").alias("files"))
+            .where(F.col("files") > max_small_files)
+        )
+        values = sorted({row[0] for row in scattered.collect()})
+        if values:
+            self.replace_partitions(self.read_partitions(values))
+        return values
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
@@ -115,7 +136,7 @@ class SnapshotTable:
         """Make ``rows`` the current state and return them as stored."""
         taken = folders.child_names(self.spark, self.path, "v[0-9]*")
         folder = f"{self.path}/v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
-        rows.selectExpr(*self.schema).write.parquet(folder)
+        rows.selectExpr(*self.schema).hint("rebalance").write.parquet(folder)
         # Some clusters tell Spark not to write this marker.
         folders.touch(self.spark, f"{folder}/_SUCCESS")
         return read_parquet(self.spark, folder, self.schema)

@@ -2,64 +2,75 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
-from loopmart.sources import folders
-from loopmart.sources.landing import relative_name
+from loopmart.sources.file_names import below, file_of, first_line_of, unescaped
+from loopmart.sources.folders import escape_glob
 from loopmart.sources.layouts import Layout
 from loopmart.sources.lines import parse_lines
 
+_BLOCK = ["_url", "_block_start"]
 
-def scan_files(spark: SparkSession, landing: str, file_names: Iterable[str]) -> DataFrame:
-    """The lines of the named files of a landing area."""
-    paths = [folders.escape_glob(f"{landing}/{name}") for name in file_names]
-    return _located(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), landing)
+
+def scan_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The lines at some paths, ready for ``parse_files``."""
+    literal_paths = [escape_glob(path) for path in paths]
+    return _located(spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True))
 
 
 def scan_arrivals(spark: SparkSession, landing: str, layout: Layout) -> DataFrame:
     """The lines of the files of one kind as a stream, in the form that ``scan_files`` gives."""
-    folder = folders.escape_glob(f"{landing}/{layout.kind}")
-    return _located(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True), landing)
+    folder = escape_glob(f"{landing}/{layout.kind}")
+    return _located(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def parse_files(scanned: DataFrame, layout: Layout, spread: bool = False) -> DataFrame:
-    """Parse scanned lines, once and now, and give them their ``line_no``.
+def parse_files(
+    scanned: DataFrame, landing: str, layout: Layout, spread: bool = False
+) -> DataFrame:
+    """Parse scanned lines, once and now, and give them their ``file_name`` and ``line_no``.
 
-    A gzip file can only be unpacked by one task. With ``spread`` that task does nothing else, and
-    the much costlier parsing is shared by the cluster.
+    Only rejected lines keep their text. A gzip file can only be unpacked by one task. With
+    ``spread`` that task does nothing else, and the much costlier parsing is shared by the cluster.
     """
+    path = below(scanned.sparkSession, landing, unescaped(F.col("_url")))
     lines = scanned.withColumn("_scan_id", F.monotonically_increasing_id())
     if spread:
         lines = lines.hint("rebalance", "_scan_id")
-    text_of_rejects = F.expr("IF(field_no IS NULL, NULL, line_text)")
-    return _numbered(checkpoint(parse_lines(lines, layout).withColumn("line_text", text_of_rejects)))
+    parsed = checkpoint(
+        parse_lines(lines.withColumn("file_name", file_of(path)), layout)
+        .withColumn("line_text", F.when(F.isnotnull("field_no"), F.col("line_text")))
+        .drop("file_name")
+    )
+    return (
+        parsed.join(broadcast_if_small(_blocks(parsed, path)), _BLOCK)
+        .withColumn("line_no", F.col("_scan_id") + F.col("_offset"))
+        .drop(*_BLOCK, "_scan_id", "_offset")
+    )
 
 
-def _located(text: DataFrame, landing: str) -> DataFrame:
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return text.select(
-        relative_name(text.sparkSession, path, landing).alias("file_name"),
-        F.expr("_metadata.file_block_start AS _block"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS _url",
+        "_metadata.file_block_start AS _block_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Turn scan ids into line numbers without shuffling or sorting the lines.
+def _blocks(lines: DataFrame, path: Column) -> DataFrame:
+    """For each scanned block, its file and the offset that turns its scan ids into line numbers.
 
-    Scan ids are consecutive within a block of a file, so one offset per block is enough.
+    Scan ids are consecutive within a block, so lines are numbered without a shuffle or a sort.
     """
-    up_to_here = Window.partitionBy("file_name").orderBy("_block")
-    offsets = (
-        lines.groupBy("file_name", "_block")
-        .agg(F.count("*").alias("lines"), F.max("_scan_id").alias("last_id"))
-        .withColumn("last_line", F.sum("lines").over(up_to_here))
-        .selectExpr("file_name", "_block", "last_line - last_id AS _offset")
-    )
+    up_to_here = Window.partitionBy("_url").orderBy("_block_start")
+    last_line = first_line_of(path) + F.sum("lines").over(up_to_here) - 1
     return (
-        lines.join(broadcast_if_small(offsets), ["file_name", "_block"])
-        .withColumn("line_no", F.expr("_scan_id + _offset"))
-        .drop("_block", "_scan_id", "_offset")
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), F.max("_scan_id").alias("last_id"))
+        .select(
+            *_BLOCK,
+            file_of(path).alias("file_name"),
+            (last_line - F.col("last_id")).alias("_offset"),
+        )
     )

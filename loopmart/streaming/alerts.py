@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
 from loopmart.schemas import READING_KEY, SAMPLE_DATE
-from loopmart.sources.tables import PartitionedTable
-from loopmart.streaming.drain import dates_in, drain, shifted
+from loopmart.streaming.drain import DatedTableJob, dates_in, shifted
 from loopmart.traffic.congestion import spells
 
 MIN_SLOW_TIMES = 2
@@ -24,28 +23,21 @@ _ALERTS = {
 }
 
 
-class AlertStream:
+class AlertStream(DatedTableJob):
     """Chains a mainline station's slow readings that are at most an hour apart.
 
     A spell is stored under every date that it covers. A delivery therefore finds the spells that
     it can extend or join next to its own dates, however long ago they began.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._progress = f"{folder}/progress"
-        self._slow_times = PartitionedTable(
-            spark, f"{folder}/slow_times", _SLOW_TIMES, ["sample_date"], ["station_id"]
-        )
-        self._spells = PartitionedTable(
-            spark, f"{folder}/spells", _ALERTS | SAMPLE_DATE, ["sample_date"], ["station_id"]
-        )
+    columns = (*READING_KEY, "lane_type", "avg_speed_mph")
 
-    def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call."""
-        used = stream.select(*READING_KEY, "lane_type", "avg_speed_mph")
-        drain(used, self._progress, lambda raw, _: self.apply(raw))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._slow_times = self._table("slow_times", _SLOW_TIMES, ["station_id"])
+        self._spells = self._table("spells", _ALERTS, ["station_id"])
 
-    def apply(self, raw: DataFrame) -> None:
+    def apply(self, raw: DataFrame, delivery: int) -> None:
         """Record one delivery's slow times and replace the spells that they can change."""
         arrived = (
             raw.where(is_congested() & F.expr("lane_type = 'ML'"))
@@ -66,7 +58,7 @@ class AlertStream:
     def read(self) -> DataFrame:
         """The alerts, including those whose spell may still go on."""
         first_days = self._spells.read().where(F.col("sample_date") == sample_date("start_time"))
-        return first_days.where(f"slow_times >= {MIN_SLOW_TIMES}").select(*_ALERTS)
+        return first_days.where(F.col("slow_times") >= MIN_SLOW_TIMES).select(*_ALERTS)
 
     def _rebuild_spells_on(self, days: set[date]) -> None:
         """Rebuild, over their whole length, the spells that cover any of the days."""

@@ -8,15 +8,14 @@ from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import STANDARD_DELAY
 from loopmart.operators.latest import first_per_key
 from loopmart.schemas import BATCH, FACT_VALUES, LINEAGE, READING_KEY, SAMPLE_DATE
-from loopmart.sources.tables import PartitionedTable
-from loopmart.streaming.drain import dates_in, drain
+from loopmart.streaming.drain import DatedTableJob, dates_in
 from loopmart.warehouse.staging import READING_GRAIN
 
+_MEASURED = ("total_flow_veh", "avg_speed_mph")
 _COUNTED_HOURS = {
     **READING_KEY,
     **BATCH,
-    **{name: FACT_VALUES[name] for name in ("total_flow_veh", "avg_speed_mph", "delay_veh_hours")},
-    **SAMPLE_DATE,
+    **{name: FACT_VALUES[name] for name in (*_MEASURED, "delay_veh_hours")},
 }
 _TOTALS = {
     "station_id": "bigint",
@@ -31,26 +30,20 @@ _TOTALS = {
 }
 
 
-class DayTotalsStream:
+class DayTotalsStream(DatedTableJob):
     """Counts each station and time once, from the first batch that brings it.
 
     Deliveries must hold whole batches and come in the order of their batch ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._progress = f"{folder}/progress"
-        self._hours = PartitionedTable(
-            spark, f"{folder}/counted_hours", _COUNTED_HOURS, ["sample_date"], ["station_id"]
-        )
-        self._totals = PartitionedTable(
-            spark, f"{folder}/totals", _TOTALS, ["sample_date"], ["station_id"]
-        )
+    columns = (*BATCH, *LINEAGE, *READING_KEY, *_MEASURED, "station_length_mi")
 
-    def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call."""
-        drain(stream, self._progress, lambda raw, _: self.apply(raw))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._hours = self._table("counted_hours", _COUNTED_HOURS, ["station_id"])
+        self._totals = self._table("totals", _TOTALS, ["station_id"])
 
-    def apply(self, raw: DataFrame) -> None:
+    def apply(self, raw: DataFrame, delivery: int) -> None:
         """Count one delivery's new hours and recompute the totals of its dates."""
         arrived = raw.withColumn("sample_date", sample_date())
         days = dates_in(arrived)

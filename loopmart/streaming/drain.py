@@ -1,12 +1,14 @@
 """What the streaming jobs share."""
 
-from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopmart.schemas import RAW_READINGS, ddl
+from loopmart.schemas import RAW_READINGS, SAMPLE_DATE, Schema, ddl
 from loopmart.sources.folders import escape_glob
+from loopmart.sources.tables import PartitionedTable
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -34,6 +36,33 @@ def drain(
     )
 
 
+class DatedTableJob(ABC):
+    """A job that keeps its progress, and its state as tables by date, in one folder."""
+
+    columns: Sequence[str] = tuple(RAW_READINGS)
+    """The columns to read. Spark cannot prune them once a delivery has been handed over."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def consume(self, stream: DataFrame) -> None:
+        """Apply the raw readings that have arrived since the last call."""
+        drain(stream.select(*self.columns), f"{self._folder}/progress", self.apply)
+
+    @abstractmethod
+    def apply(self, raw: DataFrame, delivery: int) -> None:
+        """Store what one delivery changes. Applying it again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result of all deliveries so far."""
+
+    def _table(self, name: str, schema: Schema, sort_by: Sequence[str]) -> PartitionedTable:
+        path = f"{self._folder}/{name}"
+        return PartitionedTable(self._spark, path, schema | SAMPLE_DATE, ["sample_date"], sort_by)
+
+
 def dates_in(rows: DataFrame) -> set[date]:
     """The distinct values of ``sample_date``: the partitions that the rows touch."""
     return {row.sample_date for row in rows.select("sample_date").distinct().collect()}
@@ -41,4 +70,6 @@ def dates_in(rows: DataFrame) -> set[date]:
 
 def shifted(days: Iterable[date], *offsets: int) -> set[date]:
     """The days that lie one of the offsets from one of the given days."""
-    return {day + timedelta(days=offset) for day in days for offset in offsets}
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    # A broken clock may report the first or the last day that a date can hold.
+    return {date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal()}

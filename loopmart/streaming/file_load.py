@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loopmart.plans.ingest import store_lines
 from loopmart.plans.load import run_batch
 from loopmart.sources import folders
-from loopmart.sources.landing import upload_date
+from loopmart.sources.file_names import upload_date
 from loopmart.sources.layouts import HOURLY
 from loopmart.sources.text_files import parse_files, scan_arrivals
 from loopmart.streaming.drain import drain
@@ -22,7 +22,7 @@ def run_stream(landing: str, warehouse: Warehouse, progress_folder: str, run_ts:
     """
 
     def load(scanned: DataFrame, delivery: int) -> None:
-        lines = parse_files(scanned, HOURLY, spread=True)
+        lines = parse_files(scanned, landing, HOURLY, spread=True)
         days = [day for (day,) in lines.select(upload_date()).distinct().collect()]
         for day in sorted(days, key=lambda day: day or date.min):
             batch_id = _batch_id(warehouse.spark, progress_folder, day, delivery)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
-from loopmart.schemas import ROAD, SAMPLE_DATE
-from loopmart.sources.tables import PartitionedTable
-from loopmart.streaming.drain import dates_in, drain, shifted
+from loopmart.schemas import READING_KEY, ROAD, SAMPLE_DATE
+from loopmart.streaming.drain import DatedTableJob, dates_in, shifted
 
 _STATION_HOUR = ROAD | {"station_id": "bigint", "hour": "timestamp_ntz"} | SAMPLE_DATE
 _LOWEST_SPEED = {"min_speed_mph": "decimal(6,2)"}
@@ -21,31 +20,20 @@ _WINDOWS = {
 }
 
 
-class RoadWindowStream:
+class RoadWindowStream(DatedTableJob):
     """Counts reporting and congested stations per window, exactly and for any order of arrival.
 
     The state is each station's lowest speed per hour, which repeated readings cannot change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._progress = f"{folder}/progress"
-        self._hours = PartitionedTable(
-            spark,
-            f"{folder}/station_hours",
-            _STATION_HOUR | _LOWEST_SPEED,
-            ["sample_date"],
-            ["station_id"],
-        )
-        self._windows = PartitionedTable(
-            spark, f"{folder}/windows", _WINDOWS | SAMPLE_DATE, ["sample_date"], list(ROAD)
-        )
+    columns = (*READING_KEY, *ROAD, "avg_speed_mph")
 
-    def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call."""
-        used = stream.select(*ROAD, "station_id", "sample_datetime", "avg_speed_mph")
-        drain(used, self._progress, lambda raw, _: self.apply(raw))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._hours = self._table("station_hours", _STATION_HOUR | _LOWEST_SPEED, ["station_id"])
+        self._windows = self._table("windows", _WINDOWS, list(ROAD))
 
-    def apply(self, raw: DataFrame) -> None:
+    def apply(self, raw: DataFrame, delivery: int) -> None:
         """Merge one delivery into the hourly state and recompute the windows around its dates."""
         arrived = (
             raw.where("avg_speed_mph > 0")

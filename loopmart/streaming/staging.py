@@ -4,48 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
-from loopmart.schemas import (
-    BATCH,
-    LINEAGE,
-    RAW_READINGS,
-    READING_VALUES,
-    SAMPLE_DATE,
-    STAGED_READINGS,
-)
-from loopmart.sources.tables import PartitionedTable
-from loopmart.streaming.drain import dates_in, drain
+from loopmart.schemas import BATCH, LINEAGE, RAW_READINGS, READING_VALUES, STAGED_READINGS
+from loopmart.streaming.drain import DatedTableJob, dates_in
 from loopmart.warehouse.staging import READING_GRAIN
 from loopmart.warehouse.store import BY_DISTRICT_AND_STATION
 
-_STORED = RAW_READINGS | {"copies": "bigint", "last_delivery": "bigint"} | SAMPLE_DATE
+_STORED = RAW_READINGS | {"copies": "bigint", "last_delivery": "bigint"}
 
 
-class StagingStream:
+class StagingStream(DatedTableJob):
     """Keeps the most recently ingested copy of each reading and counts all copies."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._progress = f"{folder}/progress"
-        self._table = PartitionedTable(
-            spark, f"{folder}/readings", _STORED, ["sample_date"], BY_DISTRICT_AND_STATION
-        )
-
-    def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call."""
-        drain(stream, self._progress, self.apply)
+        super().__init__(spark, folder)
+        self._readings = self._table("readings", _STORED, BY_DISTRICT_AND_STATION)
 
     def apply(self, raw: DataFrame, delivery: int) -> None:
         """Upsert one delivery. Rows carry its number, so a repeat does not count them again."""
         arrived = raw.withColumns({"sample_date": sample_date(), "copies": F.lit(1)})
-        stored = self._table.read_partitions(dates_in(arrived))
-        newest = F.max_by(F.struct(*BATCH, *LINEAGE, *READING_VALUES), F.struct(*LINEAGE))
-        copies = f"IF(max(last_delivery) >= {delivery}, max(copies), sum(copies)) AS copies"
-        self._table.replace_partitions(
+        stored = self._readings.read_partitions(dates_in(arrived))
+        newest = F.max(F.struct(*LINEAGE, *BATCH, *READING_VALUES))
+        is_repeat = F.max("last_delivery") >= delivery
+        copies = F.when(is_repeat, F.max("copies")).otherwise(F.sum("copies"))
+        self._readings.replace_partitions(
             stored.unionByName(arrived, allowMissingColumns=True)
             .groupBy(*READING_GRAIN, "sample_date")
-            .agg(newest.alias("newest"), F.expr(copies))
-            .selectExpr("*", "newest.*", f"{delivery}L AS last_delivery")
+            .agg(newest.alias("newest"), copies.alias("copies"))
+            .select("*", "newest.*", F.lit(delivery).cast("bigint").alias("last_delivery"))
         )
 
     def read(self) -> DataFrame:
         """One row per station and time, with the number of ``copies`` received."""
-        return self._table.read().select(*STAGED_READINGS, "copies")
+        return self._readings.read().select(*STAGED_READINGS, "copies")

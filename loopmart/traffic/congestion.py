@@ -56,18 +56,18 @@ def active_bottlenecks(facts: DataFrame, links: DataFrame, min_gain_mph: int = 2
         "downstream_station_id",
         "explode(array(station_id, downstream_station_id)) AS end_id",
     )
-    # A fact goes to the links on both its sides, which pairs the speeds in one pass over the facts.
+    # A fact goes to the links on both its sides, which pairs the speeds in one pass over them.
+    is_own, is_active = F.col("station_id") == F.col("upstream_id"), F.col("is_active")
     pairs = (
         facts.where("avg_speed_mph > 0")
-        .join(broadcast_if_small(link_ends), F.expr("station_id = end_id"))
-        .withColumn("is_own", F.expr("station_id = upstream_id"))
+        .join(broadcast_if_small(link_ends), F.col("station_id") == F.col("end_id"))
         .groupBy(*link, "sample_datetime")
         .agg(
-            F.expr("max(IF(is_own, avg_speed_mph, NULL)) AS own_speed"),
-            F.expr("max(IF(is_own, NULL, avg_speed_mph)) AS next_speed"),
-            F.expr("max(IF(is_own, delay_veh_hours, NULL)) AS delay"),
+            F.max(F.when(is_own, F.col("avg_speed_mph"))).alias("own_speed"),
+            F.max(F.when(~is_own, F.col("avg_speed_mph"))).alias("next_speed"),
+            F.max(F.when(is_own, F.col("delay_veh_hours"))).alias("delay"),
         )
-        .withColumn("gain", F.expr("next_speed - own_speed"))
+        .withColumn("gain", F.col("next_speed") - F.col("own_speed"))
         .where("gain IS NOT NULL")
         .withColumn("is_active", is_congested("own_speed") & (F.col("gain") >= min_gain_mph))
     )
@@ -79,10 +79,10 @@ def active_bottlenecks(facts: DataFrame, links: DataFrame, min_gain_mph: int = 2
         )
         .agg(
             F.count("*").alias("paired_hours"),
-            F.count_if("is_active").alias("active_hours"),
-            F.count_distinct(F.when(F.col("is_active"), sample_date())).alias("active_days"),
-            mean("IF(is_active, gain, NULL)").alias("avg_speed_gain_mph"),
-            total("IF(is_active, delay, NULL)", "decimal(24,3)").alias("delay_veh_hours"),
+            F.count_if(is_active).alias("active_hours"),
+            F.count_distinct(F.when(is_active, sample_date())).alias("active_days"),
+            mean(F.when(is_active, F.col("gain"))).alias("avg_speed_gain_mph"),
+            total(F.when(is_active, F.col("delay")), "decimal(24,3)").alias("delay_veh_hours"),
         )
         .where("active_hours > 0")
     )
@@ -116,7 +116,8 @@ def queue_attribution(facts: DataFrame, links: DataFrame) -> DataFrame:
     combine = {"head": F.max, "stations": F.sum, "delay": F.sum}
     return (
         merge_chains(congested, ["sample_datetime", *ROAD], combine, longest_step=1)
-        .groupBy(F.expr("head.station_id AS head_station_id"), F.year("sample_datetime").alias("year"))
+        .withColumn("year", F.year("sample_datetime"))
+        .groupBy(F.col("head.station_id").alias("head_station_id"), "year")
         .agg(
             F.count("*").alias("queues"),
             F.max("stations").alias("max_queue_stations"),
@@ -180,7 +181,7 @@ def hotspots(bottlenecks: DataFrame, min_daily_delay: int = 50, miles: float = 1
             total("sum_delay_veh_hours", "decimal(30,3)").alias("delay_veh_hours"),
             F.max("avg_daily_delay_veh_hours").alias("daily_delay"),
         )
-        .where(f"daily_delay >= {min_daily_delay}")
+        .where(F.col("daily_delay") >= min_daily_delay)
     )
     members = checkpoint(with_proximity_group(hot, ["year"], miles))
     spots = members.groupBy("component").agg(

@@ -1,6 +1,6 @@
 """Travel times along a corridor: one direction of a freeway within one district."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import ratio, total
@@ -11,24 +11,23 @@ from loopmart.operators.ranking import with_quantile
 from loopmart.schemas import ROAD
 
 CORRIDOR = [*ROAD, "district"]
+CARPOOL_LANE_TYPES = ("HV", "HOV")
+
+_PERIOD = [*CORRIDOR, "year", "peak_period"]
 
 
 def travel_times(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
     """Minutes to drive the measured miles of each corridor at each time, also against free flow."""
+    free_flow_minutes = ratio(60 * F.col("miles"), model.free_flow_speed())
     return (
-        readings.where(is_mainline_with_speed())
-        .dropna(subset=CORRIDOR)
-        .withColumn("length", model.length())
-        .where("length > 0")
+        _segments(readings.where(is_mainline_with_speed()), model)
         .groupBy(*CORRIDOR, "sample_datetime")
         .agg(
             F.count("*").alias("stations"),
             total("length", "decimal(18,3)").alias("miles"),
-            (60 * F.sum(ratio("length", "avg_speed_mph"))).alias("travel_minutes"),
-        )
-        .withColumn(
-            "travel_time_index", ratio(f"travel_minutes * {model.free_flow_mph}", "60 * miles")
+            (60 * F.sum("travel_hours")).alias("travel_minutes"),
         )
+        .withColumn("travel_time_index", ratio("travel_minutes", free_flow_minutes))
     )
 
 
@@ -37,24 +36,65 @@ def reliability(corridor_times: DataFrame, holidays: DataFrame, min_hours: int =
 
     The planning index is the 95th percentile: allow that much and you are late once a month.
     """
-    group = [*CORRIDOR, "year", "peak_period"]
-    working_hours = (
-        corridor_times.where(~is_weekend())
-        .join(holidays, sample_date() == F.col("holiday_date"), "left_anti")
-        .withColumn("year", F.year("sample_datetime"))
-        .withColumns(hour_attributes("peak_period", hour="hour(sample_datetime)"))
+    weekdays = corridor_times.where(~is_weekend())
+    working_hours = _with_period(
+        weekdays.join(holidays, sample_date() == F.col("holiday_date"), "left_anti")
     )
     # A group holds no more than the hours of one period in one year.
     for name, percent in (("median_index", 50), ("planning_index", 95)):
-        working_hours = with_quantile(working_hours, group, "travel_time_index", percent, name)
+        working_hours = with_quantile(working_hours, _PERIOD, "travel_time_index", percent, name)
     return (
-        working_hours.groupBy(*group)
+        working_hours.groupBy(*_PERIOD)
         .agg(
             F.count("*").alias("hours"),
             F.avg("travel_time_index").alias("mean_index"),
             F.max("median_index").alias("median_index"),
             F.max("planning_index").alias("planning_index"),
         )
-        .where(f"hours >= {min_hours}")
+        .where(F.col("hours") >= min_hours)
         .withColumn("buffer_ratio", ratio("planning_index", "mean_index"))
     )
+
+
+def carpool_advantage(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
+    """The minutes per mile that carpool lanes save, per corridor, year and period of the day.
+
+    Only times at which both kinds of lane were measured are compared, and each weighs the same.
+    """
+    is_carpool = F.col("lane_type").isin(*CARPOOL_LANE_TYPES)
+
+    def pace(lanes: Column) -> Column:
+        hours, miles = (F.sum(F.when(lanes, F.col(name))) for name in ("travel_hours", "length"))
+        return ratio(60 * hours, miles)
+
+    paces = (
+        _segments(readings, model)
+        .groupBy(*CORRIDOR, "sample_datetime")
+        .agg(pace(F.col("lane_type") == "ML").alias("mainline"), pace(is_carpool).alias("carpool"))
+        .dropna(subset=["mainline", "carpool"])
+    )
+    return (
+        _with_period(paces)
+        .groupBy(*_PERIOD)
+        .agg(
+            F.count("*").alias("hours"),
+            F.avg("mainline").alias("mainline_min_per_mile"),
+            F.avg("carpool").alias("carpool_min_per_mile"),
+            F.avg(F.col("mainline") - F.col("carpool")).alias("saved_min_per_mile"),
+        )
+    )
+
+
+def _segments(readings: DataFrame, model: DelayModel) -> DataFrame:
+    """The readings that measure a piece of a corridor, with its ``length`` and ``travel_hours``."""
+    return (
+        readings.dropna(subset=CORRIDOR)
+        .withColumn("length", model.length())
+        .where("length > 0 AND avg_speed_mph > 0")
+        .withColumn("travel_hours", ratio("length", "avg_speed_mph"))
+    )
+
+
+def _with_period(hours: DataFrame) -> DataFrame:
+    period = hour_attributes("peak_period", hour="hour(sample_datetime)")
+    return hours.withColumns({"year": F.year("sample_datetime"), **period})

@@ -1,17 +1,17 @@
 """How stations lie along the roads, according to the inventory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import ratio, total
+from loopmart.functions.aggregates import total
 from loopmart.functions.clock import sample_date
-from loopmart.operators.latest import first_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.operators.ranking import with_next, with_position
-from loopmart.operators.sequences import join_as_of
 from loopmart.schemas import ROAD
 from loopmart.warehouse.staging import latest_readings
 
+STRETCH_MI = 20
+
 
 def downstream_links(inventory: DataFrame, max_gap_mi: float = 2) -> DataFrame:
     """Mainline stations in driving order, each linked to the next if that is near enough.
@@ -22,51 +22,52 @@ def downstream_links(inventory: DataFrame, max_gap_mi: float = 2) -> DataFrame:
         """station_type = 'ML' AND freeway IS NOT NULL AND abs_pm IS NOT NULL
            AND direction_of_travel IN ('N', 'S', 'E', 'W')"""
     ).select("station_id", *ROAD, "abs_pm")
-    runs_forward = "direction_of_travel IN ('N', 'E')"
-    driving_order = [
-        F.expr(f"IF({runs_forward}, abs_pm, -abs_pm)"),
-        F.expr(f"IF({runs_forward}, station_id, ~station_id)"),
-    ]
+    runs_forward = F.col("direction_of_travel").isin("N", "E")
+    forward = [F.when(runs_forward, F.col(name)) for name in ("abs_pm", "station_id")]
+    driving_order = [*forward, F.desc("abs_pm"), F.desc("station_id")]
     in_order = with_position(mainline, list(ROAD), driving_order, "position_no")
-    return (
-        with_next(in_order, list(ROAD), "position_no", ["station_id", "abs_pm"])
-        .withColumn("gap_mi", F.expr("abs(next_abs_pm - abs_pm)"))
-        .selectExpr(
-            *mainline.columns,
-            "position_no",
-            "gap_mi",
-            f"IF(gap_mi <= {max_gap_mi}, next_station_id, NULL) AS downstream_station_id",
-        )
+    gap = F.abs(F.col("next_abs_pm") - F.col("abs_pm"))
+    return with_next(in_order, list(ROAD), "position_no", ["station_id", "abs_pm"]).select(
+        *mainline.columns,
+        "position_no",
+        gap.alias("gap_mi"),
+        F.when(gap <= max_gap_mi, F.col("next_station_id")).alias("downstream_station_id"),
     )
 
 
 def ramp_attachments(inventory: DataFrame, max_distance_mi: float = 1) -> DataFrame:
     """Each ramp with the nearest mainline station of its road; the lowest id wins a tie.
 
-    Stations are reduced to one row per postmile, so a road's length bounds its window, and each
-    postmile looks only at the closest mainline station before and after it.
+    Stations are reduced to one row per postmile, and each postmile looks only at the closest
+    mainline station before and after it. Roads are cut into stretches that overlap by the
+    greatest distance, so the length of a stretch bounds every window.
     """
     placed = checkpoint(
         inventory.select("station_id", "station_type", *ROAD, "abs_pm")
         .dropna()
         .where("station_type IN ('ML', 'OR', 'FR')")
     )
-    posts = placed.groupBy(*ROAD, "abs_pm").agg(
-        F.expr("min(IF(station_type = 'ML', station_id, NULL)) AS id")
-    )
-    mainline_here = F.expr("IF(id IS NULL, NULL, struct(abs_pm, id))")
-    road = Window.partitionBy(*ROAD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = {
-        "below": F.last(mainline_here, ignorenulls=True).over(road.orderBy("abs_pm")),
-        "above": F.last(mainline_here, ignorenulls=True).over(road.orderBy(F.desc("abs_pm"))),
-    }
-    candidates = [
-        f"""IF(abs({side}.abs_pm - abs_pm) <= {max_distance_mi},
-               struct(abs({side}.abs_pm - abs_pm) AS distance, {side}.id), NULL)"""
-        for side in sides
-    ]
-    nearest = posts.withColumns(sides).selectExpr(
-        *ROAD, "abs_pm", f"least({', '.join(candidates)}).id AS mainline_station_id"
+    mainline_id = F.when(F.col("station_type") == "ML", F.col("station_id"))
+    posts = placed.groupBy(*ROAD, "abs_pm").agg(F.min(mainline_id).alias("id"))
+    postmile = F.col("abs_pm")
+
+    def stretch_at(offset: float) -> Column:
+        return F.floor((postmile + offset) / STRETCH_MI).cast("int")
+
+    def closest_in(order: Column) -> Column:
+        """The distance and id of the last mainline station up to here, if it is near enough."""
+        so_far = Window.partitionBy(*ROAD, "stretch").orderBy(order)
+        mainline_postmile = F.when(F.isnotnull("id"), postmile)
+        distance = F.abs(F.last(mainline_postmile, ignorenulls=True).over(so_far) - postmile)
+        station = F.last("id", ignorenulls=True).over(so_far)
+        return F.when(distance <= max_distance_mi, F.struct(distance, station.alias("id")))
+
+    stretches = F.sequence(stretch_at(-max_distance_mi), stretch_at(max_distance_mi))
+    nearest = (
+        posts.withColumn("stretch", F.explode(stretches))
+        .withColumn("closest", F.least(closest_in(postmile.asc()), closest_in(postmile.desc())))
+        .where(F.col("stretch") == stretch_at(0))
+        .select(*ROAD, "abs_pm", F.col("closest.id").alias("mainline_station_id"))
     )
     return (
         placed.where("station_type <> 'ML'")
@@ -80,26 +81,13 @@ def ramp_flow_by_mainline(raw: DataFrame, attachments: DataFrame) -> DataFrame:
     ramps = broadcast_if_small(attachments)
     # Joining first spares the deduplication all readings that are not from a ramp.
     readings = latest_readings(raw.join(ramps, "station_id"))
-    flow_of = "IF(station_type = '{}', coalesce(total_flow_veh, 0), 0)".format
-    return readings.groupBy("mainline_station_id", sample_date().alias("sample_date")).agg(
-        F.count_distinct("station_id").alias("ramps"),
-        total(flow_of("OR"), "decimal(22,2)").alias("on_flow_veh"),
-        total(flow_of("FR"), "decimal(22,2)").alias("off_flow_veh"),
-    )
 
+    def flow_of(ramp_type: str) -> Column:
+        flow = F.when(F.col("station_type") == ramp_type, F.col("total_flow_veh"))
+        return total(F.zeroifnull(flow), "decimal(22,2)")
 
-def peak_flow_per_lane(readings: DataFrame, editions: DataFrame) -> DataFrame:
-    """Each station-day's busiest hour, over the lanes that the inventory showed on that day."""
-    flows = readings.where("total_flow_veh IS NOT NULL").select(
-        "station_id",
-        sample_date().alias("sample_date"),
-        F.col("sample_datetime").alias("peak_time"),
-        F.col("total_flow_veh").alias("peak_flow_veh"),
-    )
-    peaks = first_per_key(
-        flows, ["station_id", "sample_date"], [F.desc("peak_flow_veh"), "peak_time"]
-    )
-    lanes = editions.select("station_id", "meta_effective_date", "lane_count")
-    return join_as_of(peaks, lanes, ["station_id"], "sample_date", "meta_effective_date").withColumn(
-        "peak_flow_per_lane", ratio("peak_flow_veh", "IF(lane_count > 0, lane_count, NULL)")
+    return readings.groupBy("mainline_station_id", sample_date().alias("sample_date")).agg(
+        F.count_distinct("station_id").alias("ramps"),
+        flow_of("OR").alias("on_flow_veh"),
+        flow_of("FR").alias("off_flow_veh"),
     )

@@ -4,11 +4,12 @@ All functions take deduplicated readings. Exact quantiles are read from histogra
 which have two decimals, so their size does not grow with a station's history.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import ratio
+from loopmart.functions.aggregates import named, ratio
 from loopmart.functions.calendar import is_weekend
+from loopmart.functions.fixed_point import to_units
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, is_mainline_with_speed
 from loopmart.operators.ranking import with_quantile
 from loopmart.schemas import READING_KEY
@@ -23,23 +24,25 @@ def calibrated_delay(readings: DataFrame, model: DelayModel = STANDARD_DELAY) ->
     The own speed is the 85th percentile of the speeds between 22:00 and 06:00. Delay is linear in
     vehicle-miles, so one histogram of miles by speed gives both that speed and the delays.
     """
+    speed = F.col("avg_speed_mph")
+    miles = model.length().cast("double") * F.col("total_flow_veh").cast("double")
     histogram = (
-        readings.where("avg_speed_mph > 0")
-        .withColumn("miles", model.length().cast("double") * F.expr("DOUBLE(total_flow_veh)"))
-        .groupBy("station_id", F.year("sample_datetime").alias("year"), "avg_speed_mph")
+        readings.where(speed > 0)
+        .groupBy("station_id", F.year("sample_datetime").alias("year"), speed)
         .agg(
             F.count("*").alias("readings"),
-            F.expr("count_if(hour(sample_datetime) NOT BETWEEN 6 AND 21) AS at_night"),
-            F.expr("sum(greatest(miles, 0)) AS miles"),
-            F.expr("sum(least(miles, 0)) AS negative_miles"),
+            F.count_if(~F.hour("sample_datetime").between(6, 21)).alias("at_night"),
+            F.sum(F.greatest(miles, F.lit(0))).alias("miles"),
+            F.sum(F.least(miles, F.lit(0))).alias("negative_miles"),
         )
     )
     has_enough = F.sum("at_night").over(Window.partitionBy("station_id")) >= MIN_NIGHT_READINGS
     own_speed = F.when(has_enough, F.col("night_speed")).otherwise(model.free_flow_speed())
 
-    def delay_against(speed: object) -> str:
-        pace = f"DOUBLE({speed} - avg_speed_mph) / DOUBLE({speed} * avg_speed_mph)"
-        return f"sum({pace} * IF(avg_speed_mph < {speed}, miles, negative_miles))"
+    def delay_against(free_flow: Column) -> Column:
+        # Negative delay counts as none, so above free flow only faulty, negative miles add any.
+        delayed = F.when(speed < free_flow, F.col("miles")).otherwise(F.col("negative_miles"))
+        return F.sum(delayed * ratio(free_flow - speed, free_flow * speed))
 
     calibrated = with_quantile(
         histogram, ["station_id"], "avg_speed_mph", FREE_FLOW_PERCENTILE, "night_speed", "at_night"
@@ -49,8 +52,8 @@ def calibrated_delay(readings: DataFrame, model: DelayModel = STANDARD_DELAY) ->
         .groupBy("station_id", "year", "free_flow_speed_mph")
         .agg(
             F.sum("readings").alias("readings"),
-            F.expr(f"{delay_against(model.free_flow_mph)} AS delay_at_65"),
-            F.expr(f"{delay_against('free_flow_speed_mph')} AS delay_at_own_speed"),
+            delay_against(model.free_flow_speed()).alias("delay_at_65"),
+            delay_against(F.col("free_flow_speed_mph")).alias("delay_at_own_speed"),
         )
     )
 
@@ -71,14 +74,14 @@ def anomalies(
     )
     histogram = speeds.groupBy(*group, "avg_speed_mph").agg(F.count("*").alias("times"))
     centred = with_quantile(histogram, group, "avg_speed_mph", 50, "usual_speed_mph", "times")
-    deviations = centred.withColumn(
-        "drop_mph", F.expr("CAST(usual_speed_mph - avg_speed_mph AS DECIMAL(6,2))")
-    ).withColumn("deviation", F.abs("drop_mph"))
+    drop = (F.col("usual_speed_mph") - F.col("avg_speed_mph")).cast("decimal(6,2)")
+    deviations = centred.withColumns({"drop_mph": drop, "deviation": F.abs(drop)})
     unusual = (
         with_quantile(deviations, group, "deviation", 50, "usual_spread_mph", "times")
         .withColumn("readings", F.sum("times").over(Window.partitionBy(*group)))
-        .where(f"readings >= {min_readings}")
-        .where(f"drop_mph > greatest({min_drop_mph}, {min_spreads} * usual_spread_mph)")
+        .where(F.col("readings") >= min_readings)
+        .where(F.col("drop_mph") > min_drop_mph)
+        .where(F.col("drop_mph") > min_spreads * F.col("usual_spread_mph"))
     )
     return speeds.join(unusual, [*group, "avg_speed_mph"]).select(
         *READING_KEY, "avg_speed_mph", "usual_speed_mph", "usual_spread_mph", "drop_mph"
@@ -94,32 +97,33 @@ def occupancy_fit(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     units = (
         readings.where(is_mainline_with_speed())
         .where("avg_occupancy > 0 AND avg_occupancy <= 1")
-        .selectExpr(
-            "station_id", "BIGINT(avg_occupancy * 1000000) AS x", "BIGINT(avg_speed_mph * 100) AS y"
-        )
+        .withColumn("x", to_units(F.col("avg_occupancy"), 6))
+        .withColumn("y", to_units(F.col("avg_speed_mph"), 2))
     )
-    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    x, y, slope = F.col("x"), F.col("y"), F.col("slope")
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    moments = {name: F.sum(term.cast("decimal(18,0)")) for name, term in terms.items()}
     return (
         units.groupBy("station_id")
-        .agg(
-            F.count("*").alias("readings"),
-            *[F.expr(f"sum(CAST({t} AS DECIMAL(18,0))) AS {name}") for name, t in terms.items()],
-        )
+        .agg(F.count("*").alias("readings"), *named(moments))
         .selectExpr(
-            "*",
-            "DOUBLE(readings * xx - x * x) AS spread_x",
-            "DOUBLE(readings * yy - y * y) AS spread_y",
-            "DOUBLE(readings * xy - x * y) AS together",
+            "station_id",
+            "readings",
+            "DOUBLE(x) / readings / 1e6 AS mean_occupancy",
+            "DOUBLE(y) / readings / 1e2 AS mean_speed",
+            "DOUBLE(readings * xx - x * x) / 1e12 AS occupancy_spread",
+            "DOUBLE(readings * yy - y * y) / 1e4 AS speed_spread",
+            "DOUBLE(readings * xy - x * y) / 1e8 AS joint_spread",
         )
-        .where(f"readings >= {min_readings} AND spread_x > 0")
-        .withColumn("slope", ratio("together * 1000000", "spread_x * 100"))
-        .withColumn("intercept_mph", ratio("DOUBLE(y) / 100 - slope * x / 1000000", "readings"))
+        .where((F.col("readings") >= min_readings) & (F.col("occupancy_spread") > 0))
+        .withColumn("slope", ratio("joint_spread", "occupancy_spread"))
+        .withColumn("intercept_mph", F.col("mean_speed") - slope * F.col("mean_occupancy"))
         .select(
             "station_id",
             "readings",
             "intercept_mph",
-            "slope",
-            ratio("together * together", "spread_x * spread_y").alias("r_squared"),
-            ratio("intercept_mph", "IF(slope < 0, -slope, NULL)").alias("jam_occupancy"),
+            slope,
+            (slope * ratio("joint_spread", "speed_spread")).alias("r_squared"),
+            F.when(slope < 0, ratio("intercept_mph", -slope)).alias("jam_occupancy"),
         )
     )

@@ -14,6 +14,7 @@ from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.schemas import LINEAGE, ROAD, STAGED_READINGS, STATION_TRACKED
 from loopmart.warehouse.facts import derive_facts, roll_up
+from loopmart.warehouse.freeways import roads_of_newest_readings
 from loopmart.warehouse.staging import READING_GRAIN, latest_readings, latest_readings_per_batch
 from loopmart.warehouse.stations import as_station_rows, station_profiles, tracked_attributes
 
@@ -32,13 +33,13 @@ class SingleLoad:
     @cached_property
     def stations(self) -> DataFrame:
         """The only version of each station, not yet enriched from the inventory."""
-        first = self._profiles.selectExpr("*", "1 AS version_no", "true AS is_current")
+        first = station_profiles(self.raw).selectExpr("*", "1 AS version_no", "true AS is_current")
         return as_station_rows(first)
 
     @cached_property
     def roads(self) -> DataFrame:
         """The freeway directions that the load knows, ready to be joined to readings."""
-        return broadcast_if_small(self._profiles.select(*ROAD).dropna().distinct())
+        return broadcast_if_small(roads_of_newest_readings(self.raw))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -51,10 +52,6 @@ class SingleLoad:
         """The daily rollup of the facts."""
         return roll_up(self.facts)
 
-    @cached_property
-    def _profiles(self) -> DataFrame:
-        return checkpoint(station_profiles(self.raw))
-
 
 @dataclass(frozen=True)
 class BatchHistory:

@@ -1,12 +1,11 @@
 """Hourly facts and their daily rollup."""
 
-from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import mean, total
+from loopmart.functions.aggregates import hourly_total, mean, named
 from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import epoch_micros, wall_clock
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel
@@ -17,7 +16,7 @@ def derive_facts(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> Dat
     """Add the district, date and hour keys and the delay and travel measures to readings."""
     return readings.withColumns(
         {
-            "district_sk": F.expr("coalesce(district, 0)"),
+            "district_sk": F.zeroifnull("district"),
             "posted_date_sk": date_key("sample_datetime"),
             "hour_sk": F.hour("sample_datetime"),
             "free_flow_speed_mph": model.free_flow_speed(),
@@ -55,16 +54,17 @@ def roll_up(facts: DataFrame) -> DataFrame:
     """
     surrogate_keys = [key for key in SURROGATE_KEYS if key in facts.columns]
     types = DAILY_MEASURES
-    return facts.groupBy(*surrogate_keys, *STATION_VERSION, *FACT_PLACE).agg(
-        F.count("*").alias("hours_observed"),
-        total("total_flow_veh", types["total_flow_veh"]).alias("total_flow_veh"),
-        mean("avg_occupancy", types["avg_occupancy"]).alias("avg_occupancy"),
-        mean("avg_speed_mph", types["avg_speed_mph"]).alias("avg_speed_mph"),
-        F.min("avg_speed_mph").alias("peak_hour_speed_mph"),
-        total("delay_veh_hours", types["total_delay_veh_hours"]).alias("total_delay_veh_hours"),
-        total("vmt", types["total_vmt"]).alias("total_vmt"),
-        total("vht", types["total_vht"]).alias("total_vht"),
-    )
+    measures = {
+        "hours_observed": F.count("*"),
+        "total_flow_veh": hourly_total("total_flow_veh", types["total_flow_veh"]),
+        "avg_occupancy": mean("avg_occupancy", types["avg_occupancy"]),
+        "avg_speed_mph": mean("avg_speed_mph", types["avg_speed_mph"]),
+        "peak_hour_speed_mph": F.min("avg_speed_mph"),
+        "total_delay_veh_hours": hourly_total("delay_veh_hours", types["total_delay_veh_hours"]),
+        "total_vmt": hourly_total("vmt", types["total_vmt"]),
+        "total_vht": hourly_total("vht", types["total_vht"]),
+    }
+    return facts.groupBy(*surrogate_keys, *STATION_VERSION, *FACT_PLACE).agg(*named(measures))
 
 
 def facts_on_touched_dates(facts: DataFrame, batch_id: str) -> DataFrame:
@@ -79,28 +79,9 @@ def stamp(rows: DataFrame, batch_id: str, run_ts: datetime) -> DataFrame:
     return rows.withColumns({"ingest_batch_id": F.lit(batch_id), "loaded_at": wall_clock(run_ts)})
 
 
-def in_scope(
-    rows: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
-    districts: Iterable[int] | None = None,
-) -> DataFrame:
-    """Fact or rollup rows between two dates, both included, and in some districts.
-
-    On a stored table, other dates are not read and other districts are skipped by file statistics.
-    """
-    if start is not None:
-        rows = rows.where(f"posted_date_sk >= {start:%Y%m%d}")
-    if end is not None:
-        rows = rows.where(f"posted_date_sk <= {end:%Y%m%d}")
-    if districts is not None:
-        rows = rows.where(F.col("district_sk").isin(list(districts)))
-    return rows
-
-
 def _fact_key() -> Column:
     """Version and time side by side in one number: unique without a counter, and repeatable.
 
     Eighteen digits hold the microseconds of more than thirty thousand years.
     """
-    return F.expr("CAST(station_sk AS DECIMAL(19,0)) * 1000000000000000000") + epoch_micros()
+    return F.col("station_sk").cast("decimal(19,0)") * 10**18 + epoch_micros()

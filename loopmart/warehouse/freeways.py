@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import wall_clock
 from loopmart.functions.labels import freeway_label
+from loopmart.operators.materialize import checkpoint
 from loopmart.operators.merge import assign_keys
 from loopmart.schemas import ROAD
+from loopmart.warehouse.stations import station_profiles
 
 FREEWAY_KEY = ["freeway_number", "direction_of_travel"]
 
@@ -23,6 +25,29 @@ def roads_in_use(stations: DataFrame) -> DataFrame:
     )
 
 
+def roads_of_newest_readings(raw: DataFrame) -> DataFrame:
+    """The freeway directions that the stations' newest readings name, without building stations.
+
+    When each station was last seen on each road is one narrow aggregate, and needs no sort. That
+    settles every road which is the only one of some station at its newest time. The readings are
+    ranked only if a road depends on which copy of a reading wins.
+    """
+    station = Window.partitionBy("station_id")
+    roads = checkpoint(
+        raw.groupBy("station_id", *ROAD)
+        .agg(F.max("sample_datetime").alias("last_sample"))
+        .withColumn("recency", F.rank().over(station.orderBy(F.desc("last_sample"))))
+        .where("recency = 1")
+        .withColumn("has_rival", F.count("*").over(station) > 1)
+        .dropna(subset=list(ROAD))
+        .groupBy(*ROAD)
+        .agg(F.bool_and("has_rival").alias("is_disputed"))
+    )
+    if roads.where("is_disputed").isEmpty():
+        return roads.select(*ROAD)
+    return station_profiles(raw).select(*ROAD).dropna().distinct()
+
+
 def merge_freeways(freeways: DataFrame, stations: DataFrame, run_ts: datetime) -> DataFrame:
     """The dimension with the roads in use that it lacked."""
     unseen = (

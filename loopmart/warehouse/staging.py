@@ -25,9 +25,11 @@ def latest_readings_per_batch(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, [*READING_GRAIN, "ingest_batch_id"], LINEAGE).drop(*LINEAGE)
 
 
-def inventory_editions(raw_inventory: DataFrame) -> DataFrame:
+def inventory_editions(
+    raw_inventory: DataFrame, tie_break: Iterable[str] = BY_INVENTORY_VALUES
+) -> DataFrame:
     """One row per station and edition date."""
-    editions = latest_per_key(raw_inventory, INVENTORY_KEY, BY_INVENTORY_VALUES)
+    editions = latest_per_key(raw_inventory, INVENTORY_KEY, tie_break)
     return editions.select(*INVENTORY_KEY, *INVENTORY_VALUES)
 
 

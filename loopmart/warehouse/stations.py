@@ -4,6 +4,7 @@ Freeway, direction, district and type come from the readings, and a change in th
 version. The other attributes come from the inventory and are overwritten in place.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +47,8 @@ def merge_profiles(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def tracked_attributes() -> Column:
     """The attributes whose change opens a version, with null, -1 and '' meaning the same."""
-    values = [
-        f"coalesce({name}, {repr('') if sql_type == 'string' else -1})"
-        for name, sql_type in STATION_TRACKED.items()
-    ]
-    return F.expr(f"struct({', '.join(values)})")
+    blank = {"string": F.lit(""), "bigint": F.lit(-1)}
+    return F.struct(*[F.coalesce(name, blank[kind]) for name, kind in STATION_TRACKED.items()])
 
 
 def merge_stations(stations: DataFrame, profiles: DataFrame, run_ts: datetime) -> DataFrame:
@@ -66,19 +64,14 @@ def close_versions(stations: DataFrame, profiles: DataFrame, run_ts: datetime) -
     )
     is_outdated = F.col("is_current") & (F.col("_seen") != tracked_attributes())
     closing = {"effective_to": wall_clock(run_ts), "is_current": F.lit(False)}
-    return (
-        stations.join(seen, "station_nk", "left")
-        .withColumns(
-            {name: F.when(is_outdated, new).otherwise(F.col(name)) for name, new in closing.items()}
-        )
-        .selectExpr(*NUMBERED_STATIONS)
-    )
+    closed = _update(stations.join(seen, "station_nk", "left"), is_outdated, closing)
+    return closed.select(*NUMBERED_STATIONS)
 
 
 def open_versions(stations: DataFrame, profiles: DataFrame, run_ts: datetime) -> DataFrame:
     """A new current row, with a new key, for every profiled station that has none."""
     so_far = stations.groupBy(F.col("station_nk").alias("station_id")).agg(
-        F.expr("max(version_no) AS last_version"), F.expr("max(is_current) AS has_current")
+        F.max("version_no").alias("last_version"), F.bool_or("is_current").alias("has_current")
     )
     now = wall_clock(run_ts)
     opened = (
@@ -86,21 +79,21 @@ def open_versions(stations: DataFrame, profiles: DataFrame, run_ts: datetime) ->
         .where("has_current IS NOT TRUE")
         .withColumns(
             {
-                "version_no": F.expr("coalesce(last_version, 0) + 1"),
+                "version_no": F.zeroifnull("last_version") + 1,
                 "effective_from": now,
-                "effective_to": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
+                "effective_to": F.lit(None).cast("timestamp_ntz"),
                 "is_current": F.lit(True),
                 "created_at": now,
             }
         )
     )
     keyed = assign_keys(as_station_rows(opened), stations, "station_sk", ["station_nk"])
-    return keyed.selectExpr(*NUMBERED_STATIONS)
+    return keyed.select(*NUMBERED_STATIONS)
 
 
 def as_station_rows(profiles: DataFrame) -> DataFrame:
     """Profiles in the shape of the dimension: a default name, and nothing from the inventory."""
-    blanks = {name: F.expr(f"CAST(NULL AS {INVENTORY_VALUES[name]})") for name in FROM_INVENTORY}
+    blanks = {name: F.lit(None).cast(INVENTORY_VALUES[name]) for name in FROM_INVENTORY}
     named = profiles.withColumns(blanks | {"station_name": default_station_name()})
     return named.withColumnRenamed("station_id", "station_nk")
 
@@ -110,22 +103,28 @@ def enrich_stations(stations: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Nulls overwrite too, except that a station never loses its name.
     """
-    listed = inventory.selectExpr(
-        "station_id AS station_nk", f"struct({', '.join(FROM_INVENTORY)}) AS _listed"
+    listed = inventory.select(
+        F.col("station_id").alias("station_nk"), F.struct(*FROM_INVENTORY).alias("_listed")
     )
-    updates = {name: f"_listed.{name}" for name in FROM_INVENTORY}
-    updates["station_name"] = "coalesce(_listed.station_name, station_name)"
-    return stations.join(listed, "station_nk", "left").selectExpr(
-        *[
-            f"IF(is_current AND _listed IS NOT NULL, {updates[name]}, {name}) AS {name}"
-            if name in updates
-            else name
-            for name in stations.columns
-        ]
+    updates = {name: F.col(f"_listed.{name}") for name in FROM_INVENTORY}
+    updates["station_name"] = F.coalesce("_listed.station_name", "station_name")
+    enriched = _update(
+        stations.join(listed, "station_nk", "left"),
+        F.col("is_current") & F.isnotnull("_listed"),
+        updates,
     )
+    return enriched.select(*stations.columns)
 
 
 def number_versions(stations: DataFrame) -> DataFrame:
     """Add ``version_no``, in the order of the keys, to a dimension that was kept without it."""
     numbered = with_position(stations, ["station_nk"], ["station_sk"], "version_no")
-    return numbered.withColumn("version_no", F.expr("INT(version_no)")).select(*NUMBERED_STATIONS)
+    narrowed = numbered.withColumn("version_no", F.col("version_no").cast("int"))
+    return narrowed.select(*NUMBERED_STATIONS)
+
+
+def _update(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """All rows, of which those that meet the condition take the new values."""
+    return rows.withColumns(
+        {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
+    )

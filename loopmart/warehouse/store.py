@@ -1,45 +1,18 @@
 """Where a warehouse keeps its tables, and how each is laid out."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from loopmart import schemas
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel
 from loopmart.sources import folders
 from loopmart.sources.tables import PartitionedTable, SnapshotTable
-from loopmart.warehouse.facts import in_scope
 
 BY_DISTRICT_AND_STATION = ("district", *schemas.READING_KEY)
 
 
-@dataclass(frozen=True)
-class Star:
-    """The tables that reports read."""
-
-    facts: DataFrame
-    daily: DataFrame
-    stations: DataFrame
-    districts: DataFrame
-    holidays: DataFrame
-
-    def scoped(
-        self,
-        start: date | None = None,
-        end: date | None = None,
-        districts: Iterable[int] | None = None,
-    ) -> "Star":
-        """The same star narrowed to a range of dates and some districts."""
-        districts = None if districts is None else list(districts)
-        return replace(
-            self,
-            facts=in_scope(self.facts, start, end, districts),
-            daily=in_scope(self.daily, start, end, districts),
-        )
-
-
 @dataclass(frozen=True)
 class BatchLog:
     """Which batches have started and which have finished, as empty marker files."""
@@ -48,7 +21,7 @@ class BatchLog:
     path: str
 
     def start(self, batch_id: str) -> None:
-        """Note that a batch starts or resumes. Batches build on each other, so none may overtake."""
+        """Note that a batch starts or resumes. None may overtake one that has not finished."""
         others = [other for other in self.unfinished() if other != batch_id]
         if others:
             raise RuntimeError(f"batch {others[0]} has not finished: run it again first")
@@ -115,16 +88,6 @@ class Warehouse:
             "daily_rollup", schemas.DAILY, ["posted_date_sk"], ["district_sk", "station_id"]
         )
 
-    def star(self) -> Star:
-        """The report tables as they are stored now."""
-        return Star(
-            facts=self.facts.read(),
-            daily=self.daily.read(),
-            stations=self.stations.read(),
-            districts=self.districts.read(),
-            holidays=self.holidays.read(),
-        )
-
     def _partitioned(
         self,
         name: str,

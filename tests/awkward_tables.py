@@ -1,4 +1,4 @@
-"""Small input tables that keep only the tables' hard guarantees. All of it is made up for the tests.
+"""Small input tables that keep only the tables' hard guarantees. All is made up for the tests.
 
 Values come from tiny domains, so ties and repeated keys are the rule. One reading is copied until
 it makes up a third of the table, batch ids do not follow ingest times, and any optional value can
@@ -62,7 +62,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "load_history": history,
         "station_dim": _station_dim(rng, inventory),
         "freeway_dim": [(4, 5, "N", None, 3), (90, 8, "n", "by hand", None), (7, 1, "S", "SR-1 S")],
-        "districts": [(0, "Twin", None), (7, "Twin", None), (11, "Twin", "R"), (4, "Bay", "R", "X")],
+        "districts": [(0, "Twin"), (7, "Twin"), (11, "Twin", "R"), (4, "Bay", "R", "X")],
         "holidays": [
             ("2020-01-01", "New Year", "FEDERAL", None),
             ("2022-12-25", "Christmas", "FEDERAL", True),
@@ -122,7 +122,8 @@ def _reading(rng: random.Random, station: int, time: datetime, dirt: float) -> d
         "avg_occupancy": 0.3 if is_slow else rng.choice([0.05, 0.060001]),
         "avg_speed_mph": rng.choice([13, 26, 30.5] if is_slow else [62.25, 64, 65, 70]),
     }
-    return row | {name: rng.choice(odd) for name, odd in ODD_READINGS.items() if rng.random() < dirt}
+    spoiled = {name: rng.choice(odd) for name, odd in ODD_READINGS.items() if rng.random() < dirt}
+    return row | spoiled
 
 
 def _inventory(rng: random.Random) -> list[dict]:
@@ -192,7 +193,7 @@ def _hour_lines(rng: random.Random, readings: list[dict]) -> list[tuple]:
             folder = rng.choice(["in", "in box [1]+%41,{é}"])
             ending = rng.choice([".txt", ".txt.gz", ".txt.gz"])
             name = f"{folder}/d11_text_station_hour_{time:%Y_%m}{ending}"
-            values = [f"{time:%m/%d/%Y %H:%M:%S}", *[row[field] for field in HOURLY.fields][1:]]
+            values = [f"{time:%m/%d/%Y %H:%M:%S}", *[row[field] for field in HOURLY.columns][1:]]
             files.setdefault((name, rng.choice(UPLOADS)), []).append(values)
     return _lines(rng, files, HOURLY.delimiter)
 
@@ -207,7 +208,7 @@ def _meta_lines(rng: random.Random, inventory: list[dict]) -> list[tuple]:
     ]
     files: dict = {("d04_text_meta_2023_01_01.txt", UPLOADS[0]): [["only a header"]]}
     for row in inventory:
-        values = [row.get(field) for field in INVENTORY.fields]
+        values = [row.get(field) for field in INVENTORY.columns]
         files.setdefault((rng.choice(names), rng.choice(UPLOADS)), []).append(values)
     return _lines(rng, files, INVENTORY.delimiter)
 
@@ -218,6 +219,8 @@ def _files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         for folder in ("", "a b/", "d01_text_meta_2020_/", "x")
         for name in (
             "d04_text_station_hour_2024_01.txt.gz",
+            "d04_text_station_hour_2023_10_resent.txt.gz",
+            "d04_text_station_hour_2024_13.txt.gz",
             "d11_text_station_hour_2024_.txt.gz",
             "d11_text_station_hour_2024_01.txt",
             "D11_text_meta_2023_01_01.txt",
@@ -229,7 +232,7 @@ def _files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     moments = ["2024-01-31 23:59:59", "2024-02-01", "2024-03-10 02:30"]
     listing = [(name, rng.randrange(2), rng.choice(moments[1:])) for name in names]
     history = [
-        (rng.choice([*names, "gone"]), rng.randrange(2), rng.choice(moments[1:]), rng.choice(moments))
-        for _ in range(70)
+        (name, rng.randrange(2), rng.choice(moments[1:]), rng.choice(moments))
+        for name in rng.choices([*names, "gone"], k=80)
     ]
-    return listing, history
+    return [*listing, ("d04_text_station_hour_2023_11.txt.gz", 0, moments[0])], history

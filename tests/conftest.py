@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             # A zone with summer time exposes any code that shifts wall-clock times.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
+            # On so few rows, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -18,7 +18,8 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
     output("seed", warehouse)
     assert "2024" not in output("backfill", landing, warehouse, "2023", "--batch-id", "b1")
     output("load", landing, warehouse)
-    assert "2024" in output("check", warehouse)
+    output("compact", warehouse)
+    assert "2024" in output("report", warehouse, "load_check_by_year")
     assert "New Year's Day" in output("sql", warehouse, "SELECT * FROM holiday_vs_normal")
     assert "60.000" in output("publish", warehouse, str(tmp_path / "extracts"))
     output("report", warehouse, "yearly_delay", "--start", "2024-01-01", "--output", result)

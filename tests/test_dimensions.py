@@ -1,6 +1,8 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from loopmart import schemas
 from loopmart.operators.materialize import checkpoint
 from loopmart.plans import seed
@@ -8,7 +10,7 @@ from loopmart.queries import maintenance
 from loopmart.reports.views import bottlenecks
 from loopmart.warehouse import seeds
 from loopmart.warehouse.derived import SingleLoad
-from loopmart.warehouse.freeways import merge_freeways
+from loopmart.warehouse.freeways import merge_freeways, roads_of_newest_readings
 from loopmart.warehouse.stations import enrich_stations, merge_stations
 from tests.builders import raw_readings, table
 from tests.compare import assert_same_rows, connect, rows_of
@@ -76,6 +78,23 @@ def test_freeways_are_added_once_and_never_updated(spark):
     assert_same_rows(merge_freeways(merged, current, LATER), merged)
 
 
+@pytest.mark.parametrize(
+    ("other_stations_road", "expected"), [(5, {5, 8}), (15, {8, 15}), (None, {8})]
+)
+def test_only_the_winning_copy_of_a_newest_reading_makes_its_road_known(
+    spark, other_stations_road, expected
+):
+    readings = [
+        {"freeway": 5},
+        {"freeway": 8},
+        {"freeway": 94, "sample_datetime": "2023-01-01"},
+        {"freeway": other_stations_road, "station_id": 2},
+        {"freeway": 8, "station_id": 3},
+    ]
+    roads = roads_of_newest_readings(raw_readings(spark, readings))
+    assert_same_rows(roads, [(freeway, "N") for freeway in expected])
+
+
 def test_a_bottleneck_needs_ten_days(spark):
     days = [
         {"station_id": count, "sample_datetime": datetime(2024, 1, 1 + day)}
@@ -88,7 +107,8 @@ def test_a_bottleneck_needs_ten_days(spark):
 
 
 def test_seeding_the_calendar_keeps_existing_days(spark, warehouse):
-    warehouse.dates.write(table(spark, schemas.DATES, [{"date_sk": 20240101, "day_name": "edited"}]))
+    edited = {"date_sk": 20240101, "day_name": "edited"}
+    warehouse.dates.write(table(spark, schemas.DATES, [edited]))
     seed.seed_dates(warehouse)
     stored = seed.seed_dates(warehouse)
     assert stored.count() == 5845
@@ -131,5 +151,5 @@ def test_holidays_match_a_walk_through_the_calendar(spark, data_dir):
     assert_same_rows(
         holidays.drop("holiday_name"), [(day, *kind, counts[day]) for day, kind in expected.items()]
     )
-    names = {name.removesuffix(" (Observed)") for (name,) in rows_of(holidays.select("holiday_name"))}
+    names = {row.holiday_name.removesuffix(" (Observed)") for row in holidays.collect()}
     assert len(names) == 13

@@ -24,7 +24,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         values, (n, *estimates) = exact.pop(row[:3]), row[3:]
         assert n == len(values) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
-            low, high = max(1, math.floor((share - 0.005) * n)), min(n, math.ceil((share + 0.005) * n))
+            low = max(1, math.floor((share - 0.005) * n))
+            high = min(n, math.ceil((share + 0.005) * n))
             assert values[low - 1] <= estimate <= values[high - 1]
     assert not exact
 
@@ -50,7 +51,8 @@ def test_a_sample_has_its_size_and_estimates_the_mean_speed(spark, data_dir):
             FROM {FACTS} WHERE avg_speed_mph IS NOT NULL GROUP BY ALL"""
     )
     exact = {row[:2]: row[2] for row in strata.fetchall()}
-    for *stratum, n, drawn, weight, estimate in rows_of(reports.sampled_fact_extract(spark, data_dir)):
+    estimates = reports.sampled_fact_extract(spark, data_dir)
+    for *stratum, n, drawn, weight, estimate in rows_of(estimates):
         speeds = exact.pop(tuple(stratum))
         assert (n, drawn, weight) == (len(speeds), min(n, 500), n / drawn)
         allowed = 1e-9 if drawn == n else 6 * statistics.pstdev(speeds) / math.sqrt(drawn)

@@ -1,6 +1,7 @@
 """Listing, choosing, reading and restoring landed files."""
 
 import gzip
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -28,6 +29,11 @@ def listing(spark):
     return table(spark, FILE_LISTING, [(name, 1, "2024-01-01") for name in LANDED])
 
 
+def scan_everything(spark, landing):
+    files = list_files(spark, landing).collect()
+    return scan_files(spark, [path for file in files for path in file.paths])
+
+
 @pytest.mark.parametrize("spread", [False, True])
 def test_lines_are_numbered_per_file_however_files_are_split(spark, landing, configure, spread):
     configure("spark.sql.files.maxPartitionBytes", 2000)
@@ -36,31 +42,45 @@ def test_lines_are_numbered_per_file_however_files_are_split(spark, landing, con
     for name, line_end in line_ends.items():
         land(landing, name, line_end.join(f"01/01/2024 07:00:00,{no}" for no in range(1, 301)))
 
-    names = [row.file_name for row in list_files(spark, landing).collect()]
-    scanned = scan_files(spark, landing, names)
-    assert scanned.select("file_name", "_block").distinct().count() > len(names)
+    scanned = scan_everything(spark, landing)
+    assert scanned.drop("line_text").distinct().count() > len(line_ends)
     assert_same_rows(
-        parse_files(scanned, HOURLY, spread).select("file_name", "line_no", "station_id"),
+        parse_files(scanned, landing, HOURLY, spread).select("file_name", "line_no", "station_id"),
         [(name, no, no) for name in line_ends for no in range(1, 301)],
     )
 
 
-def test_restored_files_hold_the_archived_lines_in_place(spark, landing):
-    texts = {2: "señal", 3: "", 4: 'a,"b"', 9: "after a hole", 11: "last"}
-    rows = [(name, "2024-04-02", *line) for name in ("a b/f.gz", "f.txt") for line in texts.items()]
-    restore_files(table(spark, FILE_LINES, rows[::-1]), landing, HOURLY, lines_per_chunk=4)
+def test_archived_lines_come_back_from_their_files_with_name_number_and_text(spark, landing):
+    rng = random.Random(0)
+    names = ["a b/f.gz", "f.txt", "f.txt/g", "_hidden: 1+1=%41.gz", "../../outside.txt"]
+    texts = {no: rng.choice(["señal", "", 'a,"b"', f"line\r{no}"]) for no in range(1, 200)}
+    kept = [line for line in texts.items() if rng.random() < 0.8] + [(10**12, "far off")]
+    rows = [(name, "2024-04-02", *line) for name in names for line in kept]
+    rng.shuffle(rows)
+    restore_files(table(spark, FILE_LINES, rows), landing, HOURLY, lines_per_part=64)
+
+    landed = [f"hourly/2024-04-02/{name}" for name in names]
+    listing = list_files(spark, landing).selectExpr("file_name", "size(paths)")
+    assert_same_rows(listing, [(name, 5) for name in landed])
+    lines = parse_files(scan_everything(spark, landing), landing, HOURLY)
+    assert_same_rows(
+        lines.select("file_name", "line_no", "line_text"),
+        [(name, *line) for name in landed for line in kept],
+    )
+
 
-    folder = Path(landing) / "hourly/2024-04-02"
-    expected = "".join(texts.get(no, "") + "\n" for no in range(1, 12)).encode()
-    assert (folder / "f.txt").read_bytes() == expected
-    assert gzip.decompress((folder / "a b/f.gz").read_bytes()) == expected
-    assert sum(path.is_file() for path in folder.rglob("*")) == 2
+def test_a_restored_file_is_gzipped_if_its_name_says_so(spark, landing):
+    rows = [(name, "2024-04-02", 1, name) for name in ("f.txt", "f.txt.gz")]
+    restore_files(table(spark, FILE_LINES, rows), landing, HOURLY)
+    [plain], [packed] = (list(Path(landing).rglob(name)) for name in ("part*.txt", "part*.gz"))
+    assert plain.read_bytes() == b"f.txt\n"
+    assert gzip.decompress(packed.read_bytes()) == b"f.txt.gz\n"
 
 
-def test_an_archived_name_cannot_leave_the_landing_area(spark, landing):
+def test_an_archived_name_cannot_leave_the_landing_area(spark, landing, tmp_path):
     archive = table(spark, FILE_LINES, [("../../../f.txt", "2024-04-02", 1, "x")])
-    with pytest.raises(Exception, match="outside the landing area"):
-        restore_files(archive, landing, HOURLY)
+    restore_files(archive, landing, HOURLY)
+    assert list(tmp_path.iterdir()) == [Path(landing)]
 
 
 def test_a_missing_landing_area_lists_nothing(spark, landing):
@@ -69,7 +89,8 @@ def test_a_missing_landing_area_lists_nothing(spark, landing):
 
 def test_files_are_chosen_when_new_changed_or_forgotten(spark):
     now, stamp = datetime(2024, 4, 5), "2024-01-01"
-    files = table(spark, FILE_LISTING, [(name, 5, stamp) for name in ("new", "grown", "old", "done")])
+    names = ("new", "grown", "old", "done")
+    files = table(spark, FILE_LISTING, [(name, 5, stamp) for name in names])
     limit = now - timedelta(days=64)
     history = table(
         spark,

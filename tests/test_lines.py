@@ -65,7 +65,7 @@ def parsed(spark, texts, layout=HOURLY, file_name="f"):
 def outcome(spark):
     """The parsed row of the good line with one field replaced, for every case above."""
     cases = [(field, text) for field, text, _ in ACCEPTED + REJECTED]
-    usual = dict(zip(HOURLY.fields, GOOD_LINE.split(",")))
+    usual = dict(zip(HOURLY.columns, GOOD_LINE.split(",")))
     lines = [",".join((usual | {field: text}).values()) for field, text in cases]
     return dict(zip(cases, parsed(spark, lines).collect()))
 
@@ -79,7 +79,7 @@ def test_unusual_fields_that_load(outcome, field, text, value):
 @pytest.mark.parametrize(("field", "text", "reason"), REJECTED)
 def test_fields_that_reject_their_line(outcome, field, text, reason):
     row = outcome[field, text]
-    assert (row.field_no, row.reason) == (list(HOURLY.fields).index(field) + 1, reason)
+    assert (row.field_no, row.reason) == (HOURLY.columns.index(field) + 1, reason)
 
 
 def test_the_first_fault_is_named_and_length_does_not_matter(spark):

@@ -1,5 +1,7 @@
 """The load from files to reports, followed through three batches of made-up files."""
 
+import re
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,9 +11,10 @@ from loopmart import schemas
 from loopmart.plans import publish
 from loopmart.plans.load import Step, run_backfill, run_load
 from loopmart.plans.seed import seed_all
-from loopmart.reports.catalog import REPORTS
+from loopmart.quality.integrity import broken_rules
 from loopmart.reports.views import VIEWS
 from loopmart.warehouse.derived import BatchHistory
+from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
 from tests.builders import final_plan, land, parquet_files
 from tests.compare import assert_same_rows, rows_of
@@ -118,7 +121,7 @@ def test_the_stored_tables_are_those_that_raw_staging_implies(loaded):
 
 
 def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark, loaded, tmp_path):
-    publish.publish_views(loaded[1].star())
+    publish.publish_views(Star(loaded[1]))
     scorecard = spark.sql("SELECT * FROM district_summary WHERE year = 2024")
     assert rows_of(scorecard.drop("district_name", "region")) == [
         (2024, 1, "Jan", 11, 3, 2, Decimal("20.22333333"), 225, 6900, 6700)
@@ -128,19 +131,36 @@ def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark,
         assert_same_rows(extract, spark.table(name))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_a_stored_warehouse(loaded, name):
-    rows = REPORTS[name](loaded[1].star()).collect()
-    assert bool(rows) == ("bottlenecks" not in name)
-
-
 def test_a_scope_is_pushed_into_the_scan(loaded):
-    scoped = loaded[1].star().scoped(date(2024, 1, 2), date(2024, 1, 31), [11])
+    scoped = Star(loaded[1], Scope(date(2024, 1, 2), date(2024, 1, 31), [11]))
     report = VIEWS["day_vs_night"](scoped)
-    [scan] = [line for line in final_plan(report).splitlines() if "hour_sk" in line and "Scan" in line]
+    [scan] = re.findall(r"FileScan .*hour_sk.*", final_plan(report))
     assert "posted_date_sk" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "EqualTo(district_sk,11)" in scan
     assert rows_of(report.select("full_date", "hourly_rows")) == [(date(2024, 1, 2), 2)]
+    assert (scoped.raw.count(), scoped.readings.count(), scoped.daily.count()) == (2, 1, 2)
+
+
+def test_damage_to_a_warehouse_breaks_the_matching_rules(spark, loaded, tmp_path):
+    def broken(warehouse):
+        return rows_of(broken_rules(Star(warehouse)).where("violations > 0"))
+
+    no_district = ("facts", "known district", 1)
+    assert broken(loaded[1]) == [no_district]
+
+    copy = Warehouse(spark, str(shutil.copytree(loaded[1].root, tmp_path / "copy")))
+    copy.facts.append(loaded[1].facts.read().where("station_id = 102"))
+    copy.stations.write(copy.stations.read().where("version_no = 1"))
+    assert_same_rows(
+        broken(copy),
+        [
+            no_district,
+            ("facts", "unique key", 1),
+            ("rollup", "agrees with the facts", 1),
+            ("facts", "known station", 1),
+            ("stations", "one current version", 1),
+        ],
+    )
 
 
 @pytest.mark.parametrize("step", Step)
@@ -157,7 +177,9 @@ def test_a_stopped_run_resumes_with_the_keys_it_gave_out(spark, landing, warehou
     assert keys <= set(rows_of(warehouse.stations.read()))
 
 
-def test_a_run_that_fails_before_recording_its_files_doubles_nothing(landing, warehouse, monkeypatch):
+def test_a_run_that_fails_before_recording_its_files_doubles_nothing(
+    landing, warehouse, monkeypatch
+):
     def crash(*_):
         raise OSError("lost")
 
@@ -172,7 +194,8 @@ def test_a_run_that_fails_before_recording_its_files_doubles_nothing(landing, wa
 def test_a_run_with_only_an_inventory_file_enriches_the_stations(landing, warehouse):
     land(landing, FILE, NEW_LANE_TYPE)
     run(landing, warehouse, 1)
-    land(landing, "meta/d11_text_meta_2024_01_06.txt", "header\n101" + "\t" * 12 + "4\tMain St\n999")
+    inventory = "header\n101" + "\t" * 12 + "4\tMain St\n999"
+    land(landing, "meta/d11_text_meta_2024_01_06.txt", inventory)
     run(landing, warehouse, 2)
     stations = warehouse.stations.read().select("station_nk", "lane_count", "station_name")
     assert rows_of(stations) == [(101, 4, "Main St")]
@@ -181,7 +204,8 @@ def test_a_run_with_only_an_inventory_file_enriches_the_stations(landing, wareho
 def test_a_backfill_leaves_other_years_unread(landing, warehouse):
     land(landing, FILE, NEW_LANE_TYPE)
     land(landing, FILE.replace("2024", "2019"), FIRST_DAY)
-    assert run_backfill(landing, warehouse, "b1", datetime(2024, 2, 1), ["2023-2024"]) == [2023, 2024]
+    years = run_backfill(landing, warehouse, "b1", datetime(2024, 2, 1), ["2023-2024"])
+    assert years == [2023, 2024]
     assert rows_of(warehouse.load_history.read().select("file_name")) == [(FILE,)]
     assert warehouse.facts.read().count() == 1
 

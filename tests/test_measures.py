@@ -2,10 +2,11 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
-from loopmart.functions.aggregates import mean, total
+from loopmart.functions.aggregates import hourly_total, mean, total
 from loopmart.functions.clock import epoch_micros, wall_clock
 from loopmart.functions.measures import DelayModel
 from loopmart.warehouse.facts import derive_facts
@@ -53,6 +54,11 @@ def test_measures_equal_exact_fractions_rounded_once(spark):
         return Decimal(units if value > 0 else -units).scaleb(-3) if units < 10**digits else None
 
     cases = [(number(6, 2), number(6, 3), number(10, 2)) for _ in range(3000)]
+    # The extremes of each type, and round values that often land exactly on a half.
+    speeds = ("-9999.99", "-0.01", "0.01", "13", "26", "52", "64.99", "130", "9999.99")
+    lengths = ("-999.999", "0.001", "0.013", "0.125", "999.999")
+    flows = ("-99999999.99", "-10", "0.02", "1.3", "10", "130", "99999999.99")
+    cases += [tuple(map(Decimal, case)) for case in product(speeds, lengths, flows)]
     for case, got in zip(cases, measures(spark, cases), strict=True):
         speed, length, flow = map(Fraction, case)
         lost = (1 / speed - Fraction(1, 65)) * length
@@ -90,13 +96,24 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, moment):
     assert rows_of(rows.select("*", epoch_micros())) == [(moment, micros)]
 
 
-def test_means_move_halves_away_from_zero_and_oversized_sums_are_null(spark):
+@pytest.mark.parametrize("add_up", [total, hourly_total])
+def test_means_move_halves_away_from_zero_and_oversized_sums_are_null(spark, add_up):
     rows = [("up", 0.01), ("up", 0.02), ("down", -0.01), ("down", -0.02), ("none", None)]
     values = table(spark, {"key": "string", "value": "decimal(6,2)"}, rows + [("big", 9999)] * 2)
-    summary = values.groupBy("key").agg(mean("value", "decimal(6,2)"), total("value", "decimal(6,2)"))
+    summary = values.groupBy("key").agg(
+        mean("value", "decimal(6,2)"), add_up("value", "decimal(6,2)")
+    )
     assert sorted(rows_of(summary)) == [
         ("big", 9999, None),
         ("down", Decimal("-0.02"), Decimal("-0.03")),
         ("none", None, None),
         ("up", Decimal("0.02"), Decimal("0.03")),
     ]
+
+
+def test_hourly_totals_stay_exact_beyond_the_range_of_an_integer(spark):
+    value, count = Decimal("99999999999.999"), 200_000
+    values = spark.range(count).selectExpr(f"{value} AS gain", f"-{value} AS loss")
+    sums = values.agg(*[hourly_total(name, "decimal(28,3)") for name in values.columns])
+    assert count * value * 1000 > 2**63
+    assert rows_of(sums) == [(count * value, -count * value)]

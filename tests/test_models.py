@@ -19,7 +19,8 @@ from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 READINGS = f"({sql_for('counted_readings')})"
 MAINLINE = f"(SELECT * FROM {READINGS} WHERE lane_type = 'ML' AND avg_speed_mph > 0)"
-COUNTED = f"""(SELECT *, sample_date < '{CUTOFF}' AND avg_speed_mph > 0 AS is_training FROM {READINGS}
+COUNTED = f"""(SELECT *, sample_date < '{CUTOFF}' AND avg_speed_mph > 0 AS is_training
+               FROM {READINGS}
                WHERE lane_type = 'ML' AND total_flow_veh > 0 AND avg_occupancy > 0)"""
 
 
@@ -80,13 +81,13 @@ def test_without_any_history_the_forecast_is_the_last_speed(spark, tmp_path):
 
 def test_congestion_risk_beats_the_overall_share(spark, sample_tables):
     scored = models.congestion_risk_model(spark, sample_tables)
-    outcomes = f"SELECT station_id, sample_datetime, avg_speed_mph < 35 is_congested FROM {MAINLINE}"
+    outcomes = f"""SELECT station_id, sample_datetime, avg_speed_mph < 35 AS is_congested
+                   FROM {MAINLINE}"""
     assert_matches_sql(
         scored.drop("risk"), connect(sample_tables), f"{outcomes} WHERE sample_date >= '{CUTOFF}'"
     )
-    share = single_value(
-        sample_tables, f"SELECT avg(is_congested::INT) FROM ({outcomes} WHERE sample_date < '{CUTOFF}')"
-    )
+    training = f"{outcomes} WHERE sample_date < '{CUTOFF}'"
+    share = single_value(sample_tables, f"SELECT avg(is_congested::INT) FROM ({training})")
     happened, risk = columns(scored, "is_congested", "risk")
     assert np.mean((risk - happened) ** 2) <= 0.6 * np.mean((share - happened) ** 2)
 
@@ -106,11 +107,12 @@ def test_estimated_speeds_beat_the_mean_speed(spark, sample_tables):
     assert_matches_sql(
         scored.drop("estimated_speed_mph"),
         connect(sample_tables),
-        f"""SELECT station_id, sample_datetime, if(avg_speed_mph > 0, 'HELD_OUT', 'MISSING') AS role,
-                   avg_speed_mph
+        f"""SELECT station_id, sample_datetime,
+                   if(avg_speed_mph > 0, 'HELD_OUT', 'MISSING') AS role, avg_speed_mph
             FROM {COUNTED} WHERE is_training IS NOT TRUE""",
     )
-    usual = single_value(sample_tables, f"SELECT avg(avg_speed_mph) FROM {COUNTED} WHERE is_training")
+    mean_speed = f"SELECT avg(avg_speed_mph) FROM {COUNTED} WHERE is_training"
+    usual = single_value(sample_tables, mean_speed)
     actual, estimate = columns(scored.where("role = 'HELD_OUT'"), *scored.columns[3:])
     assert np.abs(estimate - actual).mean() <= 0.6 * np.abs(usual - actual).mean()
 
@@ -128,7 +130,8 @@ def test_clusters_are_tight_and_every_station_is_in_its_nearest(spark, sample_ta
     hourly_means = connect(sample_tables).sql(
         f"""SELECT station_id, list(flow ORDER BY hour_sk)
             FROM (SELECT station_id, hour_sk, avg(total_flow_veh) AS flow FROM {READINGS}
-                  WHERE isodow(sample_date) <= 5 AND total_flow_veh BETWEEN 0 AND 20000 GROUP BY ALL)
+                  WHERE isodow(sample_date) <= 5 AND total_flow_veh BETWEEN 0 AND 20000
+                  GROUP BY ALL)
             GROUP BY ALL HAVING count(*) = 24 AND sum(flow) > 0 ORDER BY 1"""
     )
     ids, flows = map(np.array, zip(*hourly_means.fetchall()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.geo import EARTH_RADIUS_MI
 from loopmart.operators.components import with_component
 from loopmart.operators.materialize import broadcast_if_small, shared_folder
-from loopmart.operators.merge import assign_keys
+from loopmart.operators.merge import assign_keys, upsert
 from loopmart.operators.proximity import with_proximity_group
 from loopmart.operators.ranking import with_quantile, with_running_totals
 from loopmart.operators.sequences import join_as_of, merge_chains, pair_with_previous
@@ -89,9 +89,10 @@ def test_chains_are_whole_across_blocks(spark, positions):
 
 def test_predecessors_are_found_across_blocks(spark, positions):
     rows = integers(spark, "key at", [(key, at) for key in positions for at in positions[key]])
+    neighbours = [(key, *pair) for key in positions for pair in pairwise(positions[key])]
     assert_same_rows(
         pair_with_previous(rows, ["key"], "at", 3, ["at"]),
-        [(key, b, b - a, a) for key in positions for a, b in pairwise(positions[key]) if b - a <= 3],
+        [(key, b, b - a, a) for key, a, b in neighbours if b - a <= 3],
     )
 
 
@@ -124,14 +125,16 @@ def test_proximity_groups_equal_those_of_all_pairs(spark, witnesses):
     def miles_between(a, b):
         (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a[2:]), map(math.radians, b[2:])
         across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
-        return 2 * EARTH_RADIUS_MI * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
+        along = math.sin((lat_a - lat_b) / 2) ** 2
+        return 2 * EARTH_RADIUS_MI * math.asin(math.sqrt(along + across))
 
     rng = random.Random(0)
     crowds = [(32.7 + rng.uniform(0, 0.12), -117 + rng.uniform(0, 0.12)) for _ in range(40)]
     spots = [(lat + rng.gauss(0, 0.001), lon + rng.gauss(0, 0.001)) for lat, lon in crowds * 20]
     spots += [(0.5, 179.999), (0.5, -179.999), (90, 10), (89.999, -170), (0.6, 0), (0.6, 0)] * 3
     places = [(no, rng.randrange(2), *spot) for no, spot in enumerate(spots)]
-    near = [(a[0], b[0]) for a, b in combinations(places, 2) if a[1] == b[1] and miles_between(a, b) <= 1]
+    same_year = [(a, b) for a, b in combinations(places, 2) if a[1] == b[1]]
+    near = [(a[0], b[0]) for a, b in same_year if miles_between(a, b) <= 1]
 
     schema = {"id": "int", "year": "int", "latitude": "double", "longitude": "double"}
     grouped = with_proximity_group(table(spark, schema, places), ["year"], 1, witnesses)
@@ -139,6 +142,12 @@ def test_proximity_groups_equal_those_of_all_pairs(spark, witnesses):
     assert groups_of(rows_of(grouped.select("id", "component"))) == expected
 
 
+def test_an_upsert_takes_the_last_source_row_whole_and_keeps_other_keys(spark):
+    target = integers(spark, "key value", [(1, 10), (2, 20)])
+    source = integers(spark, "key value turn", [(2, 21, 1), (2, None, 2), (3, 30, None)])
+    assert_same_rows(upsert(target, source, ["key"], ["turn"]), [(1, 10), (2, None), (3, 30)])
+
+
 def test_new_keys_are_unique_above_the_old_and_independent_of_partitioning(spark):
     existing = integers(spark, "key", [(7,), (40,)])
     first, second = (

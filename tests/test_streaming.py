@@ -38,20 +38,20 @@ def test_an_older_copy_is_counted_once_and_never_wins(spark, tmp_path):
 
 def test_day_totals_add_late_hours_once_and_ignore_corrections(spark, tmp_path):
     job = DayTotalsStream(spark, str(tmp_path))
-    job.apply(raw_readings(spark, [{"sample_datetime": at(7)}]))
+    job.apply(raw_readings(spark, [{"sample_datetime": at(7)}]), 0)
     second = {"ingest_batch_id": "b2", "total_flow_veh": 100}
     late = raw_readings(spark, [second | {"sample_datetime": at(hour)} for hour in (2, 7)])
-    job.apply(late)
-    job.apply(late)
+    job.apply(late, 1)
+    job.apply(late, 1)
     totals = job.read().select("hours_observed", "total_flow_veh", "last_batch_id", "late_hours")
     assert rows_of(totals) == [(2, 1400, "b2", 1)]
 
 
 def test_a_late_reading_updates_the_windows_that_began_the_day_before(spark, tmp_path):
     job = RoadWindowStream(spark, str(tmp_path))
-    job.apply(raw_readings(spark, [{"station_id": 2, "sample_datetime": at(-2)}]))
-    job.apply(slow(spark, [0.5]))
-    job.apply(slow(spark, [0.5]))
+    job.apply(raw_readings(spark, [{"station_id": 2, "sample_datetime": at(-2)}]), 0)
+    job.apply(slow(spark, [0.5]), 1)
+    job.apply(slow(spark, [0.5]), 1)
     assert_same_rows(
         job.read().select("window_start", "stations", "congested_stations"),
         [(at(-4), 1, 0), (at(-3), 1, 0), (at(-2), 2, 1), (at(-1), 1, 1), (at(0), 1, 1)],
@@ -60,10 +60,10 @@ def test_a_late_reading_updates_the_windows_that_began_the_day_before(spark, tmp
 
 def test_one_late_reading_joins_two_spells_that_last_for_days(spark, tmp_path):
     job = AlertStream(spark, str(tmp_path))
-    job.apply(slow(spark, [-95, -94, *range(-90, 0), *range(1, 90), 200]))
+    job.apply(slow(spark, [-95, -94, *range(-90, 0), *range(1, 90), 200]), 0)
     assert job.read().count() == 3
-    job.apply(slow(spark, [0], speed=5))
-    job.apply(slow(spark, [0], speed=5))
+    job.apply(slow(spark, [0], speed=5), 1)
+    job.apply(slow(spark, [0], speed=5), 1)
     assert_same_rows(job.read(), [(1, at(-95), at(-94), 2, 20), (1, at(-90), at(89), 180, 5)])
 
 
@@ -88,7 +88,8 @@ def test_the_file_stream_survives_a_crash_and_takes_stragglers(
     landing, warehouse, tmp_path, monkeypatch
 ):
     def arrive(day, name, hour):
-        land(landing, f"hourly/{day}/{name}", f"03/10/2024 0{hour}:00:00,1,11,5,N,ML,1,1,1,100,.1,26")
+        line = f"03/10/2024 0{hour}:00:00,1,11,5,N,ML,1,1,1,100,.1,26"
+        land(landing, f"hourly/{day}/{name}", line)
 
     def drain():
         run_stream(landing, warehouse, str(tmp_path / "progress"), MIDNIGHT)

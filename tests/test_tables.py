@@ -25,8 +25,8 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path, by_day):
 
 def test_replacing_partitions_keeps_the_others_and_may_read_the_table(spark, by_day):
     by_day.append(table(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY)]))
-    changed = by_day.read_partitions([TUESDAY, WEDNESDAY]).selectExpr("district + 5 district", "day")
-    by_day.replace_partitions(changed)
+    stored = by_day.read_partitions([TUESDAY, WEDNESDAY])
+    by_day.replace_partitions(stored.selectExpr("district + 5 AS district", "day"))
     by_day.replace_partitions(by_day.read_partitions([]))
     assert_same_rows(by_day.read(), [(1, MONDAY), (7, TUESDAY)])
 
@@ -45,6 +45,19 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, by_day, configure):
     assert len(parquet_files(by_day.path)) > 1
 
 
+def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spark, by_day):
+    assert by_day.compact() == []
+    rows = [(1, MONDAY), (1, MONDAY), (2, MONDAY), (3, TUESDAY)]
+    for row in rows:
+        by_day.append(table(spark, SCHEMA, [row]))
+    before = parquet_files(by_day.path)
+
+    assert by_day.compact(max_small_files=2) == [MONDAY]
+    after = parquet_files(by_day.path)
+    assert len(after) == 2 and len(after & before) == 1
+    assert_same_rows(by_day.read(), rows)
+
+
 def test_a_failed_snapshot_leaves_the_previous_one_current(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path / "dimension"), SCHEMA)
     stored = snapshots.write(table(spark, SCHEMA, [(1, MONDAY)]))
