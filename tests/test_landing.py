@@ -62,10 +62,11 @@ def test_archived_lines_come_back_from_their_files_with_name_number_and_text(spa
     landed = [f"hourly/2024-04-02/{name}" for name in names]
     listing = list_files(spark, landing).selectExpr("file_name", "size(paths)")
     assert_same_rows(listing, [(name, 5) for name in landed])
+    fillers = {earlier: "" for no, _ in kept for earlier in range(no - (no - 1) % 64, no)}
     lines = parse_files(scan_everything(spark, landing), landing, HOURLY)
     assert_same_rows(
         lines.select("file_name", "line_no", "line_text"),
-        [(name, *line) for name in landed for line in kept],
+        [(name, *line) for name in landed for line in (fillers | dict(kept)).items()],
     )
 
 
