@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -33,11 +33,11 @@ def sample_date(time: str = "sample_datetime") -> Column:
 
 def epoch_micros(time: str = "sample_datetime") -> Column:
     """Microseconds since 1970 on a clock whose days all have 24 hours."""
-    return F.expr(
-        f"""unix_date(CAST({time} AS DATE)) * {MICROS_PER_DAY}L
-            + (hour({time}) * 60 + minute({time})) * 60000000L
-            + CAST(extract(SECOND FROM {time}) * 1000000 AS BIGINT)"""
-    )
+    # A cast of an interval gives whole seconds. What it drops is stretched until it is whole too.
+    elapsed = F.expr(f"{time} - {_EPOCH}")
+    seconds = elapsed.cast("bigint")
+    fraction = elapsed - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("bigint")
 
 
 def hour_start(epoch_hour: str) -> Column:

@@ -39,29 +39,38 @@ class DelayModel:
         default = F.lit(self.default_length_mi).cast(READING_VALUES["station_length_mi"])
         return F.coalesce("station_length_mi", default)
 
+
+STANDARD_DELAY = DelayModel()
+
+
+class Measures:
+    """The measures of a reading under a delay model, from its speed, length and flow columns."""
+
+    def __init__(self, model: DelayModel = STANDARD_DELAY):
+        self._speed = F.nullifzero(to_units(F.col("avg_speed_mph"), 2))
+        self._free_flow = to_units(model.free_flow_speed(), 2)
+        self._length = to_units(model.length(), 3)
+        self._distance = self._length * F.zeroifnull(to_units(F.col("total_flow_veh"), 2))
+
     def delay_minutes(self) -> Column:
         """Minutes that each vehicle loses against free flow; never negative."""
-        lost = self._time_lost(to_units(self.length(), 3) * (60 * _HUNDREDTHS))
+        lost = self._time_lost(self._length * (60 * _HUNDREDTHS))
         return from_units(lost, FACT_VALUES["delay_min_per_veh"])
 
     def delay_vehicle_hours(self) -> Column:
         """Hours that all vehicles together lose against free flow; never negative."""
-        return from_units(self._time_lost(self._distance()), FACT_VALUES["delay_veh_hours"])
+        return from_units(self._time_lost(self._distance), FACT_VALUES["delay_veh_hours"])
 
     def vehicle_miles(self) -> Column:
         """Miles that all vehicles together travel."""
-        return from_units(rounded_quotient(self._distance(), _HUNDREDTHS), FACT_VALUES["vmt"])
+        return from_units(rounded_quotient(self._distance, _HUNDREDTHS), FACT_VALUES["vmt"])
 
     def vehicle_hours(self) -> Column:
         """Hours that all vehicles together travel."""
-        return from_units(rounded_quotient(self._distance(), _speed()), FACT_VALUES["vht"])
-
-    def _distance(self) -> Column:
-        flow = F.coalesce(to_units(F.col("total_flow_veh"), 2), F.lit(0))
-        return to_units(self.length(), 3) * flow
+        return from_units(rounded_quotient(self._distance, self._speed), FACT_VALUES["vht"])
 
     def _time_lost(self, distance: Column) -> Column:
-        speed, free_flow = _speed(), to_units(self.free_flow_speed(), 2)
+        speed, free_flow = self._speed, self._free_flow
         # Only the remainders get a common denominator: with the whole distance it could overflow.
         whole = quotient(distance, speed) - quotient(distance, free_flow)
         remainder = (distance % speed) * free_flow - (distance % free_flow) * speed
@@ -70,9 +79,6 @@ class DelayModel:
         return F.when(lost < 0, 0).otherwise(lost)
 
 
-STANDARD_DELAY = DelayModel()
-
-
 def is_congested(speed: str = "avg_speed_mph") -> Column:
     """Whether a speed was measured and is that of a queue."""
     return (F.col(speed) > 0) & (F.col(speed) < CONGESTED_BELOW_MPH)
@@ -86,7 +92,3 @@ def is_mainline_with_speed() -> Column:
 def has_plausible_flow() -> Column:
     """Whether a reading has a flow that a freeway could carry in an hour."""
     return F.col("total_flow_veh").between(0, MAX_PLAUSIBLE_FLOW)
-
-
-def _speed() -> Column:
-    return F.nullifzero(to_units(F.col("avg_speed_mph"), 2))

@@ -15,7 +15,6 @@ from loopmart.functions.measures import STANDARD_DELAY, is_mainline_with_speed
 from loopmart.models.weekly_pattern import WeeklyPattern, before
 from loopmart.operators.materialize import cached, checkpoint
 from loopmart.schemas import READING_KEY
-from loopmart.warehouse.staging import READING_GRAIN
 
 SLOWEST_FORECAST_MPH = 1
 
@@ -66,7 +65,7 @@ def _successive_hours(speeds: DataFrame) -> DataFrame:
         "avg_speed_mph AS previous_speed_mph",
     )
     actual = speeds.withColumnRenamed("avg_speed_mph", "actual_speed_mph")
-    return actual.join(an_hour_later, list(READING_GRAIN))
+    return actual.join(an_hour_later, list(READING_KEY))
 
 
 def _with_features(pairs: DataFrame, pattern: WeeklyPattern) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from loopmart.functions.calendar import key_of_date
 from loopmart.functions.clock import sample_date
 from loopmart.operators.merge import upsert
-from loopmart.schemas import LINEAGE
+from loopmart.schemas import LINEAGE, READING_KEY
 from loopmart.warehouse import facts
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import READING_GRAIN, latest_inventory
+from loopmart.warehouse.staging import latest_inventory
 from loopmart.warehouse.stations import (
     enrich_stations,
     merge_profiles,
@@ -70,7 +70,7 @@ def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
     """Deduplicate the batch and upsert it into staging."""
     arrived = batch.raw.withColumn("sample_date", sample_date())
     stored = warehouse.staging.read_partitions(batch.sample_dates)
-    warehouse.staging.replace_partitions(upsert(stored, arrived, READING_GRAIN, LINEAGE))
+    warehouse.staging.replace_partitions(upsert(stored, arrived, READING_KEY, LINEAGE))
 
 
 def staged_readings(warehouse: Warehouse, batch: Batch) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from loopmart.functions.aggregates import total
 from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import sample_date
-from loopmart.functions.measures import STANDARD_DELAY
+from loopmart.functions.measures import Measures
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small
-from loopmart.schemas import READING_VALUES, ROAD
+from loopmart.schemas import READING_KEY, READING_VALUES, ROAD
 from loopmart.warehouse.derived import SingleLoad
-from loopmart.warehouse.staging import READING_GRAIN, latest_readings_per_batch
+from loopmart.warehouse.staging import latest_readings_per_batch
 
 _STATION_BATCH = ["station_id", "ingest_batch_id"]
 _STATION_DAY = ["station_id", "sample_date"]
@@ -113,7 +113,7 @@ def restatements(raw: DataFrame) -> DataFrame:
     takes back those of the reading it replaces, so staging is not summarised again per batch.
     """
     deliveries = latest_readings_per_batch(raw).withColumns(
-        {"flow": F.col("total_flow_veh"), "delay": STANDARD_DELAY.delay_vehicle_hours()}
+        {"flow": F.col("total_flow_veh"), "delay": Measures().delay_vehicle_hours()}
     )
     # A sum is null while it has no value, so the number of values is tracked beside it.
     changes = {
@@ -160,6 +160,6 @@ def restated_totals(restatement_rows: DataFrame) -> DataFrame:
 
 def _with_replaced_values(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``is_new`` and ``replaced_<column>``: what staging held before the delivery."""
-    in_order = Window.partitionBy(*READING_GRAIN).orderBy("ingest_batch_id")
+    in_order = Window.partitionBy(*READING_KEY).orderBy("ingest_batch_id")
     replaced = {f"replaced_{name}": F.lag(name).over(in_order) for name in columns}
     return deliveries.withColumns({"is_new": F.row_number().over(in_order) == 1, **replaced})

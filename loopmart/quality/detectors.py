@@ -16,7 +16,6 @@ from loopmart.functions.fixed_point import quotient
 from loopmart.operators.materialize import checkpoint
 from loopmart.operators.sequences import pair_with_previous
 from loopmart.schemas import READING_KEY
-from loopmart.warehouse.staging import READING_GRAIN
 
 MAX_PLAUSIBLE_MPH = 100
 STUCK_READINGS = 6
@@ -115,7 +114,7 @@ def fill_speed_gaps(readings: DataFrame, max_hole_hours: int = 5) -> DataFrame:
         F.expr("INT(step - 1) AS hole_hours"),
     )
     unusable = on_the_hour.where("(speed > 0) IS NOT TRUE")
-    return filled.join(unusable, list(READING_GRAIN), "left").selectExpr(
+    return filled.join(unusable, list(READING_KEY), "left").selectExpr(
         *filled.columns, "hour IS NOT NULL AS had_reading"
     )
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import total
 from loopmart.functions.calendar import date_attributes
-from loopmart.functions.measures import STANDARD_DELAY, DelayModel
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.latest import latest_per_key
 from loopmart.schemas import READING_KEY, STATION_VERSION
-from loopmart.warehouse.staging import READING_GRAIN
 
 
 def unapplied_corrections(
@@ -17,15 +16,15 @@ def unapplied_corrections(
     """Hours whose staged flow, occupancy or speed differs from their newest fact, side by side."""
     compared = {"flow": "total_flow_veh", "occupancy": "avg_occupancy", "speed": "avg_speed_mph"}
     shown = {"batch_id": "ingest_batch_id", **compared, "delay": "delay_veh_hours"}
-    newest_facts = latest_per_key(facts, READING_GRAIN, ["version_no"]).select(
-        *READING_GRAIN, *[F.col(column).alias(f"fact_{name}") for name, column in shown.items()]
+    newest_facts = latest_per_key(facts, READING_KEY, ["version_no"]).select(
+        *READING_KEY, *[F.col(column).alias(f"fact_{name}") for name, column in shown.items()]
     )
     # Structs, unlike single values, compare null as equal to null.
     differs = F.struct(*[f"fact_{name}" for name in compared]) != F.struct(*compared.values())
     return (
-        newest_facts.join(staging, list(READING_GRAIN))
+        newest_facts.join(staging, list(READING_KEY))
         .where(differs)
-        .withColumn("delay_veh_hours", model.delay_vehicle_hours())
+        .withColumn("delay_veh_hours", Measures(model).delay_vehicle_hours())
         .withColumnsRenamed({column: f"staged_{name}" for name, column in shown.items()})
         .select(*READING_KEY, *[f"{side}_{name}" for name in shown for side in ("fact", "staged")])
     )
@@ -33,7 +32,7 @@ def unapplied_corrections(
 
 def double_counted_hours(facts: DataFrame) -> DataFrame:
     """Per station and date, the facts whose hour was loaded again under a later version."""
-    newest_first = Window.partitionBy(*READING_GRAIN).orderBy(F.desc("version_no"))
+    newest_first = Window.partitionBy(*READING_KEY).orderBy(F.desc("version_no"))
     return (
         facts.withColumn("copy_no", F.row_number().over(newest_first))
         .where("copy_no > 1")

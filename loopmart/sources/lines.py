@@ -24,24 +24,24 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     MISSING, BAD_TIME, BAD_NUMBER, OVERFLOW or TOO_LONG. Both are null on a good line. Lines of a
     file whose name lacks the date it needs fail with NO_EDITION_DATE at position 0.
     """
-    values, reasons = {}, {}
-    if layout.dated_by_name:
-        values["meta_effective_date"] = edition_date("file_name")
-        reasons[0] = F.when(F.isnull("meta_effective_date"), "NO_EDITION_DATE")
-    for field_no, field in enumerate(layout.fields, start=1):
-        text = F.nullif(F.get("_cells", field_no - 1), F.lit(""))
-        values[field.name] = field.value(text)
-        reasons[field_no] = _reason(field, text)
-    first_reason = F.coalesce(*reasons.values())
-    first_failure = F.coalesce(*[F.when(F.isnotnull(why), no) for no, why in reasons.items()])
-    return (
-        # The generator keeps Spark from copying the split into every condition of a later filter.
-        lines.withColumn("_cells", F.explode(F.array(_tidy_cells(F.col("line_text"), layout))))
+    fields = layout.fields
+    texts = {_text_of(field): _cell(index) for index, field in enumerate(fields)}
+    values = {field.name: field.value(F.col(_text_of(field))) for field in fields}
+    first_failure = F.coalesce(*[F.when(_fails(field), no) for no, field in enumerate(fields, 1)])
+    field_no, bad_text = F.col("field_no"), F.col("_bad_text")
+    fault = F.element_at(F.array(*[field.fault(bad_text) for field in fields]), field_no)
+    reason = F.when(bad_text.isNotNull(), fault).when(field_no.isNotNull(), "MISSING")
+    parsed = (
+        lines.withColumn("_cells", _tidy_cells(F.col("line_text"), layout))
+        .withColumns(texts)
         .withColumns(values)
-        .withColumn("field_no", first_failure)
-        .withColumn("reason", F.when(F.isnotnull("field_no"), first_reason))
-        .drop("_cells")
+        # The generator keeps Spark from copying all the parsing into a later filter on the outcome.
+        .withColumn("field_no", F.explode(F.array(first_failure)))
+        .withColumn("_bad_text", _cell(field_no - 1))
+        .withColumn("reason", reason)
+        .drop("_cells", "_bad_text", *texts)
     )
+    return _dated_by_name(parsed) if layout.dated_by_name else parsed
 
 
 def edition_date(file_name: str) -> Column:
@@ -90,7 +90,24 @@ def _unquoted_cells(line: Column, delimiter: str, count: int) -> Column:
     return F.transform(F.slice(cells, 1, count), unquoted)
 
 
-def _reason(field: Field, text: Column) -> Column:
-    """What is wrong with a field, null if nothing is."""
-    reason = F.when(F.isnotnull(text), field.fault(text))
-    return F.when(F.isnull(field.name), reason.otherwise("MISSING") if field.required else reason)
+def _cell(index: Column | int) -> Column:
+    return F.nullif(F.get("_cells", index), F.lit(""))
+
+
+def _text_of(field: Field) -> str:
+    return f"_{field.name}_text"
+
+
+def _fails(field: Field) -> Column:
+    has_no_value = F.isnull(field.name)
+    return has_no_value if field.required else has_no_value & F.isnotnull(_text_of(field))
+
+
+def _dated_by_name(parsed: DataFrame) -> DataFrame:
+    is_undated = F.isnull("meta_effective_date")
+    return parsed.withColumn("meta_effective_date", edition_date("file_name")).withColumns(
+        {
+            "field_no": F.when(is_undated, 0).otherwise(F.col("field_no")),
+            "reason": F.when(is_undated, "NO_EDITION_DATE").otherwise(F.col("reason")),
+        }
+    )

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import total
 from loopmart.functions.clock import sample_date
-from loopmart.functions.measures import STANDARD_DELAY
+from loopmart.functions.measures import Measures
 from loopmart.operators.latest import first_per_key
 from loopmart.schemas import BATCH, FACT_VALUES, LINEAGE, READING_KEY, SAMPLE_DATE
 from loopmart.streaming.drain import DatedTableJob, dates_in
-from loopmart.warehouse.staging import READING_GRAIN
 
 _MEASURED = ("total_flow_veh", "avg_speed_mph")
 _COUNTED_HOURS = {
@@ -49,9 +48,9 @@ class DayTotalsStream(DatedTableJob):
         days = dates_in(arrived)
         precedence = ["ingest_batch_id", *[F.desc(name) for name in LINEAGE]]
         self._hours.append(
-            first_per_key(arrived, READING_GRAIN, precedence)
-            .join(self._hours.read_partitions(days), list(READING_GRAIN), "left_anti")
-            .withColumn("delay_veh_hours", STANDARD_DELAY.delay_vehicle_hours())
+            first_per_key(arrived, READING_KEY, precedence)
+            .join(self._hours.read_partitions(days), list(READING_KEY), "left_anti")
+            .withColumn("delay_veh_hours", Measures().delay_vehicle_hours())
         )
         self._totals.replace_partitions(_day_totals(self._hours.read_partitions(days)))
 

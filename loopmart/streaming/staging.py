@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
-from loopmart.schemas import BATCH, LINEAGE, RAW_READINGS, READING_VALUES, STAGED_READINGS
+from loopmart.schemas import (
+    BATCH,
+    LINEAGE,
+    RAW_READINGS,
+    READING_KEY,
+    READING_VALUES,
+    STAGED_READINGS,
+)
 from loopmart.streaming.drain import DatedTableJob, dates_in
-from loopmart.warehouse.staging import READING_GRAIN
 from loopmart.warehouse.store import BY_DISTRICT_AND_STATION
 
 _STORED = RAW_READINGS | {"copies": "bigint", "last_delivery": "bigint"}
@@ -28,7 +34,7 @@ class StagingStream(DatedTableJob):
         copies = F.when(is_repeat, F.max("copies")).otherwise(F.sum("copies"))
         self._readings.replace_partitions(
             stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*READING_GRAIN, "sample_date")
+            .groupBy(*READING_KEY, "sample_date")
             .agg(newest.alias("newest"), copies.alias("copies"))
             .select("*", "newest.*", F.lit(delivery).cast("bigint").alias("last_delivery"))
         )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
-from loopmart.schemas import LINEAGE, ROAD, STAGED_READINGS, STATION_TRACKED
+from loopmart.schemas import LINEAGE, READING_KEY, ROAD, STAGED_READINGS, STATION_TRACKED
 from loopmart.warehouse.facts import derive_facts, roll_up
 from loopmart.warehouse.freeways import roads_of_newest_readings
-from loopmart.warehouse.staging import READING_GRAIN, latest_readings, latest_readings_per_batch
+from loopmart.warehouse.staging import latest_readings, latest_readings_per_batch
 from loopmart.warehouse.stations import as_station_rows, station_profiles, tracked_attributes
 
 
@@ -65,7 +65,7 @@ class BatchHistory:
     @cached_property
     def staging(self) -> DataFrame:
         """One reading per station and time, from the last batch that brought it."""
-        newest = latest_per_key(self.raw, READING_GRAIN, ["ingest_batch_id", *LINEAGE])
+        newest = latest_per_key(self.raw, READING_KEY, ["ingest_batch_id", *LINEAGE])
         return newest.select(*STAGED_READINGS)
 
     @cached_property
@@ -106,7 +106,7 @@ class BatchHistory:
             .groupBy(*ROAD)
             .agg(F.min("ingest_batch_id").alias("known_since"))
         )
-        deliveries = Window.partitionBy(*READING_GRAIN).orderBy("ingest_batch_id")
+        deliveries = Window.partitionBy(*READING_KEY).orderBy("ingest_batch_id")
         loaded = (
             latest_readings_per_batch(self.raw)
             .join(broadcast_if_small(roads), list(ROAD))

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from loopmart.functions.aggregates import hourly_total, mean, named
 from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import epoch_micros, wall_clock
-from loopmart.functions.measures import STANDARD_DELAY, DelayModel
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.schemas import DAILY_MEASURES, FACT_PLACE, ROAD, STATION_VERSION, SURROGATE_KEYS
 
 
 def derive_facts(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
     """Add the district, date and hour keys and the delay and travel measures to readings."""
+    measures = Measures(model)
     return readings.withColumns(
         {
             "district_sk": F.zeroifnull("district"),
             "posted_date_sk": date_key("sample_datetime"),
             "hour_sk": F.hour("sample_datetime"),
             "free_flow_speed_mph": model.free_flow_speed(),
-            "delay_min_per_veh": model.delay_minutes(),
-            "delay_veh_hours": model.delay_vehicle_hours(),
-            "vmt": model.vehicle_miles(),
-            "vht": model.vehicle_hours(),
+            "delay_min_per_veh": measures.delay_minutes(),
+            "delay_veh_hours": measures.delay_vehicle_hours(),
+            "vmt": measures.vehicle_miles(),
+            "vht": measures.vehicle_hours(),
         }
     )
 

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.operators.latest import latest_per_key
-from loopmart.schemas import INVENTORY_KEY, INVENTORY_VALUES, LINEAGE
-
-# Time comes first because files are written in time order, which makes the sort cheap.
-READING_GRAIN = ("sample_datetime", "station_id")
+from loopmart.schemas import INVENTORY_KEY, INVENTORY_VALUES, LINEAGE, READING_KEY
 
 # Decides between inventory rows of one station and edition when line numbers are not known.
 BY_INVENTORY_VALUES = ("ingest_ts", *INVENTORY_VALUES)
@@ -17,12 +14,12 @@ BY_INVENTORY_VALUES = ("ingest_ts", *INVENTORY_VALUES)
 
 def latest_readings(raw: DataFrame) -> DataFrame:
     """The most recently ingested copy of each station and time."""
-    return latest_per_key(raw, READING_GRAIN, LINEAGE).drop(*LINEAGE)
+    return latest_per_key(raw, READING_KEY, LINEAGE).drop(*LINEAGE)
 
 
 def latest_readings_per_batch(raw: DataFrame) -> DataFrame:
     """What each batch puts into staging: its own latest copy of each station and time."""
-    return latest_per_key(raw, [*READING_GRAIN, "ingest_batch_id"], LINEAGE).drop(*LINEAGE)
+    return latest_per_key(raw, [*READING_KEY, "ingest_batch_id"], LINEAGE).drop(*LINEAGE)
 
 
 def inventory_editions(

@@ -6,10 +6,14 @@ import pytest
 
 from loopmart.queries.catalog import QUERIES
 from loopmart.queries.inputs import Inputs
-from loopmart.sources.layouts import HOURLY
+from loopmart.sources.layouts import HOURLY, LAYOUTS
 from loopmart.sources.lines import parse_lines, split_rejects
+from loopmart.warehouse.facts import derive_facts, roll_up
 from tests.builders import final_plan
 
+# The JVM only ever interprets a method that is longer than this.
+LARGEST_COMPILED_METHOD_BYTES = 8000
+
 
 def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, sample_tables):
     plan = final_plan(Inputs(spark, sample_tables).one_load.staging.select("avg_speed_mph"))
@@ -31,3 +35,18 @@ def test_views_scan_readings_once_and_never_shuffle_them_for_a_join(spark, sampl
     assert len(re.findall(r"FileScan parquet \[[^\]]*sample_datetime", plan)) == 1
     assert not re.search("SortMergeJoin|ShuffledHashJoin|Cartesian|NestedLoop|Python", plan)
     assert "pct_observed" not in plan
+
+
+def test_parsing_and_measures_stay_small_enough_to_be_compiled(
+    spark, sample_tables, configure, capsys
+):
+    configure("spark.sql.adaptive.enabled", False)
+    inputs = Inputs(spark, sample_tables)
+    facts = derive_facts(inputs.one_load.staging.selectExpr("*", "1 AS version_no"))
+    plans = [facts, roll_up(facts)]
+    for layout in LAYOUTS:
+        plans += split_rejects(parse_lines(inputs["hour_lines"], layout), layout)
+    for rows in plans:
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert 0 < max(map(int, sizes)) <= LARGEST_COMPILED_METHOD_BYTES
