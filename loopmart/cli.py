@@ -8,13 +8,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.catalog import REPORTS
+from loopmart.plans import upkeep
 from loopmart.plans.load import run_backfill, run_load
-from loopmart.plans.publish import control_totals, publish_views, refresh_extracts
+from loopmart.plans.publish import control_totals, publish_tables, publish_views, refresh_extracts
 from loopmart.plans.seed import seed_all
-from loopmart.quality import load_checks
+from loopmart.quality.load_checks import backfill_report
 from loopmart.queries.catalog import QUERIES
 from loopmart.session import build_session
-from loopmart.sources.landing import file_inventory, list_files
+from loopmart.sources.landing import file_inventory, list_files, missing_exports
 from loopmart.streaming.file_load import run_stream
 from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
@@ -32,6 +33,11 @@ def files(spark: SparkSession, args: Namespace) -> DataFrame:
     return file_inventory(list_files(spark, args.landing)).orderBy("kind", "year")
 
 
+def missing(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the months of each district for which no hourly export has landed."""
+    return missing_exports(list_files(spark, args.landing)).orderBy("district", "year", "month")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load new and replaced files, or resume a batch that did not finish."""
     run_load(args.landing, Warehouse(spark, args.warehouse), _batch_id(args), args.run_time)
@@ -41,7 +47,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the files of some years, and report what the warehouse then holds of them."""
     warehouse = Warehouse(spark, args.warehouse)
     years = run_backfill(args.landing, warehouse, _batch_id(args), args.run_time, args.years)
-    found = load_checks.backfill_report(warehouse)
+    found = backfill_report(warehouse)
     return found.where(found["year"].isin(years)).orderBy("year")
 
 
@@ -51,10 +57,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     run_stream(args.landing, warehouse, f"{warehouse.root}/stream_progress", args.run_time)
 
 
+def restage(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild staging from the raw readings."""
+    upkeep.restage(Warehouse(spark, args.warehouse), args.start, args.end)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the fact partitions that late batches have left in many small files."""
-    rewritten = Warehouse(spark, args.warehouse).facts.compact()
-    log.info("compacted %d dates", len(rewritten))
+    """Merge the small fact files that late batches have left."""
+    log.info("compacted the dates %s", upkeep.compact_facts(Warehouse(spark, args.warehouse)))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -64,8 +74,10 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL statement over the five published views."""
-    publish_views(Star(Warehouse(spark, args.warehouse)))
+    """Run a SQL statement over the stored tables and the five published views."""
+    warehouse = Warehouse(spark, args.warehouse)
+    publish_tables(warehouse)
+    publish_views(Star(warehouse))
     return spark.sql(args.statement)
 
 
@@ -102,9 +114,11 @@ _RESULT = ("--output", "--show")
 _COMMANDS = {
     seed: ("warehouse",),
     files: ("landing", *_RESULT),
+    missing: ("landing", *_RESULT),
     load: ("landing", "warehouse", *_RUN),
     backfill: ("landing", "warehouse", "years", *_RUN, *_RESULT),
     stream: ("landing", "warehouse", "--run-time"),
+    restage: ("warehouse", "--start", "--end"),
     compact: ("warehouse",),
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),

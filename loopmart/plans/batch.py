@@ -84,9 +84,11 @@ def merge_dimensions(warehouse: Warehouse, batch: Batch) -> None:
     profiles = warehouse.profiles.write(
         merge_profiles(warehouse.profiles.read(), station_profiles(batch.raw))
     )
-    versioned = merge_stations(warehouse.stations.read(), profiles, batch.run_ts)
-    inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
-    stations = warehouse.stations.write(enrich_stations(versioned, inventory))
+    merged = merge_stations(warehouse.stations.read(), profiles, batch.run_ts)
+    if warehouse.raw_inventory.exists():
+        inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
+        merged = enrich_stations(merged, inventory)
+    stations = warehouse.stations.write(merged)
     warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, batch.run_ts))
 
 

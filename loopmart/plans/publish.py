@@ -10,6 +10,7 @@ from loopmart.functions.aggregates import total
 from loopmart.reports.views import VIEWS
 from loopmart.sources.tables import SnapshotTable
 from loopmart.warehouse.star import Star
+from loopmart.warehouse.store import Warehouse
 
 # The views that read hourly facts, and are too slow for a dashboard to query directly.
 EXTRACTED_VIEWS = ("wait_by_freeway_hour", "day_vs_night")
@@ -21,6 +22,12 @@ def publish_views(star: Star) -> None:
         view(star).createOrReplaceTempView(name)
 
 
+def publish_tables(warehouse: Warehouse) -> None:
+    """Make every stored table queryable in the session's SQL, by the name of its folder."""
+    for name, table in warehouse.tables.items():
+        table.read().createOrReplaceTempView(name)
+
+
 def refresh_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Write the published hourly views to ``folder/<view name>`` and return them as stored.
 

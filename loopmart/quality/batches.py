@@ -1,14 +1,15 @@
 """What became of the rows that each batch delivered."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import total
 from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import Measures
+from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small
 from loopmart.schemas import READING_KEY, READING_VALUES, ROAD
@@ -79,9 +80,8 @@ def batch_changes(raw: DataFrame) -> DataFrame:
         .agg(F.max("sample_datetime").alias("newest"))
         .select(*_STATION_BATCH, F.max("newest").over(earlier_batches).alias("newest_before"))
     )
-    deliveries = latest_readings_per_batch(raw).withColumn("reading", F.struct(*READING_VALUES))
     by_date = (
-        _with_replaced_values(deliveries, ["reading"])
+        _deliveries(raw, {"reading": F.struct(*READING_VALUES)})
         .join(station_batches, _STATION_BATCH)
         .groupBy("ingest_batch_id", sample_date())
         .agg(
@@ -112,9 +112,7 @@ def restatements(raw: DataFrame) -> DataFrame:
     Unlike the facts, these totals follow corrections. Each delivered reading adds its values and
     takes back those of the reading it replaces, so staging is not summarised again per batch.
     """
-    deliveries = latest_readings_per_batch(raw).withColumns(
-        {"flow": F.col("total_flow_veh"), "delay": Measures().delay_vehicle_hours()}
-    )
+    values = {"flow": F.col("total_flow_veh"), "delay": Measures().delay_vehicle_hours()}
     # A sum is null while it has no value, so the number of values is tracked beside it.
     changes = {
         "hours": "count_if(is_new)",
@@ -130,7 +128,7 @@ def restatements(raw: DataFrame) -> DataFrame:
                   CAST(IF(delays > 0, delay, NULL) AS DECIMAL(24,3)) AS delay)"""
     )
     return (
-        _with_replaced_values(deliveries, ["flow", "delay"])
+        _deliveries(raw, values)
         .withColumn("sample_date", sample_date())
         .groupBy("ingest_batch_id", *_STATION_DAY)
         .agg(*[F.expr(change).alias(name) for name, change in changes.items()])
@@ -158,8 +156,15 @@ def restated_totals(restatement_rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_replaced_values(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``is_new`` and ``replaced_<column>``: what staging held before the delivery."""
+def _deliveries(raw: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """What each batch puts into staging, with some values computed from it.
+
+    ``is_new`` and ``replaced_<value>`` tell what staging held for the reading just before.
+    """
     in_order = Window.partitionBy(*READING_KEY).orderBy("ingest_batch_id")
-    replaced = {f"replaced_{name}": F.lag(name).over(in_order) for name in columns}
-    return deliveries.withColumns({"is_new": F.row_number().over(in_order) == 1, **replaced})
+    replaced = {f"replaced_{name}": F.lag(name).over(in_order) for name in values}
+    return (
+        latest_readings_per_batch(cluster_unless_skewed(raw, "station_id"))
+        .withColumns(dict(values))
+        .withColumns({"is_new": F.row_number().over(in_order) == 1, **replaced})
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import ratio
+from loopmart.functions.aggregates import mean, ratio
 from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import (
     MICROS_PER_HOUR,
@@ -31,33 +31,27 @@ def detector_health(readings: DataFrame) -> DataFrame:
     flow, occupancy, speed = F.col("total_flow_veh"), F.col("avg_occupancy"), F.col("avg_speed_mph")
     is_negative = F.least(flow, occupancy, speed) < 0
     is_implausible = is_negative | (occupancy > 1) | (speed > MAX_PLAUSIBLE_MPH)
-    is_stuck = (flow > 0) & occupancy.isNotNull() & (F.col("readings") >= STUCK_READINGS)
-    is_well_observed = F.sum("pct_total") >= MIN_PCT_OBSERVED * F.sum("pct_count")
+    station_day = ["station_id", "sample_date"]
+    # Sorting puts equal values side by side, so one look back tells whether there are enough.
+    values = F.when((flow > 0) & occupancy.isNotNull(), F.struct(flow, occupancy))
+    by_values = Window.partitionBy(*station_day).orderBy(flow, occupancy)
+    is_stuck = values == F.lag(values, STUCK_READINGS - 1).over(by_values)
+    is_well_observed = F.sum("pct_observed") >= MIN_PCT_OBSERVED * F.count("pct_observed")
     status = (
         F.when(F.count_if(flow > 0) == 0, "DEAD")
-        .when(F.bool_or("is_implausible"), "IMPLAUSIBLE")
-        .when(F.bool_or(is_stuck), "STUCK")
+        .when(F.bool_or(is_implausible), "IMPLAUSIBLE")
+        .when(F.bool_or("is_stuck"), "STUCK")
         .when(~is_well_observed.eqNullSafe(True), "LOW_OBSERVED")
-        .when(F.bit_count(F.bit_or("hours")) < 24, "INCOMPLETE")
+        .when(F.bit_count(hours_of_day()) < 24, "INCOMPLETE")
         .otherwise("GOOD")
     )
-    station_day = ["station_id", "sample_date"]
     return (
         readings.withColumn("sample_date", sample_date())
-        # Equal values are rare, so combining them before a shuffle of their own would save nothing.
-        .repartition(*station_day)
-        .groupBy(*station_day, flow, occupancy)
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("pct_observed").alias("pct_total"),
-            F.count("pct_observed").alias("pct_count"),
-            F.bool_or(is_implausible).alias("is_implausible"),
-            hours_of_day().alias("hours"),
-        )
+        .withColumn("is_stuck", is_stuck)
         .groupBy(*station_day)
         .agg(
-            F.sum("readings").alias("readings"),
-            ratio(F.sum("pct_total"), F.sum("pct_count")).alias("avg_pct_observed"),
+            F.count("*").alias("readings"),
+            mean("pct_observed").alias("avg_pct_observed"),
             status.alias("status"),
         )
     )

@@ -1,6 +1,6 @@
 """The keys and references of the star schema. Parquet enforces none, so they are checked here."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,23 +19,23 @@ def broken_rules(star: Star) -> DataFrame:
     Two rules can be broken by the readings alone: they may name a district that does not exist,
     and a station that moves in mid-day has two rollup rows. Any other violation means damage.
     """
-    freeways, dates = star.warehouse.freeways.read(), star.warehouse.dates.read()
+    freeways = star.warehouse.freeways.read()
+    dates = star.warehouse.dates.read().withColumnRenamed("date_sk", "posted_date_sk")
     # The facts' keys all survive in their rollup, which is far smaller.
     summary = checkpoint(roll_up(star.facts))
     current = star.stations.groupBy("station_nk").agg(F.count_if("is_current").alias("versions"))
     offenders = {
         ("staging", "unique station and time"): _repeated(star.readings, READING_KEY),
+        ("staging", "holds every raw reading"): _unknown(star.raw, star.readings, READING_KEY),
         ("stations", "unique key"): _repeated(star.stations, ["station_sk"]),
         ("stations", "one current version"): current.where("versions <> 1"),
         ("freeways", "unique key"): _repeated(freeways, ["freeway_sk"]),
         ("freeways", "unique number and direction"): _repeated(freeways, FREEWAY_KEY),
         ("facts", "unique key"): _repeated(star.facts, ["station_sk", "sample_datetime"]),
-        ("facts", "known station"): _unknown(summary, "station_sk", star.stations, "station_sk"),
-        ("facts", "known freeway"): _unknown(summary, "freeway_sk", freeways, "freeway_sk"),
-        ("facts", "known district"): _unknown(
-            summary, "district_sk", star.districts, "district_sk"
-        ),
-        ("facts", "known date"): _unknown(summary, "posted_date_sk", dates, "date_sk"),
+        ("facts", "known station"): _unknown(summary, star.stations, ["station_sk"]),
+        ("facts", "known freeway"): _unknown(summary, freeways, ["freeway_sk"]),
+        ("facts", "known district"): _unknown(summary, star.districts, ["district_sk"]),
+        ("facts", "known date"): _unknown(summary, dates, ["posted_date_sk"]),
         ("rollup", "unique key"): _repeated(star.daily, ["station_sk", "posted_date_sk"]),
         ("rollup", "agrees with the facts"): _stale_dates(star.daily, summary),
     }
@@ -50,12 +50,12 @@ def broken_rules(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _repeated(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+def _repeated(rows: DataFrame, key: Collection[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def _unknown(rows: DataFrame, reference: str, dimension: DataFrame, key: str) -> DataFrame:
-    return rows.select(F.col(reference).alias(key)).distinct().join(dimension, key, "left_anti")
+def _unknown(rows: DataFrame, known: DataFrame, key: Collection[str]) -> DataFrame:
+    return rows.select(*key).distinct().join(known, list(key), "left_anti")
 
 
 def _stale_dates(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

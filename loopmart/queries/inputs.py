@@ -48,6 +48,11 @@ class Inputs:
         """The warehouse that the raw readings give when loaded together."""
         return SingleLoad(self["raw_readings"])
 
+    @cached_property
+    def one_load_by_time(self) -> SingleLoad:
+        """``one_load`` for analyses that compare stations at the same time."""
+        return SingleLoad(self["raw_readings"], cluster_by="sample_datetime")
+
     @cached_property
     def history(self) -> BatchHistory:
         """The warehouse that the raw readings give when loaded batch by batch."""

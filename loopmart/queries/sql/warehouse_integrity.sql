@@ -8,7 +8,8 @@ SELECT 'rollup', 'unique key', count(*)
 FROM (SELECT 1 FROM daily_rollup GROUP BY station_id, posted_date_sk HAVING count(*) > 1)
 UNION ALL
 SELECT *, 0
-FROM (VALUES ('staging', 'unique station and time'), ('stations', 'unique key'),
+FROM (VALUES ('staging', 'unique station and time'), ('staging', 'holds every raw reading'),
+             ('stations', 'unique key'),
              ('stations', 'one current version'), ('freeways', 'unique key'),
              ('freeways', 'unique number and direction'), ('facts', 'unique key'),
              ('facts', 'known station'), ('facts', 'known freeway'), ('facts', 'known date'),

@@ -33,7 +33,7 @@ def annual_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly time to drive each freeway direction through a district."""
-    return corridors.travel_times(Inputs(spark, data_dir).one_load.staging)
+    return corridors.travel_times(Inputs(spark, data_dir).one_load_by_time.staging)
 
 
 def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carpool_lane_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes per mile that carpool lanes save, per corridor, year and period."""
-    return corridors.carpool_advantage(Inputs(spark, data_dir).one_load.staging)
+    return corridors.carpool_advantage(Inputs(spark, data_dir).one_load_by_time.staging)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +54,13 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations where queues begin: congested, with much faster traffic just downstream."""
-    facts = Inputs(spark, data_dir).one_load.facts
+    facts = Inputs(spark, data_dir).one_load_by_time.facts
     return congestion.active_bottlenecks(facts, downstream_links(spark, data_dir))
 
 
 def queue_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay of every queue, charged to the station at its head."""
-    facts = Inputs(spark, data_dir).one_load.facts
+    facts = Inputs(spark, data_dir).one_load_by_time.facts
     return congestion.queue_attribution(facts, downstream_links(spark, data_dir))
 
 

@@ -46,9 +46,13 @@ class PartitionedTable:
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether anything was written yet."""
+        return folders.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        if not folders.exists(self.spark, self.path):
+        if not self.exists():
             return empty_table(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema)
 
@@ -81,12 +85,12 @@ class PartitionedTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def compact(self, max_small_files: int = 4) -> list[object]:
+    def compact(self, max_small_files: int = 4) -> list:
         """Rewrite, sorted and in few files, the partitions that appends have left in many.
 
         Returns the values of the first partition column that were rewritten.
         """
-        if not folders.exists(self.spark, self.path):
+        if not self.exists():
             return []
         files = self.read().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
         scattered = (

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.schemas import LINEAGE, READING_KEY, ROAD, STAGED_READINGS, STATION_TRACKED
@@ -24,11 +25,13 @@ class SingleLoad:
     """The tables after loading all raw readings into an empty warehouse as one batch."""
 
     raw: DataFrame
+    cluster_by: str = "station_id"
+    """The half of a reading's key by which the caller goes on to group: station or time."""
 
     @cached_property
     def staging(self) -> DataFrame:
         """One reading per station and time."""
-        return latest_readings(self.raw)
+        return latest_readings(cluster_unless_skewed(self.raw, self.cluster_by))
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -108,7 +111,7 @@ class BatchHistory:
         )
         deliveries = Window.partitionBy(*READING_KEY).orderBy("ingest_batch_id")
         loaded = (
-            latest_readings_per_batch(self.raw)
+            latest_readings_per_batch(cluster_unless_skewed(self.raw, "station_id"))
             .join(broadcast_if_small(roads), list(ROAD))
             .where("known_since <= ingest_batch_id")
             .join(broadcast_if_small(version_after_batch), ["station_id", "ingest_batch_id"])

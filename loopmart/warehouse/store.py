@@ -50,6 +50,7 @@ class Warehouse:
         self.root = root
         self.delay_model = delay_model
         self.batches = BatchLog(spark, f"{root}/batches")
+        self.tables: dict[str, PartitionedTable | SnapshotTable] = {}
 
         self.load_history = self._partitioned(
             "load_history", schemas.LOAD_HISTORY | schemas.BATCH, ["ingest_batch_id"]
@@ -95,7 +96,11 @@ class Warehouse:
         partition_by: Sequence[str],
         sort_by: Sequence[str] = (),
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        table = PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        self.tables[name] = table
+        return table
 
     def _snapshots(self, name: str, schema: schemas.Schema) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
+        table = SnapshotTable(self.spark, f"{self.root}/{name}", schema)
+        self.tables[name] = table
+        return table

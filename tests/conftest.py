@@ -1,12 +1,23 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
+from loopmart.operators.materialize import checkpoint
 from loopmart.session import build_session
 from loopmart.warehouse.store import Warehouse
 from tests.awkward_tables import write_awkward_tables
 
+# Suited to thousands of tiny Spark jobs, on which the optimising compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +27,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time exposes any code that shifts wall-clock times.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.driver.memory": "4g",
-            # On so few rows, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "6g",
+            # Without its native library, Hadoop starts a process for every file and checksum file.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -47,6 +59,22 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run_selected(request):
+    """Compute, side by side, ``job(name)`` for every name with which a test is about to run.
+
+    On small tables a single job leaves most cores idle. Errors surface in the name's own test.
+    """
+
+    def run(test: Callable, job: Callable[[str], DataFrame]) -> dict[str, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {name: pool.submit(lambda name: checkpoint(job(name)), name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

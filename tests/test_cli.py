@@ -15,12 +15,14 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
         land(landing, f"hourly/d11_text_station_hour_{year}_01.txt.gz", line)
 
     assert "hourly|2023" in output("files", landing)
+    assert "2023|12" in output("missing", landing)
     output("seed", warehouse)
     assert "2024" not in output("backfill", landing, warehouse, "2023", "--batch-id", "b1")
     output("load", landing, warehouse)
     output("compact", warehouse)
     assert "2024" in output("report", warehouse, "load_check_by_year")
     assert "New Year's Day" in output("sql", warehouse, "SELECT * FROM holiday_vs_normal")
+    assert "60.000" in output("sql", warehouse, "SELECT sum(delay_veh_hours) FROM hourly_facts")
     assert "60.000" in output("publish", warehouse, str(tmp_path / "extracts"))
     output("report", warehouse, "yearly_delay", "--start", "2024-01-01", "--output", result)
     assert [row[:3] for row in spark.read.parquet(result).collect()] == [(2024, 1, 30)]

@@ -11,6 +11,7 @@ from loopmart import schemas
 from loopmart.plans import publish
 from loopmart.plans.load import Step, run_backfill, run_load
 from loopmart.plans.seed import seed_all
+from loopmart.plans.upkeep import compact_facts, restage
 from loopmart.quality.integrity import broken_rules
 from loopmart.reports.views import VIEWS
 from loopmart.warehouse.derived import BatchHistory
@@ -163,6 +164,16 @@ def test_damage_to_a_warehouse_breaks_the_matching_rules(spark, loaded, tmp_path
     )
 
 
+def test_a_lost_day_of_staging_is_noticed_and_rebuilt_from_raw(spark, loaded, tmp_path):
+    def lost_day(folder, _):
+        return ["sample_date=2024-01-01"] if folder.endswith("/staging") else []
+
+    copy = Warehouse(spark, shutil.copytree(loaded[1].root, f"{tmp_path}/copy", ignore=lost_day))
+    assert ("staging", "holds every raw reading", 6) in rows_of(broken_rules(Star(copy)))
+    restage(copy, date(2024, 1, 1), date(2024, 1, 1))
+    assert_same_rows(copy.staging.read(), loaded[1].staging.read())
+
+
 @pytest.mark.parametrize("step", Step)
 def test_a_stopped_run_resumes_with_the_keys_it_gave_out(spark, landing, warehouse, step):
     land(landing, FILE, FIRST_DAY)
@@ -170,6 +181,8 @@ def test_a_stopped_run_resumes_with_the_keys_it_gave_out(spark, landing, warehou
     keys = set(rows_of(warehouse.stations.read()))
     with pytest.raises(RuntimeError, match="b1 has not finished"):
         run(landing, warehouse, 2)
+    with pytest.raises(RuntimeError, match="b1 has not finished"):
+        compact_facts(warehouse)
 
     land(landing, "hourly/arrived_meanwhile.txt", NEW_LANE_TYPE)
     run(landing, Warehouse(spark, warehouse.root), 1)

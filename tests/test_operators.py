@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopmart.functions.geo import EARTH_RADIUS_MI
+from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.components import with_component
 from loopmart.operators.materialize import broadcast_if_small, shared_folder
 from loopmart.operators.merge import assign_keys, upsert
@@ -142,6 +143,13 @@ def test_proximity_groups_equal_those_of_all_pairs(spark, witnesses):
     assert groups_of(rows_of(grouped.select("id", "component"))) == expected
 
 
+@pytest.mark.parametrize(("hot_rows", "shuffles"), [(0, 1), (50_000, 2)])
+def test_rows_are_clustered_by_a_key_only_if_no_value_is_hot(spark, hot_rows, shuffles):
+    rows = spark.range(-hot_rows, 100_000).selectExpr("greatest(id, 0) DIV 5 key", "hash(id) value")
+    counts = cluster_unless_skewed(rows, "key").distinct().groupBy("key").count()
+    assert final_plan(counts).count("Exchange") == shuffles
+
+
 def test_an_upsert_takes_the_last_source_row_whole_and_keeps_other_keys(spark):
     target = integers(spark, "key value", [(1, 10), (2, 20)])
     source = integers(spark, "key value turn", [(2, 21, 1), (2, None, 2), (3, 30, None)])

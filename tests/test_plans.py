@@ -3,24 +3,33 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loopmart.queries.catalog import QUERIES
 from loopmart.queries.inputs import Inputs
 from loopmart.sources.layouts import HOURLY, LAYOUTS
 from loopmart.sources.lines import parse_lines, split_rejects
+from loopmart.warehouse.derived import BatchHistory, SingleLoad
 from loopmart.warehouse.facts import derive_facts, roll_up
-from tests.builders import final_plan
+from tests.builders import final_plan, raw_readings
 
 # The JVM only ever interprets a method that is longer than this.
 LARGEST_COMPILED_METHOD_BYTES = 8000
 
 
-def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, sample_tables):
-    plan = final_plan(Inputs(spark, sample_tables).one_load.staging.select("avg_speed_mph"))
+def test_copies_of_a_hot_reading_are_dropped_before_the_shuffle(spark, awkward_tables):
+    plan = final_plan(Inputs(spark, awkward_tables).one_load.staging.select("avg_speed_mph"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
     assert "total_flow_veh" not in plan
 
 
+@pytest.mark.parametrize("load", [SingleLoad, BatchHistory])
+def test_evenly_spread_readings_reach_the_daily_rollup_in_one_shuffle(spark, load):
+    stations = F.explode(F.sequence(F.lit(1), F.lit(5000).cast("bigint")))
+    raw = raw_readings(spark, [{}]).withColumn("station_id", stations).repartition(2)
+    assert final_plan(load(raw).daily).count("Exchange hashpartitioning") == 1
+
+
 def test_rejecting_lines_splits_each_only_once(spark, sample_tables, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
     lines = parse_lines(Inputs(spark, sample_tables)["hour_lines"], HOURLY)

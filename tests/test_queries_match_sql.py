@@ -8,9 +8,14 @@ from loopmart.queries.duckdb_sql import has_sql, sql_for
 from tests.compare import assert_matches_sql, connect, rows_of
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, run_selected):
+    return run_selected(test_result_matches_sql, lambda name: QUERIES[name](spark, data_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_result_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), sql_for(name))
+def test_result_matches_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), connect(data_dir), sql_for(name))
 
 
 def test_station_merge_keeps_old_keys_and_gives_out_higher_ones(spark, data_dir):
