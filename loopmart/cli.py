@@ -1,6 +1,8 @@
 """Load and query a warehouse of freeway detector readings."""
 
+import inspect
 import logging
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -87,6 +89,12 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return control_totals(spark, refresh_extracts(spark, args.extracts))
 
 
+def jobs(spark: SparkSession, args: Namespace) -> None:
+    """Say what each ready-made job does."""
+    for name, job in QUERIES.items():
+        print(name, textwrap.indent(inspect.getdoc(job), "    "), sep="\n", end="\n\n")
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job over a folder of Parquet input tables."""
     return QUERIES[args.job](spark, args.data_dir)
@@ -123,6 +131,7 @@ _COMMANDS = {
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),
     publish: ("warehouse", "extracts", *_RESULT),
+    jobs: (),
     query: ("data_dir", "job", *_RESULT),
 }
 

@@ -22,13 +22,33 @@ TOLERANCE = 1e-11
 MAX_PASSES = 2000
 REMEMBERED_PASSES = 40
 
+_DAYS = {"node": "int", "day": "int", "stations": "bigint", "total_flow_veh": "decimal(26,2)"}
+
 
 def flow_index(readings: DataFrame) -> DataFrame:
     """Each date's factor, relative to the earliest date connected to it through shared stations.
 
     Only station-days with exactly 24 flows and some traffic take part.
     """
-    stations = checkpoint(
+    station_days = checkpoint(_complete_days(readings))
+    days = sorted(
+        station_days.groupBy("day")
+        .agg(F.count("*").alias("stations"), total("flow", _DAYS["total_flow_veh"]).alias("flow"))
+        .collect()
+    )
+    spark, numbered = readings.sparkSession, [(no, *day) for no, day in enumerate(days)]
+    schedules = checkpoint(_schedules(station_days, literal_table(spark, numbered, _DAYS)))
+
+    totals = np.array([float(day.flow) for day in days])
+    start = np.log(totals / np.array([day.stations for day in days]))
+    log_factors = _solve(lambda guess: np.log(totals / _fitted_totals(schedules, guess)), start)
+
+    fitted = [(*day, log_factor) for day, log_factor in zip(numbered, log_factors)]
+    return _rebased(literal_table(spark, fitted, _DAYS | {"log_factor": "double"}), schedules)
+
+
+def _complete_days(readings: DataFrame) -> DataFrame:
+    return (
         readings.groupBy("station_id", F.unix_date(sample_date()).alias("day"))
         .agg(
             F.count("total_flow_veh").alias("flows"),
@@ -36,47 +56,33 @@ def flow_index(readings: DataFrame) -> DataFrame:
         )
         .where("flows = 24 AND flow > 0")
     )
-    days = checkpoint(
-        stations.groupBy("day").agg(
-            F.count("*").alias("stations"), total("flow", "decimal(26,2)").alias("total_flow_veh")
-        )
-    )
-    summary = sorted(days.collect())
-    slots = literal_table(
-        readings.sparkSession,
-        [(row.day, slot) for slot, row in enumerate(summary)],
-        {"day": "int", "node": "int"},
-    )
-    # Stations that reported on the same days act as one. The calendar bounds each list of days.
-    schedules = checkpoint(
-        stations.join(slots, "day")
+
+
+def _schedules(station_days: DataFrame, days: DataFrame) -> DataFrame:
+    """Each set of day numbers on which stations reported, with those stations' total flow.
+
+    Stations with the same days act as one in the fit. No set is longer than the list of days.
+    """
+    return (
+        station_days.join(days, "day")
         .groupBy("station_id")
-        .agg(F.expr("sort_array(collect_list(node)) AS nodes"), F.sum("flow").alias("flow"))
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), F.sum("flow").alias("flow"))
         .groupBy("nodes")
-        .agg(F.expr("DOUBLE(sum(flow)) AS flow"))
+        .agg(F.sum("flow").cast("double").alias("flow"))
     )
-    totals = np.array([float(row.total_flow_veh) for row in summary])
-    start = np.log(totals / np.array([row.stations for row in summary]))
-    log_factors = _solve(lambda guess: np.log(totals / _fitted_totals(schedules, guess)), start)
 
-    factors = literal_table(
-        readings.sparkSession,
-        [(row.day, slot, log_factors[slot]) for slot, row in enumerate(summary)],
-        {"day": "int", "node": "int", "log_factor": "double"},
-    )
+
+def _rebased(days: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Scale the factors of each connected group of days so that its earliest day has 1."""
     shared = schedules.selectExpr("nodes[0] AS src", "explode(nodes) AS dst").distinct()
-    grouped = checkpoint(with_component(factors, shared))
-    bases = grouped.groupBy("component").agg(F.expr("min(struct(day, log_factor)) AS base"))
-    return (
-        days.join(grouped, "day")
-        .join(bases, "component")
-        .selectExpr(
-            "date_from_unix_date(day) AS sample_date",
-            "stations",
-            "total_flow_veh",
-            "date_from_unix_date(base.day) AS base_date",
-            "exp(log_factor - base.log_factor) AS flow_index",
-        )
+    grouped = checkpoint(with_component(days, shared))
+    bases = grouped.groupBy("component").agg(F.min(F.struct("day", "log_factor")).alias("base"))
+    return grouped.join(bases, "component").selectExpr(
+        "date_from_unix_date(day) AS sample_date",
+        "stations",
+        "total_flow_veh",
+        "date_from_unix_date(base.day) AS base_date",
+        "exp(log_factor - base.log_factor) AS flow_index",
     )
 
 

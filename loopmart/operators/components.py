@@ -72,6 +72,7 @@ def _collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
     nodes = nodes[np.argsort(priority)]
     left, right = priority[index].reshape(2, -1)
 
+    # Hook the higher end of every edge to the lower, flatten the trees, and repeat.
     parent = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))

@@ -49,23 +49,6 @@ def stored_batch(warehouse: Warehouse, batch_id: str, run_ts: datetime) -> Batch
     return Batch(batch_id, run_ts, table.read_partitions([batch_id]), days)
 
 
-def split_batches(raw: DataFrame) -> list[Batch]:
-    """The batches of a raw table in run order. Each ran at its latest ingest time."""
-    summaries = raw.groupBy("ingest_batch_id").agg(
-        F.max("ingest_ts"), F.collect_set(sample_date())
-    )
-    return [
-        Batch(batch_id, run_ts, raw.where(F.col("ingest_batch_id") == batch_id), days)
-        for batch_id, run_ts, days in sorted(summaries.collect())
-    ]
-
-
-def as_one_batch(raw: DataFrame, batch_id: str, run_ts: datetime) -> Batch:
-    """All rows of a raw table as a single batch, as for a rebuild."""
-    days = raw.agg(F.collect_set(sample_date())).first()[0]
-    return Batch(batch_id, run_ts, raw.withColumn("ingest_batch_id", F.lit(batch_id)), days)
-
-
 def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
     """Deduplicate the batch and upsert it into staging."""
     arrived = batch.raw.withColumn("sample_date", sample_date())
@@ -79,17 +62,16 @@ def staged_readings(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return stored.where(F.col("ingest_batch_id") == batch.batch_id)
 
 
-def merge_dimensions(warehouse: Warehouse, batch: Batch) -> None:
+def merge_dimensions(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> None:
     """Bring stations and freeways up to date. Their keys are stored before any fact uses them."""
-    profiles = warehouse.profiles.write(
-        merge_profiles(warehouse.profiles.read(), station_profiles(batch.raw))
-    )
-    merged = merge_stations(warehouse.stations.read(), profiles, batch.run_ts)
+    known = warehouse.profiles.read()
+    profiles = warehouse.profiles.write(merge_profiles(known, station_profiles(raw)))
+    merged = merge_stations(warehouse.stations.read(), profiles, run_ts)
     if warehouse.raw_inventory.exists():
         inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
         merged = enrich_stations(merged, inventory)
     stations = warehouse.stations.write(merged)
-    warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, batch.run_ts))
+    warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, run_ts))
 
 
 def keyed_facts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -98,10 +80,10 @@ def keyed_facts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     return facts.derive_facts(keyed, warehouse.delay_model)
 
 
-def append_facts(warehouse: Warehouse, batch: Batch, readings: DataFrame) -> None:
-    """Append those of the batch's deduplicated ``readings`` that are not loaded yet."""
+def append_facts(warehouse: Warehouse, batch: Batch, candidates: DataFrame) -> None:
+    """Append those of the batch's keyed facts that are not loaded yet."""
     stored = warehouse.facts.read_partitions(batch.date_keys)
-    fresh = facts.unloaded_facts(keyed_facts(warehouse, readings), stored)
+    fresh = facts.unloaded_facts(candidates, stored)
     warehouse.facts.append(facts.stamp(fresh, batch.batch_id, batch.run_ts))
 
 

@@ -1,9 +1,10 @@
 """Copying landed files into raw staging, with bad lines set aside in the quarantine."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date, wall_clock
@@ -16,8 +17,8 @@ from loopmart.sources.text_files import parse_files, scan_files
 from loopmart.warehouse.facts import stamp
 from loopmart.warehouse.store import Warehouse
 
-# A gzip file above this size would keep one task parsing long after the others have finished.
-LARGE_GZIP_BYTES = 128 * 1024 * 1024
+# One task parses a gzip file up to this size in a few seconds.
+SMALL_GZIP_BYTES = 8 * 1024 * 1024
 
 
 def ingest_files(
@@ -35,7 +36,7 @@ def ingest_files(
         of_kind = [file for file in chosen if file.file_name.startswith(f"{layout.kind}/")]
         if of_kind:
             scanned = scan_files(spark, [path for file in of_kind for path in file.paths])
-            lines = parse_files(scanned, landing, layout, spread=any(map(_is_large_gzip, of_kind)))
+            lines = parse_files(scanned, landing, layout, spread=_has_straggler(spark, of_kind))
             store_lines(warehouse, lines, layout, batch_id, run_ts)
 
     run_together(spark, *[partial(ingest, layout) for layout in LAYOUTS])
@@ -81,5 +82,9 @@ def with_lineage(lines: DataFrame, batch_id: str, run_ts: datetime) -> DataFrame
     )
 
 
-def _is_large_gzip(file: Row) -> bool:
-    return file.file_name.endswith(".gz") and file.size_bytes / len(file.paths) > LARGE_GZIP_BYTES
+def _has_straggler(spark: SparkSession, files: Sequence[Row]) -> bool:
+    """Whether one gzip file would keep its task parsing long after the others have finished."""
+    gzipped = [file for file in files if file.file_name.endswith(".gz")]
+    largest = max((file.size_bytes / len(file.paths) for file in gzipped), default=0)
+    share_of_a_core = sum(file.size_bytes for file in files) / spark.sparkContext.defaultParallelism
+    return largest > max(SMALL_GZIP_BYTES, 2 * share_of_a_core)

@@ -109,10 +109,11 @@ def _run_steps(
     run_together(
         warehouse.spark,
         lambda: steps.stage_readings(warehouse, batch),
-        lambda: steps.merge_dimensions(warehouse, batch),
+        lambda: steps.merge_dimensions(warehouse, batch.raw, run_ts),
     )
     yield Step.STAGING_AND_DIMENSIONS
-    steps.append_facts(warehouse, batch, steps.staged_readings(warehouse, batch))
+    candidates = steps.keyed_facts(warehouse, steps.staged_readings(warehouse, batch))
+    steps.append_facts(warehouse, batch, candidates)
     yield Step.FACTS
     steps.refresh_rollup(warehouse, batch)
     yield Step.ROLLUP

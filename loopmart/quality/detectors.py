@@ -14,7 +14,7 @@ from loopmart.functions.clock import (
 )
 from loopmart.functions.fixed_point import quotient
 from loopmart.operators.materialize import checkpoint
-from loopmart.operators.sequences import pair_with_previous
+from loopmart.operators.sequences import with_previous
 from loopmart.schemas import READING_KEY
 
 MAX_PLAUSIBLE_MPH = 100
@@ -96,10 +96,13 @@ def fill_speed_gaps(readings: DataFrame, max_hole_hours: int = 5) -> DataFrame:
         *READING_KEY,
         quotient(micros, MICROS_PER_HOUR).alias("hour"),
         F.col("avg_speed_mph").alias("speed"),
+        F.expr("(avg_speed_mph > 0) IS TRUE AS is_usable"),
     )
-    holes = pair_with_previous(
-        on_the_hour.where("speed > 0"), ["station_id"], "hour", max_hole_hours + 1, ["speed"]
-    ).where("step > 1")
+    # One pass finds both the readings that end a hole and those without a usable speed.
+    series = ["station_id", "is_usable"]
+    stepped = with_previous(on_the_hour, series, "hour", max_hole_hours + 1, ["speed"])
+    notable = checkpoint(stepped.where("step > 1 OR NOT is_usable"))
+    holes, unusable = notable.where("is_usable"), notable.where("NOT is_usable")
     weighted_ends = F.expr("previous_speed * back + speed * (step - back)")
     filled = holes.withColumn("back", F.expr("explode(sequence(1, step - 1))")).select(
         "station_id",
@@ -107,7 +110,6 @@ def fill_speed_gaps(readings: DataFrame, max_hole_hours: int = 5) -> DataFrame:
         ratio(weighted_ends, "step").alias("filled_speed_mph"),
         F.expr("INT(step - 1) AS hole_hours"),
     )
-    unusable = on_the_hour.where("(speed > 0) IS NOT TRUE")
     return filled.join(unusable, list(READING_KEY), "left").selectExpr(
         *filled.columns, "hour IS NOT NULL AS had_reading"
     )

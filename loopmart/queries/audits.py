@@ -12,7 +12,10 @@ from loopmart.warehouse.stations import station_profiles
 
 
 def load_check_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw, deduplicated, fact and rollup rows of a full load, per year."""
+    """Raw, deduplicated, fact and rollup rows of a full load, per year.
+
+    A year in which one count falls far below the one before it shows where rows were lost.
+    """
     load = Inputs(spark, data_dir).one_load
     return load_checks.rows_by_year(
         raw_rows=load.raw, staged_rows=load.staging, hourly_rows=load.facts, daily_rows=load.daily
@@ -43,7 +46,10 @@ def batch_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_restatement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store station-day totals that follow corrections, and return each batch's changes."""
+    """Store station-day totals that follow corrections, and return each batch's changes.
+
+    A change has the old and the new values, so that a consumer can keep its own copy current.
+    """
     feed = RestatementFeed(spark, scratch_folder(spark, "restatements"))
     feed.rebuild(Inputs(spark, data_dir)["raw_readings"])
     return feed.changes.read().select(*CHANGES)
@@ -91,12 +97,18 @@ def metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods missing from each station's history."""
+    """The periods missing from each station's history.
+
+    A gap that all stations share is an export to fetch; any other is a detector outage.
+    """
     return detectors.reading_gaps(Inputs(spark, data_dir)["raw_readings"])
 
 
 def detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A diagnosis of every station-day."""
+    """A diagnosis of every station-day.
+
+    It is DEAD, IMPLAUSIBLE, STUCK, LOW_OBSERVED, INCOMPLETE or GOOD, whichever applies first.
+    """
     return detectors.detector_health(Inputs(spark, data_dir).one_load.staging)
 
 

@@ -28,7 +28,10 @@ _ARCHIVES = {HOURLY.kind: "hour_lines", INVENTORY.kind: "meta_lines"}
 
 
 def scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load on each upload day's hourly files, and return the stored rollup."""
+    """Run the daily load on each upload day's hourly files, and return the stored rollup.
+
+    Each day is one batch, named yyyyMMdd, that takes only the files which are new by then.
+    """
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     archive = Inputs(spark, data_dir)["hour_lines"]
     for day in _arrivals(archive, upload_dates(archive), landing):
@@ -37,7 +40,11 @@ def scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop and resume two of the daily loads, and return the size and flow of every table."""
+    """Stop and resume two of the daily loads, and return the size and flow of every table.
+
+    The first load stops after raw staging and the last before its rollup. The figures equal those
+    of undisturbed loads, which shows that a restart neither loses nor doubles a row.
+    """
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     archive = Inputs(spark, data_dir)["hour_lines"]
     days = upload_dates(archive)
@@ -51,7 +58,10 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain each upload day's hourly files as a stream, and return the stored hourly facts."""
+    """Drain each upload day's hourly files as a stream, and return the stored hourly facts.
+
+    The stream stops after each day and resumes from its saved progress.
+    """
     warehouse, landing = new_warehouse(spark), scratch_folder(spark, "landing")
     progress = scratch_folder(spark, "progress")
     archive = Inputs(spark, data_dir)["hour_lines"]
@@ -61,7 +71,11 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manual_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all hourly and inventory files in one run, and return each station's load totals."""
+    """Load all hourly and inventory files in one run, and return each station's load totals.
+
+    A station's row has its current attributes, its facts and rollup rows and its delay, so that an
+    operator can see at a glance whether it arrived whole.
+    """
     warehouse = new_warehouse(spark)
     run_load(_land_everything(spark, data_dir, *LAYOUTS), warehouse, BATCH_ID, RUN_TS)
     star = Star(warehouse)
@@ -81,20 +95,29 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_years(
     spark: SparkSession, data_dir: str, years: tuple[str, ...] = ("2018", "2020-2023", "2022")
 ) -> DataFrame:
-    """Load the files of some years, and report per year what was found and loaded."""
+    """Load the files of some years, and report per year what was found and loaded.
+
+    Years are single years, inclusive ranges or ``all``. Files of other years are not read.
+    """
     warehouse = new_warehouse(spark)
     run_backfill(_land_everything(spark, data_dir, *LAYOUTS), warehouse, BATCH_ID, RUN_TS, years)
     return load_checks.backfill_report(warehouse)
 
 
 def hourly_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy all hourly files into raw staging, and return the accepted lines as typed rows."""
+    """Copy all hourly files into raw staging, and return the accepted lines as typed rows.
+
+    Every row names the file and line that it came from. Repeated readings are all kept.
+    """
     stored = _as_uploaded(_ingest(spark, data_dir, HOURLY).raw_readings.read())
     return stored.select("file_name", "upload_date", "file_row_number", *HOURLY.columns)
 
 
 def meta_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy all inventory files into raw staging, and return the accepted lines as typed rows."""
+    """Copy all inventory files into raw staging, and return the accepted lines as typed rows.
+
+    A row's edition date comes from the name of its file; a file without one loads nothing.
+    """
     stored = _ingest(spark, data_dir, INVENTORY).raw_inventory.read()
     return _as_uploaded(stored).selectExpr(
         "file_name",
@@ -128,7 +151,10 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the listed files that are new, changed or forgotten, and add them to the history."""
+    """Choose the listed files that are new, changed or forgotten, and add them to the history.
+
+    A load is remembered for 64 days. Running again on the stored history chooses nothing.
+    """
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     history = warehouse.load_history
     history.append(inputs["load_history"].withColumn("ingest_batch_id", F.lit("imported")))

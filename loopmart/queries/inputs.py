@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart import schemas
-from loopmart.operators.materialize import scratch_folder
+from loopmart.operators.materialize import checkpoint, scratch_folder
 from loopmart.reports.views import bottlenecks
 from loopmart.sources.tables import SnapshotTable, read_parquet
 from loopmart.warehouse.derived import BatchHistory, SingleLoad
@@ -64,9 +64,12 @@ class Inputs:
         return latest_inventory(self["raw_station_meta"])
 
     def bottlenecks(self, load: SingleLoad | BatchHistory) -> DataFrame:
-        """The bottlenecks of either warehouse, named and placed from the inventory."""
+        """The bottlenecks of either warehouse, named and placed from the inventory.
+
+        They are computed now, because a sort samples its input and would compute them twice.
+        """
         stations = enrich_stations(load.stations, self.inventory)
-        return bottlenecks(load.daily, stations, self["districts"])
+        return checkpoint(bottlenecks(load.daily, stations, self["districts"]))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

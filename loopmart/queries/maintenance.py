@@ -12,20 +12,24 @@ from loopmart.operators.materialize import checkpoint
 from loopmart.plans import batch as steps
 from loopmart.plans import publish, seed
 from loopmart.plans.concurrency import run_together
+from loopmart.plans.rebuild import as_one_batch, rebuild, split_batches
 from loopmart.quality.load_checks import with_reading_counts
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse, store
 from loopmart.reports.dashboard import district_hours
 from loopmart.warehouse import facts, seeds, stations
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import count_editions, latest_readings
+from loopmart.warehouse.staging import count_editions
 from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
 
 
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw batches one by one, and return the stored staging table."""
+    """Upsert the raw batches one by one, and return the stored staging table.
+
+    It has one row per station and time, with the values of the last batch that brought it.
+    """
     warehouse = new_warehouse(spark)
-    for batch in steps.split_batches(Inputs(spark, data_dir)["raw_readings"]):
+    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"]):
         steps.stage_readings(warehouse, batch)
     return warehouse.staging.read().select(*schemas.STAGED_READINGS)
 
@@ -36,7 +40,11 @@ def station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stations seen in the readings into an existing dimension, and store it."""
+    """Merge the stations seen in the readings into an existing dimension, and store it.
+
+    A current version that differs from its station's newest reading is closed, and a station left
+    without a current version gets a new one. Existing keys never change.
+    """
     warehouse = new_warehouse(spark)
     profiles = warehouse.profiles.write(station_profiles(spark, data_dir))
     existing = checkpoint(stations.number_versions(Inputs(spark, data_dir)["station_dim"]))
@@ -50,18 +58,27 @@ def station_metadata_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite place, lanes and name of current station versions from the inventory."""
+    """Overwrite place, lanes and name of current station versions from the inventory.
+
+    No version is opened, and closed versions stay as they were.
+    """
     inputs = Inputs(spark, data_dir)
     return store(stations.enrich_stations(inputs["station_dim"], inputs.inventory), "stations")
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every station version that merging the batches in turn would open."""
+    """Store every station version that merging the batches in turn would open.
+
+    A version lasts from the ingest time of the batch that opened it to that of the next.
+    """
     return store(Inputs(spark, data_dir).history.versions, "station_versions")
 
 
 def freeway_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the roads of current stations that an existing freeway dimension lacks, and store it."""
+    """Add the roads of current stations that an existing freeway dimension lacks, and store it.
+
+    Existing rows keep their keys and hand-edited labels. ``is_new`` marks the added ones.
+    """
     existing = Inputs(spark, data_dir)["freeway_dim"]
     merged = new_warehouse(spark).freeways.write(
         merge_freeways(existing, station_version_merge(spark, data_dir), RUN_TS)
@@ -71,34 +88,41 @@ def freeway_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all readings as one batch, and return the stored hourly facts."""
+    """Load all readings as one batch, and return the stored hourly facts.
+
+    The latest copy of each reading on a known road gives one fact, with its delay, vehicle-miles
+    and vehicle-hours.
+    """
     warehouse, _ = _store_facts(spark, data_dir)
     return warehouse.facts.read().select(*schemas.READING_KEY, *schemas.FACT_VALUES)
 
 
 def hourly_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the batches' facts one by one, and return the stored fact table."""
+    """Append the batches' facts one by one, and return the stored fact table.
+
+    An hour is loaded once per station version, so corrections to it are ignored.
+    """
     warehouse = new_warehouse(spark)
-    for batch in steps.split_batches(Inputs(spark, data_dir)["raw_readings"]):
-        _load_facts(warehouse, batch)
+    rebuild(warehouse, split_batches(Inputs(spark, data_dir)["raw_readings"]), with_rollup=False)
     return warehouse.facts.read().select(*schemas.VERSIONED_FACTS)
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all readings as one batch, and return the stored station-day table."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    steps.merge_dimensions(warehouse, steps.as_one_batch(inputs["raw_readings"], BATCH_ID, RUN_TS))
+    steps.merge_dimensions(warehouse, inputs["raw_readings"], RUN_TS)
     daily = facts.roll_up(steps.keyed_facts(warehouse, inputs.one_load.staging))
     warehouse.daily.replace_partitions(facts.stamp(daily, BATCH_ID, RUN_TS))
     return warehouse.daily.read().select("station_id", *schemas.FACT_PLACE, *schemas.DAILY_MEASURES)
 
 
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the rollup after each batch on the dates that gained facts, and return it."""
+    """Refresh the rollup after each batch on the dates that gained facts, and return it.
+
+    Each row carries the id of the last batch that added any fact on its date.
+    """
     warehouse = new_warehouse(spark)
-    for batch in steps.split_batches(Inputs(spark, data_dir)["raw_readings"]):
-        _load_facts(warehouse, batch)
-        steps.refresh_rollup(warehouse, batch)
+    rebuild(warehouse, split_batches(Inputs(spark, data_dir)["raw_readings"]))
     return warehouse.daily.read().select(*schemas.VERSIONED_DAILY)
 
 
@@ -115,7 +139,10 @@ def scoped_fact_report(
 
 
 def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse, publish its five views, write the extracts, and return control totals."""
+    """Build a warehouse, publish its five views, write the extracts, and return control totals.
+
+    All views but the bottleneck list must show the same delay and flow.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse, batch = _store_facts(spark, data_dir)
     enriched = stations.enrich_stations(warehouse.stations.read(), inputs.inventory)
@@ -132,7 +159,10 @@ def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the calendar, and count the raw readings that resolve to each day."""
+    """Seed the calendar, and count the raw readings that resolve to each day.
+
+    Readings outside the calendar count under the unknown date, so the counts add up to all.
+    """
     raw, dates = Inputs(spark, data_dir)["raw_readings"], seed.seed_dates(new_warehouse(spark))
     return with_reading_counts(dates, "date_sk", raw, date_key("sample_datetime"))
 
@@ -150,14 +180,8 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reading_counts(holidays, "holiday_date", raw, sample_date())
 
 
-def _load_facts(warehouse: Warehouse, batch: steps.Batch) -> None:
-    """Take a batch from raw rows straight to the facts, for a warehouse that keeps no staging."""
-    steps.merge_dimensions(warehouse, batch)
-    steps.append_facts(warehouse, batch, latest_readings(batch.raw))
-
-
 def _store_facts(spark: SparkSession, data_dir: str) -> tuple[Warehouse, steps.Batch]:
     warehouse = new_warehouse(spark)
-    batch = steps.as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)
-    _load_facts(warehouse, batch)
+    batch = as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)
+    rebuild(warehouse, [batch], with_rollup=False)
     return warehouse, batch

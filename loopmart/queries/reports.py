@@ -8,7 +8,10 @@ from loopmart.reports import dashboard, estimates, special_days, trends, views
 
 
 def wait_by_freeway_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed, delay and flow of every freeway direction, district, date and hour."""
+    """Speed, delay and flow of every freeway direction, district, date and hour.
+
+    This is the finest view, from which a dashboard draws the morning and evening peaks.
+    """
     inputs = Inputs(spark, data_dir)
     return views.wait_by_freeway_hour(inputs.one_load.facts, inputs["districts"])
 
@@ -26,7 +29,10 @@ def day_vs_night(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mainline stations by the delay that they cause each year, worst first."""
+    """Mainline stations by the delay that they cause each year, worst first.
+
+    A station needs ten days with a known delay in a year. Its coordinates place it on a map.
+    """
     inputs = Inputs(spark, data_dir)
     return views.worst_first(inputs.bottlenecks(inputs.one_load).drop("version_no"))
 
@@ -68,7 +74,10 @@ def delay_by_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay per vehicle by weekday, with daylight and night as columns."""
+    """Delay per vehicle by weekday, with daylight and night as columns.
+
+    Cells are sums of the daily means of the districts, as the dashboard shows them.
+    """
     return dashboard.weekday_heatmap(day_vs_night(spark, data_dir))
 
 
@@ -96,7 +105,10 @@ def delay_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total delay per year against 2019."""
+    """Total delay per year against 2019.
+
+    Years are not adjusted for the stations and days that they cover.
+    """
     return trends.yearly_delay(Inputs(spark, data_dir).one_load.facts)
 
 
@@ -126,7 +138,10 @@ def delay_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_day_vs_night(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daylight and night traffic by each day's sunrise and sunset."""
+    """Daylight and night traffic by each day's sunrise and sunset.
+
+    ``reclassified_rows`` shows how often the fixed daylight hours are wrong.
+    """
     inputs = Inputs(spark, data_dir)
     return special_days.seasonal_day_vs_night(
         inputs.one_load.facts, inputs["districts"], inputs["sun_times"]
@@ -139,7 +154,10 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per batch, and estimate distinct stations and hours from them."""
+    """Store a small sketch per batch, and estimate distinct stations and hours from them.
+
+    Sketches merge across batches, districts and years without reading the readings again.
+    """
     raw = Inputs(spark, data_dir)["raw_readings"]
     sketches = estimates.coverage_table(spark, scratch_folder(spark, "coverage"))
     sketches.replace_partitions(estimates.coverage_sketches(raw))
@@ -147,6 +165,9 @@ def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_fact_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a weighted sample of facts per district and year, and report what it estimates."""
+    """Store a weighted sample of facts per district and year, and report what it estimates.
+
+    At most 500 facts of each are drawn, which is enough for a quick dashboard.
+    """
     sample = estimates.sample_facts(Inputs(spark, data_dir).one_load.facts)
     return estimates.sample_estimates(store(sample, "fact_sample"))

@@ -1,13 +1,12 @@
 """Streaming jobs fed with all of raw staging, in several deliveries with a restart after each."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.operators.materialize import scratch_folder
 from loopmart.queries.inputs import Inputs
 from loopmart.streaming.alerts import AlertStream
 from loopmart.streaming.day_totals import DayTotalsStream
+from loopmart.streaming.drain import StreamJob
 from loopmart.streaming.replay import replay
 from loopmart.streaming.road_windows import RoadWindowStream
 from loopmart.streaming.staging import StagingStream
@@ -16,41 +15,35 @@ from loopmart.streaming.status_board import StatusBoardStream
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated readings, with the number of copies that each arrived in."""
-    job = StagingStream(spark, scratch_folder(spark, "staging"))
-    _feed(spark, data_dir, job.consume, newest_first=True)
-    return job.read()
+    return _replayed(spark, data_dir, StagingStream(spark, scratch_folder(spark, "staging")))
 
 
 def stream_late_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day totals that include late hours and ignore corrections."""
     job = DayTotalsStream(spark, scratch_folder(spark, "day_totals"))
-    _feed(spark, data_dir, job.consume, newest_first=False)
-    return job.read()
+    return _replayed(spark, data_dir, job, newest_first=False)
 
 
 def stream_corridor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting and congested stations per freeway direction in sliding three-hour windows."""
-    job = RoadWindowStream(spark, scratch_folder(spark, "road_windows"))
-    _feed(spark, data_dir, job.consume, newest_first=True)
-    return job.read()
+    return _replayed(spark, data_dir, RoadWindowStream(spark, scratch_folder(spark, "windows")))
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per sustained spell of congestion at a mainline station."""
-    job = AlertStream(spark, scratch_folder(spark, "alerts"))
-    _feed(spark, data_dir, job.consume, newest_first=True)
-    return job.read()
+    return _replayed(spark, data_dir, AlertStream(spark, scratch_folder(spark, "alerts")))
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's newest reading and district, with silent stations flagged."""
-    job = StatusBoardStream(spark, scratch_folder(spark, "status_board"))
-    _feed(spark, data_dir, job.consume, newest_first=True)
-    return job.read(Inputs(spark, data_dir)["districts"])
+    districts = Inputs(spark, data_dir)["districts"]
+    job = StatusBoardStream(spark, scratch_folder(spark, "status_board"), districts)
+    return _replayed(spark, data_dir, job)
 
 
-def _feed(
-    spark: SparkSession, data_dir: str, consume: Callable[[DataFrame], None], newest_first: bool
-) -> None:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: StreamJob, newest_first: bool = True
+) -> DataFrame:
     raw = Inputs(spark, data_dir)["raw_readings"]
-    replay(raw, scratch_folder(spark, "inbox"), consume, newest_first=newest_first)
+    replay(raw, scratch_folder(spark, "inbox"), job, newest_first=newest_first)
+    return job.read()

@@ -8,7 +8,10 @@ from loopmart.warehouse.staging import inventory_editions
 
 
 def downstream_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mainline stations in driving order, each with its downstream neighbour."""
+    """Mainline stations in driving order, each with its downstream neighbour.
+
+    A next station more than two miles on is too far to share a queue, and is not linked.
+    """
     return network.downstream_links(Inputs(spark, data_dir).inventory)
 
 
@@ -48,7 +51,10 @@ def carpool_lane_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's unbroken spells of congestion."""
+    """Each station's unbroken spells of congestion.
+
+    An hour is congested below 35 mph, and a spell has no pause of more than an hour.
+    """
     return congestion.episodes(Inputs(spark, data_dir).one_load.facts)
 
 
@@ -59,7 +65,10 @@ def active_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay of every queue, charged to the station at its head."""
+    """The delay of every queue, charged to the station at its head.
+
+    This ranks the causes of congestion instead of the places that suffer from it.
+    """
     facts = Inputs(spark, data_dir).one_load_by_time.facts
     return congestion.queue_attribution(facts, downstream_links(spark, data_dir))
 
@@ -77,7 +86,10 @@ def bottleneck_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_free_flow_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay against each station's own free-flow speed, beside delay against 65 mph."""
+    """Delay against each station's own free-flow speed, beside delay against 65 mph.
+
+    The fixed speed overstates delay on roads that are slow even when empty.
+    """
     return speeds.calibrated_delay(Inputs(spark, data_dir).one_load.staging)
 
 
@@ -87,5 +99,8 @@ def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_occupancy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mainline station's line of speed against occupancy."""
+    """Each mainline station's line of speed against occupancy.
+
+    The line gives the speed of the empty road and the occupancy at which traffic would stand.
+    """
     return speeds.occupancy_fit(Inputs(spark, data_dir).one_load.staging)

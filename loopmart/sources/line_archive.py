@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loopmart.sources.layouts import Layout
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 200_000
 
 
 def upload_dates(archive: DataFrame) -> list[date]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
 from loopmart.schemas import READING_KEY, SAMPLE_DATE
-from loopmart.streaming.drain import DatedTableJob, dates_in, shifted
+from loopmart.streaming.drain import StreamJob, dates_in, shifted
 from loopmart.traffic.congestion import spells
 
 MIN_SLOW_TIMES = 2
@@ -23,7 +23,7 @@ _ALERTS = {
 }
 
 
-class AlertStream(DatedTableJob):
+class AlertStream(StreamJob):
     """Chains a mainline station's slow readings that are at most an hour apart.
 
     A spell is stored under every date that it covers. A delivery therefore finds the spells that

@@ -8,7 +8,7 @@ from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import Measures
 from loopmart.operators.latest import first_per_key
 from loopmart.schemas import BATCH, FACT_VALUES, LINEAGE, READING_KEY, SAMPLE_DATE
-from loopmart.streaming.drain import DatedTableJob, dates_in
+from loopmart.streaming.drain import StreamJob, dates_in
 
 _MEASURED = ("total_flow_veh", "avg_speed_mph")
 _COUNTED_HOURS = {
@@ -29,7 +29,7 @@ _TOTALS = {
 }
 
 
-class DayTotalsStream(DatedTableJob):
+class DayTotalsStream(StreamJob):
     """Counts each station and time once, from the first batch that brings it.
 
     Deliveries must hold whole batches and come in the order of their batch ids.

@@ -17,17 +17,14 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def drain(
-    stream: DataFrame,
-    progress_folder: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Pass everything not yet processed to ``handle``, with a delivery number, and then stop.
+    """Pass all new or changed rows to ``handle``, with a delivery number, and then stop.
 
     If ``handle`` fails, the next call repeats the same rows under the same number.
     """
     (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
         .foreachBatch(handle)
@@ -36,8 +33,8 @@ def drain(
     )
 
 
-class DatedTableJob(ABC):
-    """A job that keeps its progress, and its state as tables by date, in one folder."""
+class StreamJob(ABC):
+    """A job on a stream of raw readings that keeps its progress and its tables in one folder."""
 
     columns: Sequence[str] = tuple(RAW_READINGS)
     """The columns to read. Spark cannot prune them once a delivery has been handed over."""
@@ -47,11 +44,15 @@ class DatedTableJob(ABC):
         self._folder = folder
 
     def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call."""
-        drain(stream.select(*self.columns), f"{self._folder}/progress", self.apply)
+        """Process the raw readings that have arrived since the last call."""
+        drain(self.transform(stream.select(*self.columns)), f"{self._folder}/progress", self.apply)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The part of the job that runs on the stream itself, and may use Spark's state store."""
+        return stream
 
     @abstractmethod
-    def apply(self, raw: DataFrame, delivery: int) -> None:
+    def apply(self, rows: DataFrame, delivery: int, /) -> None:
         """Store what one delivery changes. Applying it again must change nothing."""
 
     @abstractmethod

@@ -1,29 +1,24 @@
 """Feeding stored raw readings to a streaming job, to build its tables or catch them up."""
 
 import math
-from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.streaming.drain import read_deliveries
+from loopmart.streaming.drain import StreamJob, read_deliveries
 
 
 def replay(
-    raw: DataFrame,
-    inbox: str,
-    consume: Callable[[DataFrame], None],
-    deliveries: int = 3,
-    newest_first: bool = False,
+    raw: DataFrame, inbox: str, job: StreamJob, deliveries: int = 3, newest_first: bool = False
 ) -> None:
-    """Put all batches into an inbox in a few deliveries, and start ``consume`` anew after each.
+    """Put all batches into an inbox in a few deliveries, and restart the job after each.
 
     ``newest_first`` makes recent results available soonest, for jobs that accept any order.
     """
     batch_ids = [row.ingest_batch_id for row in raw.select("ingest_batch_id").distinct().collect()]
     batch_ids.sort(reverse=newest_first)
-    size = max(1, math.ceil(len(batch_ids) / deliveries))
-    for first in range(0, len(batch_ids), size):
-        delivery = raw.where(F.col("ingest_batch_id").isin(batch_ids[first : first + size]))
-        delivery.write.mode("append").parquet(inbox)
-        consume(read_deliveries(raw.sparkSession, inbox))
+    for delivery in batched(batch_ids, max(1, math.ceil(len(batch_ids) / deliveries))):
+        rows = raw.where(F.col("ingest_batch_id").isin(*delivery)).select(*job.columns)
+        rows.write.mode("append").parquet(inbox)
+        job.consume(read_deliveries(raw.sparkSession, inbox))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
 from loopmart.schemas import READING_KEY, ROAD, SAMPLE_DATE
-from loopmart.streaming.drain import DatedTableJob, dates_in, shifted
+from loopmart.streaming.drain import StreamJob, dates_in, shifted
 
 _STATION_HOUR = ROAD | {"station_id": "bigint", "hour": "timestamp_ntz"} | SAMPLE_DATE
 _LOWEST_SPEED = {"min_speed_mph": "decimal(6,2)"}
@@ -20,7 +20,7 @@ _WINDOWS = {
 }
 
 
-class RoadWindowStream(DatedTableJob):
+class RoadWindowStream(StreamJob):
     """Counts reporting and congested stations per window, exactly and for any order of arrival.
 
     The state is each station's lowest speed per hour, which repeated readings cannot change.

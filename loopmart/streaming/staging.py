@@ -12,13 +12,13 @@ from loopmart.schemas import (
     READING_VALUES,
     STAGED_READINGS,
 )
-from loopmart.streaming.drain import DatedTableJob, dates_in
+from loopmart.streaming.drain import StreamJob, dates_in
 from loopmart.warehouse.store import BY_DISTRICT_AND_STATION
 
 _STORED = RAW_READINGS | {"copies": "bigint", "last_delivery": "bigint"}
 
 
-class StagingStream(DatedTableJob):
+class StagingStream(StreamJob):
     """Keeps the most recently ingested copy of each reading and counts all copies."""
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.operators.merge import upsert
-from loopmart.schemas import LINEAGE, READING_VALUES
+from loopmart.schemas import LINEAGE, READING_KEY, READING_VALUES
 from loopmart.sources.tables import SnapshotTable
-from loopmart.streaming.drain import drain
+from loopmart.streaming.drain import StreamJob
 
 SILENT_AFTER_HOURS = 24
 
@@ -19,20 +19,23 @@ _BOARD = {
 }
 
 
-class StatusBoardStream:
+class StatusBoardStream(StreamJob):
     """Keeps one row per station in Spark's state store, and publishes the rows that change."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._progress = f"{folder}/progress"
+    columns = (*LINEAGE, *READING_KEY, *_SHOWN)
+
+    def __init__(self, spark: SparkSession, folder: str, districts: DataFrame):
+        super().__init__(spark, folder)
         self._board = SnapshotTable(spark, f"{folder}/board", _BOARD)
+        self._districts = districts
 
-    def consume(self, stream: DataFrame) -> None:
-        """Apply the raw readings that have arrived since the last call.
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Each station's first time and newest reading.
 
         A reading dated after its own ingestion has a faulty clock and would stay newest for years.
         """
         newest = F.max_by(F.struct(*_SHOWN), F.struct("sample_datetime", *LINEAGE))
-        changes = (
+        return (
             stream.where("sample_datetime <= ingest_ts")
             .groupBy("station_id")
             .agg(
@@ -42,25 +45,23 @@ class StatusBoardStream:
             )
             .select("station_id", "first_sample", "last_sample", "newest.*")
         )
-        drain(changes, self._progress, lambda rows, _: self._publish(rows), output_mode="update")
 
-    def read(self, districts: DataFrame) -> DataFrame:
+    def apply(self, changed: DataFrame, delivery: int) -> None:
+        """Put the stations that one delivery changed on the board."""
+        self._board.write(upsert(self._board.read(), changed, ["station_id"]))
+
+    def read(self) -> DataFrame:
         """The board with district names. A station is silent if it lags a day behind the newest."""
         board = self._board.read()
-        return (
-            board.withColumn("newest_of_all", board.selectExpr("max(last_sample)").scalar())
-            .join(districts, F.expr("district = district_sk"), "left")
-            .selectExpr(
-                "station_id",
-                "first_sample",
-                "last_sample",
-                "district",
-                "district_name",
-                "total_flow_veh",
-                "avg_speed_mph",
-                f"last_sample < newest_of_all - INTERVAL {SILENT_AFTER_HOURS} HOURS AS is_silent",
-            )
+        newest_of_all = board.select(F.max("last_sample")).scalar()
+        silent_before = newest_of_all - F.make_dt_interval(hours=F.lit(SILENT_AFTER_HOURS))
+        return board.join(self._districts, F.expr("district = district_sk"), "left").select(
+            "station_id",
+            "first_sample",
+            "last_sample",
+            "district",
+            "district_name",
+            "total_flow_veh",
+            "avg_speed_mph",
+            (F.col("last_sample") < silent_before).alias("is_silent"),
         )
-
-    def _publish(self, changed: DataFrame) -> None:
-        self._board.write(upsert(self._board.read(), changed, ["station_id"]))

@@ -10,7 +10,7 @@ from loopmart.functions.measures import is_congested
 from loopmart.operators.components import with_component
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.operators.proximity import with_proximity_group
-from loopmart.operators.sequences import Combiners, merge_chains, pair_with_previous
+from loopmart.operators.sequences import Combiners, merge_chains, with_previous
 from loopmart.schemas import READING_KEY, ROAD
 
 
@@ -135,23 +135,8 @@ def regions(facts: DataFrame, links: DataFrame) -> DataFrame:
         .orderBy("sample_datetime", "station_id")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    in_time = pair_with_previous(
-        congested.withColumn("micros", epoch_micros()),
-        ["station_id"],
-        "micros",
-        MICROS_PER_HOUR,
-        ["node"],
-    ).selectExpr("previous_node AS src", "node AS dst")
-    downstream = congested.selectExpr(
-        "station_id AS downstream_station_id", "sample_datetime", "node AS dst"
-    )
-    along_road = (
-        congested.join(links, "station_id")
-        .join(downstream, ["downstream_station_id", "sample_datetime"])
-        .selectExpr("node AS src", "dst")
-    )
     return (
-        with_component(congested, in_time.unionByName(along_road))
+        with_component(congested, _touching(congested, links))
         .groupBy("component", "station_id")
         .agg(
             F.min("sample_datetime").alias("start_time"),
@@ -194,3 +179,22 @@ def hotspots(bottlenecks: DataFrame, min_daily_delay: int = 50, miles: float = 1
         .join(spots, "component")
         .drop("component")
     )
+
+
+def _touching(congested: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges from each congested fact to its station's next one, and to the one just downstream."""
+    timed = congested.withColumn("micros", epoch_micros())
+    in_time = (
+        with_previous(timed, ["station_id"], "micros", MICROS_PER_HOUR, ["node"])
+        .where("previous_node IS NOT NULL")
+        .selectExpr("previous_node AS src", "node AS dst")
+    )
+    downstream = congested.selectExpr(
+        "station_id AS downstream_station_id", "sample_datetime", "node AS dst"
+    )
+    along_road = (
+        congested.join(links, "station_id")
+        .join(downstream, ["downstream_station_id", "sample_datetime"])
+        .selectExpr("node AS src", "dst")
+    )
+    return in_time.unionByName(along_road)

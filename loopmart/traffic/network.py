@@ -23,6 +23,7 @@ def downstream_links(inventory: DataFrame, max_gap_mi: float = 2) -> DataFrame:
            AND direction_of_travel IN ('N', 'S', 'E', 'W')"""
     ).select("station_id", *ROAD, "abs_pm")
     runs_forward = F.col("direction_of_travel").isin("N", "E")
+    # These are null all along a road that runs backwards, which leaves it to the descending keys.
     forward = [F.when(runs_forward, F.col(name)) for name in ("abs_pm", "station_id")]
     driving_order = [*forward, F.desc("abs_pm"), F.desc("station_id")]
     in_order = with_position(mainline, list(ROAD), driving_order, "position_no")

@@ -28,7 +28,9 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
     assert [row[:3] for row in spark.read.parquet(result).collect()] == [(2024, 1, 30)]
 
 
-def test_a_ready_made_job_runs_by_name(spark, sample_tables, capsys):
+def test_a_ready_made_job_is_described_and_runs_by_name(spark, sample_tables, capsys):
+    main(["jobs"])
+    assert "stage_inventory\n    Count and size" in capsys.readouterr().out
     main(["query", sample_tables, "stage_inventory"])
     assert "empty_files" in capsys.readouterr().out
 

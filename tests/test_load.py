@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 
 from loopmart import schemas
+from loopmart.functions.measures import DelayModel
 from loopmart.plans import publish
 from loopmart.plans.load import Step, run_backfill, run_load
+from loopmart.plans.rebuild import rebuild, split_batches
 from loopmart.plans.seed import seed_all
 from loopmart.plans.upkeep import compact_facts, restage
 from loopmart.quality.integrity import broken_rules
@@ -121,6 +123,17 @@ def test_the_stored_tables_are_those_that_raw_staging_implies(loaded):
         assert_same_rows(stored.select(*columns), getattr(implied, name).select(*columns))
 
 
+def test_a_rebuild_from_raw_staging_applies_another_delay_model(spark, loaded, tmp_path):
+    original = loaded[1]
+    rebuilt = Warehouse(spark, str(tmp_path), DelayModel(free_flow_mph=Decimal(52)))
+    rebuild(rebuilt, split_batches(original.raw_readings.read()))
+
+    unaffected = [name for name in schemas.VERSIONED_DAILY if name != "total_delay_veh_hours"]
+    assert_same_rows(*[each.daily.read().select(*unaffected) for each in (rebuilt, original)])
+    day = rebuilt.daily.read().where("station_id = 101 AND posted_date_sk = 20240101")
+    assert day.first().total_delay_veh_hours == 50
+
+
 def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark, loaded, tmp_path):
     publish.publish_views(Star(loaded[1]))
     scorecard = spark.sql("SELECT * FROM district_summary WHERE year = 2024")

@@ -16,7 +16,7 @@ from loopmart.operators.materialize import broadcast_if_small, shared_folder
 from loopmart.operators.merge import assign_keys, upsert
 from loopmart.operators.proximity import with_proximity_group
 from loopmart.operators.ranking import with_quantile, with_running_totals
-from loopmart.operators.sequences import join_as_of, merge_chains, pair_with_previous
+from loopmart.operators.sequences import join_as_of, merge_chains, with_previous
 from tests.builders import final_plan, table
 from tests.compare import assert_same_rows, rows_of
 
@@ -90,10 +90,13 @@ def test_chains_are_whole_across_blocks(spark, positions):
 
 def test_predecessors_are_found_across_blocks(spark, positions):
     rows = integers(spark, "key at", [(key, at) for key in positions for at in positions[key]])
-    neighbours = [(key, *pair) for key in positions for pair in pairwise(positions[key])]
     assert_same_rows(
-        pair_with_previous(rows, ["key"], "at", 3, ["at"]),
-        [(key, b, b - a, a) for key, a, b in neighbours if b - a <= 3],
+        with_previous(rows, ["key"], "at", 3, ["at"]),
+        [
+            (key, at, at - before, before) if at - before <= 3 else (key, at, None, None)
+            for key, places in positions.items()
+            for before, at in pairwise([-math.inf, *places])
+        ],
     )
 
 

@@ -76,10 +76,10 @@ def test_the_board_keeps_its_state_over_a_restart(spark, tmp_path):
     )
     for rows in deliveries:
         raw_readings(spark, rows).write.mode("append").parquet(inbox)
-        StatusBoardStream(spark, folder).consume(read_deliveries(spark, inbox))
-    board = StatusBoardStream(spark, folder).read(district_dimension(spark))
+        job = StatusBoardStream(spark, folder, district_dimension(spark))
+        job.consume(read_deliveries(spark, inbox))
     assert_same_rows(
-        board.select("station_id", "first_sample", "last_sample", "district", "is_silent"),
+        job.read().select("station_id", "first_sample", "last_sample", "district", "is_silent"),
         [(1, at(0), at(30), 11, False), (2, at(6), at(6), 11, False), (3, at(5), at(5), 11, True)],
     )
 
