@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
 from loopmart.schemas import READING_KEY, SAMPLE_DATE
-from loopmart.streaming.drain import StreamJob, dates_in, shifted
+from loopmart.streaming.drain import StreamJob, covers_any, dates_in, shifted
 from loopmart.traffic.congestion import spells
 
 MIN_SLOW_TIMES = 2
@@ -63,7 +63,7 @@ class AlertStream(StreamJob):
     def _rebuild_spells_on(self, days: set[date]) -> None:
         """Rebuild, over their whole length, the spells that cover any of the days."""
         extent = days | dates_in(_per_covered_date(self._spells.read_partitions(days)))
-        is_affected = F.arrays_overlap(_covered_dates(), F.lit(sorted(days)))
+        is_affected = covers_any(sample_date("start_time"), sample_date("end_time"), days)
         rebuilt = spells(
             self._slow_times.read_partitions(extent).withColumn("slow_times", F.lit(1)),
             {"slow_times": F.sum, "min_speed_mph": F.min},
@@ -74,9 +74,6 @@ class AlertStream(StreamJob):
         )
 
 
-def _covered_dates() -> Column:
-    return F.sequence(sample_date("start_time"), sample_date("end_time"))
-
-
 def _per_covered_date(spell_rows: DataFrame) -> DataFrame:
-    return spell_rows.withColumn("sample_date", F.explode(_covered_dates()))
+    covered = F.sequence(sample_date("start_time"), sample_date("end_time"))
+    return spell_rows.withColumn("sample_date", F.explode(covered))

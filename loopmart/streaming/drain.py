@@ -1,10 +1,12 @@
 """What the streaming jobs share."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loopmart.schemas import RAW_READINGS, SAMPLE_DATE, Schema, ddl
 from loopmart.sources.folders import escape_glob
@@ -74,3 +76,10 @@ def shifted(days: Iterable[date], *offsets: int) -> set[date]:
     ordinals = {day.toordinal() + offset for day in days for offset in offsets}
     # A broken clock may report the first or the last day that a date can hold.
     return {date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal()}
+
+
+def covers_any(first: Column, last: Column, days: Iterable[date]) -> Column:
+    """Whether one of the days lies between two dates, both included."""
+    # As text the days travel in one call, and PySpark has no literal for a date before 1000.
+    as_text = F.from_json(F.lit(json.dumps(sorted(map(str, days)))), "array<string>")
+    return F.arrays_overlap(F.sequence(first, last), as_text.cast("array<date>"))

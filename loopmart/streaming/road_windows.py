@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
 from loopmart.schemas import READING_KEY, ROAD, SAMPLE_DATE
-from loopmart.streaming.drain import StreamJob, dates_in, shifted
+from loopmart.streaming.drain import StreamJob, covers_any, dates_in, shifted
 
 _STATION_HOUR = ROAD | {"station_id": "bigint", "hour": "timestamp_ntz"} | SAMPLE_DATE
 _LOWEST_SPEED = {"min_speed_mph": "decimal(6,2)"}
@@ -51,9 +51,8 @@ class RoadWindowStream(StreamJob):
         )
         # A window is stored under the date on which it starts, and may run into the next.
         windows = _windows(self._hours.read_partitions(shifted(days, -1, 0, 1)))
-        self._windows.replace_partitions(
-            windows.where(F.col("sample_date").isin(shifted(days, -1, 0)))
-        )
+        start = F.col("sample_date")
+        self._windows.replace_partitions(windows.where(covers_any(start, start + 1, days)))
 
     def read(self) -> DataFrame:
         """One row per freeway direction and window that holds a reading."""

@@ -67,6 +67,17 @@ def test_one_late_reading_joins_two_spells_that_last_for_days(spark, tmp_path):
     assert_same_rows(job.read(), [(1, at(-95), at(-94), 2, 20), (1, at(-90), at(89), 180, 5)])
 
 
+@pytest.mark.parametrize(("kind", "rows"), [(RoadWindowStream, 12), (AlertStream, 3)])
+def test_times_from_a_broken_clock_do_not_stop_a_stream(spark, tmp_path, kind, rows):
+    starts = (datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 22))
+    job = kind(spark, str(tmp_path))
+    for delivery in range(2):
+        times = [start + timedelta(hours=delivery) for start in starts]
+        readings = [{"sample_datetime": time, "avg_speed_mph": 20} for time in times]
+        job.apply(raw_readings(spark, readings), delivery)
+    assert job.read().count() == rows
+
+
 def test_the_board_keeps_its_state_over_a_restart(spark, tmp_path):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "board")
     deliveries = (
