@@ -18,7 +18,7 @@ _day_vs_night, _holiday_vs_normal = VIEWS["day_vs_night"], VIEWS["holiday_vs_nor
 
 
 def _bottlenecks(star: Star) -> DataFrame:
-    return bottlenecks(star.daily, star.stations, star.districts)
+    return bottlenecks(star.daily, star.stations, star.districts, star.attributes)
 
 
 def _links(star: Star) -> DataFrame:

@@ -69,6 +69,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     log.info("compacted the dates %s", upkeep.compact_facts(Warehouse(spark, args.warehouse)))
 
 
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply corrected readings to the facts and the rollup, and drop double-counted hours."""
+    warehouse = Warehouse(spark, args.warehouse)
+    dates = upkeep.correct_facts(warehouse, _batch_id(args), args.run_time, args.start, args.end)
+    log.info("corrected the dates %s", dates)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, audit or analysis on the warehouse, or on some of its dates and districts."""
     scope = Scope(args.start, args.end, args.districts)
@@ -128,6 +135,7 @@ _COMMANDS = {
     stream: ("landing", "warehouse", "--run-time"),
     restage: ("warehouse", "--start", "--end"),
     compact: ("warehouse",),
+    correct: ("warehouse", "--start", "--end", *_RUN),
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),
     publish: ("warehouse", "extracts", *_RESULT),

@@ -1,5 +1,7 @@
 """Paying for one shuffle that serves several steps, where the data allows it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,22 @@ MAX_ROWS_PER_VALUE = 2_000_000
 MAX_PART_OF_A_CORE = 0.25
 
 
-def cluster_unless_skewed(rows: DataFrame, key: str) -> DataFrame:
-    """Count the rows per value of ``key``, now, and partition them by it if no value is hot.
+class Spread(NamedTuple):
+    """The number of rows with the most frequent value of a key, and the number of all rows."""
+
+    largest: int
+    total: int
+
+
+def cluster_unless_skewed(rows: DataFrame, key: str, spread: Spread | None = None) -> DataFrame:
+    """Partition rows by ``key`` if no value is hot. Without a known spread they are counted, now.
 
     Every later grouping and window that includes the key then runs without a shuffle of its own.
     With a hot value the rows come back as they are. Each step then reduces them before it shuffles
     on its own, finer keys, which spreads the hot value over many tasks.
     """
-    largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if total and largest <= min(MAX_ROWS_PER_VALUE, MAX_PART_OF_A_CORE * total / cores):
-        return rows.repartition(key)
-    return rows
+    if spread is None:
+        spread = Spread(*rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first())
+    share_of_a_core = (spread.total or 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(MAX_ROWS_PER_VALUE, MAX_PART_OF_A_CORE * share_of_a_core)
+    return rows.repartition(key) if spread.total and spread.largest <= limit else rows

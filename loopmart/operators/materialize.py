@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -58,8 +59,17 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     comes back unmarked and takes an ordinary shuffle join, whose hot keys Spark splits.
     """
     stored = checkpoint(rows)
-    texts = [name for name, sql_type in stored.dtypes if sql_type == "string"]
+    return F.broadcast(stored) if measured_bytes(stored) <= limit_bytes else stored
+
+
+def measured_bytes(*tables: DataFrame) -> int:
+    """Scan some flat tables, now, for about how much memory they take together."""
+    sizes = reduce(DataFrame.union, [rows.select(row_bytes(rows).alias("size")) for rows in tables])
+    return sizes.select(F.sum("size")).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row of a flat table takes."""
+    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     text_bytes = [F.zeroifnull(F.octet_length(name)) for name in texts]
-    row_bytes = sum(text_bytes, start=F.lit(_BYTES_PER_FIELD * len(stored.columns)))
-    size = stored.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    return sum(text_bytes, start=F.lit(_BYTES_PER_FIELD * len(rows.columns)))

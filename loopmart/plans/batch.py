@@ -4,7 +4,7 @@ A step reads only the partitions of the batch's own dates, so its cost follows t
 the history. Every step can be repeated straight away without changing the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,7 +17,7 @@ from loopmart.operators.merge import upsert
 from loopmart.schemas import LINEAGE, READING_KEY
 from loopmart.warehouse import facts
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import latest_inventory
+from loopmart.warehouse.staging import latest_inventory, latest_readings
 from loopmart.warehouse.stations import (
     enrich_stations,
     merge_profiles,
@@ -26,16 +26,25 @@ from loopmart.warehouse.stations import (
 )
 from loopmart.warehouse.store import Warehouse
 
+# From this many readings on, counting them by date costs less than the shuffle that it saves.
+LARGE_BATCH_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The raw readings of one run, and the dates on which they were sampled."""
+    """The raw readings of one run, their number, and the dates on which they were sampled."""
 
     batch_id: str
     run_ts: datetime
     raw: DataFrame
+    size: int
     sample_dates: Sequence[date]
 
+    @property
+    def is_large(self) -> bool:
+        """Whether it pays to plan a single shuffle for the readings."""
+        return self.size >= LARGE_BATCH_ROWS
+
     @property
     def date_keys(self) -> set[int]:
         """The fact partitions in which the readings can fall."""
@@ -46,24 +55,34 @@ def stored_batch(warehouse: Warehouse, batch_id: str, run_ts: datetime) -> Batch
     """A batch that lies in the warehouse's raw staging."""
     table = warehouse.raw_readings
     days = [date.fromisoformat(day) for day in table.subpartitions(batch_id)]
-    return Batch(batch_id, run_ts, table.read_partitions([batch_id]), days)
+    raw = table.read_partitions([batch_id])
+    return Batch(batch_id, run_ts, raw, raw.count(), days)
 
 
 def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
     """Deduplicate the batch and upsert it into staging."""
     arrived = batch.raw.withColumn("sample_date", sample_date())
     stored = warehouse.staging.read_partitions(batch.sample_dates)
-    warehouse.staging.replace_partitions(upsert(stored, arrived, READING_KEY, LINEAGE))
+    arrange_by = "sample_date" if batch.is_large else None
+    merged = upsert(stored, arrived, READING_KEY, LINEAGE, arrange_by)
+    warehouse.staging.replace_partitions(merged, arranged=batch.is_large)
 
 
-def staged_readings(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """The rows that ``stage_readings`` stored for the batch."""
-    stored = warehouse.staging.read_partitions(batch.sample_dates)
-    return stored.where(F.col("ingest_batch_id") == batch.batch_id)
+def recover_staging(warehouse: Warehouse, batch: Batch) -> None:
+    """Put back, from raw staging, what earlier batches had staged on dates that are now missing.
+
+    Spark replaces a partition by removing it and moving the new one in. A run that died between
+    the two has lost that date, which can only be one of its own.
+    """
+    missing = warehouse.staging.missing_partitions(batch.sample_dates)
+    raw = warehouse.raw_readings.read_partitions(missing, level=1)
+    earlier = raw.where(F.col("ingest_batch_id") != batch.batch_id)
+    if not earlier.isEmpty():
+        warehouse.staging.replace_partitions(latest_readings(earlier))
 
 
-def merge_dimensions(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> None:
-    """Bring stations and freeways up to date. Their keys are stored before any fact uses them."""
+def merge_dimensions(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> facts.KeyLookup:
+    """Bring stations and freeways up to date, and return their keys as now stored."""
     known = warehouse.profiles.read()
     profiles = warehouse.profiles.write(merge_profiles(known, station_profiles(raw)))
     merged = merge_stations(warehouse.stations.read(), profiles, run_ts)
@@ -71,20 +90,40 @@ def merge_dimensions(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) ->
         inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
         merged = enrich_stations(merged, inventory)
     stations = warehouse.stations.write(merged)
-    warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, run_ts))
+    freeways = warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, run_ts))
+    return facts.KeyLookup(stations, freeways)
+
 
+def append_facts(warehouse: Warehouse, batch: Batch, keys: facts.KeyLookup) -> None:
+    """Append the facts of those rows that the batch staged and that are not loaded yet.
 
-def keyed_facts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """The facts that deduplicated readings give under the stored dimensions."""
-    keyed = facts.resolve_keys(readings, warehouse.stations.read(), warehouse.freeways.read())
-    return facts.derive_facts(keyed, warehouse.delay_model)
+    Staging has the layout of the facts. On a date without facts there is nothing to compare with,
+    so its readings pass from one table to the other without a shuffle.
+    """
 
+    def staged_on(days: Iterable[date]) -> DataFrame:
+        staged = warehouse.staging.read_partitions(days)
+        return keys.resolve(staged.where(F.col("ingest_batch_id") == batch.batch_id))
 
-def append_facts(warehouse: Warehouse, batch: Batch, candidates: DataFrame) -> None:
-    """Append those of the batch's keyed facts that are not loaded yet."""
+    new_keys = warehouse.facts.missing_partitions(batch.date_keys) if keys.is_small else set()
+    new_days = {day for day in batch.sample_dates if key_of_date(day) in new_keys}
+    others = not_yet_loaded(warehouse, batch, staged_on(set(batch.sample_dates) - new_days))
+    store_facts(warehouse, batch, staged_on(new_days).unionByName(others))
+
+
+def not_yet_loaded(warehouse: Warehouse, batch: Batch, keyed: DataFrame) -> DataFrame:
+    """Those of a batch's keyed readings that have no stored fact, arranged by date."""
     stored = warehouse.facts.read_partitions(batch.date_keys)
-    fresh = facts.unloaded_facts(candidates, stored)
-    warehouse.facts.append(facts.stamp(fresh, batch.batch_id, batch.run_ts))
+    return facts.unloaded_readings(keyed, stored).hint("rebalance", "sample_date")
+
+
+def store_facts(warehouse: Warehouse, batch: Batch, keyed: DataFrame) -> None:
+    """Append the facts of keyed readings that are arranged by date.
+
+    The measures are derived last, so that no shuffle has to carry them.
+    """
+    rows = facts.with_fact_key(facts.derive_facts(keyed, warehouse.delay_model))
+    warehouse.facts.append(facts.stamp(rows, batch.batch_id, batch.run_ts), arranged=True)
 
 
 def refresh_rollup(warehouse: Warehouse, batch: Batch) -> None:

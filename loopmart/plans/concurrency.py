@@ -7,12 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run jobs side by side and wait for all of them, even if one fails and its error is raised.
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs side by side and return their results. An error is raised once all have ended.
 
     Small writes leave most of a cluster idle, so they cost nothing next to a large one.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -89,7 +89,6 @@ def run_batch(
         log.info("batch %s has already finished", batch_id)
         return
 
-    warehouse.batches.start(batch_id)
     for step in _run_steps(warehouse, batch_id, run_ts, store_raw):
         log.info("batch %s: stored %s", batch_id, step.value)
         if step is stop_after:
@@ -101,19 +100,21 @@ def _run_steps(
     warehouse: Warehouse, batch_id: str, run_ts: datetime, store_raw: Callable[[], None]
 ) -> Iterable[Step]:
     """Run the steps one by one, naming each when it is stored."""
+    is_resumed = warehouse.batches.start(batch_id)
     store_raw()
     yield Step.RAW
     batch = steps.stored_batch(warehouse, batch_id, run_ts)
     if not batch.sample_dates and not warehouse.raw_inventory.has_partition(batch_id):
         return
-    run_together(
+    if is_resumed:
+        steps.recover_staging(warehouse, batch)
+    _, keys = run_together(
         warehouse.spark,
         lambda: steps.stage_readings(warehouse, batch),
         lambda: steps.merge_dimensions(warehouse, batch.raw, run_ts),
     )
     yield Step.STAGING_AND_DIMENSIONS
-    candidates = steps.keyed_facts(warehouse, steps.staged_readings(warehouse, batch))
-    steps.append_facts(warehouse, batch, candidates)
+    steps.append_facts(warehouse, batch, keys)
     yield Step.FACTS
     steps.refresh_rollup(warehouse, batch)
     yield Step.ROLLUP

@@ -10,7 +10,7 @@ from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import sample_date
 from loopmart.operators.materialize import checkpoint
 from loopmart.plans import batch as steps
-from loopmart.plans import publish, seed
+from loopmart.plans import publish, seed, upkeep
 from loopmart.plans.concurrency import run_together
 from loopmart.plans.rebuild import as_one_batch, rebuild, split_batches
 from loopmart.quality.load_checks import with_reading_counts
@@ -107,11 +107,27 @@ def hourly_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read().select(*schemas.VERSIONED_FACTS)
 
 
+def corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batches one by one, bring the stored facts in line with staging, and return them.
+
+    Loads only append. Afterwards every hour counts once, with the measures last reported for it.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    staged = inputs.history.staging.withColumn("sample_date", sample_date())
+    run_together(
+        spark,
+        lambda: rebuild(warehouse, split_batches(inputs["raw_readings"])),
+        lambda: warehouse.staging.append(staged),
+    )
+    upkeep.correct_facts(warehouse, BATCH_ID, RUN_TS)
+    return warehouse.facts.read().select(*schemas.VERSIONED_FACTS)
+
+
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all readings as one batch, and return the stored station-day table."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    steps.merge_dimensions(warehouse, inputs["raw_readings"], RUN_TS)
-    daily = facts.roll_up(steps.keyed_facts(warehouse, inputs.one_load.staging))
+    keys = steps.merge_dimensions(warehouse, inputs["raw_readings"], RUN_TS)
+    daily = facts.roll_up(facts.derive_facts(keys.resolve(inputs.one_load.staging)))
     warehouse.daily.replace_partitions(facts.stamp(daily, BATCH_ID, RUN_TS))
     return warehouse.daily.read().select("station_id", *schemas.FACT_PLACE, *schemas.DAILY_MEASURES)
 

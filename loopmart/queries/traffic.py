@@ -1,9 +1,14 @@
-"""Analyses of corridors, queues and speeds, computed straight from raw staging."""
+"""Analyses of corridors, queues, lanes and speeds, computed straight from the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loopmart.operators.latest import latest_per_key
 from loopmart.queries.inputs import Inputs
-from loopmart.traffic import congestion, corridors, network, speeds, volumes
+from loopmart.schemas import READING_KEY
+from loopmart.sources.lanes import lane_readings
+from loopmart.sources.layouts import HOURLY
+from loopmart.sources.lines import parse_lines, split_rejects
+from loopmart.traffic import congestion, corridors, lanes, network, speeds, volumes
 from loopmart.warehouse.staging import inventory_editions
 
 
@@ -29,6 +34,17 @@ def lane_flow_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.peak_flow_per_lane(inputs.one_load.staging, editions)
 
 
+def lane_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each station's lanes are used, from the per-lane fields of the hourly files.
+
+    The load skips these fields. They show a broken loop in one lane, which makes the station's
+    flow and delay too low without making it look dead.
+    """
+    accepted, _ = split_rejects(parse_lines(Inputs(spark, data_dir)["hour_lines"], HOURLY), HOURLY)
+    newest = latest_per_key(accepted, READING_KEY, ["upload_date", "file_name", "line_no"])
+    return lanes.lane_balance(lane_readings(newest))
+
+
 def annual_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's average daily traffic and design hour per year, for road planning."""
     return volumes.annual_daily_traffic(Inputs(spark, data_dir).one_load.staging)

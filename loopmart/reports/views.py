@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import hourly_total, mean, named, total
-from loopmart.functions.calendar import date_attributes, hour_attributes
-from loopmart.functions.labels import freeway_label, time_class
+from loopmart.functions.labels import time_class
 from loopmart.schemas import FACT_PLACE, ROAD, STATION_VERSION
+from loopmart.warehouse.attributes import BY_RULE, Attributes
 from loopmart.warehouse.star import Star
 
 MIN_BOTTLENECK_DAYS = 10
@@ -24,16 +24,18 @@ _HOUR = ("hour_label", "peak_period", "is_peak", "is_daylight_approx")
 _STATION = ("station_name", *ROAD, "station_type", "lane_count", "latitude", "longitude")
 
 
-def wait_by_freeway_hour(facts: DataFrame, districts: DataFrame) -> DataFrame:
+def wait_by_freeway_hour(
+    facts: DataFrame, districts: DataFrame, attributes: Attributes = BY_RULE
+) -> DataFrame:
     """Speed, delay and flow of every freeway direction, district, date and hour."""
     measures = _hourly_measures()
     return (
         facts.groupBy(*FACT_PLACE, "hour_sk")
         .agg(*named(measures))
         .join(districts, "district_sk")
-        .withColumns(
-            {**date_attributes(*_DAY), **hour_attributes(*_HOUR), "freeway_label": freeway_label()}
-        )
+        .transform(attributes.of_date, *_DAY)
+        .transform(attributes.of_hour, *_HOUR)
+        .transform(attributes.of_road)
         .selectExpr(
             "posted_date_sk",
             *_DAY,
@@ -49,7 +51,9 @@ def wait_by_freeway_hour(facts: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-def holiday_vs_normal(daily: DataFrame, districts: DataFrame, holidays: DataFrame) -> DataFrame:
+def holiday_vs_normal(
+    daily: DataFrame, districts: DataFrame, holidays: DataFrame, attributes: Attributes = BY_RULE
+) -> DataFrame:
     """Daily speed, delay and flow per freeway direction and district, with holidays labelled."""
     day = ("full_date", "year", "month_name", "day_name")
     measures = {
@@ -60,9 +64,10 @@ def holiday_vs_normal(daily: DataFrame, districts: DataFrame, holidays: DataFram
     }
     return (
         daily.join(districts, "district_sk")
-        .groupBy("posted_date_sk", *ROAD, *_DISTRICT_NAME)
+        .transform(attributes.of_road)
+        .groupBy("posted_date_sk", "freeway_label", *_DISTRICT_NAME)
         .agg(*named(measures))
-        .withColumns({**date_attributes(*day), "freeway_label": freeway_label()})
+        .transform(attributes.of_date, *day)
         .join(holidays, F.expr("full_date = holiday_date"), "left")
         .selectExpr(
             *day,
@@ -76,22 +81,28 @@ def holiday_vs_normal(daily: DataFrame, districts: DataFrame, holidays: DataFram
     )
 
 
-def day_vs_night(facts: DataFrame, districts: DataFrame) -> DataFrame:
+def day_vs_night(
+    facts: DataFrame, districts: DataFrame, attributes: Attributes = BY_RULE
+) -> DataFrame:
     """Daylight and night traffic per district and date, by the fixed daylight hours."""
     measures = _hourly_measures() | {"hourly_rows": F.count("*")}
     return (
-        facts.withColumns(hour_attributes("is_daylight_approx"))
+        attributes.of_hour(facts, "is_daylight_approx")
         .withColumn("time_class", time_class("is_daylight_approx"))
         .groupBy("posted_date_sk", "district_sk", "time_class")
         .agg(*named(measures))
         .join(districts, "district_sk")
-        .withColumns(date_attributes(*_DAY))
+        .transform(attributes.of_date, *_DAY)
         .select(*_DAY, "district_sk", *_DISTRICT_NAME, "time_class", *measures)
     )
 
 
 def bottlenecks(
-    daily: DataFrame, stations: DataFrame, districts: DataFrame, min_days: int = MIN_BOTTLENECK_DAYS
+    daily: DataFrame,
+    stations: DataFrame,
+    districts: DataFrame,
+    attributes: Attributes = BY_RULE,
+    min_days: int = MIN_BOTTLENECK_DAYS,
 ) -> DataFrame:
     """Yearly delay of each mainline station and district with enough days of known delay.
 
@@ -111,7 +122,7 @@ def bottlenecks(
     return (
         daily.where("total_delay_veh_hours IS NOT NULL")
         .join(districts, "district_sk")
-        .withColumns(date_attributes("year"))
+        .transform(attributes.of_date, "year")
         .groupBy(*STATION_VERSION, *_DISTRICT_NAME, "year")
         .agg(*named(measures))
         .where(F.col("days_observed") >= min_days)
@@ -125,12 +136,16 @@ def worst_first(bottleneck_rows: DataFrame) -> DataFrame:
     return bottleneck_rows.orderBy(F.desc("sum_delay_veh_hours"), "station_id", "year")
 
 
-def station_bottlenecks(daily: DataFrame, stations: DataFrame, districts: DataFrame) -> DataFrame:
+def station_bottlenecks(
+    daily: DataFrame, stations: DataFrame, districts: DataFrame, attributes: Attributes = BY_RULE
+) -> DataFrame:
     """All bottlenecks, worst first, with coordinates for a map."""
-    return worst_first(bottlenecks(daily, stations, districts).drop("version_no"))
+    return worst_first(bottlenecks(daily, stations, districts, attributes).drop("version_no"))
 
 
-def district_summary(daily: DataFrame, districts: DataFrame) -> DataFrame:
+def district_summary(
+    daily: DataFrame, districts: DataFrame, attributes: Attributes = BY_RULE
+) -> DataFrame:
     """The monthly scorecard of each district. A station counts once for each of its versions."""
     month = ("year", "month", "month_name")
     measures = {
@@ -142,7 +157,7 @@ def district_summary(daily: DataFrame, districts: DataFrame) -> DataFrame:
         "total_vmt": total("total_vmt", "decimal(28,3)"),
     }
     return (
-        daily.withColumns(date_attributes(*month))
+        attributes.of_date(daily, *month)
         .groupBy(*month, "district_sk")
         .agg(*named(measures))
         .join(districts, "district_sk")
@@ -151,13 +166,15 @@ def district_summary(daily: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 VIEWS: dict[str, Callable[[Star], DataFrame]] = {
-    "wait_by_freeway_hour": lambda star: wait_by_freeway_hour(star.facts, star.districts),
-    "holiday_vs_normal": lambda star: holiday_vs_normal(star.daily, star.districts, star.holidays),
-    "day_vs_night": lambda star: day_vs_night(star.facts, star.districts),
-    "station_bottlenecks": lambda star: station_bottlenecks(
-        star.daily, star.stations, star.districts
+    "wait_by_freeway_hour": lambda s: wait_by_freeway_hour(s.facts, s.districts, s.attributes),
+    "holiday_vs_normal": lambda s: holiday_vs_normal(
+        s.daily, s.districts, s.holidays, s.attributes
+    ),
+    "day_vs_night": lambda s: day_vs_night(s.facts, s.districts, s.attributes),
+    "station_bottlenecks": lambda s: station_bottlenecks(
+        s.daily, s.stations, s.districts, s.attributes
     ),
-    "district_summary": lambda star: district_summary(star.daily, star.districts),
+    "district_summary": lambda s: district_summary(s.daily, s.districts, s.attributes),
 }
 
 

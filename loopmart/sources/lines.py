@@ -61,6 +61,18 @@ def split_rejects(parsed: DataFrame, layout: Layout) -> tuple[DataFrame, DataFra
     return data.where("field_no IS NULL"), data.where("field_no IS NOT NULL")
 
 
+def unquoted_cells(line: Column, delimiter: str, count: int | None = None) -> Column:
+    """All fields of a line, or the first ``count``. One with broken quoting stays as it stands."""
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.substring(cell, 2, F.length(cell) - 2)
+        return F.when(fits(cell, _QUOTED), F.regexp_replace(inside, '""', '"')).otherwise(cell)
+
+    cell_pattern = F.lit(f"({_QUOTED}|[^{delimiter}]*+){delimiter}")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), cell_pattern)
+    return F.transform(cells if count is None else F.slice(cells, 1, count), unquoted)
+
+
 def _tidy_cells(line: Column, layout: Layout) -> Column:
     """The line's fields as tidy text, with '' for null."""
     delimiter, fields = layout.delimiter, layout.fields
@@ -74,22 +86,10 @@ def _tidy_cells(line: Column, layout: Layout) -> Column:
     tidy_fields = delimiter.join(field.tidy_pattern(delimiter) for field in fields)
     is_tidy = line.rlike(rf"\A{tidy_fields}(?:{delimiter}|\z)")
     return F.when(is_tidy, F.split(line, delimiter, len(fields) + 1)).otherwise(
-        F.transform(_unquoted_cells(line, delimiter, len(fields)), tidied)
+        F.transform(unquoted_cells(line, delimiter, len(fields)), tidied)
     )
 
 
-def _unquoted_cells(line: Column, delimiter: str, count: int) -> Column:
-    """The first fields of a line. One with broken quoting is taken as it stands."""
-
-    def unquoted(cell: Column) -> Column:
-        inside = F.substring(cell, 2, F.length(cell) - 2)
-        return F.when(fits(cell, _QUOTED), F.regexp_replace(inside, '""', '"')).otherwise(cell)
-
-    cell_pattern = F.lit(f"({_QUOTED}|[^{delimiter}]*+){delimiter}")
-    cells = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), cell_pattern)
-    return F.transform(F.slice(cells, 1, count), unquoted)
-
-
 def _cell(index: Column | int) -> Column:
     return F.nullif(F.get("_cells", index), F.lit(""))
 

@@ -1,6 +1,6 @@
 """Parquet tables with fixed schemas. Each table has one writer at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,7 +37,8 @@ class PartitionedTable:
     """A large table in one folder per partition, with sorted files.
 
     Filters on ``partition_by`` skip folders, and filters on the first ``sort_by`` column skip row
-    groups and pages through their statistics.
+    groups and pages through their statistics. A write shuffles its rows by partition, unless they
+    are ``arranged`` already so that each task holds only a few partitions.
     """
 
     spark: SparkSession
@@ -56,9 +57,9 @@ class PartitionedTable:
             return empty_table(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema)
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows under some values of the first partition column. No other folder is listed."""
-        pattern = self._pattern(values)
+    def read_partitions(self, values: Iterable[object], level: int = 0) -> DataFrame:
+        """The rows under some values of one partition column. No other files are listed."""
+        pattern = self._pattern(values, level)
         if not folders.any_match(self.spark, pattern):
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
@@ -73,17 +74,23 @@ class PartitionedTable:
         found = folders.matches(self.spark, f"{self._pattern([value])}/{self.partition_by[1]}=*")
         return [path.rpartition("=")[2] for path in found]
 
-    def append(self, rows: DataFrame) -> None:
+    def missing_partitions[T](self, values: Collection[T]) -> set[T]:
+        """Those of some values of the first partition column under which nothing is stored."""
+        found = folders.matches(self.spark, self._pattern(values))
+        stored = {path.rpartition("=")[2] for path in found}
+        return {value for value in values if str(value) not in stored}
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add rows in new files. Existing files are not touched."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, arranged).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others.
 
         ``rows`` may read this table: partitions are swapped only after every task has succeeded.
         """
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer = self._writer(rows, arranged).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def compact(self, max_small_files: int = 4) -> list:
         """Rewrite, sorted and in few files, the partitions that appends have left in many.
@@ -103,18 +110,18 @@ class PartitionedTable:
             self.replace_partitions(self.read_partitions(values))
         return values
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
-            rows.selectExpr(*self.schema)
-            .hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.partitionBy(*self.partition_by)
-        )
+    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+        rows = rows.selectExpr(*self.schema)
+        if not arranged:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        in_order = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return in_order.write.partitionBy(*self.partition_by)
 
-    def _pattern(self, values: Iterable[object]) -> str:
+    def _pattern(self, values: Iterable[object], level: int = 0) -> str:
+        above = "".join(f"{name}=*/" for name in self.partition_by[:level])
         choices = ",".join(folders.escape_glob(str(value)) for value in values)
-        return f"{folders.escape_glob(self.path)}/{self.partition_by[0]}={{{choices}}}"
+        return f"{folders.escape_glob(self.path)}/{above}{self.partition_by[level]}={{{choices}}}"
 
 
 @dataclass(frozen=True)
@@ -131,9 +138,14 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
+        rows = self.read_if_written()
+        return empty_table(self.spark, self.schema) if rows is None else rows
+
+    def read_if_written(self) -> DataFrame | None:
+        """The current rows, or ``None`` if nothing was written yet."""
         markers = folders.matches(self.spark, f"{folders.escape_glob(self.path)}/v*/_SUCCESS")
         if not markers:
-            return empty_table(self.spark, self.schema)
+            return None
         return read_parquet(self.spark, markers[-1].removesuffix("/_SUCCESS"), self.schema)
 
     def write(self, rows: DataFrame) -> DataFrame:

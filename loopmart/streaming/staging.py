@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
+from loopmart.operators.packing import reduce_by_date
 from loopmart.schemas import (
     BATCH,
     LINEAGE,
@@ -29,15 +30,17 @@ class StagingStream(StreamJob):
         """Upsert one delivery. Rows carry its number, so a repeat does not count them again."""
         arrived = raw.withColumns({"sample_date": sample_date(), "copies": F.lit(1)})
         stored = self._readings.read_partitions(dates_in(arrived))
-        newest = F.max(F.struct(*LINEAGE, *BATCH, *READING_VALUES))
+        newest = F.max(F.struct(*LINEAGE, *BATCH, *READING_VALUES)).alias("newest")
         is_repeat = F.max("last_delivery") >= delivery
-        copies = F.when(is_repeat, F.max("copies")).otherwise(F.sum("copies"))
-        self._readings.replace_partitions(
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(*READING_KEY, "sample_date")
-            .agg(newest.alias("newest"), copies.alias("copies"))
-            .select("*", "newest.*", F.lit(delivery).cast("bigint").alias("last_delivery"))
+        copies = F.when(is_repeat, F.max("copies")).otherwise(F.sum("copies")).alias("copies")
+        merged = reduce_by_date(
+            stored.unionByName(arrived, allowMissingColumns=True),
+            list(READING_KEY),
+            "sample_date",
+            lambda rows, keys: rows.groupBy(*keys, "sample_date").agg(newest, copies),
         )
+        number = F.lit(delivery).cast("bigint").alias("last_delivery")
+        self._readings.replace_partitions(merged.select("*", "newest.*", number), arranged=True)
 
     def read(self) -> DataFrame:
         """One row per station and time, with the number of ``copies`` received."""

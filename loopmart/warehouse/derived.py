@@ -14,8 +14,8 @@ from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.schemas import LINEAGE, READING_KEY, ROAD, STAGED_READINGS, STATION_TRACKED
+from loopmart.warehouse.census import Census, take_census
 from loopmart.warehouse.facts import derive_facts, roll_up
-from loopmart.warehouse.freeways import roads_of_newest_readings
 from loopmart.warehouse.staging import latest_readings, latest_readings_per_batch
 from loopmart.warehouse.stations import as_station_rows, station_profiles, tracked_attributes
 
@@ -39,15 +39,17 @@ class SingleLoad:
         first = station_profiles(self.raw).selectExpr("*", "1 AS version_no", "true AS is_current")
         return as_station_rows(first)
 
-    @cached_property
+    @property
     def roads(self) -> DataFrame:
         """The freeway directions that the load knows, ready to be joined to readings."""
-        return broadcast_if_small(roads_of_newest_readings(self.raw))
+        return self._census.roads
 
     @cached_property
     def facts(self) -> DataFrame:
         """The readings on known roads, with their measures."""
-        on_known_road = self.staging.join(self.roads, list(ROAD))
+        spread = self._census.stations if self.cluster_by == "station_id" else None
+        readings = latest_readings(cluster_unless_skewed(self.raw, self.cluster_by, spread))
+        on_known_road = readings.join(self.roads, list(ROAD))
         return derive_facts(on_known_road.withColumn("version_no", F.lit(1)))
 
     @cached_property
@@ -55,6 +57,10 @@ class SingleLoad:
         """The daily rollup of the facts."""
         return roll_up(self.facts)
 
+    @cached_property
+    def _census(self) -> Census:
+        return take_census(self.raw)
+
 
 @dataclass(frozen=True)
 class BatchHistory:

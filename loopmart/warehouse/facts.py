@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import hourly_total, mean, named
 from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import epoch_micros, sample_date, wall_clock
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
+from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES, measured_bytes
 from loopmart.schemas import DAILY_MEASURES, FACT_PLACE, ROAD, STATION_VERSION, SURROGATE_KEYS
 
 
@@ -29,23 +30,44 @@ def derive_facts(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> Dat
     )
 
 
-def resolve_keys(readings: DataFrame, stations: DataFrame, freeways: DataFrame) -> DataFrame:
-    """Attach each reading to its station's current version and to its own freeway direction.
+class KeyLookup:
+    """The surrogate keys of stations and roads in one state of their stored dimensions.
 
-    A reading whose road is null or not in the dimension is dropped. Pass stored dimensions: Spark
-    then knows their size and broadcasts them for as long as they are small.
+    They are measured at once. If ``is_small``, they are broadcast and readings stay in their tasks.
     """
-    current = stations.where("is_current").selectExpr(
-        "station_nk AS station_id", "station_sk", "version_no"
-    )
-    roads = freeways.selectExpr("freeway_number AS freeway", "direction_of_travel", "freeway_sk")
-    return readings.join(roads, list(ROAD)).join(current, "station_id")
 
+    def __init__(self, stations: DataFrame, freeways: DataFrame):
+        self._stations = stations.where("is_current").selectExpr(
+            "station_nk AS station_id", "station_sk", "version_no"
+        )
+        self._roads = freeways.selectExpr(
+            "freeway_number AS freeway", "direction_of_travel", "freeway_sk"
+        )
+        self.is_small = measured_bytes(self._stations, self._roads) <= BROADCAST_LIMIT_BYTES
+
+    def resolve(self, readings: DataFrame) -> DataFrame:
+        """Attach each reading to its station's current version and to its own freeway direction.
+
+        A reading whose road is null or not in the dimension is dropped.
+        """
+        roads, stations = self._roads, self._stations
+        if self.is_small:
+            roads, stations = F.broadcast(roads), F.broadcast(stations)
+        return readings.join(roads, list(ROAD)).join(stations, "station_id")
+
+
+def unloaded_readings(keyed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keyed readings whose station version has no stored fact at their time yet."""
+    return keyed.join(stored, ["sample_datetime", "station_sk"], "left_anti")
+
+
+def with_fact_key(facts: DataFrame) -> DataFrame:
+    """Add version and time side by side in one number: unique without a counter, and repeatable.
 
-def unloaded_facts(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates whose station version has no fact at their time yet, with their fact key."""
-    fresh = candidates.join(stored, ["sample_datetime", "station_sk"], "left_anti")
-    return fresh.withColumn("traffic_hour_sk", _fact_key())
+    Eighteen digits hold the microseconds of more than thirty thousand years.
+    """
+    key = F.col("station_sk").cast("decimal(19,0)") * 10**18 + epoch_micros()
+    return facts.withColumn("traffic_hour_sk", key)
 
 
 def roll_up(facts: DataFrame) -> DataFrame:
@@ -78,11 +100,3 @@ def facts_on_touched_dates(facts: DataFrame, batch_id: str) -> DataFrame:
 def stamp(rows: DataFrame, batch_id: str, run_ts: datetime) -> DataFrame:
     """Record on fact or rollup rows which run wrote them."""
     return rows.withColumns({"ingest_batch_id": F.lit(batch_id), "loaded_at": wall_clock(run_ts)})
-
-
-def _fact_key() -> Column:
-    """Version and time side by side in one number: unique without a counter, and repeatable.
-
-    Eighteen digits hold the microseconds of more than thirty thousand years.
-    """
-    return F.col("station_sk").cast("decimal(19,0)") * 10**18 + epoch_micros()

@@ -1,11 +1,13 @@
 """Reducing raw rows to one reading per station and time, and one inventory row per station."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.operators.latest import latest_per_key
+from loopmart.operators.packing import reduce_by_date
 from loopmart.schemas import INVENTORY_KEY, INVENTORY_VALUES, LINEAGE, READING_KEY
 
 # Decides between inventory rows of one station and edition when line numbers are not known.
@@ -17,6 +19,12 @@ def latest_readings(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, READING_KEY, LINEAGE).drop(*LINEAGE)
 
 
+def latest_readings_by_date(raw: DataFrame) -> DataFrame:
+    """``latest_readings``, arranged for a write by their ``sample_date``."""
+    latest = partial(latest_per_key, order=LINEAGE)
+    return reduce_by_date(raw, list(READING_KEY), "sample_date", latest).drop(*LINEAGE)
+
+
 def latest_readings_per_batch(raw: DataFrame) -> DataFrame:
     """What each batch puts into staging: its own latest copy of each station and time."""
     return latest_per_key(raw, [*READING_KEY, "ingest_batch_id"], LINEAGE).drop(*LINEAGE)

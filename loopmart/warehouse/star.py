@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.schemas import LINEAGE
-from loopmart.warehouse.facts import derive_facts, resolve_keys
+from loopmart.warehouse.attributes import Attributes
+from loopmart.warehouse.facts import KeyLookup, derive_facts
 from loopmart.warehouse.staging import inventory_editions, latest_inventory
 from loopmart.warehouse.store import Warehouse
 
@@ -61,7 +62,7 @@ class Star:
 
         Unlike the stored facts, these follow corrections and hold no hour twice.
         """
-        keyed = resolve_keys(self.readings, self.stations, self.warehouse.freeways.read())
+        keyed = KeyLookup(self.stations, self.warehouse.freeways.read()).resolve(self.readings)
         return derive_facts(keyed, self.warehouse.delay_model)
 
     @cached_property
@@ -99,6 +100,12 @@ class Star:
         """The holiday dimension."""
         return self.warehouse.holidays.read()
 
+    @cached_property
+    def attributes(self) -> Attributes:
+        """The calendar, the hours and the freeway labels, as far as they are stored."""
+        tables = (self.warehouse.dates, self.warehouse.hours, self.warehouse.freeways)
+        return Attributes(*[table.read_if_written() for table in tables])
+
 
 def _between(rows: DataFrame, column: str, first: object, last: object) -> DataFrame:
     if first is not None:

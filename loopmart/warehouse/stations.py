@@ -4,7 +4,6 @@ Freeway, direction, district and type come from the readings, and a change in th
 version. The other attributes come from the inventory and are overwritten in place.
 """
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.clock import wall_clock
 from loopmart.functions.labels import default_station_name
 from loopmart.operators.latest import latest_per_key
-from loopmart.operators.merge import assign_keys
+from loopmart.operators.merge import assign_keys, update
 from loopmart.operators.ranking import with_position
 from loopmart.schemas import (
     INVENTORY_VALUES,
@@ -64,7 +63,7 @@ def close_versions(stations: DataFrame, profiles: DataFrame, run_ts: datetime) -
     )
     is_outdated = F.col("is_current") & (F.col("_seen") != tracked_attributes())
     closing = {"effective_to": wall_clock(run_ts), "is_current": F.lit(False)}
-    closed = _update(stations.join(seen, "station_nk", "left"), is_outdated, closing)
+    closed = update(stations.join(seen, "station_nk", "left"), is_outdated, closing)
     return closed.select(*NUMBERED_STATIONS)
 
 
@@ -108,7 +107,7 @@ def enrich_stations(stations: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     updates = {name: F.col(f"_listed.{name}") for name in FROM_INVENTORY}
     updates["station_name"] = F.coalesce("_listed.station_name", "station_name")
-    enriched = _update(
+    enriched = update(
         stations.join(listed, "station_nk", "left"),
         F.col("is_current") & F.isnotnull("_listed"),
         updates,
@@ -121,10 +120,3 @@ def number_versions(stations: DataFrame) -> DataFrame:
     numbered = with_position(stations, ["station_nk"], ["station_sk"], "version_no")
     narrowed = numbered.withColumn("version_no", F.col("version_no").cast("int"))
     return narrowed.select(*NUMBERED_STATIONS)
-
-
-def _update(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
-    """All rows, of which those that meet the condition take the new values."""
-    return rows.withColumns(
-        {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
-    )

@@ -20,12 +20,14 @@ class BatchLog:
     spark: SparkSession
     path: str
 
-    def start(self, batch_id: str) -> None:
-        """Note that a batch starts or resumes. None may overtake one that has not finished."""
-        others = [other for other in self.unfinished() if other != batch_id]
+    def start(self, batch_id: str) -> bool:
+        """Note that a batch starts, and say if it resumes. None may overtake an unfinished one."""
+        unfinished = self.unfinished()
+        others = [other for other in unfinished if other != batch_id]
         if others:
             raise RuntimeError(f"batch {others[0]} has not finished: run it again first")
         folders.touch(self.spark, f"{self.path}/started/{batch_id}")
+        return batch_id in unfinished
 
     def finish(self, batch_id: str) -> None:
         """Note that every step of a batch is stored."""

@@ -9,8 +9,9 @@ from loopmart.plans import seed
 from loopmart.queries import maintenance
 from loopmart.reports.views import bottlenecks
 from loopmart.warehouse import seeds
+from loopmart.warehouse.census import take_census
 from loopmart.warehouse.derived import SingleLoad
-from loopmart.warehouse.freeways import merge_freeways, roads_of_newest_readings
+from loopmart.warehouse.freeways import merge_freeways
 from loopmart.warehouse.stations import enrich_stations, merge_stations
 from tests.builders import raw_readings, table
 from tests.compare import assert_same_rows, connect, rows_of
@@ -91,7 +92,7 @@ def test_only_the_winning_copy_of_a_newest_reading_makes_its_road_known(
         {"freeway": other_stations_road, "station_id": 2},
         {"freeway": 8, "station_id": 3},
     ]
-    roads = roads_of_newest_readings(raw_readings(spark, readings))
+    roads = take_census(raw_readings(spark, readings)).roads
     assert_same_rows(roads, [(freeway, "N") for freeway in expected])
 
 

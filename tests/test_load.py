@@ -4,8 +4,10 @@ import re
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loopmart import schemas
 from loopmart.functions.measures import DelayModel
@@ -13,7 +15,7 @@ from loopmart.plans import publish
 from loopmart.plans.load import Step, run_backfill, run_load
 from loopmart.plans.rebuild import rebuild, split_batches
 from loopmart.plans.seed import seed_all
-from loopmart.plans.upkeep import compact_facts, restage
+from loopmart.plans.upkeep import compact_facts, correct_facts, restage
 from loopmart.quality.integrity import broken_rules
 from loopmart.reports.views import VIEWS
 from loopmart.warehouse.derived import BatchHistory
@@ -57,6 +59,10 @@ def sizes(warehouse):
     return tuple(getattr(warehouse, name).read().count() for name in TABLES)
 
 
+def lost_day(folder, _):
+    return ["sample_date=2024-01-01"] if folder.endswith("/staging") else []
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     """A warehouse after the three batches, with its table sizes and files after each."""
@@ -148,13 +154,83 @@ def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark,
 def test_a_scope_is_pushed_into_the_scan(loaded):
     scoped = Star(loaded[1], Scope(date(2024, 1, 2), date(2024, 1, 31), [11]))
     report = VIEWS["day_vs_night"](scoped)
-    [scan] = re.findall(r"FileScan .*hour_sk.*", final_plan(report))
+    [scan] = re.findall(r"FileScan .*delay_veh_hours.*", final_plan(report))
     assert "posted_date_sk" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "EqualTo(district_sk,11)" in scan
     assert rows_of(report.select("full_date", "hourly_rows")) == [(date(2024, 1, 2), 2)]
     assert (scoped.raw.count(), scoped.readings.count(), scoped.daily.count()) == (2, 1, 2)
 
 
+def test_a_filter_on_a_published_view_skips_the_other_dates(spark, loaded, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(loaded[1].root, tmp_path / "copy")))
+    for file in Path(copy.facts.path).glob("posted_date_sk=20240101/*.parquet"):
+        file.write_text("damaged on purpose, so that reading it fails")
+    publish.publish_views(Star(copy))
+    report = spark.sql("SELECT hourly_rows FROM day_vs_night WHERE full_date = DATE '2024-01-02'")
+    assert rows_of(report) == [(2,)]
+
+
+def test_dimensions_edited_by_hand_show_in_the_views(spark, loaded, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(loaded[1].root, tmp_path / "copy")))
+    copy.freeways.write(copy.freeways.read().replace("SR-5 N", "I-5 N"))
+    copy.dates.write(copy.dates.read().replace({"Mon": "Monday", "Jan": "January"}))
+    copy.hours.write(copy.hours.read().withColumn("is_daylight_approx", F.col("hour_sk") > 7))
+
+    def shown(view, *columns):
+        return VIEWS[view](Star(copy)).where("year = 2024").select(*columns).distinct()
+
+    for view in ("wait_by_freeway_hour", "holiday_vs_normal"):
+        labels = shown(view, "freeway_label", "day_name")
+        assert_same_rows(labels, [("I-5 N", "Monday"), ("I-5 N", "Tue")])
+    assert_same_rows(
+        shown("day_vs_night", "day_name", "time_class", "hourly_rows"),
+        [("Monday", "NIGHT", 2), ("Monday", "DAYLIGHT", 2), ("Tue", "NIGHT", 2)],
+    )
+    assert_same_rows(shown("district_summary", "month_name"), [("January",)])
+
+
+def test_correcting_rewrites_only_the_dates_that_change(spark, loaded, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(loaded[1].root, tmp_path / "copy")))
+    before, now = parquet_files(copy.facts.path), datetime(2024, 2, 9)
+    assert correct_facts(copy, "fix", now, start=date(2024, 1, 2)) == [20240102]
+    assert correct_facts(copy, "fix", now) == [20240101]
+    assert correct_facts(copy, "fix", now) == []
+
+    kept = before & parquet_files(copy.facts.path)
+    assert {str(path.parent) for path in kept} == {"posted_date_sk=19000101"}
+    mornings = copy.facts.read().where("station_id = 101 AND hour_sk = 7")
+    assert_same_rows(
+        mornings.select("posted_date_sk", "version_no", "delay_veh_hours", "ingest_batch_id"),
+        [(19000101, 1, 5, "b1"), (20240101, 1, 5, "b2"), (20240102, 2, 80, "b3")],
+    )
+    broken = broken_rules(Star(copy)).where("violations > 0")
+    assert rows_of(broken) == [("facts", "known district", 1)]
+
+
+def test_a_resumed_run_puts_back_a_day_that_its_crash_took_out_of_staging(
+    spark, landing, warehouse, tmp_path
+):
+    land(landing, FILE, FIRST_DAY)
+    run(landing, warehouse, 1)
+    land(landing, FILE, CORRECTION_AND_LATE_HOUR)
+    run(landing, warehouse, 2, stop_after=Step.RAW)
+    crashed = Warehouse(spark, shutil.copytree(warehouse.root, f"{tmp_path}/copy", ignore=lost_day))
+    for each in (warehouse, crashed):
+        run(landing, each, 2)
+    assert_same_rows(crashed.staging.read(), warehouse.staging.read())
+
+
+def test_dimensions_too_large_to_broadcast_give_the_same_facts(
+    landing, warehouse, loaded, monkeypatch, configure
+):
+    monkeypatch.setattr("loopmart.warehouse.facts.BROADCAST_LIMIT_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    land(landing, FILE, FIRST_DAY)
+    run(landing, warehouse, 1)
+    assert_same_rows(warehouse.facts.read(), loaded[1].facts.read().where("ingest_batch_id = 'b1'"))
+    assert len(parquet_files(warehouse.facts.path)) == 3
+
+
 def test_damage_to_a_warehouse_breaks_the_matching_rules(spark, loaded, tmp_path):
     def broken(warehouse):
         return rows_of(broken_rules(Star(warehouse)).where("violations > 0"))
@@ -178,9 +254,6 @@ def test_damage_to_a_warehouse_breaks_the_matching_rules(spark, loaded, tmp_path
 
 
 def test_a_lost_day_of_staging_is_noticed_and_rebuilt_from_raw(spark, loaded, tmp_path):
-    def lost_day(folder, _):
-        return ["sample_date=2024-01-01"] if folder.endswith("/staging") else []
-
     copy = Warehouse(spark, shutil.copytree(loaded[1].root, f"{tmp_path}/copy", ignore=lost_day))
     assert ("staging", "holds every raw reading", 6) in rows_of(broken_rules(Star(copy)))
     restage(copy, date(2024, 1, 1), date(2024, 1, 1))
@@ -196,6 +269,8 @@ def test_a_stopped_run_resumes_with_the_keys_it_gave_out(spark, landing, warehou
         run(landing, warehouse, 2)
     with pytest.raises(RuntimeError, match="b1 has not finished"):
         compact_facts(warehouse)
+    with pytest.raises(RuntimeError, match="b1 has not finished"):
+        correct_facts(warehouse, "fix", datetime(2024, 2, 9))
 
     land(landing, "hourly/arrived_meanwhile.txt", NEW_LANE_TYPE)
     run(landing, Warehouse(spark, warehouse.root), 1)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
 from unittest.mock import Mock
@@ -14,6 +15,7 @@ from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.components import with_component
 from loopmart.operators.materialize import broadcast_if_small, shared_folder
 from loopmart.operators.merge import assign_keys, upsert
+from loopmart.operators.packing import reduce_by_date
 from loopmart.operators.proximity import with_proximity_group
 from loopmart.operators.ranking import with_quantile, with_running_totals
 from loopmart.operators.sequences import join_as_of, merge_chains, with_previous
@@ -153,6 +155,38 @@ def test_rows_are_clustered_by_a_key_only_if_no_value_is_hot(spark, hot_rows, sh
     assert final_plan(counts).count("Exchange") == shuffles
 
 
+def counts_by_date(rows):
+    """Half of the keys fall on one date, and the others on twenty dates."""
+    day = F.expr("date_from_unix_date(INT(IF(key % 2 = 0, 0, key % 40)))")
+    return reduce_by_date(
+        rows.withColumn("day", day),
+        ["key"],
+        "day",
+        lambda dated, keys: dated.groupBy(*keys, "day").count(),
+    )
+
+
+@pytest.mark.parametrize(("hot_rows", "shuffles"), [(0, 1), (100_000, 2)])
+def test_a_reduction_by_date_takes_a_second_shuffle_only_for_a_hot_key(spark, hot_rows, shuffles):
+    rows = spark.range(-hot_rows, 200_000).selectExpr("greatest(id, 0) DIV 4 AS key")
+    counts = counts_by_date(rows)
+    assert len(re.findall(r"\bExchange", final_plan(counts))) == shuffles
+    assert_same_rows(counts.select("key", "count"), rows.groupBy("key").count())
+
+
+def test_a_reduction_by_date_splits_a_hot_date_and_keeps_small_ones_whole(spark, monkeypatch):
+    monkeypatch.setattr("loopmart.operators.packing.MAX_ROWS_PER_TASK", 20_000)
+    counts = counts_by_date(spark.range(200_000).selectExpr("id AS key"))
+    pieces = counts.groupBy(F.spark_partition_id().alias("task"), "day").count()
+    sizes = [size for _, size in rows_of(pieces.groupBy("task").sum("count"))]
+    assert len(sizes) == 10 and max(sizes) < 21_000
+    assert pieces.count() < 21 + len(sizes)
+
+
+def test_a_reduction_by_date_of_no_rows_is_empty(spark):
+    assert counts_by_date(spark.range(0).selectExpr("id AS key")).isEmpty()
+
+
 def test_an_upsert_takes_the_last_source_row_whole_and_keeps_other_keys(spark):
     target = integers(spark, "key value", [(1, 10), (2, 20)])
     source = integers(spark, "key value turn", [(2, 21, 1), (2, None, 2), (3, 30, None)])
