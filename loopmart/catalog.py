@@ -64,6 +64,7 @@ _AUDITS: dict[str, Report] = {
     "closed_version_impact": lambda s: fact_audits.closed_version_impact(
         s.daily, s.stations, s.districts
     ),
+    "imputed_delay": lambda s: fact_audits.imputed_delay(s.facts),
     "station_version_audit": lambda s: station_records.version_audit(s.stations),
     "station_periods": lambda s: station_records.reported_periods(s.readings),
     "metadata_history": lambda s: station_records.inventory_history(s.editions),
@@ -84,7 +85,9 @@ _TRAFFIC_ANALYSES: dict[str, Report] = {
     "annual_daily_traffic": lambda s: volumes.annual_daily_traffic(s.readings),
     "corridor_travel_time": _travel_times,
     "travel_time_reliability": lambda s: corridors.reliability(_travel_times(s), s.holidays),
-    "carpool_lane_advantage": lambda s: corridors.carpool_advantage(s.readings),
+    "carpool_lane_advantage": lambda s: corridors.carpool_advantage(
+        s.readings, s.warehouse.delay_model
+    ),
     "congestion_episodes": lambda s: congestion.episodes(s.restated_facts),
     "active_bottlenecks": lambda s: congestion.active_bottlenecks(s.restated_facts, _links(s)),
     "queue_delay_attribution": lambda s: congestion.queue_attribution(s.restated_facts, _links(s)),

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.catalog import REPORTS
+from loopmart.models import congestion_risk, speed_forecast
 from loopmart.plans import upkeep
 from loopmart.plans.load import run_backfill, run_load
 from loopmart.plans.publish import control_totals, publish_tables, publish_views, refresh_extracts
@@ -96,6 +97,26 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return control_totals(spark, refresh_extracts(spark, args.extracts))
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn the speed forecast and the congestion risk from the days before the run."""
+    readings, cutoff = Star(Warehouse(spark, args.warehouse)).readings, args.run_time.date()
+    speed_forecast.train(speed_forecast.mainline_speeds(readings), cutoff, f"{args.models}/speed")
+    congestion_risk.train(congestion_risk.outcomes(readings), cutoff, f"{args.models}/risk")
+
+
+def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast each mainline station's speed in the hour after its newest reading."""
+    # Readings dated after the run come from a faulty clock.
+    scope = Scope(args.start, args.run_time.date(), args.districts)
+    speeds = speed_forecast.mainline_speeds(Star(Warehouse(spark, args.warehouse), scope).readings)
+    return speed_forecast.next_hour(speeds, f"{args.models}/speed")
+
+
+def outlook(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give each mainline station's chance of congestion in every hour of a coming day."""
+    return congestion_risk.outlook(spark, f"{args.models}/risk", args.day)
+
+
 def jobs(spark: SparkSession, args: Namespace) -> None:
     """Say what each ready-made job does."""
     for name, job in QUERIES.items():
@@ -111,6 +132,8 @@ _ARGUMENTS = {
     "landing": {"help": "folder that holds hourly/ and meta/"},
     "warehouse": {"help": "root folder of the warehouse"},
     "extracts": {"help": "folder for the extracts"},
+    "models": {"help": "folder of the trained models; a new one for each training"},
+    "day": {"type": date.fromisoformat, "help": "a date, as 2024-04-12"},
     "data_dir": {"help": "folder of Parquet input tables"},
     "years": {"nargs": "+", "help": "2018, 2020-2023 or all"},
     "statement": {"help": "a SELECT statement"},
@@ -139,6 +162,9 @@ _COMMANDS = {
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),
     publish: ("warehouse", "extracts", *_RESULT),
+    train: ("warehouse", "models", "--run-time"),
+    forecast: ("warehouse", "models", "--start", "--districts", "--run-time", *_RESULT),
+    outlook: ("models", "day", *_RESULT),
     jobs: (),
     query: ("data_dir", "job", *_RESULT),
 }

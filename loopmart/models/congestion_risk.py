@@ -1,14 +1,17 @@
 """The chance that a mainline station is congested at some future hour."""
 
-from datetime import date
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopmart.functions.clock import wall_clock
 from loopmart.functions.measures import is_congested, is_mainline_with_speed
 from loopmart.models.weekly_pattern import WeeklyPattern
 from loopmart.schemas import READING_KEY
 
+_RISK_WITHOUT_HISTORY = 0.0
+
 
 def outcomes(readings: DataFrame) -> DataFrame:
     """Whether each mainline reading with a speed was congested."""
@@ -19,9 +22,18 @@ def outcomes(readings: DataFrame) -> DataFrame:
 
 def train(outcome_rows: DataFrame, cutoff: date, path: str) -> WeeklyPattern:
     """Learn how often each station was congested at each hour before ``cutoff``, and store it."""
-    return WeeklyPattern.fit(outcome_rows, F.col("is_congested"), cutoff, path, default=0.0)
+    outcome = F.col("is_congested")
+    return WeeklyPattern.fit(outcome_rows, outcome, cutoff, path, _RISK_WITHOUT_HISTORY)
 
 
 def with_risk(station_times: DataFrame, model: WeeklyPattern) -> DataFrame:
     """Add ``risk`` to any stations and times. It needs no measurement, so it works days ahead."""
     return model.with_usual(station_times, "risk")
+
+
+def outlook(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """The risk in each hour of a day, for every station that the stored model has learned."""
+    model = WeeklyPattern.load(spark, path, _RISK_WITHOUT_HISTORY)
+    hours = F.array(*[wall_clock(datetime.combine(day, time(hour))) for hour in range(24)])
+    stations = model.cells.select("station_id").distinct()
+    return with_risk(stations.withColumn("sample_datetime", F.explode(hours)), model)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.measures import STANDARD_DELAY, is_mainline_with_speed
 from loopmart.models.weekly_pattern import WeeklyPattern, before
+from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import cached, checkpoint
 from loopmart.schemas import READING_KEY
 
@@ -46,26 +47,37 @@ def train(speeds: DataFrame, cutoff: date, path: str) -> None:
 
 def forecast(speeds: DataFrame, start: date, path: str) -> DataFrame:
     """Apply the stored model to each speed from ``start`` on that follows one an hour earlier."""
-    pattern = WeeklyPattern.load(speeds.sparkSession, f"{path}/usual", _DEFAULT_SPEED)
+    targets = _successive_hours(speeds).where(~before(start))
+    return _predict(targets.select(*READING_KEY, "actual_speed_mph", "previous_speed_mph"), path)
+
+
+def next_hour(speeds: DataFrame, path: str) -> DataFrame:
+    """Apply the stored model to the hour after each station's newest speed."""
+    newest = latest_per_key(speeds, ["station_id"], ["sample_datetime"])
+    return _predict(_an_hour_later(newest), path)
+
+
+def _predict(targets: DataFrame, path: str) -> DataFrame:
+    pattern = WeeklyPattern.load(targets.sparkSession, f"{path}/usual", _DEFAULT_SPEED)
     regression = LinearRegressionModel.load(f"{path}/regression")
-    targets = _with_features(_successive_hours(speeds).where(~before(start)), pattern)
     predicted = F.col("previous_speed_mph") + F.col("prediction")
-    return regression.transform(_assembled(targets)).select(
-        *READING_KEY,
-        "actual_speed_mph",
-        "previous_speed_mph",
+    return regression.transform(_assembled(_with_features(targets, pattern))).select(
+        *targets.columns,
         F.greatest(predicted, F.lit(SLOWEST_FORECAST_MPH)).alias("predicted_speed_mph"),
     )
 
 
 def _successive_hours(speeds: DataFrame) -> DataFrame:
-    an_hour_later = speeds.selectExpr(
+    actual = speeds.withColumnRenamed("avg_speed_mph", "actual_speed_mph")
+    return actual.join(_an_hour_later(speeds), list(READING_KEY))
+
+
+def _an_hour_later(speeds: DataFrame) -> DataFrame:
+    return speeds.selectExpr(
         "station_id",
         "sample_datetime + INTERVAL 1 HOUR AS sample_datetime",
         "avg_speed_mph AS previous_speed_mph",
     )
-    actual = speeds.withColumnRenamed("avg_speed_mph", "actual_speed_mph")
-    return actual.join(an_hour_later, list(READING_KEY))
 
 
 def _with_features(pairs: DataFrame, pattern: WeeklyPattern) -> DataFrame:

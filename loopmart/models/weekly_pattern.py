@@ -48,7 +48,10 @@ class WeeklyPattern:
     @classmethod
     def load(cls, spark: SparkSession, path: str, default: float) -> Self:
         """Read a stored pattern."""
-        return cls(SnapshotTable(spark, path, _CELLS).read(), default)
+        cells = SnapshotTable(spark, path, _CELLS).read_if_written()
+        if cells is None:
+            raise FileNotFoundError(f"no model has been trained into {path}")
+        return cls(cells, default)
 
     def with_usual(
         self, rows: DataFrame, name: str, at: Column | str = "sample_datetime"

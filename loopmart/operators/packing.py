@@ -7,9 +7,9 @@ date or station is spread over many, and all rows of a key still meet.
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from itertools import accumulate, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.fixed_point import quotient
@@ -33,37 +33,45 @@ _PLACES = {"_day": "int", "_start": "bigint", "_length": "bigint", "_per_task":
 def reduce_by_date(rows: DataFrame, keys: Sequence[str], day: str, reduce: Reduction) -> DataFrame:
     """Give the result of ``reduce(rows, keys)`` with each task holding only a few dates.
 
-    The date ``day`` must follow from the keys, and the reduction must keep it. If one key has very
-    many rows, they are reduced before they are shuffled, and arranged by a second shuffle.
+    The date ``day`` must follow from the keys, never be null, and be kept by the reduction. If one
+    key has very many rows, they are reduced before they are shuffled, and arranged afterwards.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    dated = rows.withColumn("_day", F.unix_date(day))
     days = sorted(
-        dated.groupBy("_day", F.pmod(key_hash, _BUCKETS))
-        .count()
-        .groupBy("_day")
-        .agg(F.sum("count").alias("length"), F.max("count").alias("fullest"))
+        rows.groupBy(F.unix_date(day).alias("day"), F.pmod(key_hash, _BUCKETS))
+        .agg(F.count("*").alias("size"))
+        .groupBy("day")
+        .agg(
+            F.expr("sum(size) AS length"),
+            F.expr(f"max(size) - sum(size) / {_BUCKETS} AS overload"),
+            F.expr("percentile_approx(size, 0.5) * count(*) AS length_without_hot_keys"),
+        )
         .collect()
     )
-    *starts, total = accumulate((each.length for each in days), initial=0)
-    per_task = _rows_per_task(total, spark.sparkContext.defaultParallelism)
-    overload = max((each.fullest - each.length / _BUCKETS for each in days), default=0)
-    if not total or overload > MAX_OVERLOAD * per_task:
-        return reduce(rows, keys).hint("rebalance", day)
-
-    places = [(each[0], start, each.length, per_task) for each, start in zip(days, starts)]
-    place = F.col("_start") + F.pmod(key_hash, "_length")
-    packed = (
-        # There is one place per date, and all of them have just been gathered.
-        dated.join(F.broadcast(literal_table(spark, places, _PLACES)), "_day")
-        .withColumn("_task", quotient(place, F.col("_per_task")).cast("int"))
-        .drop(*_PLACES)
-        .repartitionById(math.ceil(total / per_task), "_task")
-    )
-    return reduce(packed, [*keys, "_task"]).drop("_task")
+
+    def packed(unpacked: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        *starts, total = accumulate(lengths, initial=0)
+        per_task = _rows_per_task(spark, total)
+        places = zip([each.day for each in days], starts, lengths, repeat(per_task))
+        place = F.col("_start") + F.pmod(key_hash, "_length")
+        return (
+            unpacked.withColumn("_day", F.unix_date(day))
+            # There is one place per date, and all of them have just been gathered.
+            .join(F.broadcast(literal_table(spark, places, _PLACES)), "_day")
+            .withColumn("_task", quotient(place, F.col("_per_task")).cast("int"))
+            .drop(*_PLACES)
+            .repartitionById(max(1, math.ceil(total / per_task)), "_task")
+        )
+
+    lengths = [each.length for each in days]
+    tolerated = MAX_OVERLOAD * _rows_per_task(spark, sum(lengths))
+    if all(each.overload <= tolerated for each in days):
+        return reduce(packed(rows, lengths), [*keys, "_task"]).drop("_task")
+    return packed(reduce(rows, keys), [each.length_without_hot_keys for each in days]).drop("_task")
 
 
-def _rows_per_task(total: int, cores: int) -> int:
+def _rows_per_task(spark: SparkSession, total: int) -> int:
     """A task length that gives every core the same number of tasks."""
+    cores = spark.sparkContext.defaultParallelism
     waves = max(1, math.ceil(total / (cores * MAX_ROWS_PER_TASK)))
     return max(MIN_ROWS_PER_TASK, math.ceil(total / (cores * waves)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date, wall_clock
-from loopmart.plans.concurrency import run_together
+from loopmart.operators.concurrency import run_together
 from loopmart.schemas import FILE_LISTING
 from loopmart.sources.layouts import HOURLY, LAYOUTS, Layout
 from loopmart.sources.lines import split_rejects

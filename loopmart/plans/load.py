@@ -8,8 +8,8 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
+from loopmart.operators.concurrency import run_together
 from loopmart.plans import batch as steps
-from loopmart.plans.concurrency import run_together
 from loopmart.plans.ingest import ingest_files
 from loopmart.sources.landing import (
     LOAD_MEMORY,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import mean, ratio
+from loopmart.functions.aggregates import ratio
 from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import (
     MICROS_PER_HOUR,
@@ -32,28 +32,31 @@ def detector_health(readings: DataFrame) -> DataFrame:
     is_negative = F.least(flow, occupancy, speed) < 0
     is_implausible = is_negative | (occupancy > 1) | (speed > MAX_PLAUSIBLE_MPH)
     station_day = ["station_id", "sample_date"]
-    # Sorting puts equal values side by side, so one look back tells whether there are enough.
-    values = F.when((flow > 0) & occupancy.isNotNull(), F.struct(flow, occupancy))
-    by_values = Window.partitionBy(*station_day).orderBy(flow, occupancy)
-    is_stuck = values == F.lag(values, STUCK_READINGS - 1).over(by_values)
-    is_well_observed = F.sum("pct_observed") >= MIN_PCT_OBSERVED * F.count("pct_observed")
+    equal_readings = (
+        readings.withColumn("sample_date", sample_date())
+        .groupBy(*station_day, flow, occupancy)
+        .agg(
+            F.count("*").alias("times"),
+            F.bool_or(is_implausible).alias("is_implausible"),
+            hours_of_day().alias("hours"),
+            F.sum("pct_observed").alias("pct_sum"),
+            F.count("pct_observed").alias("pct_count"),
+        )
+    )
+    is_stuck = (flow > 0) & occupancy.isNotNull() & (F.col("times") >= STUCK_READINGS)
+    is_well_observed = F.sum("pct_sum") >= MIN_PCT_OBSERVED * F.sum("pct_count")
     status = (
         F.when(F.count_if(flow > 0) == 0, "DEAD")
-        .when(F.bool_or(is_implausible), "IMPLAUSIBLE")
-        .when(F.bool_or("is_stuck"), "STUCK")
+        .when(F.bool_or("is_implausible"), "IMPLAUSIBLE")
+        .when(F.bool_or(is_stuck), "STUCK")
         .when(~is_well_observed.eqNullSafe(True), "LOW_OBSERVED")
-        .when(F.bit_count(hours_of_day()) < 24, "INCOMPLETE")
+        .when(F.bit_count(F.bit_or("hours")) < 24, "INCOMPLETE")
         .otherwise("GOOD")
     )
-    return (
-        readings.withColumn("sample_date", sample_date())
-        .withColumn("is_stuck", is_stuck)
-        .groupBy(*station_day)
-        .agg(
-            F.count("*").alias("readings"),
-            mean("pct_observed").alias("avg_pct_observed"),
-            status.alias("status"),
-        )
+    return equal_readings.groupBy(*station_day).agg(
+        F.sum("times").alias("readings"),
+        ratio(F.sum("pct_sum"), F.sum("pct_count")).alias("avg_pct_observed"),
+        status.alias("status"),
     )
 
 

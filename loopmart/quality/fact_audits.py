@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import total
+from loopmart.functions.aggregates import hourly_total, ratio, total
 from loopmart.functions.calendar import date_attributes
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.latest import latest_per_key
@@ -69,3 +69,25 @@ def closed_version_impact(daily: DataFrame, stations: DataFrame, districts: Data
             total(closed_delay, "decimal(26,3)").alias("closed_delay_veh_hours"),
         )
     )
+
+
+def imputed_delay(facts: DataFrame) -> DataFrame:
+    """Per district and year, how much of the delay rests on values that no detector observed.
+
+    A fact's delay counts as imputed in the proportion that ``pct_observed`` falls short of 100.
+    Without that figure the fact counts as wholly unobserved.
+    """
+    observed = F.least(F.greatest("pct_observed", F.lit(0)), F.lit(100))
+    imputed = F.sum(F.col("delay_veh_hours") * (100 - observed))
+    return (
+        facts.where("delay_veh_hours IS NOT NULL")
+        .withColumns(date_attributes("year"))
+        .groupBy("district_sk", "year")
+        .agg(
+            F.count("*").alias("hourly_rows"),
+            F.count_if(observed == 0).alias("unobserved_rows"),
+            hourly_total("delay_veh_hours", "decimal(24,3)").alias("total_delay_veh_hours"),
+            ratio(imputed, F.lit(100)).alias("imputed_delay_veh_hours"),
+        )
+        .withColumn("imputed_share", ratio("imputed_delay_veh_hours", "total_delay_veh_hours"))
+    )

@@ -73,6 +73,15 @@ def closed_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_audits.closed_version_impact(history.daily, history.stations, inputs["districts"])
 
 
+def imputed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each district's yearly delay that rests on imputed readings.
+
+    The reports count a reading in full however little of its hour was observed, so a change in
+    delay between two years may only be a change in the health of the detectors.
+    """
+    return fact_audits.imputed_delay(Inputs(spark, data_dir).one_load.facts)
+
+
 def station_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every station of the dimension has one current row and seamless versions."""
     return station_records.version_audit(Inputs(spark, data_dir)["station_dim"])

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart import schemas
+from loopmart.operators.concurrency import run_together
 from loopmart.operators.materialize import checkpoint, scratch_folder
-from loopmart.plans.concurrency import run_together
 from loopmart.plans.ingest import ingest_files, quarantine_lines, record_loaded
 from loopmart.plans.load import Step, run_backfill, run_load
 from loopmart.plans.seed import seed_dates, seed_districts

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from loopmart import schemas
 from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import sample_date
+from loopmart.operators.concurrency import run_together
 from loopmart.operators.materialize import checkpoint
 from loopmart.plans import batch as steps
 from loopmart.plans import publish, seed, upkeep
-from loopmart.plans.concurrency import run_together
 from loopmart.plans.rebuild import as_one_batch, rebuild, split_batches
 from loopmart.quality.load_checks import with_reading_counts
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse, store

@@ -1,4 +1,4 @@
-"""The whole warehouse load as a stream of landed hourly files."""
+"""The whole warehouse load as a stream of landed files."""
 
 from datetime import date, datetime
 
@@ -8,43 +8,54 @@ from loopmart.plans.ingest import store_lines
 from loopmart.plans.load import run_batch
 from loopmart.sources import folders
 from loopmart.sources.file_names import upload_date
-from loopmart.sources.layouts import HOURLY
+from loopmart.sources.layouts import HOURLY, INVENTORY, Layout
 from loopmart.sources.text_files import parse_files, scan_arrivals
 from loopmart.streaming.drain import drain
 from loopmart.warehouse.store import Warehouse
 
+_BATCH_PREFIXES = {HOURLY: "", INVENTORY: "inventory_"}
+
 
 def run_stream(landing: str, warehouse: Warehouse, progress_folder: str, run_ts: datetime) -> None:
-    """Load the hourly files that arrived since the last call, one batch per upload day.
+    """Load the files that arrived since the last call, one batch per kind and upload day.
 
     Spark's file source knows a file by its path. Put each day's files in an upload folder, such as
     ``hourly/2024-04-02/``, so that a name which comes again is a new arrival.
     """
+    # No batch may overtake one that a crash left unfinished.
+    unfinished = warehouse.batches.unfinished()
+    resumes_inventory = any(name.startswith(_BATCH_PREFIXES[INVENTORY]) for name in unfinished)
+    for layout in (INVENTORY, HOURLY) if resumes_inventory else (HOURLY, INVENTORY):
+        if folders.exists(warehouse.spark, f"{landing}/{layout.kind}"):
+            _drain_files(landing, layout, warehouse, f"{progress_folder}/{layout.kind}", run_ts)
+
 
+def _drain_files(
+    landing: str, layout: Layout, warehouse: Warehouse, progress_folder: str, run_ts: datetime
+) -> None:
     def load(scanned: DataFrame, delivery: int) -> None:
-        lines = parse_files(scanned, landing, HOURLY, spread=True)
+        lines = parse_files(scanned, landing, layout, spread=True)
         days = [day for (day,) in lines.select(upload_date()).distinct().collect()]
         for day in sorted(days, key=lambda day: day or date.min):
-            batch_id = _batch_id(warehouse.spark, progress_folder, day, delivery)
-            load_day(lines.where(upload_date().eqNullSafe(day)), batch_id)
+            name = _batch_name(warehouse.spark, progress_folder, day, delivery)
+            load_day(lines.where(upload_date().eqNullSafe(day)), _BATCH_PREFIXES[layout] + name)
 
     def load_day(lines: DataFrame, batch_id: str) -> None:
         run_batch(
             warehouse,
             batch_id,
             run_ts,
-            store_raw=lambda: store_lines(warehouse, lines, HOURLY, batch_id, run_ts),
+            store_raw=lambda: store_lines(warehouse, lines, layout, batch_id, run_ts),
         )
 
-    if folders.exists(warehouse.spark, f"{landing}/{HOURLY.kind}"):
-        drain(scan_arrivals(warehouse.spark, landing, HOURLY), progress_folder, load)
+    drain(scan_arrivals(warehouse.spark, landing, layout), progress_folder, load)
 
 
-def _batch_id(spark: SparkSession, progress_folder: str, day: date | None, delivery: int) -> str:
+def _batch_name(spark: SparkSession, progress_folder: str, day: date | None, delivery: int) -> str:
     """The upload day as yyyyMMdd, the same each time that a delivery is repeated.
 
-    The first delivery with files of a day claims that id. Stragglers of the day get an id of their
-    own, since under a finished id they would be skipped.
+    The first delivery with files of a day claims that name. Stragglers of the day get one of their
+    own, since in a finished batch they would be skipped.
     """
     name = f"{day:%Y%m%d}" if day else "undated"
     claim = f"{progress_folder}/upload_days/{name}"

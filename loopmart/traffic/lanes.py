@@ -18,6 +18,7 @@ def lane_balance(lanes: DataFrame) -> DataFrame:
     timed_flow = F.when(speed > 0, flow)
     # The window holds one row per lane.
     station = Window.partitionBy("station_id")
+    hour_share = ratio("hours", F.sum("hours").over(station))
     return (
         lanes.where(flow >= 0)
         .groupBy("station_id", "lane_no")
@@ -28,5 +29,5 @@ def lane_balance(lanes: DataFrame) -> DataFrame:
             ratio(F.sum(timed_flow * speed), F.sum(timed_flow)).alias("avg_speed_mph"),
         )
         .withColumn("flow_share", ratio("flow_veh", F.sum("flow_veh").over(station)))
-        .withColumn("load_ratio", F.col("flow_share") * ratio(F.sum("hours").over(station), "hours"))
+        .withColumn("load_ratio", ratio("flow_share", hour_share))
     )

@@ -1,7 +1,11 @@
+from datetime import datetime, timedelta
+
 import pytest
 
 from loopmart.cli import main
-from tests.builders import land
+from loopmart.functions.clock import sample_date
+from tests.builders import land, raw_readings
+from tests.compare import rows_of
 
 
 def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
@@ -29,6 +33,29 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
     assert [row[:3] for row in spark.read.parquet(result).collect()] == [(2024, 1, 30)]
 
 
+def test_trained_models_look_past_the_newest_reading(spark, warehouse, tmp_path):
+    def result(*argv):
+        main([*argv, "--output", str(tmp_path / argv[0])])
+        return rows_of(spark.read.parquet(str(tmp_path / argv[0])))
+
+    times = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(14 * 24 + 7)]
+    readings = [
+        {"sample_datetime": time, "avg_speed_mph": 20 if time.hour == 7 else 60}
+        for time in [*times, datetime(2036, 1, 1)]
+    ]
+    warehouse.staging.append(raw_readings(spark, readings).withColumn("sample_date", sample_date()))
+    models, now = str(tmp_path / "models"), ("--run-time", "2024-01-15T06:30")
+    with pytest.raises(FileNotFoundError, match="no model"):
+        result("outlook", models, "2024-03-10")
+    main(["train", warehouse.root, models, *now])
+
+    [(_, time, previous, predicted)] = result("forecast", warehouse.root, models, *now)
+    assert (time, previous) == (datetime(2024, 1, 15, 7), 60)
+    assert predicted == pytest.approx(20, abs=0.1)
+    risks = {time.hour: risk for _, time, risk in result("outlook", models, "2024-03-10")}
+    assert risks == {hour: float(hour == 7) for hour in range(24)}
+
+
 def test_a_ready_made_job_is_described_and_runs_by_name(spark, sample_tables, capsys):
     main(["jobs"])
     assert "stage_inventory\n    Count and size" in capsys.readouterr().out

@@ -23,11 +23,11 @@ def results_as_large_batches(spark, data_dir, run_selected):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("loopmart.plans.batch.LARGE_BATCH_ROWS", 0)
         patch.setattr("loopmart.operators.packing.MIN_ROWS_PER_TASK", 500)
-        return run_selected(test_plan_for_large_batches, lambda name: QUERIES[name](spark, data_dir))
+        return run_selected(test_large_batch_plan, lambda name: QUERIES[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", ["staging_merge", "hourly_facts", "hourly_facts_incremental"])
-def test_plan_for_large_batches(results_as_large_batches, data_dir, name):
+def test_large_batch_plan(results_as_large_batches, data_dir, name):
     assert_matches_sql(results_as_large_batches[name].result(), connect(data_dir), sql_for(name))
 
 

@@ -1,6 +1,7 @@
 """Streams take late rows, restarts and repeated deliveries without losing or doubling anything."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -127,3 +128,22 @@ def test_the_file_stream_survives_a_crash_and_takes_stragglers(
     files = parquet_files(warehouse.root)
     drain()
     assert parquet_files(warehouse.root) == files
+
+
+def test_the_file_stream_names_stations_and_resumes_a_crashed_inventory_first(
+    landing, warehouse, tmp_path, monkeypatch
+):
+    def drain():
+        run_stream(landing, warehouse, str(tmp_path / "progress"), MIDNIGHT)
+
+    inventory = "header\n1" + "\t" * 12 + "4\tMain St"
+    land(landing, "meta/2024-04-02/d11_text_meta_2024_01_06.txt", inventory)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("loopmart.plans.batch.merge_dimensions", Mock(side_effect=OSError("lost")))
+        drain()
+    land(landing, "hourly/2024-04-02/a.txt", "03/10/2024 01:00:00,1,11,5,N,ML,1,1,1,100,.1,26")
+    drain()
+
+    stations = warehouse.stations.read().select("station_nk", "lane_count", "station_name")
+    assert rows_of(stations) == [(1, 4, "Main St")]
+    assert (warehouse.raw_inventory.read().count(), warehouse.facts.read().count()) == (1, 1)
