@@ -55,7 +55,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Drain the hourly files that have arrived since this command last ran."""
+    """Drain the files that have arrived since this command last ran."""
     warehouse = Warehouse(spark, args.warehouse)
     run_stream(args.landing, warehouse, f"{warehouse.root}/stream_progress", args.run_time)
 

@@ -1,7 +1,7 @@
 """Date keys and the attributes of dates and hours.
 
-Every attribute follows from its key. Reports therefore compute the attributes after aggregating
-instead of joining for them, and the stored dimensions are seeded from the same rules.
+Every attribute follows from its key. These rules seed the stored dimensions, and let an analysis
+compute the attributes instead of joining for them.
 """
 
 from datetime import date

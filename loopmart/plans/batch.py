@@ -26,8 +26,8 @@ from loopmart.warehouse.stations import (
 )
 from loopmart.warehouse.store import Warehouse
 
-# From this many readings on, counting them by date costs less than the shuffle that it saves.
-LARGE_BATCH_ROWS = 1_000_000
+# From about this many readings on, counting them by date costs less than the shuffle that it saves.
+LARGE_BATCH_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
