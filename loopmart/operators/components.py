@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from loopmart.operators.materialize import checkpoint
 
 EDGES_PER_TASK = 1_000_000
 
+# Contraction shrinks the graph, so each level is spread over this many times fewer cores.
+_NARROWING = 16
+
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,35 +28,53 @@ def with_component(
 ) -> DataFrame:
     """Add ``component``, a label shared by exactly the rows whose ``node`` ids are connected.
 
-    ``edges`` has the integer columns ``src`` and ``dst``; their direction does not matter.
+    ``edges`` has the integer columns ``src`` and ``dst``; their direction does not matter. The
+    label is the id of one node of the component.
     """
-    labels = _label_nodes(edges, edges_per_task, seed=0)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    labels = _label_nodes(edges, edges_per_task, cores, seed=0)
     return nodes.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
 
 
-def _label_nodes(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the lowest one that these edges connect it with."""
+    # Hook the higher end of every edge to the lower, flatten the trees, and repeat.
+    parent = np.arange(size)
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent
+
+
+def _label_nodes(edges: DataFrame, edges_per_task: int, cores: int, seed: int) -> DataFrame:
     """A (node, component) row for every node that has an edge to another.
 
     The edges are cut into ranges of similar size, which splits a hub as well. Each task collapses
     what is connected within its range to one node, chosen at random. A node seen by several tasks
-    links their choices, and these links form a much smaller graph that is solved the same way.
+    links their choices, and these links form a much smaller graph that is solved the same way,
+    until no link between pieces is left.
     """
     edges = checkpoint(
         edges.where("src <> dst").selectExpr("BIGINT(src) AS src", "BIGINT(dst) AS dst")
     )
     size = edges.count()
-    collapse = partial(_collapse, seed=seed)
-    if size <= edges_per_task:
-        return edges.coalesce(1).mapInArrow(collapse, "node bigint, component bigint")
+    if size == 0:
+        return edges.toDF("node", "component").limit(0)
 
-    both_ways = edges.unionByName(edges.selectExpr("dst AS src", "src AS dst"))
-    pieces = both_ways.repartitionByRange(math.ceil(2 * size / edges_per_task), "src", "dst")
-    choices = checkpoint(pieces.mapInArrow(collapse, "node bigint, component bigint"))
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    tasks = max(cores, math.ceil(2 * size / edges_per_task))
+    choices = checkpoint(
+        both_ways.repartitionByRange(tasks, "src", "dst").mapInArrow(
+            partial(_collapse, seed=seed), "node bigint, component bigint"
+        )
+    )
     parents = choices.groupBy("node").agg(F.min("component").alias("parent"))
     links = choices.join(parents, "node").selectExpr("component AS src", "parent AS dst").distinct()
-    parent_labels = _label_nodes(links, edges_per_task, seed + 1)
+    parent_labels = _label_nodes(links, edges_per_task, cores // _NARROWING, seed + 1)
     return checkpoint(
         parents.join(parent_labels.withColumnRenamed("node", "parent"), "parent", "left").select(
             "node", F.coalesce("component", "parent").alias("component")
@@ -68,15 +90,9 @@ def _collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
     edges = pa.Table.from_batches(batches)
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     nodes, index = np.unique(ends, return_inverse=True)
-    priority = np.random.default_rng(seed).permutation(len(nodes))
-    nodes = nodes[np.argsort(priority)]
-    left, right = priority[index].reshape(2, -1)
-
-    # Hook the higher end of every edge to the lower, flatten the trees, and repeat.
-    parent = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        left, right = parent[left], parent[right]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    # All tasks draw the same lots, so that those which see the same nodes agree at once.
+    order = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+    nodes = nodes[order]
+    left, right = np.argsort(order)[index].reshape(2, -1)
+    labels = nodes[lowest_connected(left, right, len(nodes))]
+    yield pa.record_batch({"node": nodes, "component": labels})

@@ -1,6 +1,9 @@
 """The few file system calls that Spark's readers do not offer, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +39,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path starts with ``prefix``, and remove it after the block."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, such as ``file:/data/landing``."""
     file_system, location = _resolve(spark, path)
