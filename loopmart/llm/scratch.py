@@ -15,7 +15,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and release the shuffle files that led to them."""
     with _releasing_shuffles(rows.sparkSession):
-        return checkpoint(rows)
+        # Spark reads the setting when a DataFrame is made, not when it runs.
+        return checkpoint(rows.select("*"))
 
 
 @contextmanager

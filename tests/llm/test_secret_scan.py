@@ -87,8 +87,8 @@ def test_the_tagger_finds_held_out_secrets_that_the_patterns_miss(spark, tagger)
 
 def test_every_pattern_match_stays_in_odd_rows(spark, tagger):
     random = Random(2)
-    bits = ["Token", "API_KEY", "to\u212aen", "ſecret", "=", ":", " ", '"', "é😀", "AKIA", "A1B2C3D4"]
-    bits += ["token=", "0123456789ab", "abc", "\n"]
+    bits = ["Token", "API_KEY", "to\u212aen", "ſecret", "=", ":", " ", '"', "é😀", "AKIA"]
+    bits += ["A1B2C3D4", "token=", "0123456789ab", "abc", "\n"]
     rows = [(n, "".join(random.choices(bits, k=random.randrange(40)))) for n in range(1500)]
     rows += odd_documents()
     found = results(scan_secrets(documents(spark, rows), tagger), "doc_id", "secrets")
