@@ -53,10 +53,12 @@ _AUDITS: dict[str, Report] = {
     "load_check_by_year": lambda s: load_checks.rows_by_year(
         raw_rows=s.raw, staged_rows=s.readings, hourly_rows=s.facts, daily_rows=s.daily
     ),
+    "table_counts": load_checks.fact_and_rollup_totals,
+    "district_summary_preview": lambda s: load_checks.preview(VIEWS["district_summary"](s)),
     "station_totals": load_checks.station_totals,
     "rejected_lines": lambda s: s.warehouse.quarantine.read(),
     "batch_change_report": lambda s: batches.batch_changes(s.raw),
-    "daily_restatement_feed": lambda s: batches.restatements(s.raw),
+    "daily_restatement_feed": lambda s: batches.restatements(s.raw, s.warehouse.delay_model),
     "unapplied_corrections": lambda s: fact_audits.unapplied_corrections(
         s.facts, s.readings, s.warehouse.delay_model
     ),

@@ -5,20 +5,23 @@ import logging
 import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.catalog import REPORTS
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel
 from loopmart.models import congestion_risk, speed_forecast
+from loopmart.plans import rebuild as rebuilding
 from loopmart.plans import upkeep
 from loopmart.plans.load import run_backfill, run_load
 from loopmart.plans.publish import control_totals, publish_tables, publish_views, refresh_extracts
-from loopmart.plans.seed import seed_all
+from loopmart.plans.seed import read_holidays, seed_all
 from loopmart.quality.load_checks import backfill_report
 from loopmart.queries.catalog import QUERIES
 from loopmart.session import build_session
-from loopmart.sources.landing import file_inventory, list_files, missing_exports
+from loopmart.sources.landing import file_inventory, list_files, missing_exports, report_skipped
 from loopmart.streaming.file_load import run_stream
 from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
@@ -27,8 +30,9 @@ log = logging.getLogger(__name__)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
-    """Store the calendar, hours, districts and holidays."""
-    seed_all(Warehouse(spark, args.warehouse))
+    """Store the calendar, by default from 2015 to 2030, and the hours, districts and holidays."""
+    holidays = read_holidays(spark, args.holidays) if args.holidays else None
+    seed_all(Warehouse(spark, args.warehouse), args.start, args.end, holidays)
 
 
 def files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -41,9 +45,16 @@ def missing(spark: SparkSession, args: Namespace) -> DataFrame:
     return missing_exports(list_files(spark, args.landing)).orderBy("district", "year", "month")
 
 
+def skipped(spark: SparkSession, args: Namespace) -> None:
+    """List the landed paths that no load reads, because their names start with _ or a dot."""
+    print(*report_skipped(spark, args.landing), sep="\n")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load new and replaced files, or resume a batch that did not finish."""
-    run_load(args.landing, Warehouse(spark, args.warehouse), _batch_id(args), args.run_time)
+    warehouse = Warehouse(spark, args.warehouse)
+    memory = None if args.reload_after_days is None else timedelta(args.reload_after_days)
+    run_load(args.landing, warehouse, _batch_id(args), args.run_time, memory=memory)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,6 +76,23 @@ def restage(spark: SparkSession, args: Namespace) -> None:
     upkeep.restage(Warehouse(spark, args.warehouse), args.start, args.end)
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Recompute dimensions, facts and rollup from the raw readings, into a new warehouse."""
+    raw = Warehouse(spark, args.warehouse).raw_readings.read()
+    target = Warehouse(spark, args.target, DelayModel(args.free_flow_mph, args.default_length_mi))
+    rebuilding.rebuild(target, rebuilding.split_batches(raw))
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Put back the dates that a crash took out while it replaced them. Every write does so too."""
+    Warehouse(spark, args.warehouse).recover()
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of old dimension states, which may be deleted."""
+    print(*upkeep.superseded_snapshots(Warehouse(spark, args.warehouse)), sep="\n")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small fact files that late batches have left."""
     log.info("compacted the dates %s", upkeep.compact_facts(Warehouse(spark, args.warehouse)))
@@ -131,6 +159,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _ARGUMENTS = {
     "landing": {"help": "folder that holds hourly/ and meta/"},
     "warehouse": {"help": "root folder of the warehouse"},
+    "target": {"help": "root folder of the new warehouse"},
     "extracts": {"help": "folder for the extracts"},
     "models": {"help": "folder of the trained models; a new one for each training"},
     "day": {"type": date.fromisoformat, "help": "a date, as 2024-04-12"},
@@ -144,19 +173,27 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "help": "first date"},
     "--end": {"type": date.fromisoformat, "help": "last date"},
     "--districts": {"type": int, "nargs": "+", "help": "district numbers"},
+    "--holidays": {"help": "CSV file with the columns of the holiday dimension and a header"},
+    "--reload-after-days": {"type": int, "help": "load unchanged files again; default: never"},
+    "--free-flow-mph": {"type": Decimal, "default": STANDARD_DELAY.free_flow_mph},
+    "--default-length-mi": {"type": Decimal, "default": STANDARD_DELAY.default_length_mi},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 40, "help": "rows to print without --output"},
 }
 _RUN = ("--batch-id", "--run-time")
 _RESULT = ("--output", "--show")
 _COMMANDS = {
-    seed: ("warehouse",),
+    seed: ("warehouse", "--start", "--end", "--holidays"),
     files: ("landing", *_RESULT),
     missing: ("landing", *_RESULT),
-    load: ("landing", "warehouse", *_RUN),
+    skipped: ("landing",),
+    load: ("landing", "warehouse", *_RUN, "--reload-after-days"),
     backfill: ("landing", "warehouse", "years", *_RUN, *_RESULT),
     stream: ("landing", "warehouse", "--run-time"),
     restage: ("warehouse", "--start", "--end"),
+    rebuild: ("warehouse", "target", "--free-flow-mph", "--default-length-mi"),
+    recover: ("warehouse",),
+    superseded: ("warehouse",),
     compact: ("warehouse",),
     correct: ("warehouse", "--start", "--end", *_RUN),
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),

@@ -23,10 +23,14 @@ def in_calendar(time: str) -> Column:
     return F.expr(f"CAST({time} AS DATE) BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}'")
 
 
+def day_number(time: str) -> Column:
+    """The date as the number yyyyMMdd."""
+    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
+
+
 def date_key(time: str) -> Column:
-    """The date as the number yyyyMMdd, or the unknown date outside the calendar."""
-    key = F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
-    return F.when(in_calendar(time), key).otherwise(UNKNOWN_DATE_KEY)
+    """The key that the standard calendar has for a date: its number, or the unknown date."""
+    return F.when(in_calendar(time), day_number(time)).otherwise(UNKNOWN_DATE_KEY)
 
 
 def key_of_date(day: date) -> int:

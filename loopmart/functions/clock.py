@@ -5,7 +5,9 @@ Detectors report local time, including the 02:00 that summer time skips. Spark's
 move such a reading, so the library uses these functions instead.
 """
 
-from datetime import datetime
+import json
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,13 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """A literal array of dates."""
+    # As text the days travel in one call, and PySpark has no literal for a date before 1000.
+    as_text = F.from_json(F.lit(json.dumps(sorted(map(str, days)))), "array<string>")
+    return as_text.cast("array<date>")
+
+
 def utc_wall_clock(instant: str) -> Column:
     """What a clock in UTC shows at an instant, such as a file's modification time."""
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A value is hot if it has more rows than this, or more than this part of one core's share of all.
@@ -17,6 +17,12 @@ class Spread(NamedTuple):
     total: int
 
 
+def measure_spread(rows: DataFrame, key: str, weight: Column) -> Spread:
+    """Count, now, rows that each stand for ``weight`` rows."""
+    per_value = rows.groupBy(key).agg(F.sum(weight).alias("rows"))
+    return Spread(*per_value.agg(F.max("rows"), F.sum("rows")).first())
+
+
 def cluster_unless_skewed(rows: DataFrame, key: str, spread: Spread | None = None) -> DataFrame:
     """Partition rows by ``key`` if no value is hot. Without a known spread they are counted, now.
 
@@ -25,7 +31,7 @@ def cluster_unless_skewed(rows: DataFrame, key: str, spread: Spread | None = Non
     on its own, finer keys, which spreads the hot value over many tasks.
     """
     if spread is None:
-        spread = Spread(*rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first())
+        spread = measure_spread(rows, key, F.lit(1))
     share_of_a_core = (spread.total or 0) / rows.sparkSession.sparkContext.defaultParallelism
     limit = min(MAX_ROWS_PER_VALUE, MAX_PART_OF_A_CORE * share_of_a_core)
     return rows.repartition(key) if spread.total and spread.largest <= limit else rows

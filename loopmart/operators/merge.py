@@ -1,34 +1,25 @@
 """Merges as pure functions from the old rows and the new input to the new rows."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopmart.operators.latest import latest_per_key
-from loopmart.operators.packing import reduce_by_date
 
 KEY_LANES = 256
 
 
 def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Iterable[str],
-    tie_break: Iterable[str] = (),
-    arrange_by: str | None = None,
+    target: DataFrame, source: DataFrame, keys: Iterable[str], tie_break: Iterable[str] = ()
 ) -> DataFrame:
     """Matched rows take all source values, nulls included. Others are added; none is deleted.
 
     Of several source rows with one key, the greatest in the ``tie_break`` columns wins. Removing
-    those repeats and merging take one shuffle together. With a date column to ``arrange_by``, that
-    shuffle also prepares the result for a write by date.
+    those repeats and merging take one shuffle together.
     """
     both = source.withColumn("_is_new", F.lit(True)).unionByName(target, allowMissingColumns=True)
-    keys, latest = list(keys), partial(latest_per_key, order=["_is_new", *tie_break])
-    merged = reduce_by_date(both, keys, arrange_by, latest) if arrange_by else latest(both, keys)
-    return merged.select(*target.columns)
+    return latest_per_key(both, keys, ["_is_new", *tie_break]).select(*target.columns)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Iterable[str]) -> DataFrame:

@@ -7,9 +7,11 @@ date or station is spread over many, and all rows of a key still meet.
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import accumulate, repeat
+from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.fixed_point import quotient
@@ -30,30 +32,54 @@ _BUCKETS = 64
 _PLACES = {"_day": "int", "_start": "bigint", "_length": "bigint", "_per_task": "bigint"}
 
 
-def reduce_by_date(rows: DataFrame, keys: Sequence[str], day: str, reduce: Reduction) -> DataFrame:
-    """Give the result of ``reduce(rows, keys)`` with each task holding only a few dates.
+class DateSize(NamedTuple):
+    """The rows of a date, and by how many a hot key among them would overload its task."""
 
-    The date ``day`` must follow from the keys, never be null, and be kept by the reduction. If one
-    key has very many rows, they are reduced before they are shuffled, and arranged afterwards.
-    """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    days = sorted(
-        rows.groupBy(F.unix_date(day).alias("day"), F.pmod(key_hash, _BUCKETS))
-        .agg(F.count("*").alias("size"))
-        .groupBy("day")
+    day: date
+    length: int
+    overload: float
+
+
+def date_sizes(
+    rows: DataFrame, keys: Sequence[str], day: str, weight: Column, *within: str
+) -> DataFrame:
+    """The fields of a ``DateSize`` for each date, of rows that each stand for ``weight`` rows."""
+    return (
+        rows.groupBy(*within, day, F.pmod(F.xxhash64(*keys), _BUCKETS))
+        .agg(F.sum(weight).alias("size"))
+        .groupBy(*within, day)
         .agg(
-            F.expr("sum(size) AS length"),
-            F.expr(f"max(size) - sum(size) / {_BUCKETS} AS overload"),
-            F.expr("percentile_approx(size, 0.5) * count(*) AS length_without_hot_keys"),
+            F.expr("sum(size) AS length"), F.expr(f"max(size) - sum(size) / {_BUCKETS} AS overload")
         )
-        .collect()
     )
 
-    def packed(unpacked: DataFrame, lengths: Sequence[int]) -> DataFrame:
-        *starts, total = accumulate(lengths, initial=0)
-        per_task = _rows_per_task(spark, total)
-        places = zip([each.day for each in days], starts, lengths, repeat(per_task))
-        place = F.col("_start") + F.pmod(key_hash, "_length")
+
+def reduce_by_date(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    reduce: Reduction,
+    sizes: Sequence[DateSize] | None = None,
+) -> DataFrame:
+    """Give the result of ``reduce(rows, keys)`` with each task holding only a few dates.
+
+    The date ``day`` must follow from the keys, never be null, and be kept by the reduction. Without
+    the ``sizes`` of all dates, the rows are counted, now. If one key has very many rows, they are
+    reduced before they are shuffled, and arranged afterwards.
+    """
+    spark = rows.sparkSession
+    if sizes is None:
+        sizes = [DateSize(*row) for row in date_sizes(rows, keys, day, F.lit(1)).collect()]
+    sizes = sorted(sizes)
+    *starts, total = accumulate((size.length for size in sizes), initial=0)
+    per_task = _rows_per_task(spark, total)
+    places = [
+        ((size.day - date(1970, 1, 1)).days, start, size.length, per_task)
+        for size, start in zip(sizes, starts)
+    ]
+
+    def packed(unpacked: DataFrame) -> DataFrame:
+        place = F.col("_start") + F.pmod(F.xxhash64(*keys), "_length")
         return (
             unpacked.withColumn("_day", F.unix_date(day))
             # There is one place per date, and all of them have just been gathered.
@@ -63,11 +89,9 @@ def reduce_by_date(rows: DataFrame, keys: Sequence[str], day: str, reduce: Reduc
             .repartitionById(max(1, math.ceil(total / per_task)), "_task")
         )
 
-    lengths = [each.length for each in days]
-    tolerated = MAX_OVERLOAD * _rows_per_task(spark, sum(lengths))
-    if all(each.overload <= tolerated for each in days):
-        return reduce(packed(rows, lengths), [*keys, "_task"]).drop("_task")
-    return packed(reduce(rows, keys), [each.length_without_hot_keys for each in days]).drop("_task")
+    if all(size.overload <= MAX_OVERLOAD * per_task for size in sizes):
+        return reduce(packed(rows), [*keys, "_task"]).drop("_task")
+    return packed(reduce(rows, keys)).drop("_task")
 
 
 def _rows_per_task(spark: SparkSession, total: int) -> int:

@@ -4,68 +4,100 @@ A step reads only the partitions of the batch's own dates, so its cost follows t
 the history. Every step can be repeated straight away without changing the result.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.calendar import key_of_date
-from loopmart.functions.clock import sample_date
-from loopmart.operators.merge import upsert
+from loopmart.functions.calendar import UNKNOWN_DATE_KEY
+from loopmart.functions.clock import date_array, sample_date
+from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES
+from loopmart.operators.packing import DateSize, date_sizes
 from loopmart.schemas import LINEAGE, READING_KEY
+from loopmart.sources.tables import PartitionedTable
 from loopmart.warehouse import facts
+from loopmart.warehouse.digest import digest_readings
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import latest_inventory, latest_readings
+from loopmart.warehouse.staging import latest_inventory, latest_readings, latest_readings_by_date
 from loopmart.warehouse.stations import (
+    differs_from_profiles,
     enrich_stations,
     merge_profiles,
     merge_stations,
-    station_profiles,
 )
 from loopmart.warehouse.store import Warehouse
 
-# From about this many readings on, counting them by date costs less than the shuffle that it saves.
-LARGE_BATCH_ROWS = 2_000_000
+_BYTES_PER_BROADCAST_KEY = 64
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The raw readings of one run, their number, and the dates on which they were sampled."""
+    """The raw readings of one run, their digest, and how many were sampled on each date."""
 
     batch_id: str
     run_ts: datetime
     raw: DataFrame
-    size: int
-    sample_dates: Sequence[date]
+    digest: DataFrame
+    sizes: Sequence[DateSize]
 
     @property
-    def is_large(self) -> bool:
-        """Whether it pays to plan a single shuffle for the readings."""
-        return self.size >= LARGE_BATCH_ROWS
+    def sample_dates(self) -> list[date]:
+        """The dates on which the readings were sampled."""
+        return [size.day for size in self.sizes]
 
     @property
-    def date_keys(self) -> set[int]:
-        """The fact partitions in which the readings can fall."""
-        return {key_of_date(day) for day in self.sample_dates}
+    def busiest_date_rows(self) -> int:
+        """The most readings that one date has."""
+        return max((size.length for size in self.sizes), default=0)
+
+
+def as_one_batch(raw: DataFrame, batch_id: str, run_ts: datetime) -> Batch:
+    """All rows of a raw table as a single batch. They are scanned once, now."""
+    raw = raw.withColumn("ingest_batch_id", F.lit(batch_id))
+    digest = digest_readings(raw)
+    sizes = [DateSize(*row) for row in sizes_in(digest).collect()]
+    return Batch(batch_id, run_ts, raw, digest, sizes)
 
 
 def stored_batch(warehouse: Warehouse, batch_id: str, run_ts: datetime) -> Batch:
     """A batch that lies in the warehouse's raw staging."""
-    table = warehouse.raw_readings
-    days = [date.fromisoformat(day) for day in table.subpartitions(batch_id)]
-    raw = table.read_partitions([batch_id])
-    return Batch(batch_id, run_ts, raw, raw.count(), days)
+    return as_one_batch(warehouse.raw_readings.read_partitions([batch_id]), batch_id, run_ts)
+
+
+def sizes_in(digest: DataFrame, *within: str) -> DataFrame:
+    """The size of each date of a digest."""
+    return date_sizes(digest, ["station_id"], "sample_date", F.col("readings"), *within)
 
 
 def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
     """Deduplicate the batch and upsert it into staging."""
-    arrived = batch.raw.withColumn("sample_date", sample_date())
-    stored = warehouse.staging.read_partitions(batch.sample_dates)
-    arrange_by = "sample_date" if batch.is_large else None
-    merged = upsert(stored, arrived, READING_KEY, LINEAGE, arrange_by)
-    warehouse.staging.replace_partitions(merged, arranged=batch.is_large)
+    upsert_readings(warehouse.staging, batch)
+
+
+def upsert_readings(table: PartitionedTable, batch: Batch) -> None:
+    """Rewrite the batch's dates in a table of one reading per station and time."""
+    table.replace_partitions(merged_readings(table, batch), arranged=True)
+
+
+def merged_readings(table: PartitionedTable, batch: Batch) -> DataFrame:
+    """The batch's latest copies, and the other stored readings of its dates, arranged by date.
+
+    Only the batch is ranked. While it brings few rows for stored dates, their keys are broadcast
+    and the stored rows pass from the old files to the new without a shuffle.
+    """
+    new_days = table.missing_partitions(batch.sample_dates)
+    late = [size for size in batch.sizes if size.day not in new_days]
+    stored = table.read_partitions(size.day for size in late)
+    is_late = F.array_contains(date_array(size.day for size in late), sample_date())
+    keys = batch.raw.where(is_late).select(*READING_KEY)
+    if sum(size.length for size in late) * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT_BYTES:
+        kept = stored.join(F.broadcast(keys), list(READING_KEY), "left_anti")
+    else:
+        kept = stored.join(keys.distinct(), list(READING_KEY), "left_anti")
+        kept = kept.hint("rebalance", "sample_date")
+    return latest_readings_by_date(batch.raw, batch.sizes).select(*table.schema).unionByName(kept)
 
 
 def recover_staging(warehouse: Warehouse, batch: Batch) -> None:
@@ -81,16 +113,24 @@ def recover_staging(warehouse: Warehouse, batch: Batch) -> None:
         warehouse.staging.replace_partitions(latest_readings(earlier))
 
 
-def merge_dimensions(warehouse: Warehouse, raw: DataFrame, run_ts: datetime) -> facts.KeyLookup:
-    """Bring stations and freeways up to date, and return their keys as now stored."""
-    known = warehouse.profiles.read()
-    profiles = warehouse.profiles.write(merge_profiles(known, station_profiles(raw)))
-    merged = merge_stations(warehouse.stations.read(), profiles, run_ts)
-    if warehouse.raw_inventory.exists():
-        inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
-        merged = enrich_stations(merged, inventory)
-    stations = warehouse.stations.write(merged)
-    freeways = warehouse.freeways.write(merge_freeways(warehouse.freeways.read(), stations, run_ts))
+def merge_dimensions(warehouse: Warehouse, batch: Batch, always: bool = True) -> facts.KeyLookup:
+    """Bring stations and freeways up to date, and return their keys as now stored.
+
+    Unless told to merge ``always``, they are left alone when no station is new or has changed.
+    """
+    profiles = merge_profiles(warehouse.profiles.read(), batch.digest)
+    profiles = warehouse.profiles.write(profiles, arranged=True)
+    stations, freeways = warehouse.stations.read_if_written(), warehouse.freeways.read()
+    if always or stations is None or differs_from_profiles(stations, profiles):
+        merged = merge_stations(warehouse.stations.read(), profiles, batch.run_ts)
+        if warehouse.raw_inventory.exists():
+            inventory = latest_inventory(warehouse.raw_inventory.read(), tie_break=LINEAGE)
+            merged = enrich_stations(merged, inventory)
+        # The rows of a first merge all come from the shuffle that numbers them.
+        is_first = stations is None
+        stations = warehouse.stations.write(merged, arranged=is_first)
+        freeways = merge_freeways(freeways, stations, batch.run_ts)
+        freeways = warehouse.freeways.write(freeways, arranged=is_first)
     return facts.KeyLookup(stations, freeways)
 
 
@@ -105,15 +145,32 @@ def append_facts(warehouse: Warehouse, batch: Batch, keys: facts.KeyLookup) -> N
         staged = warehouse.staging.read_partitions(days)
         return keys.resolve(staged.where(F.col("ingest_batch_id") == batch.batch_id))
 
-    new_keys = warehouse.facts.missing_partitions(batch.date_keys) if keys.is_small else set()
-    new_days = {day for day in batch.sample_dates if key_of_date(day) in new_keys}
-    others = not_yet_loaded(warehouse, batch, staged_on(set(batch.sample_dates) - new_days))
-    store_facts(warehouse, batch, staged_on(new_days).unionByName(others))
-
-
-def not_yet_loaded(warehouse: Warehouse, batch: Batch, keyed: DataFrame) -> DataFrame:
-    """Those of a batch's keyed readings that have no stored fact, arranged by date."""
-    stored = warehouse.facts.read_partitions(batch.date_keys)
+    known_days = days_with_facts(warehouse, batch) if keys.is_small else set(batch.sample_dates)
+    others = not_yet_loaded(warehouse, known_days, staged_on(known_days))
+    new = staged_on(set(batch.sample_dates) - known_days)
+    store_facts(warehouse, batch, new.unionByName(others))
+
+
+def days_with_facts(warehouse: Warehouse, batch: Batch) -> set[date]:
+    """Those of the batch's dates on which facts may be stored already."""
+    calendar = warehouse.calendar
+    keys = calendar.keys_of(batch.sample_dates)
+    missing = warehouse.facts.missing_partitions(set(keys.values()))
+    days = {day for day, key in keys.items() if key not in missing}
+    if calendar.dates is not None:
+        # Facts that came before their day was added to the calendar lie under the unknown date.
+        strays = warehouse.facts.read_partitions([UNKNOWN_DATE_KEY]).select(sample_date())
+        days.update(day for (day,) in strays.distinct().collect() if day in keys)
+    return days
+
+
+def not_yet_loaded(warehouse: Warehouse, days: Collection[date], keyed: DataFrame) -> DataFrame:
+    """Those keyed readings that have no stored fact on some days, arranged by date."""
+    keys = {*warehouse.calendar.keys_of(days).values(), UNKNOWN_DATE_KEY} if days else ()
+    on_days = F.array_contains(date_array(days), sample_date())
+    stored = warehouse.facts.read_partitions(keys).where(
+        (F.col("posted_date_sk") != UNKNOWN_DATE_KEY) | on_days
+    )
     return facts.unloaded_readings(keyed, stored).hint("rebalance", "sample_date")
 
 
@@ -122,12 +179,18 @@ def store_facts(warehouse: Warehouse, batch: Batch, keyed: DataFrame) -> None:
 
     The measures are derived last, so that no shuffle has to carry them.
     """
-    rows = facts.with_fact_key(facts.derive_facts(keyed, warehouse.delay_model))
-    warehouse.facts.append(facts.stamp(rows, batch.batch_id, batch.run_ts), arranged=True)
+    warehouse.record_delay_model()
+    rows = facts.with_fact_key(facts.derive_facts(keyed, warehouse.delay_model, warehouse.calendar))
+    stamped = facts.stamp(rows, batch.batch_id, batch.run_ts)
+    warehouse.facts.append(stamped, arranged=True, partition_rows=batch.busiest_date_rows)
 
 
 def refresh_rollup(warehouse: Warehouse, batch: Batch) -> None:
     """Recompute the rollup on the dates where the batch has stored facts, and only there."""
-    stored = warehouse.facts.read_partitions(batch.date_keys)
-    daily = facts.roll_up(facts.facts_on_touched_dates(stored, batch.batch_id))
-    warehouse.daily.replace_partitions(facts.stamp(daily, batch.batch_id, batch.run_ts))
+    keys = set(warehouse.calendar.keys_of(batch.sample_dates).values())
+    stored = warehouse.facts.read_partitions(keys)
+    # Where no date has a rollup yet, all of them need one.
+    if warehouse.daily.missing_partitions(keys) != keys:
+        stored = facts.facts_on_touched_dates(stored, batch.batch_id)
+    daily = facts.stamp(facts.roll_up(stored), batch.batch_id, batch.run_ts)
+    warehouse.daily.replace_partitions(daily)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date, wall_clock
 from loopmart.operators.concurrency import run_together
+from loopmart.operators.materialize import checkpoint
 from loopmart.schemas import FILE_LISTING
 from loopmart.sources.layouts import HOURLY, LAYOUTS, Layout
 from loopmart.sources.lines import split_rejects
-from loopmart.sources.tables import literal_table
 from loopmart.sources.text_files import parse_files, scan_files
 from loopmart.warehouse.facts import stamp
 from loopmart.warehouse.store import Warehouse
@@ -29,8 +29,9 @@ def ingest_files(
     Until the files are recorded, doing this again replaces whatever the batch stored before.
     """
     spark = warehouse.spark
-    # Spark plans a scan from a list of paths, so the names have to be gathered. No content is.
-    chosen = files.select(*FILE_LISTING, "paths").collect()
+    files = checkpoint(files.select(*FILE_LISTING, "paths"))
+    # Spark plans a scan from a list of paths, so those have to be gathered, as its own listing is.
+    chosen = files.select("file_name", "size_bytes", "paths").collect()
 
     def ingest(layout: Layout) -> None:
         of_kind = [file for file in chosen if file.file_name.startswith(f"{layout.kind}/")]
@@ -41,8 +42,7 @@ def ingest_files(
 
     run_together(spark, *[partial(ingest, layout) for layout in LAYOUTS])
     if chosen:
-        loaded = [[file[name] for name in FILE_LISTING] for file in chosen]
-        record_loaded(warehouse, literal_table(spark, loaded, FILE_LISTING), batch_id, run_ts)
+        record_loaded(warehouse, files, batch_id, run_ts)
 
 
 def store_lines(
@@ -72,7 +72,7 @@ def quarantine_lines(
 
 def record_loaded(warehouse: Warehouse, files: DataFrame, batch_id: str, run_ts: datetime) -> None:
     """Add files to the load history, so that later runs skip them."""
-    warehouse.load_history.replace_partitions(stamp(files, batch_id, run_ts))
+    warehouse.load_history.replace_partitions(stamp(files, batch_id, run_ts), arranged=True)
 
 
 def with_lineage(lines: DataFrame, batch_id: str, run_ts: datetime) -> DataFrame:

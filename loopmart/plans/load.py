@@ -12,10 +12,10 @@ from loopmart.operators.concurrency import run_together
 from loopmart.plans import batch as steps
 from loopmart.plans.ingest import ingest_files
 from loopmart.sources.landing import (
-    LOAD_MEMORY,
     files_of_years,
     list_files,
     new_files,
+    report_skipped,
     resolve_years,
 )
 from loopmart.warehouse.store import Warehouse
@@ -39,14 +39,14 @@ def run_load(
     run_ts: datetime,
     *,
     files: DataFrame | None = None,
-    memory: timedelta | None = LOAD_MEMORY,
+    memory: timedelta | None = None,
     stop_after: Step | None = None,
-) -> None:
-    """Load the new and replaced files of a landing area as one batch.
+) -> list[str]:
+    """Load the new and replaced files of a landing area as one batch. Returns the skipped paths.
 
-    ``files`` narrows the run to a part of the listing, and ``memory`` says for how long a loaded
-    file is skipped. A run that failed, or was told to ``stop_after`` a step, is resumed by calling
-    this again with the same batch id. A batch id that has finished does nothing.
+    ``files`` narrows the run to a part of the listing. A loaded file never loads again, unless a
+    ``memory`` is given and has passed. A run that failed, or was told to ``stop_after`` a step, is
+    resumed by calling this again with the same batch id. A batch id that has finished does nothing.
     """
 
     def ingest() -> None:
@@ -57,6 +57,7 @@ def run_load(
             ingest_files(warehouse, landing, chosen, batch_id, run_ts)
 
     run_batch(warehouse, batch_id, run_ts, ingest, stop_after)
+    return report_skipped(warehouse.spark, landing)
 
 
 def run_backfill(
@@ -101,17 +102,19 @@ def _run_steps(
 ) -> Iterable[Step]:
     """Run the steps one by one, naming each when it is stored."""
     is_resumed = warehouse.batches.start(batch_id)
+    warehouse.recover()
     store_raw()
     yield Step.RAW
     batch = steps.stored_batch(warehouse, batch_id, run_ts)
-    if not batch.sample_dates and not warehouse.raw_inventory.has_partition(batch_id):
+    has_inventory = warehouse.raw_inventory.has_partition(batch_id)
+    if not batch.sample_dates and not has_inventory:
         return
     if is_resumed:
         steps.recover_staging(warehouse, batch)
     _, keys = run_together(
         warehouse.spark,
         lambda: steps.stage_readings(warehouse, batch),
-        lambda: steps.merge_dimensions(warehouse, batch.raw, run_ts),
+        lambda: steps.merge_dimensions(warehouse, batch, always=is_resumed or has_inventory),
     )
     yield Step.STAGING_AND_DIMENSIONS
     steps.append_facts(warehouse, batch, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import total
 from loopmart.reports.views import VIEWS
-from loopmart.sources.tables import SnapshotTable
+from loopmart.sources.tables import read_parquet
 from loopmart.warehouse.star import Star
 from loopmart.warehouse.store import Warehouse
 
@@ -29,14 +29,17 @@ def publish_tables(warehouse: Warehouse) -> None:
 
 
 def refresh_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Write the published hourly views to ``folder/<view name>`` and return them as stored.
+    """Write the published hourly views to ``folder/view=<name>`` and return them as stored.
 
-    A refresh takes the place of the previous extract only when it is complete.
+    That folder always holds one extract, as plain Parquet with the columns of the view. A refresh
+    takes its place only when it is complete, and touches nothing else in ``folder``.
     """
     extracts = {}
     for name in EXTRACTED_VIEWS:
         view = spark.table(name)
-        extracts[name] = SnapshotTable(spark, f"{folder}/{name}", dict(view.dtypes)).write(view)
+        writer = view.withColumn("view", F.lit(name)).write.partitionBy("view").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+        extracts[name] = read_parquet(spark, f"{folder}/view={name}", dict(view.dtypes))
     return extracts
 
 

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopmart.quality.batches import restated_totals, restatements
-from loopmart.schemas import BATCH, SAMPLE_DATE
+from loopmart.functions.clock import sample_date
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel
+from loopmart.operators.materialize import checkpoint
+from loopmart.plans.batch import Batch, upsert_readings
+from loopmart.quality.batches import changed_totals, day_totals, restatements
+from loopmart.schemas import BATCH, READING_KEY, READING_VALUES, SAMPLE_DATE
 from loopmart.sources.tables import PartitionedTable
+from loopmart.warehouse.derived import BatchHistory
 
 _STATION_DAY = {"station_id": "bigint"} | SAMPLE_DATE
 _FIGURES = {"hours": "bigint", "flow": "decimal(22,2)", "delay": "decimal(24,3)"}
+_MEASURED = ("total_flow_veh", "avg_speed_mph", "station_length_mi")
+_READINGS = READING_KEY | {name: READING_VALUES[name] for name in _MEASURED} | SAMPLE_DATE
 TOTALS = _STATION_DAY | _FIGURES
 CHANGES = {
     **BATCH,
@@ -20,7 +27,11 @@ CHANGES = {
 class RestatementFeed:
     """The corrected ``totals`` by date, and their ``changes`` by batch for consumers to pick up."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, model: DelayModel = STANDARD_DELAY):
+        self._model = model
+        self._readings = PartitionedTable(
+            spark, f"{folder}/readings", _READINGS, ["sample_date"], list(READING_KEY)
+        )
         self.totals = PartitionedTable(
             spark, f"{folder}/totals", TOTALS, ["sample_date"], ["station_id"]
         )
@@ -28,7 +39,28 @@ class RestatementFeed:
             spark, f"{folder}/changes", CHANGES, ["ingest_batch_id"], list(_STATION_DAY)
         )
 
+    def apply(self, batch: Batch) -> None:
+        """Take in the next batch, reading and writing only its own dates.
+
+        Applying it again straight away, after a crash or not, gives the same tables.
+        """
+        self._recover()
+        upsert_readings(self._readings, batch)
+        readings = self._readings.read_partitions(batch.sample_dates)
+        old = self.totals.read_partitions(batch.sample_dates)
+        new = checkpoint(day_totals(readings, self._model))
+        # The totals go last: until they are replaced, a repeat finds the same changes.
+        self.changes.replace_partitions(changed_totals(old, new, batch.batch_id), arranged=True)
+        self.totals.replace_partitions(new)
+
     def rebuild(self, raw: DataFrame) -> None:
-        """Fill both tables from all batches of raw staging at once."""
-        self.changes.replace_partitions(restatements(raw))
-        self.totals.replace_partitions(restated_totals(self.changes.read()))
+        """Fill the tables from all batches of raw staging at once."""
+        self._recover()
+        staged = BatchHistory(raw).staging.withColumn("sample_date", sample_date())
+        self._readings.replace_partitions(staged)
+        self.changes.replace_partitions(restatements(raw, self._model))
+        self.totals.replace_partitions(day_totals(self._readings.read(), self._model))
+
+    def _recover(self) -> None:
+        for table in (self._readings, self.changes, self.totals):
+            table.recover()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loopmart.functions.aggregates import total
 from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import sample_date
-from loopmart.functions.measures import Measures
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small
@@ -18,6 +18,7 @@ from loopmart.warehouse.staging import latest_readings_per_batch
 
 _STATION_BATCH = ["station_id", "ingest_batch_id"]
 _STATION_DAY = ["station_id", "sample_date"]
+_FIGURES = ("hours", "flow", "delay")
 
 
 def reading_fates(load: SingleLoad, districts: DataFrame) -> DataFrame:
@@ -106,13 +107,13 @@ def batch_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def restatements(raw: DataFrame) -> DataFrame:
+def restatements(raw: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
     """Every change that a batch made to a station-day's hours, flow or delay, with the old values.
 
     Unlike the facts, these totals follow corrections. Each delivered reading adds its values and
     takes back those of the reading it replaces, so staging is not summarised again per batch.
     """
-    values = {"flow": F.col("total_flow_veh"), "delay": Measures().delay_vehicle_hours()}
+    values = {"flow": F.col("total_flow_veh"), "delay": Measures(model).delay_vehicle_hours()}
     # A sum is null while it has no value, so the number of values is tracked beside it.
     changes = {
         "hours": "count_if(is_new)",
@@ -127,7 +128,7 @@ def restatements(raw: DataFrame) -> DataFrame:
                   CAST(IF(flows > 0, flow, NULL) AS DECIMAL(22,2)) AS flow,
                   CAST(IF(delays > 0, delay, NULL) AS DECIMAL(24,3)) AS delay)"""
     )
-    return (
+    return _changes(
         _deliveries(raw, values)
         .withColumn("sample_date", sample_date())
         .groupBy("ingest_batch_id", *_STATION_DAY)
@@ -135,24 +136,34 @@ def restatements(raw: DataFrame) -> DataFrame:
         .withColumns({name: F.sum(name).over(so_far) for name in changes})
         .withColumn("new", totals)
         .withColumn("old", F.lag("new").over(so_far))
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(
-            "ingest_batch_id",
-            *_STATION_DAY,
-            "IF(old IS NULL, 'INSERT', 'UPDATE') AS change_type",
-            *[
-                f"{state}.{name} AS {state}_{name}"
-                for name in ("hours", "flow", "delay")
-                for state in ("old", "new")
-            ],
-        )
     )
 
 
-def restated_totals(restatement_rows: DataFrame) -> DataFrame:
-    """The corrected totals of each station-day after all its restatements."""
-    return latest_per_key(restatement_rows, _STATION_DAY, ["ingest_batch_id"]).selectExpr(
-        *_STATION_DAY, "new_hours AS hours", "new_flow AS flow", "new_delay AS delay"
+def day_totals(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
+    """The hours, flow and delay of each station-day of deduplicated readings."""
+    return readings.groupBy("station_id", sample_date().alias("sample_date")).agg(
+        F.count("*").alias("hours"),
+        total("total_flow_veh", "decimal(22,2)").alias("flow"),
+        total(Measures(model).delay_vehicle_hours(), "decimal(24,3)").alias("delay"),
+    )
+
+
+def changed_totals(old: DataFrame, new: DataFrame, batch_id: str) -> DataFrame:
+    """The ``restatements`` of one batch, from the ``day_totals`` before and after it."""
+    before, after = (
+        totals.select(*_STATION_DAY, F.struct(*_FIGURES).alias(state))
+        for state, totals in (("old", old), ("new", new))
+    )
+    compared = after.join(before, _STATION_DAY, "left")
+    return _changes(compared.withColumn("ingest_batch_id", F.lit(batch_id)))
+
+
+def _changes(compared: DataFrame) -> DataFrame:
+    return compared.where("old IS DISTINCT FROM new").selectExpr(
+        "ingest_batch_id",
+        *_STATION_DAY,
+        "IF(old IS NULL, 'INSERT', 'UPDATE') AS change_type",
+        *[f"{state}.{name} AS {state}_{name}" for name in _FIGURES for state in ("old", "new")],
     )
 
 

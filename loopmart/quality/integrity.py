@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.operators.materialize import checkpoint
-from loopmart.schemas import READING_KEY
+from loopmart.schemas import FACT_PLACE, READING_KEY
 from loopmart.warehouse.facts import roll_up
 from loopmart.warehouse.freeways import FREEWAY_KEY
 from loopmart.warehouse.star import Star
@@ -16,12 +16,12 @@ from loopmart.warehouse.star import Star
 def broken_rules(star: Star) -> DataFrame:
     """For every rule of every table, the number of keys that break it.
 
-    Two rules can be broken by the readings alone: they may name a district that does not exist,
-    and a station that moves in mid-day has two rollup rows. Any other violation means damage.
+    One rule can be broken by the readings alone: they may name a district that does not exist. Any
+    other violation means damage.
     """
-    freeways = star.warehouse.freeways.read()
+    freeways, hours = star.warehouse.freeways.read(), star.warehouse.hours.read()
     dates = star.warehouse.dates.read().withColumnRenamed("date_sk", "posted_date_sk")
-    # The facts' keys all survive in their rollup, which is far smaller.
+    # But for the hour, the facts' keys all survive in their rollup, which is far smaller.
     summary = checkpoint(roll_up(star.facts))
     current = star.stations.groupBy("station_nk").agg(F.count_if("is_current").alias("versions"))
     offenders = {
@@ -31,12 +31,18 @@ def broken_rules(star: Star) -> DataFrame:
         ("stations", "one current version"): current.where("versions <> 1"),
         ("freeways", "unique key"): _repeated(freeways, ["freeway_sk"]),
         ("freeways", "unique number and direction"): _repeated(freeways, FREEWAY_KEY),
+        ("dates", "unique key"): _repeated(dates, ["posted_date_sk"]),
+        ("dates", "unique day"): _repeated(dates, ["full_date"]),
+        ("hours", "unique key"): _repeated(hours, ["hour_sk"]),
+        ("districts", "unique key"): _repeated(star.districts, ["district_sk"]),
+        ("holidays", "unique key"): _repeated(star.holidays, ["holiday_date"]),
         ("facts", "unique key"): _repeated(star.facts, ["station_sk", "sample_datetime"]),
+        ("facts", "known hour"): _unknown(star.facts, hours, ["hour_sk"]),
         ("facts", "known station"): _unknown(summary, star.stations, ["station_sk"]),
         ("facts", "known freeway"): _unknown(summary, freeways, ["freeway_sk"]),
         ("facts", "known district"): _unknown(summary, star.districts, ["district_sk"]),
         ("facts", "known date"): _unknown(summary, dates, ["posted_date_sk"]),
-        ("rollup", "unique key"): _repeated(star.daily, ["station_sk", "posted_date_sk"]),
+        ("rollup", "unique key"): _repeated(star.daily, ["station_sk", *FACT_PLACE]),
         ("rollup", "agrees with the facts"): _stale_dates(star.daily, summary),
     }
     counts = [

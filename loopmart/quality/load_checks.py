@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import hourly_total, total
-from loopmart.functions.calendar import date_attributes
-from loopmart.schemas import STATION_TRACKED
+from loopmart.functions.calendar import date_attributes, date_key
+from loopmart.schemas import FACT_PLACE, LINEAGE, READING_KEY, ROAD, STATION_TRACKED
 from loopmart.sources.file_names import classify_files, uploaded_name
 from loopmart.sources.layouts import HOURLY, INVENTORY, Layout
 from loopmart.sources.lines import is_data_line
+from loopmart.warehouse.derived import SingleLoad
 from loopmart.warehouse.star import Star
 from loopmart.warehouse.store import Warehouse
 
@@ -49,11 +50,39 @@ def rows_by_year(**tables: DataFrame) -> DataFrame:
         rows.select(_year_of(rows).alias("year"), F.lit(name).alias("source"))
         for name, rows in tables.items()
     ]
-    return (
+    return _in_order_of_years(
         reduce(DataFrame.unionByName, tagged)
         .groupBy("year")
         .agg(*[F.count_if(F.col("source") == name).alias(name) for name in tables])
-        .orderBy("year")
+    )
+
+
+def expected_rows_by_year(load: SingleLoad) -> DataFrame:
+    """The ``rows_by_year`` of the four tables that a load would store, from one pass over it."""
+    place = F.struct(*ROAD, F.zeroifnull("district").alias("district_sk"))
+    counts = ("raw_rows", "staged_rows", "hourly_rows")
+    return _in_order_of_years(
+        load.by_station.groupBy(*READING_KEY)
+        .agg(F.count("*").alias("copies"), F.max_by(place, F.struct(*LINEAGE)).alias("place"))
+        .select("*", "place.*", date_key("sample_datetime").alias("posted_date_sk"))
+        .groupBy("station_id", *FACT_PLACE, F.year("sample_datetime").alias("sample_year"))
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("readings"))
+        .join(load.roads.withColumn("is_loaded", F.lit(True)), list(ROAD), "left")
+        .selectExpr(
+            "station_id",
+            *FACT_PLACE,
+            f"""stack(2, sample_year, copies, readings, 0L,
+                      INT(posted_date_sk DIV 10000), 0L, 0L, IF(is_loaded, readings, 0L))
+                AS (year, {", ".join(counts)})""",
+        )
+        .groupBy("year", "station_id", *FACT_PLACE)
+        .agg(*[F.sum(name).alias(name) for name in counts])
+        .where("staged_rows + hourly_rows > 0")
+        .groupBy("year")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.count_if(F.col("hourly_rows") > 0).alias("daily_rows"),
+        )
     )
 
 
@@ -79,6 +108,11 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [summary(name, rows) for name, rows in tables.items()])
 
 
+def fact_and_rollup_totals(star: Star) -> DataFrame:
+    """``table_totals`` of the stored facts and rollup, whose flows agree after a sound load."""
+    return table_totals({"facts": star.facts, "rollup": star.daily})
+
+
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:
     """``table_totals`` of the six tables that a load maintains."""
     return table_totals(
@@ -181,3 +215,8 @@ def _year_of(rows: DataFrame) -> Column:
     if "posted_date_sk" in rows.columns:
         return date_attributes("year")["year"]
     return F.year("sample_datetime")
+
+
+def _in_order_of_years(counts: DataFrame) -> DataFrame:
+    """Sort one row per year. That takes no sampling and no further shuffle."""
+    return counts.coalesce(1).orderBy("year")

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.operators.materialize import scratch_folder
+from loopmart.plans.batch import as_one_batch
+from loopmart.plans.rebuild import rebuild, split_batches
 from loopmart.plans.restate import CHANGES, RestatementFeed
 from loopmart.quality import batches, detectors, fact_audits, load_checks, station_records
-from loopmart.queries.inputs import Inputs
+from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse
 from loopmart.reports import views
 from loopmart.warehouse.staging import inventory_editions
+from loopmart.warehouse.star import Star
 from loopmart.warehouse.stations import station_profiles
 
 
@@ -16,16 +19,17 @@ def load_check_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A year in which one count falls far below the one before it shows where rows were lost.
     """
-    load = Inputs(spark, data_dir).one_load
-    return load_checks.rows_by_year(
-        raw_rows=load.raw, staged_rows=load.staging, hourly_rows=load.facts, daily_rows=load.daily
-    )
+    return load_checks.expected_rows_by_year(Inputs(spark, data_dir).one_load)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and total flow of the hourly facts and of their rollup. The two flows must agree."""
-    load = Inputs(spark, data_dir).one_load
-    return load_checks.table_totals({"facts": load.facts, "rollup": load.daily})
+    """Load all readings, then read back the rows and total flow of the stored facts and rollup.
+
+    The two flows must agree.
+    """
+    warehouse = new_warehouse(spark)
+    rebuild(warehouse, [as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)])
+    return load_checks.fact_and_rollup_totals(Star(warehouse))
 
 
 def district_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +55,14 @@ def daily_restatement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A change has the old and the new values, so that a consumer can keep its own copy current.
     """
     feed = RestatementFeed(spark, scratch_folder(spark, "restatements"))
-    feed.rebuild(Inputs(spark, data_dir)["raw_readings"])
+    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"]):
+        feed.apply(batch)
     return feed.changes.read().select(*CHANGES)
 
 
 def unapplied_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours whose corrections reached staging but not the append-only facts."""
-    history = Inputs(spark, data_dir).history
-    return fact_audits.unapplied_corrections(history.facts, history.staging)
+    return fact_audits.unapplied_corrections(*Inputs(spark, data_dir).history.redelivered())
 
 
 def double_counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:

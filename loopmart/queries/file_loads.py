@@ -12,7 +12,7 @@ from loopmart.operators.concurrency import run_together
 from loopmart.operators.materialize import checkpoint, scratch_folder
 from loopmart.plans.ingest import ingest_files, quarantine_lines, record_loaded
 from loopmart.plans.load import Step, run_backfill, run_load
-from loopmart.plans.seed import seed_dates, seed_districts
+from loopmart.plans.seed import seed_dates, seed_districts, seed_hours
 from loopmart.quality import integrity, load_checks
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse
 from loopmart.sources.file_names import landed_name, upload_date, uploaded_name
@@ -87,6 +87,7 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all hourly files, then check every key and reference of the stored star schema."""
     warehouse = new_warehouse(spark)
     seed_dates(warehouse)
+    seed_hours(warehouse)
     seed_districts(warehouse, Inputs(spark, data_dir)["districts"])
     run_load(_land_everything(spark, data_dir, HOURLY), warehouse, BATCH_ID, RUN_TS)
     return integrity.broken_rules(Star(warehouse))
@@ -183,9 +184,8 @@ def _arrivals(archive: DataFrame, days: list[date], landing: str) -> Iterator[da
 def _daily_run(
     landing: str, warehouse: Warehouse, day: date, stop_after: Step | None = None
 ) -> None:
-    # Earlier days' files stay in the landing area and must not load again, however old they are.
     run_ts = datetime.combine(day, time.min)
-    run_load(landing, warehouse, f"{day:%Y%m%d}", run_ts, memory=None, stop_after=stop_after)
+    run_load(landing, warehouse, f"{day:%Y%m%d}", run_ts, stop_after=stop_after)
 
 
 def _land_everything(spark: SparkSession, data_dir: str, *layouts: Layout) -> str:

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from loopmart import schemas
 from loopmart.functions.calendar import date_key
 from loopmart.functions.clock import sample_date
+from loopmart.operators.clustering import cluster_unless_skewed, measure_spread
 from loopmart.operators.concurrency import run_together
 from loopmart.operators.materialize import checkpoint
 from loopmart.plans import batch as steps
 from loopmart.plans import publish, seed, upkeep
-from loopmart.plans.rebuild import as_one_batch, rebuild, split_batches
+from loopmart.plans.rebuild import rebuild, split_batches
 from loopmart.quality.load_checks import with_reading_counts
 from loopmart.queries.inputs import BATCH_ID, RUN_TS, Inputs, new_warehouse, store
 from loopmart.reports.dashboard import district_hours
 from loopmart.warehouse import facts, seeds, stations
 from loopmart.warehouse.freeways import merge_freeways
-from loopmart.warehouse.staging import count_editions
+from loopmart.warehouse.staging import count_editions, latest_readings
 from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
 
@@ -125,9 +126,15 @@ def corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all readings as one batch, and return the stored station-day table."""
-    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    keys = steps.merge_dimensions(warehouse, inputs["raw_readings"], RUN_TS)
-    daily = facts.roll_up(facts.derive_facts(keys.resolve(inputs.one_load.staging)))
+    warehouse = new_warehouse(spark)
+    batch = steps.as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)
+    keys, spread = run_together(
+        spark,
+        lambda: steps.merge_dimensions(warehouse, batch),
+        lambda: measure_spread(batch.digest, "station_id", F.col("readings")),
+    )
+    readings = latest_readings(cluster_unless_skewed(batch.raw, "station_id", spread))
+    daily = facts.roll_up(facts.derive_facts(keys.resolve(readings)))
     warehouse.daily.replace_partitions(facts.stamp(daily, BATCH_ID, RUN_TS))
     return warehouse.daily.read().select("station_id", *schemas.FACT_PLACE, *schemas.DAILY_MEASURES)
 
@@ -198,6 +205,6 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_facts(spark: SparkSession, data_dir: str) -> tuple[Warehouse, steps.Batch]:
     warehouse = new_warehouse(spark)
-    batch = as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)
+    batch = steps.as_one_batch(Inputs(spark, data_dir)["raw_readings"], BATCH_ID, RUN_TS)
     rebuild(warehouse, [batch], with_rollup=False)
     return warehouse, batch

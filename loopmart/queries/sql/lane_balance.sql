@@ -1,6 +1,6 @@
 WITH kept AS (
-    SELECT r.station_id, r.total_flow_veh,
-           regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)[13:] AS cells
+    SELECT r.station_id, r.total_flow_veh, rtrim(ltrim(line_text, chr(65279)), chr(13)) AS bare,
+           regexp_extract_all(bare || ',', '("(?:[^"]|"")*"|[^,]*),', 1)[13:] AS cells
     FROM hourly_files_ingest r
     JOIN hour_lines l
       ON (l.file_name, l.upload_date, l.line_no) = (r.file_name, r.upload_date, r.file_row_number)

@@ -14,11 +14,12 @@ WITH fields(kind, field_no, type, size, scale) AS (
            ('meta', 11, 'decimal', 6, 3), ('meta', 12, 'text', 4, NULL),
            ('meta', 13, 'integer', 31, 0), ('meta', 14, 'text', 200, NULL)
 ), lines AS (
-    SELECT 'hourly' AS kind, *,
-           regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells
+    SELECT 'hourly' AS kind, *, rtrim(ltrim(line_text, chr(65279)), chr(13)) AS bare,
+           regexp_extract_all(bare || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells
     FROM hour_lines
     UNION ALL
-    SELECT 'meta', *, regexp_extract_all(line_text || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1)
+    SELECT 'meta', *, rtrim(ltrim(line_text, chr(65279)), chr(13)) AS bare,
+           regexp_extract_all(bare || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1)
     FROM meta_lines
     WHERE line_no > 1
 ), texts AS (

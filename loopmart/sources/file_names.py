@@ -9,6 +9,8 @@ A file may also land in parts, which many tasks can write and read at once. It i
 the form that Spark's ``partitionBy`` writes, and still counts as one file under its plain name::
 
     hourly/file=<escaped name>/first_line=<line number>/<part>
+
+A name that is too long for one folder goes on in further ones, ``more1=~<escaped text>`` and so on.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from loopmart.sources import folders
 from loopmart.sources.layouts import LAYOUTS, Layout
 
-_PART = r"/file=([^/]+)/first_line=(-?\d+)/[^/]+\z"
+_CONTINUED = r"/more\d+=~"
+_PART = rf"/file=([^/]+(?:{_CONTINUED}[^/]*)*)/first_line=(-?\d+)/[^/]+\z"
 _KIND_AND_UPLOAD_DAY = r"\A[^/]+/(?:(\d{4}-\d\d-\d\d)/)?"
 
 
@@ -36,7 +39,7 @@ def unescaped(text: Column) -> Column:
 def file_of(path: Column) -> Column:
     """The ``file_name`` to which a path below the landing area belongs: its own, unless a part."""
     folder, name = F.regexp_replace(path, _PART, "/"), F.regexp_extract(path, _PART, 1)
-    return F.concat(folder, unescaped(name))
+    return F.concat(folder, unescaped(F.regexp_replace(name, _CONTINUED, "")))
 
 
 def first_line_of(path: Column) -> Column:

@@ -33,6 +33,23 @@ def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return [path.rpartition("/")[2] for path in matches(spark, f"{escape_glob(folder)}/{pattern}")]
 
 
+def hidden_below(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths, at any depth, of the files with content and folders that Spark passes over.
+
+    Those are the ones whose names start with a dot, or with an underscore and hold no equals sign.
+    """
+    hidden, level = [], escape_glob(folder)
+    while any_match(spark, level):
+        for status in _glob(spark, f"{level}/[_.]*"):
+            path = status.getPath().toString()
+            is_hidden = re.search(r"/(\.[^/]*|_[^/=]*)\Z", path) and not path.endswith(".crc")
+            is_known = path.startswith(tuple(f"{above}/" for above in hidden))
+            if is_hidden and not is_known and (status.isDirectory() or status.getLen()):
+                hidden.append(path)
+        level += "/*"
+    return sorted(hidden)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     file_system, location = _resolve(spark, path)

@@ -1,5 +1,6 @@
 """The landing area: what lies there, and which of it a run has to load."""
 
+import logging
 import re
 from collections.abc import Iterable
 from datetime import datetime, timedelta
@@ -16,6 +17,8 @@ from loopmart.sources.tables import empty_table
 
 LOAD_MEMORY = timedelta(days=64)
 
+log = logging.getLogger(__name__)
+
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """Name, size, UTC modification time and ``paths`` of every landed file that has content."""
@@ -33,6 +36,17 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def report_skipped(spark: SparkSession, landing: str) -> list[str]:
+    """Warn of, and return, the paths in a landing area that no load will read.
+
+    A name that starts with ``_`` or ``.`` marks an upload in progress, and Spark does not open it.
+    """
+    skipped = folders.hidden_below(spark, landing)
+    for path in skipped:
+        log.warning("skipped %s: to load it, remove the leading _ or . from its name", path)
+    return skipped
+
+
 def new_files(
     listing: DataFrame, history: DataFrame, run_ts: datetime, memory: timedelta | None = LOAD_MEMORY
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loopmart.schemas import MEASURES
 from loopmart.sources.fields import Number
 from loopmart.sources.layouts import HOURLY
-from loopmart.sources.lines import NULL_TOKENS, unquoted_cells
+from loopmart.sources.lines import NULL_TOKENS, bare_line, unquoted_cells
 
 # The fields of one lane, in the order of a line.
 LANE_FIELDS = (
@@ -22,7 +22,7 @@ def lane_readings(lines: DataFrame) -> DataFrame:
     Files pad their lines with empty lanes. A field that cannot be read is null, and does not cost
     the lane its other values.
     """
-    line, first, width = F.col("line_text"), len(HOURLY.fields), len(LANE_FIELDS)
+    line, first, width = bare_line(), len(HOURLY.fields), len(LANE_FIELDS)
     cells = F.when(line.contains('"'), unquoted_cells(line, HOURLY.delimiter)).otherwise(
         F.split(line, HOURLY.delimiter)
     )

@@ -13,6 +13,9 @@ from loopmart.sources.layouts import Layout
 
 LINES_PER_PART = 200_000
 
+# A character takes up to four bytes, and file systems allow 255 for a name.
+_CHARACTERS_PER_FOLDER = 60
+
 
 def upload_dates(archive: DataFrame) -> list[date]:
     """The days on which the archived files were uploaded, ascending."""
@@ -24,21 +27,33 @@ def restore_files(
 ) -> None:
     """Add the archived files to a landing area, each under the day of its upload.
 
-    Files land in parts, so however long one is, no single task writes or reads all of it. A line
-    that the archive lacks is written empty where the next one needs that to keep its number.
+    Files land in parts, so however long one is, no single task writes or reads all of it. Where the
+    archive lacks a line, a new part begins, so every line keeps its number and none is made up.
     """
-    part, line_no = ["file", "first_line"], F.col("line_no")
-    previous_no = F.lag(line_no).over(Window.partitionBy(*part).orderBy(line_no))
-    lacking = line_no - F.coalesce(previous_no + 1, "first_line")
-    lines = archive.withColumns(
-        {
-            "file": F.concat_ws("/", "upload_date", "file_name"),
-            "first_line": line_no - F.pmod(line_no - 1, lines_per_part),
-        }
-    ).withColumn("value", F.concat(F.repeat(F.lit("\n"), lacking.cast("int")), "line_text"))
-
-    is_gzip = F.col("file").endswith(".gz")
-    for compression, chosen in (("gzip", is_gzip), ("none", ~is_gzip)):
-        in_order = lines.where(chosen).sortWithinPartitions(*part, line_no).select(*part, "value")
-        writer = in_order.write.mode("append").partitionBy(*part)
-        writer.text(f"{landing}/{layout.kind}", compression)
+    line_no = F.col("line_no")
+    block = ["name", F.floor((line_no - 1) / lines_per_part)]
+    lines = archive.withColumn("name", F.concat_ws("/", "upload_date", "file_name"))
+    is_gzip = F.col("name").endswith(".gz")
+
+    def write(gzipped: bool, longest_name: int) -> None:
+        first, *more = (
+            F.substring("name", start, _CHARACTERS_PER_FOLDER)
+            for start in range(1, longest_name + 1, _CHARACTERS_PER_FOLDER)
+        )
+        path = {"file": first}
+        path |= {f"more{no}": F.concat(F.lit("~"), text) for no, text in enumerate(more, 1)}
+        in_order = Window.partitionBy(*block).orderBy(line_no)
+        opens_part = ~F.lag(line_no).over(in_order).eqNullSafe(line_no - 1)
+        (
+            lines.where(is_gzip == gzipped)
+            .withColumn("first_line", F.when(opens_part, line_no))
+            .withColumns({"first_line": F.max("first_line").over(in_order), **path})
+            .sortWithinPartitions(*path, "first_line", line_no)
+            .select(*path, "first_line", "line_text")
+            .write.mode("append")
+            .partitionBy(*path, "first_line")
+            .text(f"{landing}/{layout.kind}", "gzip" if gzipped else "none")
+        )
+
+    for gzipped, longest_name in lines.groupBy(is_gzip).agg(F.max(F.length("name"))).collect():
+        write(gzipped, longest_name)

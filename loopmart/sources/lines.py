@@ -22,7 +22,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     A line that cannot be loaded gets its first failing position in ``field_no`` and a ``reason``:
     MISSING, BAD_TIME, BAD_NUMBER, OVERFLOW or TOO_LONG. Both are null on a good line. Lines of a
-    file whose name lacks the date it needs fail with NO_EDITION_DATE at position 0.
+    file whose name lacks the date it needs fail with NO_EDITION_DATE at position 0. A byte-order
+    mark before a line and a carriage return after it are ignored, but stay in ``line_text``.
     """
     fields = layout.fields
     texts = {_text_of(field): _cell(index) for index, field in enumerate(fields)}
@@ -32,18 +33,26 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     fault = F.element_at(F.array(*[field.fault(bad_text) for field in fields]), field_no)
     reason = F.when(bad_text.isNotNull(), fault).when(field_no.isNotNull(), "MISSING")
     parsed = (
-        lines.withColumn("_cells", _tidy_cells(F.col("line_text"), layout))
+        lines.withColumn("_line", bare_line())
+        .withColumn("_cells", _tidy_cells(F.col("_line"), layout))
         .withColumns(texts)
         .withColumns(values)
         # The generator keeps Spark from copying all the parsing into a later filter on the outcome.
         .withColumn("field_no", F.explode(F.array(first_failure)))
         .withColumn("_bad_text", _cell(field_no - 1))
         .withColumn("reason", reason)
-        .drop("_cells", "_bad_text", *texts)
+        .drop("_line", "_cells", "_bad_text", *texts)
     )
     return _dated_by_name(parsed) if layout.dated_by_name else parsed
 
 
+def bare_line() -> Column:
+    """``line_text`` without byte-order marks at its start and carriage returns at its end."""
+    line = F.col("line_text")
+    is_marked = line.startswith("\ufeff") | line.endswith("\r")
+    return F.when(is_marked, F.rtrim(F.ltrim(line, F.lit("\ufeff")), F.lit("\r"))).otherwise(line)
+
+
 def edition_date(file_name: str) -> Column:
     """The first yyyy_MM_dd in a name, null if there is none or it is no real date."""
     digits = F.regexp_substr(file_name, F.lit(r"\d{4}_\d\d_\d\d"))

@@ -1,5 +1,6 @@
 """Parquet tables with fixed schemas. Each table has one writer at a time."""
 
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,10 @@ from loopmart.sources import folders
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# A file is cut into about this many row groups, so that each spans few values of the sort column.
+ROW_GROUPS_PER_FILE = 16
+ROW_GROUP_ROWS = (2_000, 125_000)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read Parquet under a known schema, which saves the job that would infer it."""
@@ -38,7 +43,8 @@ class PartitionedTable:
 
     Filters on ``partition_by`` skip folders, and filters on the first ``sort_by`` column skip row
     groups and pages through their statistics. A write shuffles its rows by partition, unless they
-    are ``arranged`` already so that each task holds only a few partitions.
+    are ``arranged`` already so that each task holds only a few partitions. An append that is told how
+    many ``partition_rows`` the largest gets sizes its row groups to suit.
     """
 
     spark: SparkSession
@@ -80,17 +86,39 @@ class PartitionedTable:
         stored = {path.rpartition("=")[2] for path in found}
         return {value for value in values if str(value) not in stored}
 
-    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Add rows in new files. Existing files are not touched."""
-        self._writer(rows, arranged).mode("append").parquet(self.path)
+    def append(
+        self, rows: DataFrame, *, arranged: bool = False, partition_rows: int | None = None
+    ) -> None:
+        """Add rows in new files. Existing files are not touched.
+
+        Hadoop commits whatever it finds in the working folder of its attempt number. Each append
+        takes a number of its own, so it cannot publish what the tasks of a crashed one left there.
+        """
+        self._require_recovered()
+        writer = self._writer(rows, arranged, partition_rows).mode("append")
+        attempt = 1 + secrets.randbelow(2**31 - 1)
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others.
 
         ``rows`` may read this table: partitions are swapped only after every task has succeeded.
         """
-        writer = self._writer(rows, arranged).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._require_recovered()
+        _swap_in(self._writer(rows, arranged), self.path)
+
+    def recover(self) -> None:
+        """Finish a replacement whose job died while it swapped partitions.
+
+        Spark removes each old partition and then moves the new one in. The new ones that it had not
+        moved yet still lie, complete, in its working folder.
+        """
+        for folder in self._interrupted_swaps():
+            reader = self.spark.read.schema(ddl(self.schema)).option("basePath", folder)
+            pattern = f"{folders.escape_glob(folder)}/{self.partition_by[0]}=*"
+            if folders.any_match(self.spark, pattern):
+                _swap_in(self._writer(reader.parquet(pattern), arranged=False), self.path)
+            folders.touch(self.spark, f"{folder}/_RECOVERED")
 
     def compact(self, max_small_files: int = 4) -> list:
         """Rewrite, sorted and in few files, the partitions that appends have left in many.
@@ -99,6 +127,7 @@ class PartitionedTable:
         """
         if not self.exists():
             return []
+        self.recover()
         files = self.read().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
         scattered = (
             files.groupBy(*self.partition_by)
@@ -110,13 +139,33 @@ class PartitionedTable:
             self.replace_partitions(self.read_partitions(values))
         return values
 
-    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+    def _interrupted_swaps(self) -> list[str]:
+        """Spark's working folders in which the output of all tasks had been gathered."""
+        unfinished = []
+        for name in folders.child_names(self.spark, self.path, ".spark-staging-*"):
+            contents = folders.child_names(self.spark, f"{self.path}/{name}")
+            if contents and {"_temporary", "_RECOVERED"}.isdisjoint(contents):
+                unfinished.append(f"{self.path}/{name}")
+        return unfinished
+
+    def _require_recovered(self) -> None:
+        if self._interrupted_swaps():
+            raise RuntimeError(f"a write to {self.path} was interrupted: recover the table first")
+
+    def _writer(
+        self, rows: DataFrame, arranged: bool, partition_rows: int | None = None
+    ) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema)
         if not arranged:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        in_order = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return in_order.write.partitionBy(*self.partition_by)
+        fewest, most = ROW_GROUP_ROWS
+        group_rows = most if partition_rows is None else partition_rows // ROW_GROUPS_PER_FILE
+        return (
+            rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.partitionBy(*self.partition_by)
+            .option("parquet.block.row.count.limit", min(max(group_rows, fewest), most))
+        )
 
     def _pattern(self, values: Iterable[object], level: int = 0) -> str:
         above = "".join(f"{name}=*/" for name in self.partition_by[:level])
@@ -143,16 +192,32 @@ class SnapshotTable:
 
     def read_if_written(self) -> DataFrame | None:
         """The current rows, or ``None`` if nothing was written yet."""
-        markers = folders.matches(self.spark, f"{folders.escape_glob(self.path)}/v*/_SUCCESS")
-        if not markers:
-            return None
-        return read_parquet(self.spark, markers[-1].removesuffix("/_SUCCESS"), self.schema)
+        current = self._current_folder()
+        return read_parquet(self.spark, current, self.schema) if current else None
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the current state and return them as stored."""
+    def write(self, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
+        """Make ``rows`` the current state and return them as stored.
+
+        They are shuffled into files of a good size, unless a shuffle has just ``arranged`` them.
+        """
         taken = folders.child_names(self.spark, self.path, "v[0-9]*")
         folder = f"{self.path}/v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
-        rows.selectExpr(*self.schema).hint("rebalance").write.parquet(folder)
+        rows = rows.selectExpr(*self.schema)
+        (rows if arranged else rows.hint("rebalance")).write.parquet(folder)
         # Some clusters tell Spark not to write this marker.
         folders.touch(self.spark, f"{folder}/_SUCCESS")
         return read_parquet(self.spark, folder, self.schema)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier states and failed writes, which no new reader will open."""
+        versions = folders.matches(self.spark, f"{folders.escape_glob(self.path)}/v[0-9]*")
+        current = self._current_folder() or ""
+        return [folder for folder in versions if folder < current]
+
+    def _current_folder(self) -> str | None:
+        markers = folders.matches(self.spark, f"{folders.escape_glob(self.path)}/v*/_SUCCESS")
+        return markers[-1].removesuffix("/_SUCCESS") if markers else None
+
+
+def _swap_in(writer: DataFrameWriter, path: str) -> None:
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -54,7 +54,7 @@ def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS _url",
         "_metadata.file_block_start AS _block_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "value AS line_text",
     )
 
 

@@ -1,6 +1,5 @@
 """What the streaming jobs share."""
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -8,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopmart.functions.clock import date_array
 from loopmart.schemas import RAW_READINGS, SAMPLE_DATE, Schema, ddl
 from loopmart.sources.folders import escape_glob
 from loopmart.sources.tables import PartitionedTable
@@ -44,9 +44,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._tables: list[PartitionedTable] = []
 
     def consume(self, stream: DataFrame) -> None:
         """Process the raw readings that have arrived since the last call."""
+        for table in self._tables:
+            table.recover()
         drain(self.transform(stream.select(*self.columns)), f"{self._folder}/progress", self.apply)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -63,7 +66,9 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: Schema, sort_by: Sequence[str]) -> PartitionedTable:
         path = f"{self._folder}/{name}"
-        return PartitionedTable(self._spark, path, schema | SAMPLE_DATE, ["sample_date"], sort_by)
+        table = PartitionedTable(self._spark, path, schema | SAMPLE_DATE, ["sample_date"], sort_by)
+        self._tables.append(table)
+        return table
 
 
 def dates_in(rows: DataFrame) -> set[date]:
@@ -80,6 +85,4 @@ def shifted(days: Iterable[date], *offsets: int) -> set[date]:
 
 def covers_any(first: Column, last: Column, days: Iterable[date]) -> Column:
     """Whether one of the days lies between two dates, both included."""
-    # As text the days travel in one call, and PySpark has no literal for a date before 1000.
-    as_text = F.from_json(F.lit(json.dumps(sorted(map(str, days)))), "array<string>")
-    return F.arrays_overlap(F.sequence(first, last), as_text.cast("array<date>"))
+    return F.arrays_overlap(F.sequence(first, last), date_array(days))

@@ -8,6 +8,7 @@ from loopmart.plans.ingest import store_lines
 from loopmart.plans.load import run_batch
 from loopmart.sources import folders
 from loopmart.sources.file_names import upload_date
+from loopmart.sources.landing import report_skipped
 from loopmart.sources.layouts import HOURLY, INVENTORY, Layout
 from loopmart.sources.text_files import parse_files, scan_arrivals
 from loopmart.streaming.drain import drain
@@ -16,11 +17,14 @@ from loopmart.warehouse.store import Warehouse
 _BATCH_PREFIXES = {HOURLY: "", INVENTORY: "inventory_"}
 
 
-def run_stream(landing: str, warehouse: Warehouse, progress_folder: str, run_ts: datetime) -> None:
+def run_stream(
+    landing: str, warehouse: Warehouse, progress_folder: str, run_ts: datetime
+) -> list[str]:
     """Load the files that arrived since the last call, one batch per kind and upload day.
 
     Spark's file source knows a file by its path. Put each day's files in an upload folder, such as
-    ``hourly/2024-04-02/``, so that a name which comes again is a new arrival.
+    ``hourly/2024-04-02/``, so that a name which comes again is a new arrival. Returns the paths that
+    were skipped for their hidden names.
     """
     # No batch may overtake one that a crash left unfinished.
     unfinished = warehouse.batches.unfinished()
@@ -28,6 +32,7 @@ def run_stream(landing: str, warehouse: Warehouse, progress_folder: str, run_ts:
     for layout in (INVENTORY, HOURLY) if resumes_inventory else (HOURLY, INVENTORY):
         if folders.exists(warehouse.spark, f"{landing}/{layout.kind}"):
             _drain_files(landing, layout, warehouse, f"{progress_folder}/{layout.kind}", run_ts)
+    return report_skipped(warehouse.spark, landing)
 
 
 def _drain_files(

@@ -7,7 +7,9 @@ from loopmart.functions.aggregates import hourly_total, mean, ratio
 from loopmart.functions.clock import hours_of_day, sample_date
 from loopmart.functions.measures import has_plausible_flow
 from loopmart.operators.latest import first_per_key, top_per_key
+from loopmart.operators.materialize import checkpoint
 from loopmart.operators.sequences import join_as_of
+from loopmart.schemas import READING_KEY
 
 # Roads are designed for the hour that is exceeded in this many hours of a year, less one.
 DESIGN_HOUR_RANK = 30
@@ -38,7 +40,9 @@ def annual_daily_traffic(readings: DataFrame) -> DataFrame:
     hour is the year's 30th busiest, and ``design_hour_share`` its part of the average day.
     """
     station_year = ["station_id", "year"]
-    hours = readings.where(has_plausible_flow()).withColumn("year", F.year("sample_datetime"))
+    # Days and design hours both need the flows, which may be costly to deduplicate.
+    flows = checkpoint(readings.where(has_plausible_flow()).select(*READING_KEY, "total_flow_veh"))
+    hours = flows.withColumn("year", F.year("sample_datetime"))
     complete_days = (
         hours.groupBy(*station_year, sample_date().alias("day"))
         .agg(

@@ -44,11 +44,16 @@ class SingleLoad:
         """The freeway directions that the load knows, ready to be joined to readings."""
         return self._census.roads
 
+    @property
+    def by_station(self) -> DataFrame:
+        """The raw readings, partitioned by station unless one is hot."""
+        return cluster_unless_skewed(self.raw, "station_id", self._census.stations)
+
     @cached_property
     def facts(self) -> DataFrame:
         """The readings on known roads, with their measures."""
-        spread = self._census.stations if self.cluster_by == "station_id" else None
-        readings = latest_readings(cluster_unless_skewed(self.raw, self.cluster_by, spread))
+        is_by_station = self.cluster_by == "station_id"
+        readings = latest_readings(self.by_station) if is_by_station else self.staging
         on_known_road = readings.join(self.roads, list(ROAD))
         return derive_facts(on_known_road.withColumn("version_no", F.lit(1)))
 
@@ -107,6 +112,24 @@ class BatchHistory:
     @cached_property
     def facts(self) -> DataFrame:
         """For each station version and time, the first delivery whose road was known by then."""
+        return self._facts_of(self._deliveries)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        """The daily rollup of the facts."""
+        return roll_up(self.facts)
+
+    def redelivered(self) -> tuple[DataFrame, DataFrame]:
+        """The facts and the staged readings of the few hours that several batches brought."""
+        batches = F.count("*").over(Window.partitionBy(*READING_KEY))
+        repeated = checkpoint(self._deliveries.withColumn("batches", batches).where("batches > 1"))
+        return self._facts_of(repeated), latest_per_key(repeated, READING_KEY, ["ingest_batch_id"])
+
+    @cached_property
+    def _deliveries(self) -> DataFrame:
+        return latest_readings_per_batch(cluster_unless_skewed(self.raw, "station_id"))
+
+    def _facts_of(self, delivered: DataFrame) -> DataFrame:
         version_after_batch = self._station_batches.select(
             "station_id", "ingest_batch_id", "version_no"
         )
@@ -117,8 +140,7 @@ class BatchHistory:
         )
         deliveries = Window.partitionBy(*READING_KEY).orderBy("ingest_batch_id")
         loaded = (
-            latest_readings_per_batch(cluster_unless_skewed(self.raw, "station_id"))
-            .join(broadcast_if_small(roads), list(ROAD))
+            delivered.join(broadcast_if_small(roads), list(ROAD))
             .where("known_since <= ingest_batch_id")
             .join(broadcast_if_small(version_after_batch), ["station_id", "ingest_batch_id"])
             .withColumn("loaded_under", F.lag("version_no").over(deliveries))
@@ -127,11 +149,6 @@ class BatchHistory:
         )
         return derive_facts(loaded)
 
-    @cached_property
-    def daily(self) -> DataFrame:
-        """The daily rollup of the facts."""
-        return roll_up(self.facts)
-
     @cached_property
     def _station_batches(self) -> DataFrame:
         """Each station's profile and version after every batch that names it."""

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import hourly_total, mean, named
-from loopmart.functions.calendar import date_key
-from loopmart.functions.clock import epoch_micros, sample_date, wall_clock
+from loopmart.functions.clock import epoch_micros, wall_clock
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES, measured_bytes
 from loopmart.schemas import DAILY_MEASURES, FACT_PLACE, ROAD, STATION_VERSION, SURROGATE_KEYS
+from loopmart.warehouse.dates import STANDARD_CALENDAR, Calendar
 
 
-def derive_facts(readings: DataFrame, model: DelayModel = STANDARD_DELAY) -> DataFrame:
+def derive_facts(
+    readings: DataFrame, model: DelayModel = STANDARD_DELAY, calendar: Calendar = STANDARD_CALENDAR
+) -> DataFrame:
     """Add the district, date and hour keys and the delay and travel measures to readings."""
     measures = Measures(model)
-    return readings.withColumn("sample_date", sample_date()).withColumns(
+    return calendar.with_key(readings).withColumns(
         {
             "district_sk": F.zeroifnull("district"),
-            "posted_date_sk": date_key("sample_date"),
             "hour_sk": F.hour("sample_datetime"),
             "free_flow_speed_mph": model.free_flow_speed(),
             "delay_min_per_veh": measures.delay_minutes(),

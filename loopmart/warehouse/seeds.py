@@ -11,8 +11,9 @@ from loopmart import schemas
 from loopmart.functions.calendar import (
     CALENDAR_END,
     CALENDAR_START,
+    UNKNOWN_DATE_KEY,
     date_attributes,
-    date_key,
+    day_number,
     hour_attributes,
 )
 from loopmart.sources.tables import literal_table
@@ -64,11 +65,15 @@ HOLIDAY_YEARS = range(2022, 2027)
 NOT_OBSERVED = (date(2021, 12, 31), date(2026, 7, 3))
 
 
-def date_dimension(spark: SparkSession) -> DataFrame:
-    """Every day of the calendar, and the unknown date that stands for all other days."""
-    # Day -1 lies before the calendar and so yields the unknown date.
-    days = spark.range(-1, (CALENDAR_END - CALENDAR_START).days + 1, numPartitions=1)
-    keys = days.select(date_key(f"date_add(DATE '{CALENDAR_START}', INT(id))").alias("date_sk"))
+def date_dimension(
+    spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """Every day from ``start`` to ``end``, and the unknown date that stands for all other days."""
+    if not date(1900, 1, 1) < start <= end:
+        raise ValueError("a calendar must start after 1900-01-01, and not end before it starts")
+    days = spark.range(-1, (end - start).days + 1, numPartitions=1)
+    key = day_number(f"date_add(DATE '{start}', INT(id))")
+    keys = days.select(F.when(F.col("id") < 0, UNKNOWN_DATE_KEY).otherwise(key).alias("date_sk"))
     attributes = [name for name in schemas.DATES if name != "date_sk"]
     return keys.withColumns(date_attributes(*attributes, key="date_sk"))
 

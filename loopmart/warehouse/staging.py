@@ -1,13 +1,14 @@
 """Reducing raw rows to one reading per station and time, and one inventory row per station."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopmart.functions.clock import sample_date
 from loopmart.operators.latest import latest_per_key
-from loopmart.operators.packing import reduce_by_date
+from loopmart.operators.packing import DateSize, reduce_by_date
 from loopmart.schemas import INVENTORY_KEY, INVENTORY_VALUES, LINEAGE, READING_KEY
 
 # Decides between inventory rows of one station and edition when line numbers are not known.
@@ -19,10 +20,11 @@ def latest_readings(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, READING_KEY, LINEAGE).drop(*LINEAGE)
 
 
-def latest_readings_by_date(raw: DataFrame) -> DataFrame:
-    """``latest_readings``, arranged for a write by their ``sample_date``."""
+def latest_readings_by_date(raw: DataFrame, sizes: Sequence[DateSize]) -> DataFrame:
+    """``latest_readings`` with their ``sample_date``, arranged for a write by it."""
+    dated = raw.withColumn("sample_date", sample_date())
     latest = partial(latest_per_key, order=LINEAGE)
-    return reduce_by_date(raw, list(READING_KEY), "sample_date", latest).drop(*LINEAGE)
+    return reduce_by_date(dated, list(READING_KEY), "sample_date", latest, sizes).drop(*LINEAGE)
 
 
 def latest_readings_per_batch(raw: DataFrame) -> DataFrame:

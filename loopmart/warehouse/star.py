@@ -1,14 +1,14 @@
 """A stored warehouse as the reports read it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.schemas import LINEAGE
+from loopmart.schemas import LINEAGE, READING_KEY
 from loopmart.warehouse.attributes import Attributes
 from loopmart.warehouse.facts import KeyLookup, derive_facts
 from loopmart.warehouse.staging import inventory_editions, latest_inventory
@@ -48,8 +48,11 @@ class Star:
 
     @cached_property
     def raw(self) -> DataFrame:
-        """Every reading as it was delivered."""
-        return self.scope.of_readings(self.warehouse.raw_readings.read())
+        """Every copy of the readings as it was delivered. The latest copy decides the district."""
+        raw = replace(self.scope, districts=None).of_readings(self.warehouse.raw_readings.read())
+        if self.scope.districts is None:
+            return raw
+        return raw.join(self.readings, list(READING_KEY), "left_semi").select(*raw.columns)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -63,7 +66,7 @@ class Star:
         Unlike the stored facts, these follow corrections and hold no hour twice.
         """
         keyed = KeyLookup(self.stations, self.warehouse.freeways.read()).resolve(self.readings)
-        return derive_facts(keyed, self.warehouse.delay_model)
+        return derive_facts(keyed, self.warehouse.delay_model, self.warehouse.calendar)
 
     @cached_property
     def facts(self) -> DataFrame:

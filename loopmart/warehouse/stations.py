@@ -33,15 +33,25 @@ def station_profiles(raw: DataFrame, *within: str) -> DataFrame:
     ).select(*STATION_PROFILES, *within)
 
 
-def merge_profiles(known: DataFrame, arrived: DataFrame) -> DataFrame:
+def merge_profiles(known: DataFrame, raw: DataFrame) -> DataFrame:
     """The profiles after a batch, which keeps a load from scanning all of staging for them.
 
-    A late, older reading changes nothing. A new copy of the newest reading replaces it.
+    A late, older reading changes nothing. A new copy of the newest reading replaces it, since a
+    known profile has no lineage and so loses every tie.
     """
-    both = known.withColumn("_is_new", F.lit(False)).unionByName(
-        arrived.withColumn("_is_new", F.lit(True))
+    as_readings = known.withColumnsRenamed(
+        {"last_sample": "sample_datetime", "station_type": "lane_type"}
     )
-    return latest_per_key(both, ["station_id"], ["last_sample", "_is_new"]).drop("_is_new")
+    return station_profiles(raw.unionByName(as_readings, allowMissingColumns=True))
+
+
+def differs_from_profiles(stations: DataFrame, profiles: DataFrame) -> bool:
+    """Whether merging the profiles would close or open any version."""
+    current = stations.where("is_current").select(
+        F.col("station_nk").alias("station_id"), tracked_attributes().alias("_current")
+    )
+    compared = profiles.join(current, "station_id", "left")
+    return not compared.where(~tracked_attributes().eqNullSafe(F.col("_current"))).isEmpty()
 
 
 def tracked_attributes() -> Column:

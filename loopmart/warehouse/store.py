@@ -1,7 +1,8 @@
 """Where a warehouse keeps its tables, and how each is laid out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ from loopmart import schemas
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel
 from loopmart.sources import folders
 from loopmart.sources.tables import PartitionedTable, SnapshotTable
+from loopmart.warehouse.dates import Calendar
 
 BY_DISTRICT_AND_STATION = ("district", *schemas.READING_KEY)
 
@@ -45,12 +47,18 @@ class BatchLog:
 
 
 class Warehouse:
-    """The Parquet tables under one root folder. A table that was never written reads as empty."""
+    """The Parquet tables under one root folder. A table that was never written reads as empty.
 
-    def __init__(self, spark: SparkSession, root: str, delay_model: DelayModel = STANDARD_DELAY):
+    A warehouse keeps the delay model of its first facts, and refuses to be opened with another.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay_model: DelayModel | None = None):
         self.spark = spark
         self.root = root
-        self.delay_model = delay_model
+        recorded = self._recorded_delay_model()
+        if recorded and delay_model and recorded != delay_model:
+            raise ValueError(f"the facts of {root} follow {recorded}: rebuild them to change that")
+        self.delay_model = recorded or delay_model or STANDARD_DELAY
         self.batches = BatchLog(spark, f"{root}/batches")
         self.tables: dict[str, PartitionedTable | SnapshotTable] = {}
 
@@ -91,6 +99,26 @@ class Warehouse:
             "daily_rollup", schemas.DAILY, ["posted_date_sk"], ["district_sk", "station_id"]
         )
 
+    @property
+    def calendar(self) -> Calendar:
+        """What decides the date keys, as it is stored now."""
+        return Calendar(self.dates.read_if_written())
+
+    def recover(self) -> None:
+        """Finish the partition swaps that a crash has interrupted. Every writing job starts so."""
+        for table in self.tables.values():
+            if isinstance(table, PartitionedTable):
+                table.recover()
+
+    def record_delay_model(self) -> None:
+        """Note the delay model, in the name of a marker file, for whoever opens the warehouse."""
+        numbers = "_".join(map(str, astuple(self.delay_model)))
+        folders.touch(self.spark, f"{self.root}/delay_model/{numbers}")
+
+    def _recorded_delay_model(self) -> DelayModel | None:
+        markers = folders.child_names(self.spark, f"{self.root}/delay_model", "[0-9]*")
+        return DelayModel(*map(Decimal, markers[0].split("_"))) if markers else None
+
     def _partitioned(
         self,
         name: str,

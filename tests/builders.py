@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import shutil
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
@@ -74,6 +75,20 @@ def parquet_files(folder: str) -> set[Path]:
     return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}
 
 
+def leave_uncommitted(table_folder: str, finished_table_folder: str) -> None:
+    """Leave files where the tasks of an append had put them when their job died."""
+    task = Path(table_folder, "_temporary/0/task_202402010000000000_0001_m_000000")
+    shutil.copytree(finished_table_folder, task, ignore=shutil.ignore_patterns("_*"))
+
+
+def copy_in_mid_swap(folder: str, copy: Path, partition: str) -> str:
+    """A copy of some tables after a crash between removing a partition and moving it in."""
+    lost = Path(folder, partition)
+    shutil.copytree(folder, copy, ignore=lambda at, _: [lost.name] * (Path(at) == lost.parent))
+    shutil.copytree(lost, (copy / partition).parent / ".spark-staging-0" / lost.name)
+    return str(copy)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that Spark settles on when it runs the query."""
     rows.collect()

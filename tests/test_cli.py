@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +34,26 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
     assert [row[:3] for row in spark.read.parquet(result).collect()] == [(2024, 1, 30)]
 
 
+def test_own_seeds_a_rebuild_and_housekeeping(spark, landing, tmp_path, capsys):
+    def output(*argv):
+        main(argv)
+        return capsys.readouterr().out
+
+    old, new, holidays = (str(tmp_path / name) for name in ("old", "new", "holidays.csv"))
+    header = "holiday_date,holiday_name,holiday_type,is_travel_heavy"
+    Path(holidays).write_text(f"{header}\n2031-03-04,Town Fair,STATE,true\n")
+    for name in ("a.txt", "_b.txt"):
+        land(landing, f"hourly/{name}", "03/04/2031 07:00:00,101,11,5,N,ML,1,360,100,1300,.1,26")
+
+    output("seed", old, "--start", "2031-01-01", "--end", "2031-12-31", "--holidays", holidays)
+    output("load", landing, old)
+    assert "Town Fair" in output("report", old, "holiday_vs_normal")
+    assert output("skipped", landing).endswith("/hourly/_b.txt\n")
+    assert output("recover", old) == "" and output("superseded", old) == "\n"
+    output("rebuild", old, new, "--free-flow-mph", "52")
+    assert "25.000" in output("sql", new, "SELECT delay_veh_hours FROM hourly_facts")
+
+
 def test_trained_models_look_past_the_newest_reading(spark, warehouse, tmp_path):
     def result(*argv):
         main([*argv, "--output", str(tmp_path / argv[0])])

@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from loopmart.plans.ingest import record_loaded
+from loopmart.queries.file_loads import hourly_files_ingest, hourly_files_rejects
+from loopmart.queries.inputs import RUN_TS, Inputs
 from loopmart.schemas import FILE_LINES, FILE_LISTING, LOAD_HISTORY
 from loopmart.sources.landing import files_of_years, list_files, new_files, resolve_years
 from loopmart.sources.layouts import HOURLY
@@ -53,23 +56,36 @@ def test_lines_are_numbered_per_file_however_files_are_split(spark, landing, con
 def test_archived_lines_come_back_from_their_files_with_name_number_and_text(spark, landing):
     rng = random.Random(0)
     names = ["a b/f.gz", "f.txt", "f.txt/g", "_hidden: 1+1=%41.gz", "../../outside.txt"]
+    names += ["a folder/" * 30 + "f.txt", "😀" * 150 + "/more1=~/f.gz"]
     texts = {no: rng.choice(["señal", "", 'a,"b"', f"line\r{no}"]) for no in range(1, 200)}
-    kept = [line for line in texts.items() if rng.random() < 0.8] + [(10**12, "far off")]
+    kept = [line for line in texts.items() if rng.random() < 0.97] + [(10**12, "far off")]
     rows = [(name, "2024-04-02", *line) for name in names for line in kept]
     rng.shuffle(rows)
     restore_files(table(spark, FILE_LINES, rows), landing, HOURLY, lines_per_part=64)
 
     landed = [f"hourly/2024-04-02/{name}" for name in names]
     listing = list_files(spark, landing).selectExpr("file_name", "size(paths)")
-    assert_same_rows(listing, [(name, 5) for name in landed])
-    fillers = {earlier: "" for no, _ in kept for earlier in range(no - (no - 1) % 64, no)}
+    parts = sum(no % 64 == 1 or no - 1 not in dict(kept) for no, _ in kept)
+    assert_same_rows(listing, [(name, parts) for name in landed])
     lines = parse_files(scan_everything(spark, landing), landing, HOURLY)
     assert_same_rows(
         lines.select("file_name", "line_no", "line_text"),
-        [(name, *line) for name in landed for line in (fillers | dict(kept)).items()],
+        [(name, *line) for name in landed for line in kept],
     )
 
 
+def test_every_archived_line_is_either_ingested_or_rejected(spark, tmp_path):
+    good, name = "01/01/2024 07:00:00,101,11,5,N,ML,1,360,100,1300,.1,26", "nested/" * 40 + "f.txt"
+    texts = {1: f"\ufeff{good}", 2: f"{good}\r", 3: "bad\r", 9: f"\ufeff{good}\r", 50_000: ""}
+    rows = [(name, "2024-04-02", *line) for line in texts.items()]
+    table(spark, FILE_LINES, rows).write.parquet(f"{tmp_path}/hour_lines.parquet")
+
+    accepted = hourly_files_ingest(spark, str(tmp_path)).select("file_name", "file_row_number")
+    rejected = hourly_files_rejects(spark, str(tmp_path)).select("line_no", "line_text")
+    assert_same_rows(accepted, [(name, 1), (name, 2), (name, 9)])
+    assert_same_rows(rejected, [(3, "bad\r"), (50_000, "")])
+
+
 def test_a_restored_file_is_gzipped_if_its_name_says_so(spark, landing):
     rows = [(name, "2024-04-02", 1, name) for name in ("f.txt", "f.txt.gz")]
     restore_files(table(spark, FILE_LINES, rows), landing, HOURLY)
@@ -111,6 +127,15 @@ def test_files_are_chosen_when_new_changed_or_forgotten(spark):
     assert new_files(files, history, now, memory=None).count() == 2
 
 
+def test_a_second_run_on_the_stored_history_chooses_nothing(spark, sample_tables, warehouse):
+    inputs, history = Inputs(spark, sample_tables), warehouse.load_history
+    history.append(inputs["load_history"].selectExpr("*", "'imported' AS ingest_batch_id"))
+    chosen = new_files(inputs["stage_files"], history.read(), RUN_TS)
+    assert not chosen.isEmpty()
+    record_loaded(warehouse, chosen, "b1", RUN_TS)
+    assert new_files(inputs["stage_files"], history.read(), RUN_TS).isEmpty()
+
+
 def test_year_specs_resolve_to_one_ordered_set(listing):
     assert resolve_years(["2022", "2020-2023", "2018"], listing) == [2018, 2020, 2021, 2022, 2023]
     assert resolve_years(["all"], listing) == [2018, 2021]

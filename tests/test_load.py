@@ -1,27 +1,39 @@
 """The load from files to reports, followed through three batches of made-up files."""
 
+import logging
 import re
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loopmart import schemas
+from loopmart.catalog import REPORTS
 from loopmart.functions.measures import DelayModel
 from loopmart.plans import publish
+from loopmart.plans.batch import as_one_batch
 from loopmart.plans.load import Step, run_backfill, run_load
 from loopmart.plans.rebuild import rebuild, split_batches
-from loopmart.plans.seed import seed_all
+from loopmart.plans.seed import seed_all, seed_dates
 from loopmart.plans.upkeep import compact_facts, correct_facts, restage
 from loopmart.quality.integrity import broken_rules
+from loopmart.quality.load_checks import log_row_counts
 from loopmart.reports.views import VIEWS
 from loopmart.warehouse.derived import BatchHistory
 from loopmart.warehouse.star import Scope, Star
 from loopmart.warehouse.store import Warehouse
-from tests.builders import final_plan, land, parquet_files
+from tests.builders import (
+    copy_in_mid_swap,
+    final_plan,
+    land,
+    leave_uncommitted,
+    parquet_files,
+    raw_readings,
+)
 from tests.compare import assert_same_rows, rows_of
 
 # A replaced line, per-lane fields, a ramp, no district, no freeway, a date outside the calendar,
@@ -118,6 +130,7 @@ def test_running_again_changes_nothing(loaded):
     landing, warehouse, states = loaded
     run(landing, warehouse, 1)
     run(landing, warehouse, 4)
+    run_load(landing, warehouse, "a_year_later", datetime(2025, 2, 1))
     assert parquet_files(warehouse.root) == states[-1][1]
 
 
@@ -149,6 +162,7 @@ def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark,
     publish.refresh_extracts(spark, str(tmp_path))
     for name, extract in publish.refresh_extracts(spark, str(tmp_path)).items():
         assert_same_rows(extract, spark.table(name))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/view={name}"), spark.table(name))
 
 
 def test_a_scope_is_pushed_into_the_scan(loaded):
@@ -314,3 +328,87 @@ def test_a_backfill_leaves_other_years_unread(landing, warehouse):
 def test_a_batch_id_must_be_usable_as_a_folder_name(landing, warehouse):
     with pytest.raises(ValueError, match="no batch id"):
         run_load(landing, warehouse, "../b1", datetime(2024, 2, 1))
+
+
+def test_files_with_hidden_names_are_reported(landing, warehouse, caplog):
+    for name in (FILE, "hourly/_resent/c.txt", "hourly/x/y/.d.txt", "hourly/_resent/_e.txt"):
+        land(landing, name, NEW_LANE_TYPE)
+    land(landing, "hourly/_SUCCESS", "")
+    skipped = run_load(landing, warehouse, "b1", datetime(2024, 2, 1))
+    assert skipped == [f"file:{landing}/hourly/{name}" for name in ("_resent", "x/y/.d.txt")]
+    assert "hourly/_resent" in caplog.text and warehouse.raw_readings.read().count() == 1
+
+
+def test_a_run_that_died_while_appending_facts_doubles_none(spark, landing, warehouse, tmp_path):
+    land(landing, FILE, FIRST_DAY)
+    run(landing, warehouse, 1, stop_after=Step.STAGING_AND_DIMENSIONS)
+    crashed = Warehouse(spark, shutil.copytree(warehouse.root, f"{tmp_path}/copy"))
+    run(landing, warehouse, 1)
+    leave_uncommitted(crashed.facts.path, warehouse.facts.path)
+    run(landing, crashed, 1)
+    assert_same_rows(crashed.facts.read(), warehouse.facts.read())
+
+
+@pytest.mark.parametrize("job", [compact_facts, lambda w: correct_facts(w, "fix", datetime.max)])
+def test_upkeep_puts_back_a_date_that_it_lost_in_a_crash(spark, loaded, tmp_path, job):
+    lost = "hourly_facts/posted_date_sk=20240101"
+    crashed = Warehouse(spark, copy_in_mid_swap(loaded[1].root, tmp_path / "copy", lost))
+    job(crashed)
+    assert crashed.facts.read().where("posted_date_sk = 20240101").count() == 5
+
+
+def test_dimensions_are_rewritten_only_by_batches_that_change_them(loaded):
+    assert len(loaded[1].stations.superseded()) == 1
+
+
+def test_a_reopened_warehouse_keeps_its_delay_model(spark, landing, tmp_path):
+    root, slower = str(tmp_path / "warehouse"), DelayModel(free_flow_mph=Decimal("52.5"))
+    for day, model in ((1, slower), (2, None)):
+        land(landing, FILE, NEW_LANE_TYPE.replace("01/02", f"01/0{day}") * day)
+        run(landing, Warehouse(spark, root, model), day)
+    speeds = Warehouse(spark, root).facts.read().select("free_flow_speed_mph")
+    assert rows_of(speeds) == [(Decimal("52.5"),)] * 2
+    with pytest.raises(ValueError, match="rebuild"):
+        Warehouse(spark, root, DelayModel())
+
+
+def test_the_stored_calendar_decides_the_date_key(landing, warehouse):
+    early, late = (NEW_LANE_TYPE.replace("2024 07", f"2031 0{hour}") for hour in (7, 8))
+    for day, (last_year, text) in enumerate([(2030, early), (2031, early + late)], 1):
+        seed_dates(warehouse, end=date(last_year, 12, 31))
+        land(landing, FILE, text)
+        run(landing, warehouse, day)
+    keys = warehouse.facts.read().select("hour_sk", "posted_date_sk")
+    assert_same_rows(keys, [(7, 19000101), (8, 20310102)])
+    assert_same_rows(warehouse.daily.read().select("posted_date_sk"), keys.drop("hour_sk"))
+
+
+def test_a_district_scope_follows_the_latest_copy_of_a_reading(landing, warehouse):
+    land(landing, FILE, NEW_LANE_TYPE + NEW_LANE_TYPE.replace(",11,", ",7,"))
+    run(landing, warehouse, 1)
+    assert [Star(warehouse, Scope(districts=[no])).raw.count() for no in (7, 11)] == [2, 0]
+
+
+def test_one_district_skips_most_row_groups_of_a_date_with_several_files(spark, warehouse):
+    stations = spark.range(60_000).selectExpr("id AS station_id", "id % 12 + 1 AS district")
+    raw = stations.join(raw_readings(spark, [{}]).drop(*stations.columns))
+    rebuild(warehouse, [as_one_batch(raw, "b1", datetime(2024, 2, 1))], with_rollup=False)
+
+    footers = list(map(pq.read_metadata, Path(warehouse.facts.path).rglob("*.parquet")))
+    districts = [
+        footer.row_group(no).column(footer.schema.names.index("district_sk")).statistics
+        for footer in footers
+        for no in range(footer.num_row_groups)
+    ]
+    assert len(footers) > 1
+    assert sum(each.min <= 7 <= each.max for each in districts) <= len(districts) / 3
+
+
+def test_the_counts_of_stored_tables_expose_a_damaged_rollup(spark, loaded, tmp_path, caplog):
+    copy = Warehouse(spark, str(shutil.copytree(loaded[1].root, tmp_path / "copy")))
+    assert_same_rows(REPORTS["table_counts"](Star(copy)), [("facts", 8, 9500), ("rollup", 6, 9500)])
+    with caplog.at_level(logging.INFO, "loopmart"):
+        log_row_counts(Star(copy))
+    assert caplog.messages == ["hourly facts: 8", "daily rows in 1900: 1", "daily rows in 2024: 5"]
+    copy.daily.append(loaded[1].daily.read().where("station_id = 102"))
+    assert ("rollup", 7, 9900) in rows_of(REPORTS["table_counts"](Star(copy)))

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loopmart.plans.batch import as_one_batch, merged_readings, stage_readings
+from loopmart.plans.rebuild import rebuild
 from loopmart.queries.catalog import QUERIES
-from loopmart.queries.inputs import Inputs
+from loopmart.queries.inputs import RUN_TS, Inputs
 from loopmart.sources.layouts import HOURLY, LAYOUTS
 from loopmart.sources.lines import parse_lines, split_rejects
 from loopmart.warehouse.derived import BatchHistory, SingleLoad
@@ -59,3 +61,26 @@ def test_parsing_and_measures_stay_small_enough_to_be_compiled(
         rows.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert 0 < max(map(int, sizes)) <= LARGEST_COMPILED_METHOD_BYTES
+
+
+def test_a_load_of_facts_scans_the_raw_rows_twice(spark, warehouse):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    raw = raw_readings(spark, [{"station_id": no} for no in range(10)])
+    rebuild(warehouse, [as_one_batch(raw.mapInArrow(count, raw.schema), "b1", RUN_TS)])
+    assert warehouse.facts.read().count() == 10 and scanned.value == 20
+
+
+def test_a_late_reading_does_not_shuffle_the_stored_rows_of_its_date(spark, warehouse):
+    day = raw_readings(spark, [{"station_id": no} for no in range(100)])
+    stage_readings(warehouse, as_one_batch(day, "b1", RUN_TS))
+    merged = merged_readings(warehouse.staging, as_one_batch(day.limit(1), "b2", RUN_TS))
+    above, _, carried_over = final_plan(merged).partition("LeftAnti")
+    assert above.index("Union") < above.index("Window") and "FileScan parquet" in carried_over
+    assert not re.search("Window|Exchange", carried_over.partition("FileScan parquet")[0])
+    assert merged.count() == 100

@@ -20,8 +20,9 @@ def test_result_matches_sql(results, data_dir, name):
 
 @pytest.fixture(scope="module")
 def results_as_large_batches(spark, data_dir, run_selected):
+    """Dates are spread over several tasks, and no batch's keys are small enough to broadcast."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("loopmart.plans.batch.LARGE_BATCH_ROWS", 0)
+        patch.setattr("loopmart.plans.batch.BROADCAST_LIMIT_BYTES", 0)
         patch.setattr("loopmart.operators.packing.MIN_ROWS_PER_TASK", 500)
         return run_selected(test_large_batch_plan, lambda name: QUERIES[name](spark, data_dir))
 

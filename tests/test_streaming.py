@@ -14,7 +14,8 @@ from loopmart.streaming.road_windows import RoadWindowStream
 from loopmart.streaming.staging import StagingStream
 from loopmart.streaming.status_board import StatusBoardStream
 from loopmart.warehouse.seeds import district_dimension
-from tests.builders import land, parquet_files, raw_readings
+from loopmart.warehouse.store import Warehouse
+from tests.builders import copy_in_mid_swap, land, leave_uncommitted, parquet_files, raw_readings
 from tests.compare import assert_same_rows, rows_of
 
 MIDNIGHT = datetime(2024, 3, 10)
@@ -147,3 +148,34 @@ def test_the_file_stream_names_stations_and_resumes_a_crashed_inventory_first(
     stations = warehouse.stations.read().select("station_nk", "lane_count", "station_name")
     assert rows_of(stations) == [(1, 4, "Main St")]
     assert (warehouse.raw_inventory.read().count(), warehouse.facts.read().count()) == (1, 1)
+
+
+def test_day_totals_resume_over_the_output_of_a_crashed_append(spark, tmp_path):
+    finished, crashed = (DayTotalsStream(spark, str(tmp_path / name)) for name in "ab")
+    finished.apply(slow(spark, [7]), 0)
+    leave_uncommitted(f"{tmp_path}/b/counted_hours", f"{tmp_path}/a/counted_hours")
+    crashed.apply(slow(spark, [7]), 0)
+    assert_same_rows(crashed.read(), finished.read())
+
+
+def test_the_file_stream_resumes_over_a_crashed_append_and_reports_hidden_files(
+    spark, landing, warehouse, tmp_path
+):
+    for name in ("a.txt", "_resent/b.txt"):
+        land(landing, f"hourly/{name}", "03/10/2024 01:00:00,1,11,5,N,ML,1,1,1,100,.1,26")
+    run_stream(landing, warehouse, str(tmp_path / "progress"), MIDNIGHT)
+    crashed = Warehouse(spark, str(tmp_path / "crashed"))
+    leave_uncommitted(crashed.facts.path, warehouse.facts.path)
+    [skipped] = run_stream(landing, crashed, f"{crashed.root}/progress", MIDNIGHT)
+    assert crashed.facts.read().count() == 1 and skipped.endswith("/hourly/_resent")
+
+
+def test_a_restarted_stream_puts_back_the_date_that_its_crash_took(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "staging")
+    slow(spark, [1]).write.parquet(inbox)
+    StagingStream(spark, folder).consume(read_deliveries(spark, inbox))
+    lost = f"readings/sample_date={MIDNIGHT:%F}"
+    job = StagingStream(spark, copy_in_mid_swap(folder, tmp_path / "copy", lost))
+    slow(spark, [2]).write.mode("append").parquet(inbox)
+    job.consume(read_deliveries(spark, inbox))
+    assert_same_rows(job.read().select("sample_datetime", "copies"), [(at(1), 1), (at(2), 1)])

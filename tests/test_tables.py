@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -5,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loopmart.sources.tables import PartitionedTable, SnapshotTable
-from tests.builders import parquet_files, table
+from tests.builders import copy_in_mid_swap, leave_uncommitted, parquet_files, table
 from tests.compare import assert_same_rows
 
 SCHEMA = {"district": "bigint", "day": "date"}
@@ -58,6 +59,34 @@ def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spar
     assert_same_rows(by_day.read(), rows)
 
 
+def test_an_append_does_not_publish_what_a_crashed_one_left(spark, by_day, tmp_path):
+    rows, resumed = table(spark, SCHEMA, [(1, MONDAY)]), replace(by_day, path=f"{tmp_path}/again")
+    by_day.append(rows)
+    leave_uncommitted(resumed.path, by_day.path)
+    resumed.append(rows)
+    assert_same_rows(resumed.read(), [(1, MONDAY)])
+
+
+def test_a_partition_lost_in_a_swap_is_put_back_once(spark, by_day, tmp_path):
+    by_day.append(table(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY)]))
+    crashed = replace(by_day, path=copy_in_mid_swap(by_day.path, tmp_path / "b", f"day={MONDAY}"))
+    with pytest.raises(RuntimeError, match="recover"):
+        crashed.append(table(spark, SCHEMA, [(3, MONDAY)]))
+    crashed.recover()
+    crashed.append(table(spark, SCHEMA, [(3, MONDAY)]))
+    crashed.recover()
+    assert_same_rows(crashed.read(), [(1, MONDAY), (2, TUESDAY), (3, MONDAY)])
+
+
+def test_a_replacement_whose_tasks_had_not_all_finished_is_ignored(spark, by_day, tmp_path):
+    by_day.append(table(spark, SCHEMA, [(1, MONDAY)]))
+    working = replace(by_day, path=f"{by_day.path}/.spark-staging-0")
+    working.append(table(spark, SCHEMA, [(2, MONDAY)]))
+    Path(working.path, "_temporary").mkdir()
+    by_day.recover()
+    assert_same_rows(by_day.read(), [(1, MONDAY)])
+
+
 def test_a_failed_snapshot_leaves_the_previous_one_current(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path / "dimension"), SCHEMA)
     stored = snapshots.write(table(spark, SCHEMA, [(1, MONDAY)]))
@@ -67,3 +96,4 @@ def test_a_failed_snapshot_leaves_the_previous_one_current(spark, tmp_path):
 
     snapshots.write(stored.selectExpr("district + 1 AS district", "day"))
     assert_same_rows(snapshots.read(), [(2, MONDAY)])
+    assert [Path(folder).name for folder in snapshots.superseded()] == ["v00000001"]
