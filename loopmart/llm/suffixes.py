@@ -113,13 +113,20 @@ class Suffixes:
         return concatenate([self.take(np.flatnonzero(~split)), Suffixes(layout, cells, labels)])
 
     def spans(self, farthest: np.ndarray, nearest: np.ndarray) -> dict[str, np.ndarray]:
-        """The bytes of the windows that start ``farthest`` to ``nearest`` before each anchor."""
-        position = self.labels["position"]
+        """The bytes of the windows that start ``farthest`` to ``nearest`` before each anchor.
+
+        Suffixes whose windows follow each other directly give one span.
+        """
+        firsts, lasts = self.labels["position"] - farthest, self.labels["position"] - nearest
+        order = np.lexsort((firsts, self.labels["variant"], self.labels["doc"]))
+        owners, firsts, lasts = self.labels[["doc", "variant"]][order], firsts[order], lasts[order]
+        opens = np.ones(len(order), bool)
+        opens[1:] = (owners[1:] != owners[:-1]) | (firsts[1:] != lasts[:-1] + 1)
         return {
-            "doc": self.labels["doc"],
-            "variant": self.labels["variant"],
-            "start": (position - farthest).astype(np.int32),
-            "end": (position - nearest + self.layout.window).astype(np.int32),
+            "doc": owners["doc"][opens],
+            "variant": owners["variant"][opens],
+            "start": firsts[opens].astype(np.int32),
+            "end": (lasts[np.roll(opens, -1)] + self.layout.window).astype(np.int32),
         }
 
 
