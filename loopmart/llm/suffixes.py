@@ -37,6 +37,7 @@ _LABEL = np.dtype(
     ]
 )
 _BLOCK_BYTES = 1 << 16
+_COMPRESSION_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Layout:
 
     @property
     def anchor(self) -> int:
-        return max(1, self.window * 2 // 5)
+        return max(1, self.window // 3)
 
     @property
     def reach(self) -> int:
@@ -170,7 +171,7 @@ def encode_runs(suffixes: Suffixes, bounds: np.ndarray) -> list[bytes]:
     labels["shared"][bounds[:-1]] = 0
     held = suffixes.layout.held(labels["shared"], labels)
     label_bytes = labels.view(np.uint8).reshape(len(labels), -1)
-    compressor = zstandard.ZstdCompressor()
+    compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
     # Labels compress far better byte column by byte column, and apart from the text.
     return [
         compressor.compress(label_bytes[low:high].T.tobytes())
