@@ -2,15 +2,17 @@
 
 import json
 import os
-import struct
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from loopmart.llm.batches import binary_array, chunks, offsets_of, ranges, utf8
 from loopmart.llm.words import byte_class
@@ -26,10 +28,12 @@ _BYTE_KINDS = (
     + _LETTER * byte_class(rb"[A-Za-z]")
     + _MARK * byte_class(b"[%b]" % _PUNCTUATION)
 ).astype(np.uint8)
-_CHUNK_BYTES = 2 << 20
-_MOST_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 64
-_FRAGMENTS_PER_CALL = 4096
+# Letters of the alphabets up to Cyrillic, on which all versions of Unicode agree.
+_PLAIN_WORD = r"\A ?[^\PL\x{0500}-\x{10FFFF}]+\z"
+# A control character, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\x01", "\u0101"
+_WORDS_PER_TEXT = 32
+_FRAGMENTS_PER_CALL = 8192
 
 
 def tokenize_pieces(
@@ -53,8 +57,8 @@ def tokenize_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or _Encoder(Tokenizer.from_str(definition), by_fragment)
-            for part in chunks(batch["text"], _CHUNK_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
+            parts = list(chunks(batch["text"]))
+            for part, (ids, bounds) in zip(parts, encoder.encode(batch["text"], parts)):
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(bounds) + 1, max_tokens)
 
@@ -64,7 +68,7 @@ def tokenize_pieces(
 
 
 class _Encoder:
-    """Encodes each distinct fragment of text once. Most words recur, and merging is slow."""
+    """Encodes each distinct fragment of a batch once. Most words recur, and merging is slow."""
 
     def __init__(self, tokenizer: Tokenizer, by_fragment: bool):
         # A task has one core.
@@ -73,50 +77,88 @@ class _Encoder:
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
         self._by_fragment = by_fragment
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts end to end, and the offsets between the texts."""
+        self._merger = Tokenizer(tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(
+        self, texts: pa.Array, parts: list[slice]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each part of a batch, its ids end to end and the offsets between its texts."""
+        fragments, text_starts = zip(*(self._cut(texts[part]) for part in parts))
+        at_least_one = [*fragments, pa.array([b""], pa.large_binary())]
+        numbered = pa.chunked_array(at_least_one).dictionary_encode().combine_chunks()
+        distinct = numbered.dictionary.cast(pa.large_string(), safe=False)
+        is_word = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word &= self._by_fragment
+        encoded = pa.chunked_array(
+            [
+                *map(self._encode_each, _portions(distinct.filter(~is_word))),
+                *map(self._encode_words, _portions(distinct.filter(is_word))),
+            ],
+            pa.large_binary(),
+        )
+        known = encoded.combine_chunks().take(np.argsort(np.argsort(is_word, kind="stable")))
+        for (low, high), starts in zip(pairwise(offsets_of([*map(len, fragments)])), text_starts):
+            ids, bounds = utf8(known.take(numbered.indices[low:high]))
+            yield ids.view("<u4"), bounds[starts] // ID_BYTES
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The fragments of some texts, and the offsets between the texts among them."""
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_fragment:
             is_cut[1:-1] = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, bounds = utf8(pa.array(distinct, pa.large_binary()).take(fragments.indices))
-        return ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
-
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, fragments))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            indexes = missing[start : start + _FRAGMENTS_PER_CALL]
-            texts = [fragments[index].decode(errors="replace") for index in indexes]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < _MOST_REMEMBERED
-            for index, encoding in zip(indexes, encodings):
-                packed[index] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                if has_room and len(fragments[index]) <= _LONGEST_REMEMBERED:
-                    self._known[fragments[index]] = packed[index]
-        return packed
+        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+    def _encode_each(self, fragments: pa.Array) -> pa.Array:
+        ids = _encode(self._tokenizer, fragments)
+        return _packed(np.fromiter(chain.from_iterable(ids), "<u4"), [*map(len, ids)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting. Many are merged as one, kept apart by the separator."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), _SEPARATOR)
+        separator = self._merger.token_to_id(_SEPARATOR_TOKEN)
+        ended = chain.from_iterable([*ids, separator] for ids in _encode(self._merger, texts))
+        ids = np.fromiter(ended, "<u4")
+        lengths = np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1
+        return _packed(ids[ids != separator], lengths)
+
+
+def _portions(fragments: pa.Array) -> Iterator[pa.Array]:
+    for part in chunks(fragments):
+        for start in range(part.start, part.stop, _FRAGMENTS_PER_CALL):
+            yield fragments[start : min(start + _FRAGMENTS_PER_CALL, part.stop)].cast(pa.string())
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[list[int]]:
+    decoded = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    return [each.ids for each in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+
+
+def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binary_array(ids.view(np.uint8), offsets_of(lengths) * ID_BYTES)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer splits like plain byte-level BPE, and so never across ``_safe_cuts``."""
+    """Whether a tokenizer is plain byte-level BPE, which joins nothing across ``_safe_cuts``."""
 
-    def reaches_across(token: dict) -> bool:
+    def interferes(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or not set(token["content"].encode()).isdisjoint(b" " + _PUNCTUATION)
+        is_cut = not set(token["content"].encode()).isdisjoint(b" " + _PUNCTUATION)
+        return looks_around or is_cut or token["content"].isalpha()
 
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(map(reaches_across, definition.get("added_tokens", [])))
+        and not (definition.get("normalizer") or splitter.get("add_prefix_space"))
+        and not any(map(model.get, variations))
+        and not any(map(interferes, definition.get("added_tokens", [])))
+        and [token for token in model["vocab"] if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
     )
 
 
@@ -135,13 +177,12 @@ def _pieces(
     owners, numbers = np.repeat(np.arange(len(lengths)), counts), ranges(0, counts)
     ends = lengths[owners] - (counts[owners] - 1 - numbers) * max_tokens
     starts = np.maximum(ends - max_tokens, 0)
-    bounds = offsets_of(ends - starts) * ID_BYTES
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": starts,
             "length": ends - starts,
-            "ids": binary_array(ids.view(np.uint8), bounds).cast(pa.binary()),
+            "ids": _packed(ids, ends - starts).cast(pa.binary()),
         }
     )

@@ -107,6 +107,7 @@ def test_sequences_hold_every_piece(spark):
 
 def test_an_empty_table_and_lengths_that_cannot_be_packed(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []))).collect() == []
+    assert tokenize_pieces(documents(spark, [(1, None)])).first().ids == b"\2\0\0\0"
     for length in (None, 11):
         with pytest.raises(ValueError):
             pack_pieces(table(spark, [(length,)], length=pa.int64()), 10)
