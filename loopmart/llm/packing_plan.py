@@ -4,6 +4,7 @@ A *pattern* lists the lengths in one sequence. The work here depends on the sequ
 on the number of documents.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
@@ -20,7 +21,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Patter
     """How often to use each pattern so that every piece of the histogram has exactly one place.
 
     The repeat counts of all patterns of up to three pieces that fill a sequence are fitted to the
-    histogram and rounded, as far as the pieces last. What is left over is packed best fit first.
+    histogram and rounded down, as far as the pieces last. What is left is packed best fit first.
+    Rounding up would spend on doubtful patterns the short pieces that fill the last gaps.
     """
     if not all(1 <= length <= capacity for length in histogram):
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
@@ -33,7 +35,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Patter
     for index in np.argsort(-repeats, kind="stable"):
         pattern = tuple(length for length in patterns[chosen[index]].tolist() if length)
         needs = Counter(pattern)
-        times = min(round(repeats[index]), *(left[length] // n for length, n in needs.items()))
+        wanted = math.floor(round(repeats[index], 4))
+        times = min(wanted, *(left[length] // n for length, n in needs.items()))
         plan[pattern] += times
         left.subtract({length: n * times for length, n in needs.items()})
     return plan + best_fit(+left, capacity)
