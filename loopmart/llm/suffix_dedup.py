@@ -61,7 +61,8 @@ def remove_repeated_bytes(
     corpus = Corpus(docs)
     texts = corpus.texts()
     exchange = _plan_exchange(texts, Layout(min_bytes), suffixes_per_task, fan_out)
-    rows = texts.mapInArrow(exchange.send, _IN_TRANSIT)
+    # In a fixed order, a task that is run again after a loss sends the same runs as before.
+    rows = texts.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(exchange.send, _IN_TRANSIT)
     for level in range(1, exchange.levels + 1):
         delivered = rows.repartitionById(exchange.tasks, "task")
         rows = delivered.mapInArrow(partial(exchange.receive, level=level), _IN_TRANSIT)
