@@ -53,10 +53,9 @@ def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
 def _label_nodes(edges: DataFrame, edges_per_task: int, cores: int, seed: int) -> DataFrame:
     """A (node, component) row for every node that has an edge to another.
 
-    The edges are cut into ranges of similar size, which splits a hub as well. Each task collapses
-    what is connected within its range to one node, chosen at random. A node seen by several tasks
-    links their choices, and these links form a much smaller graph that is solved the same way,
-    until no link between pieces is left.
+    The edges are cut into pieces of similar size. Each task collapses what is connected within its
+    piece to one node, chosen at random. A node seen by several tasks links their choices, and these
+    links form a much smaller graph that is solved the same way, until no link is left.
     """
     edges = checkpoint(
         edges.where("src <> dst").selectExpr("BIGINT(src) AS src", "BIGINT(dst) AS dst")
@@ -65,13 +64,13 @@ def _label_nodes(edges: DataFrame, edges_per_task: int, cores: int, seed: int) -
     if size == 0:
         return edges.toDF("node", "component").limit(0)
 
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     tasks = max(cores, math.ceil(2 * size / edges_per_task))
+    pieces = _in_pieces(edges, tasks, hub_degree=edges_per_task // 4, seed=seed)
     choices = checkpoint(
-        both_ways.repartitionByRange(tasks, "src", "dst").mapInArrow(
-            partial(_collapse, seed=seed), "node bigint, component bigint"
-        )
+        pieces.mapInArrow(partial(_collapse, seed=seed), "node bigint, component bigint")
     )
+    if tasks == 1:
+        return choices
     parents = choices.groupBy("node").agg(F.min("component").alias("parent"))
     links = choices.join(parents, "node").selectExpr("component AS src", "parent AS dst").distinct()
     parent_labels = _label_nodes(links, edges_per_task, cores // _NARROWING, seed + 1)
@@ -82,6 +81,19 @@ def _label_nodes(edges: DataFrame, edges_per_task: int, cores: int, seed: int) -
     )
 
 
+def _in_pieces(edges: DataFrame, tasks: int, hub_degree: int, seed: int) -> DataFrame:
+    """Give each task all edges of some nodes. Those of a hub go to the tasks of its neighbours."""
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    hubs = both_ways.groupBy("src").count().where(F.col("count") > hub_degree)
+    owner = F.when(F.isnull("count"), F.col("src")).otherwise(F.col("dst"))
+    return (
+        # There are at most four hubs for each task.
+        both_ways.join(F.broadcast(hubs), "src", "left")
+        .repartitionById(tasks, F.pmod(F.xxhash64(owner, F.lit(seed)), tasks).cast("int"))
+        .select("src", "dst")
+    )
+
+
 def _collapse(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Label the nodes of one task's edges with a random member of their component."""
     batches = list(batches)
