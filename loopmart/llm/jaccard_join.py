@@ -151,9 +151,9 @@ class _Join:
         last_tile = F.greatest(slices - 2, F.lit(0))
         chain = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own, last_tile))
         members = self._members.join(self._sizes, _NEIGHBOURHOOD)
-        links = self._join_tiles(members.withColumn("tile", F.explode(chain)), _spanning_links)
-        nodes = self.profiles.select("node")
-        labels = with_component(nodes, links)
+        suspects = self._screen(members.withColumn("tile", F.explode(chain)))
+        links = self._link(suspects.withColumn("end", F.col("node")), _spanning_links)
+        labels = with_component(self.profiles.select("node"), links)
         crowded = self._sizes.where(slices > 2)
         if crowded.isEmpty():
             return labels
@@ -168,14 +168,17 @@ class _Join:
             insiders=F.col("insiders"),
             is_insider=F.col("component") == F.col("main"),
         )
-        more_links = self._join_tiles(tiles, _spanning_links)
-        return with_component(nodes, more_links.union(labels.select("node", "component")))
+        suspects = self._screen(tiles).join(labels.withColumnRenamed("component", "end"), "node")
+        between_components = self._link(suspects, _spanning_links)
+        merged = with_component(labels.toDF("member", "node"), between_components)
+        return merged.selectExpr("member AS node", "component")
 
     def all_links(self) -> DataFrame:
         """``src``, ``dst`` and ``overlap`` of every similar pair of nodes."""
         members = self._members.join(self._sizes, _NEIGHBOURHOOD)
         tiles = self._tiles_of_outsiders(members, insiders=F.lit(0), is_insider=F.lit(False))
-        return self._join_tiles(tiles, _all_links, ("src", "dst", "overlap")).distinct()
+        suspects = self._screen(tiles).withColumn("end", F.col("node"))
+        return self._link(suspects, _all_links, ("src", "dst", "overlap")).distinct()
 
     def _neighbourhoods(self) -> DataFrame:
         """The nodes of each neighbourhood, which goes by a ``band`` of sizes and a ``leader``.
@@ -225,17 +228,21 @@ class _Join:
             .withColumn("tile", F.sort_array(F.array(own, "partner")))
         )
 
-    def _join_tiles(
-        self, tiles: DataFrame, report: Callable, columns: tuple[str, ...] = ("src", "dst")
-    ) -> DataFrame:
-        """Screen the nodes of each tile by hashed bitmaps, then join the suspects exactly."""
+    def _screen(self, tiles: DataFrame) -> DataFrame:
+        """The nodes of each tile that may have a partner in it, going by their hashed bitmaps."""
         # Tiles whose hashes collide are merely joined together.
         seats = tiles.select("node", F.xxhash64(*_NEIGHBOURHOOD, "tile").alias("tile"))
         bitmaps = seats.join(self.profiles, "node").withColumnRenamed("bitmap", "content")
-        suspects = self._traverse(bitmaps, hashed_leaves, _suspects, ("node",))
+        return self._traverse(bitmaps, hashed_leaves, _suspects, ("node",))
+
+    def _link(
+        self, suspects: DataFrame, report: Callable, columns: tuple[str, ...] = ("src", "dst")
+    ) -> DataFrame:
+        """Join the suspects of each tile exactly. A link names each of them by its ``end``."""
         sets = (
             self._texts.join(broadcast_if_small(suspects, _BROADCAST_BYTES), "node")
-            .select("tile", "node", packed_shingles(self._width).alias("content"))
+            .select("tile", "end", packed_shingles(self._width))
+            .toDF("tile", "node", "content")
             .withColumn("size", F.expr("length(content) DIV 8"))
         )
         return settle(self._traverse(sets, exact_leaves, report, columns).drop("tile"))
