@@ -31,7 +31,7 @@ def decontaminate(
     benchmark: DataFrame,
     min_words: int = 10,
     min_coverage: float = 1.0,
-    bytes_per_automaton: int = 2 << 20,
+    bytes_per_automaton: int = 1 << 20,
 ) -> DataFrame:
     """Add what each text quotes from a benchmark (``item_id``, ``text``), and ``clean_text``.
 

@@ -78,10 +78,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
     key = unused_name(docs, "_identity")
     firsts = near_duplicate_groups(docs, threshold, width).where("is_first")
+    staying = firsts.select(identity(F.col("text_digest")).alias(key)).distinct()
     return (
         docs.withColumn(key, identity(_text_digest()))
         .dropDuplicates([key])
-        .join(firsts.select(identity(F.col("text_digest")).alias(key)), key, "left_semi")
+        .join(staying, key, "left_semi")
         .drop(key)
     )
 

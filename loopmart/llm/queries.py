@@ -22,7 +22,7 @@ from loopmart.llm.suffix_dedup import remove_repeated_bytes
 from loopmart.llm.tokenization import tokenize_pieces
 from loopmart.llm.url_filter import judge_urls, url_path
 from loopmart.llm.warc import read_archives, resolve_revisits, write_archives
-from loopmart.operators.materialize import shared_folder
+from loopmart.operators.materialize import broadcast_if_small, shared_folder
 from loopmart.sources.folders import escape_glob, temporary_folder
 
 URL_RULES = {
@@ -49,7 +49,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     last_number = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(/|\.[a-z]+)?\z", 1)
-    labels = (
+    labels = broadcast_if_small(
         read_table(spark, data_dir, "labels")
         .groupBy("doc_id")
         .agg(F.max(F.greatest(F.col("quality") == 0, F.col("toxic") == 1)).alias("is_bad"))
@@ -149,7 +149,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document, by a model that never saw the fifth that is held out."""
+    """The language of each document, by a model that never saw the fifth that is held out.
+
+    A document without an id is not learned from, and its ``held_out`` is null.
+    """
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
     return identify_language(docs, fit_language_model(docs.where("NOT held_out"))).select(

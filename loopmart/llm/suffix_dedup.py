@@ -40,7 +40,7 @@ from loopmart.llm.suffixes import (
 _IN_TRANSIT = "task int, run binary, doc bigint, variant bigint, start int, end int"
 _LONGEST_WINDOW = 240
 _SIGHTINGS_OF_HOT_ANCHOR = 256
-_MOST_HOT_ANCHORS = 100_000
+_MOST_HOT_ANCHORS = 1_000_000
 
 
 def remove_repeated_bytes(
