@@ -27,8 +27,7 @@ def remove_repeated_lines(
     corpus = Corpus(docs)
     repeats = longest_earlier_runs(corpus.texts(), ranks_per_block)
     runs = (
-        repeats.repartition(*DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY, (F.col("line_no") + F.col("length")).alias("end"))
+        repeats.groupBy(*DOCUMENT_KEY, (F.col("line_no") + F.col("length")).alias("end"))
         .agg(F.min("line_no").alias("start"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list(span(F.col("start"), F.col("end")))).alias("removed_runs"))

@@ -36,11 +36,16 @@ def longest_earlier_runs(texts: DataFrame, ranks_per_block: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "stop", "known")).alias("first"))
         .select("rank", "copies", "first.*")
     )
-    whole_copies = suffixes.join(entries, _PLACE, "left_anti").select(
-        *_PLACE, (F.col("stop") - F.col("line_no")).alias("length")
-    )
+    # A suffix has occurred before in full, unless it is the first of its copies.
+    in_full = suffixes.select(*_PLACE, (F.col("stop") - F.col("line_no")).alias("length"))
     first_copies = _match_earlier(_with_common_prefix(entries, lines), size, ranks_per_block)
-    return whole_copies.unionByName(first_copies)
+    return (
+        in_full.unionByName(first_copies)
+        .repartition(*DOCUMENT_KEY)
+        .groupBy(*_PLACE)
+        .agg(F.min("length").alias("length"))
+        .where("length > 0")
+    )
 
 
 def _repeated_lines(texts: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def _repeated_lines(texts: DataFrame) -> DataFrame:
         .withColumns({"rank": F.lit(0).cast("bigint"), "next": F.unhex(F.md5("line"))})
         .drop("line")
     )
-    repeated = lines.groupBy("rank", "next").count().where("count > 1")
+    repeated = lines.where("next IS NOT NULL").groupBy("rank", "next").count().where("count > 1")
     ranks = _split_ranks(repeated, block=F.substring(F.hex("next"), 1, 3))
     in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no")
     return settle(
@@ -113,7 +118,7 @@ def _look_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
     is_final = (F.col("count") == 1) | (F.col("stop") - F.col("line_no") < depth)
     return suffixes.withColumns(
         {
-            "next": F.lead("rank", depth, -1).over(stretch),
+            "next": F.coalesce(F.lead("rank", depth).over(stretch), F.lit(-1)),
             "finished": F.bool_and(is_final).over(whole),
         }
     ).drop("count")
@@ -175,7 +180,7 @@ def _match_earlier(entries: DataFrame, size: int, ranks_per_block: int) -> DataF
 
     while True:
         swept = settle(entries.groupBy(F.floor(F.col("rank") / width)).applyInArrow(sweep, _ENTRY))
-        closed.append(swept.where("closed AND shared > 0"))
+        closed.append(swept.where("closed"))
         if width >= size:
             return reduce(DataFrame.union, closed).select(*_PLACE, F.col("shared").alias("length"))
         entries = swept.where("NOT closed")
