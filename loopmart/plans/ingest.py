@@ -57,7 +57,7 @@ def store_lines(
         table = warehouse.raw_inventory
     run_together(
         warehouse.spark,
-        lambda: table.replace_partitions(rows),
+        lambda: table.replace_partitions(rows, arranged=layout is not HOURLY),
         lambda: quarantine_lines(warehouse, rejected, layout, batch_id, run_ts),
     )
 
@@ -67,7 +67,7 @@ def quarantine_lines(
 ) -> None:
     """Keep rejected lines, unchanged, with the field that failed and the reason."""
     rows = with_lineage(rejected, batch_id, run_ts).withColumn("kind", F.lit(layout.kind))
-    warehouse.quarantine.replace_partitions(rows)
+    warehouse.quarantine.replace_partitions(rows, arranged=True)
 
 
 def record_loaded(warehouse: Warehouse, files: DataFrame, batch_id: str, run_ts: datetime) -> None:

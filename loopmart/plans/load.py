@@ -56,8 +56,12 @@ def run_load(
             chosen = new_files(listing, warehouse.load_history.read(), run_ts, memory)
             ingest_files(warehouse, landing, chosen, batch_id, run_ts)
 
-    run_batch(warehouse, batch_id, run_ts, ingest, stop_after)
-    return report_skipped(warehouse.spark, landing)
+    _, skipped = run_together(
+        warehouse.spark,
+        lambda: run_batch(warehouse, batch_id, run_ts, ingest, stop_after),
+        lambda: report_skipped(warehouse.spark, landing),
+    )
+    return skipped
 
 
 def run_backfill(

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more than the default of 100 classes, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred folders takes less time than the Spark job that would share the work.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,9 +31,14 @@ def restore_files(
     archive lacks a line, a new part begins, so every line keeps its number and none is made up.
     """
     line_no = F.col("line_no")
-    block = ["name", F.floor((line_no - 1) / lines_per_part)]
-    lines = archive.withColumn("name", F.concat_ws("/", "upload_date", "file_name"))
+    lines = archive.withColumns(
+        {
+            "name": F.concat_ws("/", "upload_date", "file_name"),
+            "block": line_no - F.pmod(line_no - 1, lines_per_part),
+        }
+    )
     is_gzip = F.col("name").endswith(".gz")
+    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(gzipped: bool, longest_name: int) -> None:
         first, *more = (
@@ -42,10 +47,12 @@ def restore_files(
         )
         path = {"file": first}
         path |= {f"more{no}": F.concat(F.lit("~"), text) for no, text in enumerate(more, 1)}
-        in_order = Window.partitionBy(*block).orderBy(line_no)
+        in_order = Window.partitionBy("name", "block").orderBy(line_no)
         opens_part = ~F.lag(line_no).over(in_order).eqNullSafe(line_no - 1)
         (
             lines.where(is_gzip == gzipped)
+            # A file costs more than its few lines, so the tasks are not merged by their bytes.
+            .repartition(tasks, "name", "block")
             .withColumn("first_line", F.when(opens_part, line_no))
             .withColumns({"first_line": F.max("first_line").over(in_order), **path})
             .sortWithinPartitions(*path, "first_line", line_no)
