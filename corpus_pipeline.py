@@ -11,9 +11,11 @@ from loopmart.llm.columns import apart
 from loopmart.llm.decontamination import decontaminate
 from loopmart.llm.jaccard_join import drop_near_duplicates
 from loopmart.llm.line_dedup import remove_repeated_lines
+from loopmart.llm.packing import pack_pieces
 from loopmart.llm.quality import judge_quality
-from loopmart.llm.queries import packing_layout, read_table
+from loopmart.llm.queries import read_table
 from loopmart.llm.scratch import scratch_tables, settle
+from loopmart.llm.tokenization import tokenize_pieces
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every document its place in a sequence of 1024 tokens."""
-    return packing_layout(docs)
+    """The ids of each piece of every document, with its place in a sequence of 1024 tokens."""
+    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -14,6 +14,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark does not read as a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def apart(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` beside the whole ``row``, where no operator replaces its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -49,3 +54,15 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(
         spans, F.lit(0).cast("bigint"), lambda total, each: total + each["end"] - each["start"]
     )
+
+
+def without_bytes(text: Column, spans: Column, separator: str = "") -> Column:
+    """What is left of a text outside some spans of its bytes, in time linear in its length."""
+
+    def join_rest(data: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            return data.substr(gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
+
+        return F.array_join(F.transform(gaps(spans, F.length(data)), piece), separator)
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(text.cast("binary"), join_rest))

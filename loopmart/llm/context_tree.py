@@ -4,6 +4,7 @@ A *gram* is a byte together with the bytes before it, packed into an integer wit
 byte lowest. Its *context* is the gram without that byte.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,17 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
+def gram_blocks(
+    data: np.ndarray, offsets: np.ndarray, order: int, block_bytes: int = 2 << 20
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same grams a bounded number at a time, each block with the offsets of the texts in it."""
+    for start in range(0, len(data), block_bytes):
+        lead = min(start, order)
+        block = data[start - lead : start + block_bytes]
+        grams = grams_of(block, np.clip(offsets - start + lead, 0, len(block)), order)[lead:]
+        yield grams, np.clip(offsets - start, 0, len(grams))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The nodes of one depth, sorted by context, and their grams."""

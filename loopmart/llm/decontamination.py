@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.llm.batches import per_text
-from loopmart.llm.columns import gaps, let, span, total_length, unused_name, with_fields
+from loopmart.llm.columns import let, span, total_length, unused_name, with_fields, without_bytes
 from loopmart.llm.scratch import settle
 from loopmart.llm.suffix_automaton import SuffixAutomaton
 from loopmart.llm.words import ALPHANUMERIC, Words
 
-_SPANS = "array<struct<start: int, end: int>>"
+# Each span is stated in three units.
+_UNITS = ("words", "bytes", "code_points")
 _CHUNK_BYTES = 2 << 20
 
 
@@ -53,9 +54,11 @@ def decontaminate(
     items = settle(benchmark.select("item_id", "text").where("text IS NOT NULL").distinct())
     total_bytes = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(total_bytes / bytes_per_automaton))
-    fields = (
-        f"n_words bigint, longest_match int, item_ids array<{dict(items.dtypes)['item_id']}>,"
-        f" word_spans {_SPANS}, hit_spans {_SPANS}"
+    fields = ", ".join(
+        [
+            f"n_words bigint, longest_match int, item_ids array<{dict(items.dtypes)['item_id']}>",
+            *(f"{unit} array<struct<start: int, end: int>>" for unit in _UNITS),
+        ]
     )
     found = unused_name(docs, "_found")
     docs = docs.withColumn(found, F.array().cast(f"array<struct<{fields}>>"))
@@ -111,20 +114,20 @@ class _Matcher:
                         windows[text].add(window)
                         _add_span(spans[text], end - window[1], end)
 
-        item_ids, word_spans, hit_spans = ([[]] * len(texts) for _ in range(3))
+        found = {name: [[]] * len(texts) for name in ("item_ids", *_UNITS)}
         for text, own in spans.items():
-            firsts, ends = np.array(own).T
-            edges = np.column_stack([words.starts[firsts], words.ends[ends - 1]])
-            item_ids[text] = list(set().union(*map(self._items_of.get, windows[text])) - {None})
-            word_spans[text] = list(map(tuple, (np.array(own) - words.offsets[text]).tolist()))
-            hit_spans[text] = list(map(tuple, words.code_points(text, edges).tolist()))
-        return {
-            "n_words": np.diff(words.offsets),
-            "longest_match": longest,
-            "item_ids": item_ids,
-            "word_spans": word_spans,
-            "hit_spans": hit_spans,
-        }
+            in_words = np.array(own)
+            edges = np.column_stack([words.starts[in_words[:, 0]], words.ends[in_words[:, 1] - 1]])
+            in_units = (
+                in_words - words.offsets[text],
+                edges - words.text_starts[text],
+                words.code_points(text, edges),
+            )
+            for unit, positions in zip(_UNITS, in_units):
+                found[unit][text] = list(map(tuple, positions.tolist()))
+            quoted = set().union(*map(self._items_of.get, windows[text]))
+            found["item_ids"][text] = list(quoted - {None})
+        return found | {"n_words": np.diff(words.offsets), "longest_match": longest}
 
     def _promising_stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """The text, first word and tokens of each stretch that is long enough to hold a window.
@@ -157,23 +160,19 @@ def _add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
 def _summary(found: Column) -> Column:
     """Combine what each automaton found in a text."""
 
-    def describe(spans: Column) -> Column:
-        rest = F.transform(
-            gaps(spans, F.length("text")),
-            lambda gap: F.col("text").substr(gap["start"] + 1, gap["end"] - gap["start"]),
-        )
-        is_hit = F.size(spans) > 0
-        return F.struct(
-            found[0]["n_words"].alias("n_words"),
-            total_length(let(F.flatten(found["word_spans"]), _union)).alias("n_hit"),
-            is_hit.alias("contaminated"),
-            F.array_max(found["longest_match"]).alias("longest_match"),
-            F.sort_array(F.array_distinct(F.flatten(found["item_ids"]))).alias("item_ids"),
-            spans.alias("hit_spans"),
-            F.when(is_hit, F.array_join(rest, "\n")).otherwise(F.col("text")).alias("clean_text"),
-        )
-
-    return let(let(F.flatten(found["hit_spans"]), _union), describe)
+    def spans_in(unit: str) -> Column:
+        return let(F.flatten(found[unit]), _union)
+
+    longest = F.array_max(found["longest_match"])
+    return F.struct(
+        found[0]["n_words"].alias("n_words"),
+        total_length(spans_in("words")).alias("n_hit"),
+        (longest > 0).alias("contaminated"),
+        longest.alias("longest_match"),
+        F.sort_array(F.array_distinct(F.flatten(found["item_ids"]))).alias("item_ids"),
+        spans_in("code_points").alias("hit_spans"),
+        without_bytes(F.col("text"), spans_in("bytes"), "\n").alias("clean_text"),
+    )
 
 
 def _union(spans: Column) -> Column:

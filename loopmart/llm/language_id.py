@@ -10,15 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.llm.batches import chunks, per_text, utf8
+from loopmart.llm.batches import per_text, utf8
 from loopmart.llm.columns import with_fields
-from loopmart.llm.context_tree import LONGEST_ORDER, ContextTree, grams_of
+from loopmart.llm.context_tree import LONGEST_ORDER, ContextTree, gram_blocks
 from loopmart.llm.corpus import sample_texts
 from loopmart.llm.scratch import settle
 
 UNDETERMINED = "und"
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -30,14 +30,14 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language needs for each whole text, one row per language."""
-        data, offsets = utf8(texts)
-        index, grams = pd.factorize(grams_of(data, offsets, self.order), size_hint=1 << 17)
-        ascending = np.argsort(grams)
-        filled = np.flatnonzero(np.diff(offsets))
-        bits, per_gram = np.zeros((len(self.trees), len(texts))), np.empty(len(grams))
-        for own, tree in zip(bits, self.trees.values()):
-            per_gram[ascending] = tree.code_lengths(grams[ascending])
-            own[filled] = np.add.reduceat(per_gram.take(index), offsets[filled])
+        bits = np.zeros((len(self.trees), len(texts)))
+        for block, offsets in gram_blocks(*utf8(texts), self.order):
+            index, grams = pd.factorize(block, size_hint=1 << 17)
+            ascending, per_gram = np.argsort(grams), np.empty(len(grams))
+            filled = np.flatnonzero(np.diff(offsets))
+            for own, tree in zip(bits, self.trees.values()):
+                per_gram[ascending] = tree.code_lengths(grams[ascending])
+                own[filled] += np.add.reduceat(per_gram.take(index), offsets[filled])
         return bits
 
     def predict(self, texts: pa.Array) -> dict:
@@ -82,8 +82,8 @@ def fit_language_model(
         for batch in batches:
             for language in batch["stratum"].unique():
                 texts = batch["text"].filter(pc.equal(batch["stratum"], language))
-                for part in chunks(texts, _CHUNK_BYTES):
-                    grams, counts = np.unique_counts(grams_of(*utf8(texts[part]), order))
+                for block, _ in gram_blocks(*utf8(texts), order):
+                    grams, counts = np.unique_counts(block)
                     names = pa.repeat(language, len(grams))
                     yield pa.record_batch({"lang": names, "gram": grams, "count": counts})
 

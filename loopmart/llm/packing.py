@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.llm.columns import unused_name, with_fields
+from loopmart.llm.columns import quoted, unused_name, with_fields
 from loopmart.llm.packing_plan import Pattern, plan_patterns
 from loopmart.llm.scratch import settle
 
@@ -29,6 +29,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     error. Other columns are kept, and are shuffled once.
     """
     shard, rank, seat = (unused_name(pieces, name) for name in ("_shard", "_rank", "_seat"))
+    with_place = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0)))
     pieces = settle(pieces.withColumn(rank, F.monotonically_increasing_id())).withColumn(
         shard, F.shiftright(rank, _PIECES_PER_SHARD_BITS)
     )
@@ -53,7 +54,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     )
     # The plan has a few rows per possible length, whatever the size of the corpus.
     seated = ranked.join(F.broadcast(seats.select(F.struct("*").alias(seat))), is_own)
-    return with_fields(seated, place).drop(shard, rank, seat)
+    return with_fields(seated, place).select(*map(quoted, with_place.columns))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -61,14 +61,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 1024 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in sequences of 1024 tokens.
 
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents, with a checksum in the place of each piece's ids."""
+    A checksum takes the place of each piece's ids.
+    """
+    docs = read_table(spark, data_dir, "documents")
     pieces = tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
+    return pack_pieces(pieces)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

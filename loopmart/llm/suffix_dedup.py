@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.llm.batches import utf8
-from loopmart.llm.columns import gaps, let, span
+from loopmart.llm.columns import span, without_bytes
 from loopmart.llm.corpus import DOCUMENT_KEY, Corpus
 from loopmart.llm.scratch import settle
 from loopmart.llm.sorted_runs import common_prefixes, sort_order
@@ -66,9 +66,9 @@ def remove_repeated_bytes(
     for level in range(1, exchange.levels + 1):
         delivered = rows.repartitionById(exchange.tasks, "task")
         rows = delivered.mapInArrow(partial(exchange.receive, level=level), _IN_TRANSIT)
-    return corpus.attach(settle(_maximal_spans(rows)), "removed_spans").withColumn(
-        "kept_bytes", let(F.coalesce("text", F.lit("")).cast("binary"), _outside_removed_spans)
-    )
+    marked = corpus.attach(settle(_maximal_spans(rows)), "removed_spans")
+    kept = without_bytes(F.coalesce("text", F.lit("")), F.col("removed_spans"))
+    return marked.withColumn("kept_bytes", kept.cast("binary"))
 
 
 @dataclass(frozen=True)
@@ -203,11 +203,3 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
     closing = F.filter("spans", lambda each, index: apart(each, F.get("spans", index + 1)))
     joined = F.zip_with(opening, closing, lambda a, b: span(F.shiftright(a, 32), b % 2**32))
     return ordered.select(*DOCUMENT_KEY, joined.alias("removed_spans"))
-
-
-def _outside_removed_spans(data: Column) -> Column:
-    def piece(gap: Column) -> Column:
-        return data.substr(gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
-
-    pieces = F.transform(gaps(F.col("removed_spans"), F.length(data)), piece)
-    return F.array_join(pieces, "").cast("binary")

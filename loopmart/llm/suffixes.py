@@ -24,12 +24,14 @@ from loopmart.llm.sorted_runs import (
 )
 from loopmart.llm.words import mix
 
-# ``ahead`` and ``behind`` count the bytes held from the anchor on and before it.
+# ``ahead`` and ``behind`` count the bytes held from the anchor on and before it. In periodic
+# text one suffix also stands for those that repeat it, up to ``extent`` bytes further on.
 _LABEL = np.dtype(
     [
         ("doc", "<i8"),
         ("variant", "<i8"),
         ("position", "<i4"),
+        ("extent", "<u2"),
         ("ahead", "u1"),
         ("behind", "u1"),
         ("is_window", "?"),
@@ -118,7 +120,8 @@ class Suffixes:
 
         Suffixes whose windows follow each other directly give one span.
         """
-        firsts, lasts = self.labels["position"] - farthest, self.labels["position"] - nearest
+        firsts = self.labels["position"] - farthest
+        lasts = self.labels["position"] - nearest + self.labels["extent"]
         order = np.lexsort((firsts, self.labels["variant"], self.labels["doc"]))
         owners, firsts, lasts = self.labels[["doc", "variant"]][order], firsts[order], lasts[order]
         opens = np.ones(len(order), bool)
@@ -161,7 +164,7 @@ def anchored_suffixes(
         padded = np.pad(block, (layout.reach, layout.width))
         around = sliding_window_view(padded, layout.reach + layout.width)[anchors]
         cells = np.roll(around, -layout.reach, axis=1) * layout.held(0, labels).view(np.uint8)
-        yield Suffixes(layout, cells, labels)
+        yield _fold_periods(Suffixes(layout, cells, labels), texts)
 
 
 def encode_runs(suffixes: Suffixes, bounds: np.ndarray) -> list[bytes]:
@@ -238,6 +241,18 @@ def repeated_spans(suffixes: Suffixes, shared: np.ndarray) -> dict[str, np.ndarr
     return suffixes.take(found).spans(farthest[found], nearest[found])
 
 
+def _fold_periods(suffixes: Suffixes, texts: np.ndarray) -> Suffixes:
+    """Keep the first of consecutive equal suffixes, so that a long dull text floods no task."""
+    labels, cells = suffixes.labels, suffixes.cells
+    alike = [np.diff(values) == 0 for values in (texts, labels["ahead"], labels["behind"])]
+    rows = np.flatnonzero(np.all(alike, axis=0))
+    opens = np.ones(len(suffixes), bool)
+    opens[rows + 1] = (cells[rows] != cells[rows + 1]).any(axis=1)
+    folded = suffixes.take(np.flatnonzero(opens))
+    folded.labels["extent"] = labels["position"][np.roll(opens, -1)] - folded.labels["position"]
+    return folded
+
+
 def _anchor_of_each_window(layout: Layout, block: np.ndarray) -> np.ndarray:
     hashes = block.astype(np.uint32)
     for step in _doubling_steps(layout.anchor):

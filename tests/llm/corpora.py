@@ -13,7 +13,7 @@ LAST_ID = 2**63 - 1
 # The names of helper and result columns that a user's table might have as well.
 CLASHING = (
     "_doc _fields _found _identity _rank _reputation _seat _shard _shared _site _variant"
-    " count doc node rank row size variant"
+    " a.b count doc node rank row size variant"
 ).split()
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from loopmart.llm.batches import utf8
-from loopmart.llm.context_tree import ContextTree, grams_of
+from loopmart.llm.context_tree import ContextTree, gram_blocks, grams_of
 from loopmart.llm.language_id import LanguageModel, fit_language_model, identify_language
 from loopmart.llm.queries import predicted_languages
 from tests.llm.corpora import documents, odd_documents, prose, results, sample_rows, table
@@ -50,6 +50,13 @@ def test_code_lengths_are_exact(order):
     assert bits[0] == pytest.approx([brute_force_bits(training, text, order) for text in texts])
 
 
+@pytest.mark.parametrize("block_bytes", [1, 3, 7])
+def test_blocks_keep_the_contexts_of_long_texts(block_bytes):
+    data, offsets = utf8(pa.array(["abracadabra", "", "é", "barbara's bar"]))
+    blocks = [grams for grams, _ in gram_blocks(data, offsets, 4, block_bytes)]
+    assert (np.concatenate(blocks) == grams_of(data, offsets, 4)).all()
+
+
 @pytest.mark.parametrize("context", [b"abr", b"zzr", b"zzz", b"\xff\xff\xff"])
 def test_the_probabilities_of_all_bytes_add_up_to_one(context):
     grams = int.from_bytes(context) << 8 | np.arange(256)

@@ -12,6 +12,7 @@ from loopmart.llm.batches import offsets_of
 from loopmart.llm.queries import repeated_passages
 from loopmart.llm.sorted_runs import common_prefixes, merge_runs, restore_prefixes
 from loopmart.llm.suffix_dedup import remove_repeated_bytes
+from loopmart.llm.suffixes import Layout, anchored_suffixes
 from tests.llm.corpora import (
     LAST_ID,
     documents,
@@ -101,6 +102,21 @@ def test_several_exchanges_with_hot_anchors_and_a_third_of_copies(spark, width):
     assert dedup(spark, rows, width, 3000 // width, 3) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("suffixes_per_task", [40, 250_000])
+def test_periodic_texts_of_which_only_some_windows_came_before(spark, suffixes_per_task):
+    random, rows = Random(4), []
+    for period in range(1, 60, 3):
+        unit = "".join(random.choices("abcdefgh", k=period))
+        rows += [(period, (unit * 60)[period // 2 :][:52]), (100 + period, unit * (300 // period))]
+    assert dedup(spark, rows, 50, suffixes_per_task) == brute_force(rows, 50)
+
+
+def test_a_long_periodic_text_has_few_suffixes():
+    data, ids = np.frombuffer(b"a" * 500_000 + b"la " * 200_000, np.uint8), np.zeros(1, int)
+    blocks = anchored_suffixes(Layout(50), data, np.array([0, len(data)]), ids, ids)
+    assert sum(map(len, blocks)) < 200
+
+
 def test_an_empty_table_and_a_length_out_of_range(spark):
     assert dedup(spark, []) == []
     with pytest.raises(ValueError):
