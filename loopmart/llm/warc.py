@@ -63,7 +63,7 @@ def write_archives(
 
     Returns the ``path`` and the number of pages of each archive. A task starts a new archive after
     ``archive_bytes``. It writes under a hidden name and renames when done, so an attempt that dies
-    leaves no partial archive, and its repeat takes the same names.
+    leaves no partial archive, and its repeat writes the same archives under the same names.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id is
     a response and the others are revisits of it. Rows that tie for that id are all responses, and a
@@ -94,6 +94,7 @@ def write_archives(
     return settle(
         captures.join(broadcast_if_small(originals), "content", "left")
         .select("page_id", "url", "payload", "content", "original_id")
+        .sortWithinPartitions("page_id", "content", "url")
         .mapInArrow(write, "path string, n_pages bigint")
     )
 
