@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.aggregates import total
 from loopmart.reports.views import VIEWS
+from loopmart.sources.folders import child_names
 from loopmart.sources.tables import read_parquet
 from loopmart.warehouse.star import Star
 from loopmart.warehouse.store import Warehouse
@@ -34,13 +35,7 @@ def refresh_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     That folder always holds one extract, as plain Parquet with the columns of the view. A refresh
     takes its place only when it is complete, and touches nothing else in ``folder``.
     """
-    extracts = {}
-    for name in EXTRACTED_VIEWS:
-        view = spark.table(name)
-        writer = view.withColumn("view", F.lit(name)).write.partitionBy("view").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
-        extracts[name] = read_parquet(spark, f"{folder}/view={name}", dict(view.dtypes))
-    return extracts
+    return {name: _refresh_extract(spark, folder, name) for name in EXTRACTED_VIEWS}
 
 
 def control_totals(spark: SparkSession, extracts: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,3 +56,14 @@ def control_totals(spark: SparkSession, extracts: Mapping[str, DataFrame]) -> Da
             )
         )
     return reduce(DataFrame.unionByName, summaries)
+
+
+def _refresh_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    view, path = spark.table(name), f"{folder}/view={name}"
+    old_files = child_names(spark, path)
+    writer = view.withColumn("view", F.lit(name)).write.partitionBy("view").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+    # Spark swaps in no partition for a view without rows.
+    if child_names(spark, path) == old_files:
+        view.limit(0).write.mode("overwrite").parquet(path)
+    return read_parquet(spark, path, dict(view.dtypes))

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopmart.functions.clock import sample_date
 from loopmart.operators.ranking import with_next, with_position
-from loopmart.operators.sequences import merge_runs
+from loopmart.operators.sequences import merge_chains, merge_runs
 from loopmart.schemas import ROAD, STATION_TRACKED
 
 # A change in any of these between two editions of the inventory is a new state of the station.
@@ -41,16 +40,24 @@ def reported_periods(readings: DataFrame) -> DataFrame:
     """The periods in which a station's deduplicated readings keep one road, district and type.
 
     The dimension dates a change by the load that noticed it, and misses one that was undone before
-    the next load. These periods follow the sample times instead.
+    the next load. These periods follow the sample times instead. No station is sorted in one task,
+    however many readings it has and however often it changes.
     """
-    time, state = F.col("sample_datetime"), list(STATION_TRACKED)
-    rows = readings.withColumnRenamed("lane_type", "station_type").withColumns(
-        {"day": sample_date(), "first_sample": time, "last_sample": time, "readings": F.lit(1)}
+    time, keys = F.col("sample_datetime"), ["station_id", *STATION_TRACKED]
+    rows = readings.withColumnRenamed("lane_type", "station_type").select(*keys, time)
+    links = with_position(rows, ["station_id"], [time], "chain_start").withColumns(
+        {
+            "chain_reach": F.col("chain_start") + 1,
+            "first_sample": time,
+            "last_sample": time,
+            "readings": F.lit(1),
+        }
     )
     combine = {"first_sample": F.min, "last_sample": F.max, "readings": F.sum}
-    within_days = merge_runs(rows, ["station_id", "day"], "first_sample", state, combine)
-    periods = merge_runs(within_days, ["station_id"], "first_sample", state, combine)
-    return periods.withColumnRenamed("run_no", "period_no")
+    periods = merge_chains(links, keys, combine, longest_step=1)
+    return with_position(periods, ["station_id"], ["chain_start"], "period_no").selectExpr(
+        "station_id", "INT(period_no) AS period_no", *STATION_TRACKED, *combine
+    )
 
 
 def inventory_history(editions: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Parquet tables with fixed schemas. Each table has one writer at a time."""
 
 import secrets
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -52,6 +54,7 @@ class PartitionedTable:
     schema: Schema
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
@@ -94,18 +97,18 @@ class PartitionedTable:
         Hadoop commits whatever it finds in the working folder of its attempt number. Each append
         takes a number of its own, so it cannot publish what the tasks of a crashed one left there.
         """
-        self._require_recovered()
         writer = self._writer(rows, arranged, partition_rows).mode("append")
         attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
+        with self._sole_writer():
+            writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others.
 
         ``rows`` may read this table: partitions are swapped only after every task has succeeded.
         """
-        self._require_recovered()
-        _swap_in(self._writer(rows, arranged), self.path)
+        with self._sole_writer():
+            _swap_in(self._writer(rows, arranged), self.path)
 
     def recover(self) -> None:
         """Finish a replacement whose job died while it swapped partitions.
@@ -148,9 +151,13 @@ class PartitionedTable:
                 unfinished.append(f"{self.path}/{name}")
         return unfinished
 
-    def _require_recovered(self) -> None:
-        if self._interrupted_swaps():
-            raise RuntimeError(f"a write to {self.path} was interrupted: recover the table first")
+    @contextmanager
+    def _sole_writer(self) -> Iterator[None]:
+        """Threads take turns, and none writes on top of a swap that is still to be finished."""
+        with self._lock:
+            if self._interrupted_swaps():
+                raise RuntimeError(f"a write to {self.path} was interrupted: recover it first")
+            yield
 
     def _writer(
         self, rows: DataFrame, arranged: bool, partition_rows: int | None = None

@@ -164,6 +164,9 @@ def test_views_are_published_by_name_and_a_refresh_replaces_the_extracts(spark,
         assert_same_rows(extract, spark.table(name))
         assert_same_rows(spark.read.parquet(f"{tmp_path}/view={name}"), spark.table(name))
 
+    publish.publish_views(Star(loaded[1], Scope(districts=[1])))
+    assert all(rows.isEmpty() for rows in publish.refresh_extracts(spark, str(tmp_path)).values())
+
 
 def test_a_scope_is_pushed_into_the_scan(loaded):
     scoped = Star(loaded[1], Scope(date(2024, 1, 2), date(2024, 1, 31), [11]))
