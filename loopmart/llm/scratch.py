@@ -16,7 +16,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and release the shuffle files that led to them."""
     with _releasing_shuffles(rows.sparkSession):
         # Spark reads the setting when a DataFrame is made, not when it runs.
-        return checkpoint(rows.select("*"))
+        rows = rows.select("*")
+    return checkpoint(rows)
 
 
 @contextmanager
@@ -39,9 +40,11 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Without this, shuffle files stay on disk until a garbage collection happens to find them."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    if spark.conf.get(_RELEASE_SHUFFLES).lower() == "true":
+        yield
+        return
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
