@@ -83,14 +83,15 @@ def fit_secret_tagger(examples: Sequence[Example]) -> ChainCrf:
 def training_examples(docs: DataFrame, size: int = 2000) -> list[Example]:
     """``size`` examples for a corpus without labels, made from excerpts of at most as many texts.
 
-    The excerpts teach the tagger what is ordinary in this corpus. They lie around the first match
-    of a pattern, if there is one, and get made-up secrets of other forms (see ``secret_examples``).
+    The excerpts teach the tagger what is ordinary in this corpus. Half of them come from texts with
+    an equals sign. They lie around the first match of a pattern, if there is one, and get made-up
+    secrets of other forms (see ``secret_examples``).
     """
-    texts = docs.where("text <> ''").select(F.lit(0).alias("stratum"), "text")
+    texts = docs.where("text <> ''").selectExpr("contains(text, '=') AS stratum", "text")
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     start = F.greatest(F.regexp_instr("text", F.lit(any_pattern)) - _EXCERPT_CHARS // 3, F.lit(1))
-    excerpts = sample_texts(texts, size).select("draw", F.substring("text", start, _EXCERPT_CHARS))
-    return made_up_examples([excerpt for _, excerpt in sorted(excerpts.collect())], size)
+    excerpts = sample_texts(texts, size // 2).select(F.substring("text", start, _EXCERPT_CHARS))
+    return made_up_examples(sorted(excerpt for (excerpt,) in excerpts.collect()), size)
 
 
 def _pattern_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
