@@ -11,7 +11,7 @@ from loopmart.llm.columns import quoted, unused_name, with_fields
 from loopmart.llm.packing_plan import Pattern, plan_patterns
 from loopmart.llm.scratch import settle
 
-_PIECES_PER_SHARD_BITS = 20
+_PIECES_PER_SHARD_BITS = 14
 _SEATS = pa.schema(
     (name, pa.int64()) for name in ("length", "first", "end", "per_sequence", "sequence", "offset")
 )
