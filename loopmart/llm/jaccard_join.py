@@ -111,6 +111,33 @@ def similar_pairs(
         )
 
 
+def link_counts(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+    """For each input row, its ``doc_id`` and ``n_links``: the other rows that it is similar to.
+
+    Copies are counted and never paired, but near copies cost as much as in ``similar_pairs``.
+    """
+    rows = docs.select("doc_id", _text_digest().alias("text_digest"))
+    with _joining(docs, threshold, width, TILE_SIZE) as join:
+        texts = settle(
+            join.profiles.select("node", "size", "text_digest").join(
+                rows.groupBy("text_digest").count(), "text_digest"
+            )
+        )
+        partners = (
+            join.all_links()
+            .selectExpr("stack(2, src, dst, dst, src) AS (owner, node)")
+            .join(texts, "node")
+            .groupBy(F.col("owner").alias("node"))
+            .agg(F.sum("count").alias("partners"))
+        )
+        counts = settle(
+            texts.join(partners, "node", "left").selectExpr(
+                "text_digest", "IF(size = 0, 0, count - 1 + zeroifnull(partners)) AS n_links"
+            )
+        )
+    return rows.join(counts, "text_digest").select("doc_id", "n_links")
+
+
 @contextmanager
 def _joining(docs: DataFrame, threshold: float, width: int, tile_size: int) -> Iterator["_Join"]:
     if not 0 < threshold <= 1:

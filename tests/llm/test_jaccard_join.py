@@ -6,7 +6,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from loopmart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from loopmart.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from loopmart.llm.queries import near_duplicates
 from loopmart.llm.signature_tree import exact_leaves, hashed_bitmap, hashed_leaves, self_join
 from tests.llm.corpora import documents, in_order, odd_documents, prose, results, sample_rows
@@ -107,6 +112,15 @@ def test_every_link_between_different_texts(spark):
     )
 
 
+def test_links_are_counted_with_all_copies(spark):
+    rows = drifting_texts(1)
+    rows += [(2000 + n, text) for n, (_, text) in enumerate(rows[:30])] + odd_documents()
+    links = brute_force_links([shingles(text) for _, text in rows], 0.75)
+    degrees = Counter(end for pair in links for end in pair)
+    expected = [(doc_id, degrees[index]) for index, (doc_id, _) in enumerate(rows)]
+    assert in_order(link_counts(documents(spark, rows)).collect()) == in_order(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(Random(4), 80)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, "other")]
