@@ -10,7 +10,6 @@ from loopmart.functions.calendar import in_calendar
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.clustering import cluster_unless_skewed
-from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small
 from loopmart.schemas import READING_KEY, READING_VALUES, ROAD
 from loopmart.warehouse.derived import SingleLoad

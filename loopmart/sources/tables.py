@@ -45,8 +45,8 @@ class PartitionedTable:
 
     Filters on ``partition_by`` skip folders, and filters on the first ``sort_by`` column skip row
     groups and pages through their statistics. A write shuffles its rows by partition, unless they
-    are ``arranged`` already so that each task holds only a few partitions. An append that is told how
-    many ``partition_rows`` the largest gets sizes its row groups to suit.
+    are ``arranged`` already so that each task holds only a few partitions. An append that is told
+    how many ``partition_rows`` the largest gets sizes its row groups to suit.
     """
 
     spark: SparkSession
@@ -78,11 +78,6 @@ class PartitionedTable:
         """Whether rows are stored under a value of the first partition column."""
         return folders.any_match(self.spark, self._pattern([value]))
 
-    def subpartitions(self, value: object) -> list[str]:
-        """The values of the second partition column under a value of the first."""
-        found = folders.matches(self.spark, f"{self._pattern([value])}/{self.partition_by[1]}=*")
-        return [path.rpartition("=")[2] for path in found]
-
     def missing_partitions[T](self, values: Collection[T]) -> set[T]:
         """Those of some values of the first partition column under which nothing is stored."""
         found = folders.matches(self.spark, self._pattern(values))

@@ -23,8 +23,8 @@ def run_stream(
     """Load the files that arrived since the last call, one batch per kind and upload day.
 
     Spark's file source knows a file by its path. Put each day's files in an upload folder, such as
-    ``hourly/2024-04-02/``, so that a name which comes again is a new arrival. Returns the paths that
-    were skipped for their hidden names.
+    ``hourly/2024-04-02/``, so that a name which comes again is a new arrival. Returns the paths
+    that were skipped for their hidden names.
     """
     # No batch may overtake one that a crash left unfinished.
     unfinished = warehouse.batches.unfinished()
