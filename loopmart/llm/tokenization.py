@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +61,7 @@ def tokenize_pieces(
             for part, (ids, bounds) in zip(parts, encoder.encode(batch["text"], parts)):
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(bounds) + 1, max_tokens)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")
@@ -84,10 +85,9 @@ class _Encoder:
         self, texts: pa.Array, parts: list[slice]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each part of a batch, its ids end to end and the offsets between its texts."""
-        fragments, text_starts = zip(*(self._cut(texts[part]) for part in parts))
-        at_least_one = [*fragments, pa.array([b""], pa.large_binary())]
-        numbered = pa.chunked_array(at_least_one).dictionary_encode().combine_chunks()
-        distinct = numbered.dictionary.cast(pa.large_string(), safe=False)
+        distinct, numbers, text_starts = self._number_fragments(texts, parts)
+        # Arrow would keep the memory of that step, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         is_word = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         is_word &= self._by_fragment
         encoded = pa.chunked_array(
@@ -98,10 +98,21 @@ class _Encoder:
             pa.large_binary(),
         )
         known = encoded.combine_chunks().take(np.argsort(np.argsort(is_word, kind="stable")))
-        for (low, high), starts in zip(pairwise(offsets_of([*map(len, fragments)])), text_starts):
-            ids, bounds = utf8(known.take(numbered.indices[low:high]))
+        done = 0
+        for starts in text_starts:
+            ids, bounds = utf8(known.take(numbers.slice(done, starts[-1]).combine_chunks()))
+            done += starts[-1]
             yield ids.view("<u4"), bounds[starts] // ID_BYTES
 
+    def _number_fragments(
+        self, texts: pa.Array, parts: list[slice]
+    ) -> tuple[pa.Array, pa.ChunkedArray, tuple[np.ndarray, ...]]:
+        """The distinct fragments, each fragment's number, and where each part's texts start."""
+        fragments, text_starts = zip(*(self._cut(texts[part]) for part in parts))
+        numbered = pa.chunked_array([*fragments, pa.array([b""])]).dictionary_encode().chunks
+        distinct = numbered[-1].dictionary.cast(pa.string(), safe=False)
+        return distinct, pa.chunked_array([each.indices for each in numbered]), text_starts
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The fragments of some texts, and the offsets between the texts among them."""
         data, offsets = utf8(texts)
@@ -110,7 +121,7 @@ class _Encoder:
             is_cut[1:-1] = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+        return binary_array(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
 
     def _encode_each(self, fragments: pa.Array) -> pa.Array:
         ids = _encode(self._tokenizer, fragments)
@@ -130,7 +141,7 @@ class _Encoder:
 def _portions(fragments: pa.Array) -> Iterator[pa.Array]:
     for part in chunks(fragments):
         for start in range(part.start, part.stop, _FRAGMENTS_PER_CALL):
-            yield fragments[start : min(start + _FRAGMENTS_PER_CALL, part.stop)].cast(pa.string())
+            yield fragments[start : min(start + _FRAGMENTS_PER_CALL, part.stop)]
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[list[int]]:
