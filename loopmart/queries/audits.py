@@ -55,7 +55,7 @@ def daily_restatement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A change has the old and the new values, so that a consumer can keep its own copy current.
     """
     feed = RestatementFeed(spark, scratch_folder(spark, "restatements"))
-    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"]):
+    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"], condense=False):
         feed.apply(batch)
     return feed.changes.read().select(*CHANGES)
 

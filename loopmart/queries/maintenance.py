@@ -30,7 +30,7 @@ def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     It has one row per station and time, with the values of the last batch that brought it.
     """
     warehouse = new_warehouse(spark)
-    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"]):
+    for batch in split_batches(Inputs(spark, data_dir)["raw_readings"], condense=False):
         steps.stage_readings(warehouse, batch)
     return warehouse.staging.read().select(*schemas.STAGED_READINGS)
 
