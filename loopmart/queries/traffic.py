@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.operators.latest import latest_per_key
 from loopmart.queries.inputs import Inputs
+from loopmart.reports.recurrence import split_recurring_delay
 from loopmart.schemas import READING_KEY
 from loopmart.sources.lanes import lane_readings
 from loopmart.sources.layouts import HOURLY
 from loopmart.sources.lines import parse_lines, split_rejects
-from loopmart.traffic import congestion, corridors, lanes, network, speeds, volumes
+from loopmart.traffic import congestion, conservation, corridors, lanes, network, speeds, volumes
 from loopmart.warehouse.staging import inventory_editions
 
 
@@ -27,6 +28,15 @@ def ramp_flow_by_mainline(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.ramp_flow_by_mainline(inputs["raw_readings"], attachments)
 
 
+def flow_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's flow at a mainline station, plus and minus the ramps, against that downstream.
+
+    A difference of more than a tenth points to a faulty detector or an unlisted ramp.
+    """
+    inputs = Inputs(spark, data_dir)
+    return conservation.flow_balance(inputs.one_load_by_time.staging, inputs.inventory)
+
+
 def lane_flow_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily peak flow per lane, by the lane count of that day."""
     inputs = Inputs(spark, data_dir)
@@ -109,6 +119,15 @@ def calibrated_free_flow_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.calibrated_delay(Inputs(spark, data_dir).one_load.staging)
 
 
+def recurring_delay_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corridor's yearly delay as everyday congestion and the excess of unusual hours.
+
+    The first shows a lack of capacity, the second the cost of incidents.
+    """
+    inputs = Inputs(spark, data_dir)
+    return split_recurring_delay(inputs.one_load.facts, inputs["holidays"])
+
+
 def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours far slower than is usual for their station, kind of day and hour."""
     return speeds.anomalies(Inputs(spark, data_dir).one_load.staging)
