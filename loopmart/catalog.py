@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from loopmart.models import flow_index, profile_clusters
 from loopmart.quality import batches, detectors, fact_audits, load_checks, station_records
 from loopmart.quality.integrity import broken_rules
-from loopmart.reports import dashboard, estimates, special_days, trends
+from loopmart.quality.rollup_check import rollup_faults
+from loopmart.reports import dashboard, estimates, recurrence, special_days, trends
 from loopmart.reports.views import VIEWS, bottlenecks
-from loopmart.traffic import congestion, corridors, network, speeds, volumes
+from loopmart.traffic import congestion, conservation, corridors, network, speeds, volumes
 from loopmart.warehouse.star import Star
 
 Report = Callable[[Star], DataFrame]
@@ -42,6 +43,7 @@ _DELAY_REPORTS: dict[str, Report] = {
     "station_recovery": lambda s: trends.station_recovery(s.daily),
     "rolling_delay_trend": lambda s: trends.rolling_delay_trend(s.daily),
     "delay_concentration": lambda s: trends.delay_concentration(s.facts),
+    "recurring_delay_split": lambda s: recurrence.split_recurring_delay(s.facts, s.holidays),
     "holiday_weekday_baseline": lambda s: special_days.weekday_baseline(_holiday_vs_normal(s)),
     "delay_outlier_days": lambda s: special_days.delay_outlier_days(_holiday_vs_normal(s)),
     "approx_delay_percentiles": lambda s: estimates.delay_percentiles(s.facts),
@@ -54,6 +56,8 @@ _AUDITS: dict[str, Report] = {
         raw_rows=s.raw, staged_rows=s.readings, hourly_rows=s.facts, daily_rows=s.daily
     ),
     "table_counts": load_checks.fact_and_rollup_totals,
+    "rollup_faults": lambda s: rollup_faults(s.facts, s.daily),
+    "district_day_totals": lambda s: load_checks.district_day_totals(s.facts),
     "district_summary_preview": lambda s: load_checks.preview(VIEWS["district_summary"](s)),
     "station_totals": load_checks.station_totals,
     "rejected_lines": lambda s: s.warehouse.quarantine.read(),
@@ -83,6 +87,7 @@ _TRAFFIC_ANALYSES: dict[str, Report] = {
     "ramp_flow_by_mainline": lambda s: network.ramp_flow_by_mainline(
         s.raw, network.ramp_attachments(s.inventory)
     ),
+    "flow_conservation": lambda s: conservation.flow_balance(s.readings, s.inventory),
     "lane_flow_as_of": lambda s: volumes.peak_flow_per_lane(s.readings, s.editions),
     "annual_daily_traffic": lambda s: volumes.annual_daily_traffic(s.readings),
     "corridor_travel_time": _travel_times,

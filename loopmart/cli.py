@@ -11,12 +11,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from loopmart.catalog import REPORTS
+from loopmart.functions.calendar import CALENDAR_END, CALENDAR_START
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel
 from loopmart.models import congestion_risk, speed_forecast
 from loopmart.plans import rebuild as rebuilding
 from loopmart.plans import upkeep
 from loopmart.plans.load import run_backfill, run_load
 from loopmart.plans.publish import control_totals, publish_tables, publish_views, refresh_extracts
+from loopmart.plans.recovery import recover_lost_readings
+from loopmart.plans.rollback import withdraw_batch
 from loopmart.plans.seed import read_holidays, seed_all
 from loopmart.quality.load_checks import backfill_report
 from loopmart.queries.catalog import QUERIES
@@ -105,6 +108,34 @@ def correct(spark: SparkSession, args: Namespace) -> None:
     log.info("corrected the dates %s", dates)
 
 
+def recluster(spark: SparkSession, args: Namespace) -> None:
+    """Bring each district's facts together within their date, so that filters skip more."""
+    upkeep.recluster_facts(Warehouse(spark, args.warehouse), args.max_dates)
+
+
+def extend(spark: SparkSession, args: Namespace) -> None:
+    """Add days to the calendar, and move their facts off the unknown date."""
+    start, end = args.start or CALENDAR_START, args.end or CALENDAR_END
+    moved = upkeep.extend_calendar(Warehouse(spark, args.warehouse), start, end)
+    log.info("moved %d facts to %d dates", sum(moved.values()), len(moved))
+
+
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Mend the rollup where it disagrees with the facts, and list what was wrong."""
+    return upkeep.repair_rollup(Warehouse(spark, args.warehouse))
+
+
+def salvage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Place readings without a known road or district by the inventory, and make them facts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return recover_lost_readings(warehouse, args.run_time, args.start, args.end)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take the readings of a bad batch out again, and report the effect on each station-day."""
+    return withdraw_batch(Warehouse(spark, args.warehouse), args.batch)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, audit or analysis on the warehouse, or on some of its dates and districts."""
     scope = Scope(args.start, args.end, args.districts)
@@ -160,6 +191,7 @@ _ARGUMENTS = {
     "landing": {"help": "folder that holds hourly/ and meta/"},
     "warehouse": {"help": "root folder of the warehouse"},
     "target": {"help": "root folder of the new warehouse"},
+    "batch": {"help": "id of a loaded batch"},
     "extracts": {"help": "folder for the extracts"},
     "models": {"help": "folder of the trained models; a new one for each training"},
     "day": {"type": date.fromisoformat, "help": "a date, as 2024-04-12"},
@@ -175,6 +207,7 @@ _ARGUMENTS = {
     "--districts": {"type": int, "nargs": "+", "help": "district numbers"},
     "--holidays": {"help": "CSV file with the columns of the holiday dimension and a header"},
     "--reload-after-days": {"type": int, "help": "load unchanged files again; default: never"},
+    "--max-dates": {"type": int, "help": "stop after this many dates; default: do all"},
     "--free-flow-mph": {"type": Decimal, "default": STANDARD_DELAY.free_flow_mph},
     "--default-length-mi": {"type": Decimal, "default": STANDARD_DELAY.default_length_mi},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -196,6 +229,11 @@ _COMMANDS = {
     superseded: ("warehouse",),
     compact: ("warehouse",),
     correct: ("warehouse", "--start", "--end", *_RUN),
+    recluster: ("warehouse", "--max-dates"),
+    extend: ("warehouse", "--start", "--end"),
+    repair: ("warehouse", *_RESULT),
+    salvage: ("warehouse", "--start", "--end", "--run-time", *_RESULT),
+    withdraw: ("warehouse", "batch", *_RESULT),
     report: ("warehouse", "report", "--start", "--end", "--districts", *_RESULT),
     sql: ("warehouse", "statement", *_RESULT),
     publish: ("warehouse", "extracts", *_RESULT),

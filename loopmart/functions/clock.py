@@ -40,6 +40,11 @@ def sample_date(time: str = "sample_datetime") -> Column:
     return F.expr(f"CAST({time} AS DATE)")
 
 
+def is_sampled_on(days: Iterable[date], time: str = "sample_datetime") -> Column:
+    """Whether a reading was sampled on one of some days."""
+    return F.array_contains(date_array(days), sample_date(time))
+
+
 def epoch_micros(time: str = "sample_datetime") -> Column:
     """Microseconds since 1970 on a clock whose days all have 24 hours."""
     # A cast of an interval gives whole seconds. What it drops is stretched until it is whole too.

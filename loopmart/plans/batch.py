@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.calendar import UNKNOWN_DATE_KEY
-from loopmart.functions.clock import date_array, sample_date
+from loopmart.functions.clock import is_sampled_on, sample_date
 from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES
 from loopmart.operators.packing import DateSize, date_sizes
 from loopmart.schemas import LINEAGE, READING_KEY
@@ -90,8 +90,7 @@ def merged_readings(table: PartitionedTable, batch: Batch) -> DataFrame:
     new_days = table.missing_partitions(batch.sample_dates)
     late = [size for size in batch.sizes if size.day not in new_days]
     stored = table.read_partitions(size.day for size in late)
-    is_late = F.array_contains(date_array(size.day for size in late), sample_date())
-    keys = batch.raw.where(is_late).select(*READING_KEY)
+    keys = batch.raw.where(is_sampled_on(size.day for size in late)).select(*READING_KEY)
     if sum(size.length for size in late) * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT_BYTES:
         kept = stored.join(F.broadcast(keys), list(READING_KEY), "left_anti")
     else:
@@ -167,9 +166,8 @@ def days_with_facts(warehouse: Warehouse, batch: Batch) -> set[date]:
 def not_yet_loaded(warehouse: Warehouse, days: Collection[date], keyed: DataFrame) -> DataFrame:
     """Those keyed readings that have no stored fact on some days, arranged by date."""
     keys = {*warehouse.calendar.keys_of(days).values(), UNKNOWN_DATE_KEY} if days else ()
-    on_days = F.array_contains(date_array(days), sample_date())
     stored = warehouse.facts.read_partitions(keys).where(
-        (F.col("posted_date_sk") != UNKNOWN_DATE_KEY) | on_days
+        (F.col("posted_date_sk") != UNKNOWN_DATE_KEY) | is_sampled_on(days)
     )
     return facts.unloaded_readings(keyed, stored).hint("rebalance", "sample_date")
 

@@ -13,6 +13,7 @@ from loopmart.schemas import FACT_PLACE, LINEAGE, READING_KEY, ROAD, STATION_TRA
 from loopmart.sources.file_names import classify_files, uploaded_name
 from loopmart.sources.layouts import HOURLY, INVENTORY, Layout
 from loopmart.sources.lines import is_data_line
+from loopmart.sources.tables import literal_table
 from loopmart.warehouse.derived import SingleLoad
 from loopmart.warehouse.star import Star
 from loopmart.warehouse.store import Warehouse
@@ -185,6 +186,49 @@ def station_totals(star: Star) -> DataFrame:
     )
 
 
+def date_totals(star: Star, moved: Mapping[int, int]) -> DataFrame:
+    """What is stored on each date with facts, and how many of those were ``moved`` there."""
+    key = "posted_date_sk"
+    moves = literal_table(star.warehouse.spark, moved.items(), {key: "int", "moved_rows": "bigint"})
+    days = star.warehouse.dates.read().selectExpr(f"date_sk AS {key}", "full_date", "day_name")
+    holidays = star.holidays.selectExpr("holiday_date AS full_date", "holiday_name")
+    daily = star.daily.groupBy(key).agg(
+        F.count("*").alias("daily_rows"),
+        total("total_flow_veh", "decimal(26,2)").alias("total_flow_veh"),
+        total("total_delay_veh_hours", "decimal(26,3)").alias("total_delay_veh_hours"),
+    )
+    return (
+        days.join(holidays, "full_date", "left")
+        .join(star.facts.groupBy(key).agg(F.count("*").alias("hourly_rows")), key, "right")
+        .join(moves, key, "left")
+        .join(daily, key, "left")
+        .fillna(0, ["moved_rows", "daily_rows"])
+    )
+
+
+def district_day_totals(facts: DataFrame) -> DataFrame:
+    """Control totals of each date and district, which no change of the files' layout may alter."""
+    day = ["posted_date_sk", "district_sk"]
+    # Two distinct counts would triple the rows, so those are reduced to stations and batches first.
+    return (
+        facts.groupBy(*day, "station_id", "ingest_batch_id")
+        .agg(
+            F.count("*").alias("hours"),
+            hourly_total("total_flow_veh", "decimal(22,2)").alias("flow"),
+            hourly_total("delay_veh_hours", "decimal(24,3)").alias("delay"),
+        )
+        .groupBy(*day)
+        .agg(
+            F.sum("hours").alias("hourly_rows"),
+            F.count_distinct("station_id").alias("stations"),
+            F.count_distinct("ingest_batch_id").alias("batches"),
+            F.max("ingest_batch_id").alias("last_batch_id"),
+            total("flow", "decimal(22,2)").alias("total_flow_veh"),
+            total("delay", "decimal(24,3)").alias("total_delay_veh_hours"),
+        )
+    )
+
+
 def backfill_report(warehouse: Warehouse) -> DataFrame:
     """For each year that the names of loaded files state: files, and rows at every stage."""
     files = (

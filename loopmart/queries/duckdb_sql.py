@@ -2,8 +2,9 @@
 
 Each file in ``sql`` holds one DuckDB query over the input tables, written for clarity and not for
 speed. It may select from other files by their names, and a line ``-- raw_readings := other`` makes
-all of them read another file in place of that input table. DuckDB divides decimals in floating
-point, so two shorthands stand for exact results with halves away from zero:
+all of them read another file in place of that input table. ``rerun(name, other)`` does so for one
+use of one file. DuckDB divides decimals in floating point, so two shorthands stand for exact
+results with halves away from zero:
 
 - ``exact_ratio(n, d, p, s)``: the integers n over d, as a decimal(p, s)
 - ``exact_mean(column, p, s)``: the mean of a decimal column, as a decimal(p, s)
@@ -20,9 +21,12 @@ def has_sql(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def sql_for(name: str) -> str:
-    """One self-contained statement for a result, with everything that it builds on."""
+def sql_for(name: str, readings: str | None = None) -> str:
+    """One self-contained statement for a result, over the raw readings or other ``readings``."""
     parts: dict[str, str] = {}
+    if readings:
+        _gather(readings, parts)
+        parts["raw_readings"] = f"SELECT * FROM {readings}\n"
     _gather(name, parts)
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
@@ -36,6 +40,7 @@ def _gather(name: str, parts: dict[str, str]) -> None:
     for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
         if used not in parts and has_sql(used):
             _gather(used, parts)
+    text = re.sub(r"rerun\((\w+), (\w+)\)", lambda call: f"({sql_for(*call.groups())})", text)
     text = re.sub(r"exact_mean\((\w+), (\d+), (\d+)\)", lambda call: _mean(*call.groups()), text)
     parts[name] = re.sub(
         r"exact_ratio\(([^,]+), ([^,]+), (\d+), (\d+)\)", lambda call: _ratio(*call.groups()), text

@@ -73,6 +73,7 @@ QUARANTINE = {
 }
 STAGED_READINGS = READING_KEY | READING_VALUES | BATCH
 SAMPLE_DATE = {"sample_date": "date"}
+LOST_READINGS = STAGED_READINGS | {"fate": "string", "reason": "string"} | SAMPLE_DATE
 
 # Dimensions
 STATION_TRACKED = ROAD | {"district": "bigint", "station_type": "string"}

@@ -45,8 +45,11 @@ class PartitionedTable:
 
     Filters on ``partition_by`` skip folders, and filters on the first ``sort_by`` column skip row
     groups and pages through their statistics. A write shuffles its rows by partition, unless they
-    are ``arranged`` already so that each task holds only a few partitions. An append that is told
+    are ``arranged`` already so that each task holds only a few partitions. A write that is told
     how many ``partition_rows`` the largest gets sizes its row groups to suit.
+
+    Spark replaces only the partitions for which it is given a row. One that has lost all its rows
+    therefore holds a single row of nulls, which reading skips by the column ``never_null``.
     """
 
     spark: SparkSession
@@ -54,6 +57,7 @@ class PartitionedTable:
     schema: Schema
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
+    never_null: str | None = None
     _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -64,7 +68,7 @@ class PartitionedTable:
         """All rows; none if nothing was written yet."""
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        return read_parquet(self.spark, self.path, self.schema)
+        return self._without_blanks(read_parquet(self.spark, self.path, self.schema))
 
     def read_partitions(self, values: Iterable[object], level: int = 0) -> DataFrame:
         """The rows under some values of one partition column. No other files are listed."""
@@ -72,7 +76,7 @@ class PartitionedTable:
         if not folders.any_match(self.spark, pattern):
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(pattern)
+        return self._without_blanks(reader.parquet(pattern))
 
     def has_partition(self, value: object) -> bool:
         """Whether rows are stored under a value of the first partition column."""
@@ -97,13 +101,32 @@ class PartitionedTable:
         with self._sole_writer():
             writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, *, arranged: bool = False, partition_rows: int | None = None
+    ) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others.
 
         ``rows`` may read this table: partitions are swapped only after every task has succeeded.
         """
         with self._sole_writer():
-            _swap_in(self._writer(rows, arranged), self.path)
+            _swap_in(self._writer(rows, arranged, partition_rows), self.path)
+
+    def rewrite(self, old: DataFrame, new: DataFrame) -> None:
+        """Replace the partitions in which ``new`` rows fall, and empty the others of ``old`` rows.
+
+        Both happen in one write. The new rows are counted first, so checkpoint costly ones.
+        """
+        if self.never_null is None:
+            raise ValueError(f"{self.path} has no column by which to tell an emptied partition")
+        partition = list(self.partition_by)
+        sizes = new.groupBy(*partition).count().collect()
+        types = {name: self.schema[name] for name in partition}
+        filled = literal_table(self.spark, [size[:-1] for size in sizes], types)
+        blanks = old.select(*partition).distinct().join(filled, partition, "left_anti")
+        self.replace_partitions(
+            new.select(*self.schema).unionByName(blanks, allowMissingColumns=True),
+            partition_rows=max((size["count"] for size in sizes), default=0),
+        )
 
     def recover(self) -> None:
         """Finish a replacement whose job died while it swapped partitions.
@@ -137,6 +160,9 @@ class PartitionedTable:
             self.replace_partitions(self.read_partitions(values))
         return values
 
+    def _without_blanks(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(self.never_null)) if self.never_null else rows
+
     def _interrupted_swaps(self) -> list[str]:
         """Spark's working folders in which the output of all tasks had been gathered."""
         unfinished = []

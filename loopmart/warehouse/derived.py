@@ -10,11 +10,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopmart.functions.measures import STANDARD_DELAY, DelayModel
 from loopmart.operators.clustering import cluster_unless_skewed
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
 from loopmart.schemas import LINEAGE, READING_KEY, ROAD, STAGED_READINGS, STATION_TRACKED
 from loopmart.warehouse.census import Census, take_census
+from loopmart.warehouse.dates import STANDARD_CALENDAR, Calendar
 from loopmart.warehouse.facts import derive_facts, roll_up
 from loopmart.warehouse.staging import latest_readings, latest_readings_per_batch
 from loopmart.warehouse.stations import as_station_rows, station_profiles, tracked_attributes
@@ -82,16 +84,24 @@ class BatchHistory:
         newest = latest_per_key(self.raw, READING_KEY, ["ingest_batch_id", *LINEAGE])
         return newest.select(*STAGED_READINGS)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """Each batch with the time at which it was loaded: its latest ingest time."""
+        return self.raw.groupBy("ingest_batch_id").agg(F.max("ingest_ts").alias("loaded_at"))
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Each station's profile after the last batch."""
+        per_batch = station_profiles(self.raw, "ingest_batch_id")
+        return latest_per_key(per_batch, ["station_id"], ["last_sample", "ingest_batch_id"])
+
     @cached_property
     def versions(self) -> DataFrame:
         """Every station version, valid from the ingest time of the batch that opened it."""
-        batch_times = self.raw.groupBy("ingest_batch_id").agg(
-            F.max("ingest_ts").alias("effective_from")
-        )
         in_order = Window.partitionBy("station_id").orderBy("version_no")
         return (
             self._station_batches.where("opens_version")
-            .join(batch_times, "ingest_batch_id")
+            .join(self.runs.withColumnRenamed("loaded_at", "effective_from"), "ingest_batch_id")
             .withColumn("effective_to", F.lead("effective_from").over(in_order))
             .selectExpr(
                 "station_id",
@@ -112,7 +122,7 @@ class BatchHistory:
     @cached_property
     def facts(self) -> DataFrame:
         """For each station version and time, the first delivery whose road was known by then."""
-        return self._facts_of(self._deliveries)
+        return self.facts_of(self._deliveries)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -123,13 +133,15 @@ class BatchHistory:
         """The facts and the staged readings of the few hours that several batches brought."""
         batches = F.count("*").over(Window.partitionBy(*READING_KEY))
         repeated = checkpoint(self._deliveries.withColumn("batches", batches).where("batches > 1"))
-        return self._facts_of(repeated), latest_per_key(repeated, READING_KEY, ["ingest_batch_id"])
-
-    @cached_property
-    def _deliveries(self) -> DataFrame:
-        return latest_readings_per_batch(cluster_unless_skewed(self.raw, "station_id"))
-
-    def _facts_of(self, delivered: DataFrame) -> DataFrame:
+        return self.facts_of(repeated), latest_per_key(repeated, READING_KEY, ["ingest_batch_id"])
+
+    def facts_of(
+        self,
+        delivered: DataFrame,
+        model: DelayModel = STANDARD_DELAY,
+        calendar: Calendar = STANDARD_CALENDAR,
+    ) -> DataFrame:
+        """The facts of some hours, given what each of the batches staged for them."""
         version_after_batch = self._station_batches.select(
             "station_id", "ingest_batch_id", "version_no"
         )
@@ -147,7 +159,11 @@ class BatchHistory:
             .where("loaded_under IS DISTINCT FROM version_no")
             .drop("known_since", "loaded_under")
         )
-        return derive_facts(loaded)
+        return derive_facts(loaded, model, calendar)
+
+    @cached_property
+    def _deliveries(self) -> DataFrame:
+        return latest_readings_per_batch(cluster_unless_skewed(self.raw, "station_id"))
 
     @cached_property
     def _station_batches(self) -> DataFrame:

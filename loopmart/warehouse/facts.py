@@ -9,7 +9,14 @@ from loopmart.functions.aggregates import hourly_total, mean, named
 from loopmart.functions.clock import epoch_micros, wall_clock
 from loopmart.functions.measures import STANDARD_DELAY, DelayModel, Measures
 from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES, measured_bytes
-from loopmart.schemas import DAILY_MEASURES, FACT_PLACE, ROAD, STATION_VERSION, SURROGATE_KEYS
+from loopmart.schemas import (
+    DAILY_MEASURES,
+    FACT_PLACE,
+    LOAD_STAMP,
+    ROAD,
+    STATION_VERSION,
+    SURROGATE_KEYS,
+)
 from loopmart.warehouse.dates import STANDARD_CALENDAR, Calendar
 
 
@@ -91,6 +98,15 @@ def roll_up(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*surrogate_keys, *STATION_VERSION, *FACT_PLACE).agg(*named(measures))
 
 
+def roll_up_as_loaded(facts: DataFrame) -> DataFrame:
+    """The rollup of stored facts as loads leave it: stamped by the last batch of each date."""
+    stamps = facts.select("posted_date_sk", *LOAD_STAMP).distinct()
+    last = stamps.groupBy("posted_date_sk").agg(F.max(F.struct(*LOAD_STAMP)).alias("stamp"))
+    # There are no more date keys than days in the calendar.
+    stamped_dates = F.broadcast(last.select("posted_date_sk", "stamp.*"))
+    return roll_up(facts).join(stamped_dates, "posted_date_sk")
+
+
 def facts_on_touched_dates(facts: DataFrame, batch_id: str) -> DataFrame:
     """The facts of all batches on the dates to which one batch added a fact."""
     touched = facts.where(F.col("ingest_batch_id") == batch_id).select("posted_date_sk").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.clock import wall_clock
 from loopmart.functions.labels import freeway_label
+from loopmart.operators.latest import first_per_key
 from loopmart.operators.merge import assign_keys
 from loopmart.schemas import ROAD
 
@@ -33,3 +34,29 @@ def merge_freeways(freeways: DataFrame, stations: DataFrame, run_ts: datetime) -
         )
     )
     return freeways.unionByName(assign_keys(unseen, freeways, "freeway_sk", FREEWAY_KEY))
+
+
+def restore_freeways(freeways: DataFrame, stations: DataFrame, versions: DataFrame) -> DataFrame:
+    """The dimension as it would be had the loads opened ``versions`` instead of ``stations``.
+
+    A road that stays keeps its key and label. One that no station ever used was added by hand,
+    and stays as well.
+    """
+
+    def on_roads(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=list(ROAD)).withColumnRenamed("freeway", "freeway_number")
+
+    first_use = ["opened_batch_id", F.asc_nulls_last("district")]
+    wanted = first_per_key(on_roads(versions), FREEWAY_KEY, first_use).selectExpr(
+        *FREEWAY_KEY, "district", "effective_from AS created_at"
+    )
+    kept = wanted.join(freeways.drop("district", "created_at"), FREEWAY_KEY)
+    unseen = wanted.join(freeways, FREEWAY_KEY, "left_anti").withColumn(
+        "freeway_label", freeway_label("freeway_number")
+    )
+    ever_used = on_roads(stations).select(*FREEWAY_KEY).union(wanted.select(*FREEWAY_KEY))
+    return (
+        freeways.join(ever_used.distinct(), FREEWAY_KEY, "left_anti")
+        .unionByName(kept)
+        .unionByName(assign_keys(unseen, freeways, "freeway_sk", FREEWAY_KEY))
+    )

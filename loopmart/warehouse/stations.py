@@ -100,6 +100,20 @@ def open_versions(stations: DataFrame, profiles: DataFrame, run_ts: datetime) ->
     return keyed.select(*NUMBERED_STATIONS)
 
 
+def restore_versions(stations: DataFrame, versions: DataFrame) -> DataFrame:
+    """The dimension with just the given versions, which have no keys yet.
+
+    One that is stored under its number with the same tracked attributes keeps its key and what it
+    had from the inventory. The others get new keys.
+    """
+    kept, same = ["station_sk", *FROM_INVENTORY], ["station_nk", "version_no", "_tracked"]
+    tracked = {"_tracked": tracked_attributes()}
+    stored = stations.withColumns(tracked).select(*same, *kept)
+    wanted = versions.withColumns(tracked | {"created_at": F.col("effective_from")})
+    unseen = assign_keys(wanted.join(stored, same, "left_anti"), stations, "station_sk", same[:2])
+    return wanted.drop(*kept).join(stored, same).unionByName(unseen).select(*NUMBERED_STATIONS)
+
+
 def as_station_rows(profiles: DataFrame) -> DataFrame:
     """Profiles in the shape of the dimension: a default name, and nothing from the inventory."""
     blanks = {name: F.lit(None).cast(INVENTORY_VALUES[name]) for name in FROM_INVENTORY}

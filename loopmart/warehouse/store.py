@@ -83,6 +83,12 @@ class Warehouse:
             ["sample_date"],
             BY_DISTRICT_AND_STATION,
         )
+        self.withdrawn_readings = self._partitioned(
+            "withdrawn_readings", schemas.RAW_READINGS, ["ingest_batch_id"]
+        )
+        self.lost_readings = self._partitioned(
+            "lost_readings", schemas.LOST_READINGS, ["sample_date"]
+        )
 
         self.profiles = self._snapshots("station_profiles", schemas.STATION_PROFILES)
         self.stations = self._snapshots("stations", schemas.NUMBERED_STATIONS)
@@ -126,7 +132,8 @@ class Warehouse:
         partition_by: Sequence[str],
         sort_by: Sequence[str] = (),
     ) -> PartitionedTable:
-        table = PartitionedTable(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        path, never_null = f"{self.root}/{name}", "station_id" if "station_id" in schema else None
+        table = PartitionedTable(self.spark, path, schema, partition_by, sort_by, never_null)
         self.tables[name] = table
         return table
 
