@@ -32,6 +32,18 @@ def test_replacing_partitions_keeps_the_others_and_may_read_the_table(spark, by_
     assert_same_rows(by_day.read(), [(1, MONDAY), (7, TUESDAY)])
 
 
+def test_a_rewrite_empties_the_partitions_that_get_no_new_row(spark, by_day):
+    by_day.append(table(spark, SCHEMA, [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)]))
+    new = table(spark, SCHEMA, [(4, TUESDAY)])
+    with pytest.raises(ValueError, match="emptied partition"):
+        by_day.rewrite(by_day.read(), new)
+    by_day = replace(by_day, never_null="district")
+    by_day.rewrite(by_day.read_partitions([MONDAY, TUESDAY]), new)
+    assert_same_rows(by_day.read(), [(4, TUESDAY), (3, WEDNESDAY)])
+    by_day.append(table(spark, SCHEMA, [(5, MONDAY)]))
+    assert_same_rows(by_day.read_partitions([MONDAY]), [(5, MONDAY)])
+
+
 def test_a_small_partition_is_one_sorted_file(spark, by_day):
     by_day.append(table(spark, SCHEMA, [(no % 7, MONDAY) for no in range(100)]).repartition(4))
     [file] = parquet_files(by_day.path)
