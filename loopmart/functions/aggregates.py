@@ -18,16 +18,16 @@ def total(value: Column | str, sql_type: str) -> Column:
     return F.sum(value).try_cast(sql_type)
 
 
-def hourly_total(measure: str, sql_type: str) -> Column:
+def hourly_total(measure: str, sql_type: str, times: str | None = None) -> Column:
     """A faster ``total`` for a measure of single readings that has the scale of the result.
 
     The high and the low bits of its units are summed apart, so that plain integers hold the sums
-    of hundreds of billions of readings.
+    of hundreds of billions of readings. A row may stand for several ``times`` the same reading.
     """
     units = to_units(F.col(measure), scale_of(sql_type))
-    high = F.sum(F.shiftright(units, _LOW_BITS)).cast("decimal(20,0)")
-    low = F.sum(units.bitwiseAND(2**_LOW_BITS - 1))
-    return from_units(high * 2**_LOW_BITS + low, sql_type)
+    halves = F.shiftright(units, _LOW_BITS), units.bitwiseAND(2**_LOW_BITS - 1)
+    high, low = (F.sum(half * F.col(times) if times else half) for half in halves)
+    return from_units(high.cast("decimal(20,0)") * 2**_LOW_BITS + low, sql_type)
 
 
 def mean(value: Column | str, sql_type: str = "double") -> Column:

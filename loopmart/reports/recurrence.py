@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.aggregates import ratio, total
+from loopmart.functions.aggregates import hourly_total, ratio, total
 from loopmart.functions.calendar import UNKNOWN_DATE_KEY, date_attributes
 from loopmart.operators.ranking import with_quantile
 from loopmart.schemas import FACT_PLACE, ROAD
@@ -31,17 +31,17 @@ def split_recurring_delay(facts: DataFrame, holidays: DataFrame) -> DataFrame:
         .withColumn("is_free", F.col("is_weekend") | F.isnotnull("is_holiday"))
     )
     alike = ["station_id", "year", "hour_sk", "is_free"]
-    recurring = F.least(delay, F.col("usual"))
     worst_then_earliest = F.when(excess > 0, F.struct(excess, -F.col("posted_date_sk")))
     return (
         with_quantile(delays, alike, "delay_veh_hours", 50, "usual", "times")
+        .withColumn("recurring", F.least(delay, F.col("usual")))
         .groupBy(*corridor_year, "posted_date_sk", "full_date")
         .agg(
             F.sum(times).alias("times"),
-            total(recurring * times, _DELAY).alias("recurring"),
-            total((delay - recurring) * times, _DELAY).alias("excess"),
+            hourly_total("delay_veh_hours", _DELAY, "times").alias("delay"),
+            hourly_total("recurring", _DELAY, "times").alias("recurring"),
         )
-        .withColumn("delay", F.col("recurring") + excess)
+        .withColumn("excess", F.col("delay") - F.col("recurring"))
         .groupBy(*corridor_year)
         .agg(
             F.sum(times).alias("hourly_rows"),
