@@ -25,6 +25,7 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys):
     assert "2024" not in output("backfill", landing, warehouse, "2023", "--batch-id", "b1")
     output("load", landing, warehouse)
     output("compact", warehouse)
+    output("recluster", warehouse, "--max-dates", "1")
     output("correct", warehouse)
     assert "2024" in output("report", warehouse, "load_check_by_year")
     assert "New Year's Day" in output("sql", warehouse, "SELECT * FROM holiday_vs_normal")
