@@ -5,32 +5,52 @@ from pyspark.sql import functions as F
 
 from loopmart.llm.columns import gaps, let, span, with_fields
 from loopmart.llm.corpus import DOCUMENT_KEY, Corpus
-from loopmart.llm.line_suffix_array import longest_earlier_runs
+from loopmart.llm.line_suffix_array import longest_earlier_runs, repeated_lines, widespread_copies
 from loopmart.llm.scratch import settle
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = 40, min_lines: int = 1, ranks_per_block: int = 1 << 17
+    docs: DataFrame,
+    min_chars: int = 40,
+    min_lines: int = 1,
+    ranks_per_block: int = 1 << 17,
+    rare_docs: int = 3,
 ) -> DataFrame:
     """Add ``kept_text``, ``n_lines``, ``n_removed_lines`` and the ``removed_runs`` of line numbers.
 
     Lines end at ``\\n`` and are compared by 128-bit digests. A maximal run of lines is removed if
     the same run also starts earlier, by ``doc_id`` and then by line, and has at least ``min_lines``
-    lines and ``min_chars`` characters. So a short line that recurs by chance stays, unless it
-    recurs as part of a longer run. The first occurrence of a line always stays. Runs are judged on
-    the input, and may overlap.
+    lines and ``min_chars`` characters. The first occurrence of a line always stays. Runs are judged
+    on the input, and may overlap.
+
+    Later copies of any ``min_lines`` consecutive lines also go, however short, if more than
+    ``rare_docs`` documents of the whole corpus hold them and they are not all blank. So
+    ``min_chars`` spares only rare repeats and paragraph breaks. Neighbouring lines that go for this
+    reason alone are listed as one run.
 
     A null text counts as one empty line and stays null. A null id comes after all others. Rows that
     are equal in id and text are one document; different texts with one id are ordered by a hash.
     Every input row is returned with its other columns.
     """
     corpus = Corpus(docs)
-    repeats = longest_earlier_runs(corpus.texts(), ranks_per_block)
-    runs = (
+    repeated = repeated_lines(corpus.texts())
+    repeats = longest_earlier_runs(repeated, ranks_per_block)
+    maximal = (
         repeats.groupBy(*DOCUMENT_KEY, (F.col("line_no") + F.col("length")).alias("end"))
         .agg(F.min("line_no").alias("start"))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(span(F.col("start"), F.col("end")))).alias("removed_runs"))
+        .agg(_collect_runs(F.col("start"), F.col("end")).alias("maximal"))
+    )
+    # Every part of a widespread run is widespread too, so the shortest runs cover all longer ones.
+    shortest = max(min_lines, 1)
+    widespread = (
+        widespread_copies(repeated, shortest, rare_docs)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(_collect_runs(F.col("line_no"), F.col("line_no") + shortest).alias("widespread"))
+    )
+    both = F.struct("maximal", F.coalesce("widespread", F.array()).alias("widespread"))
+    runs = maximal.join(widespread, DOCUMENT_KEY, "left").select(
+        *DOCUMENT_KEY, F.array(both).alias("removed_runs")
     )
 
     def edit(lines: Column) -> Column:
@@ -38,12 +58,33 @@ def remove_repeated_lines(
             chars = F.length(F.array_join(_part(lines, run), ""))
             return (run["end"] - run["start"] >= min_lines) & (chars >= min_chars)
 
-        return let(F.filter("removed_runs", is_long), lambda removed: _without(lines, removed))
+        def has_text(run: Column) -> Column:
+            return F.array_join(_part(lines, run), "").rlike(r"\S")
+
+        long = F.filter(F.flatten("removed_runs.maximal"), is_long)
+        boilerplate = F.filter(F.flatten("removed_runs.widespread"), has_text)
+        all_runs = let(long, lambda long: _extended(long, boilerplate, F.size(lines)))
+        return let(all_runs, lambda removed: _without(lines, removed))
 
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     return with_fields(corpus.attach(settle(runs), "removed_runs"), let(lines, edit))
 
 
+def _collect_runs(start: Column, end: Column) -> Column:
+    return F.sort_array(F.collect_list(span(start, end)))
+
+
+def _extended(runs: Column, others: Column, total: Column) -> Column:
+    """``runs``, in order with the stretches that only ``others`` cover."""
+
+    def uncovered(spans: Column) -> Column:
+        # Sorting starts and ends separately undoes any nesting, and covers the same lines.
+        starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+        return gaps(F.zip_with(starts, ends, span), total)
+
+    return F.sort_array(F.concat(runs, let(F.concat(runs, gaps(others, total)), uncovered)))
+
+
 def _without(lines: Column, removed: Column) -> Column:
     def describe(kept: Column) -> Column:
         return F.struct(

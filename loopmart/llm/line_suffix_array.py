@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loopmart.llm.corpus import DOCUMENT_KEY
 from loopmart.llm.scratch import settle
+from loopmart.operators.materialize import broadcast_if_small
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _STRETCH = [*DOCUMENT_KEY, "stop"]
@@ -22,13 +23,12 @@ _ENTRY = "rank bigint, doc bigint, variant bigint, line_no int, shared int, clos
 _OPEN_ENTRIES_PER_BLOCK = 64
 
 
-def longest_earlier_runs(texts: DataFrame, ranks_per_block: int) -> DataFrame:
+def longest_earlier_runs(lines: DataFrame, ranks_per_block: int) -> DataFrame:
     """For each line, the ``length`` of the longest run from there that also starts earlier.
 
-    ``texts`` has a document key and ``text``. Lines without such a run have no row. The suffix
+    ``lines`` comes from ``repeated_lines``. Lines without such a run have no row. The suffix
     array is worked on in blocks of ``ranks_per_block`` neighbouring entries.
     """
-    lines = _repeated_lines(texts)
     size = lines.count()
     suffixes = _sort_suffixes(lines, ranks_per_block)
     entries = settle(
@@ -48,8 +48,36 @@ def longest_earlier_runs(texts: DataFrame, ranks_per_block: int) -> DataFrame:
     )
 
 
-def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """The lines that occur more than once, ranked as suffixes by their first line alone."""
+def widespread_copies(lines: DataFrame, length: int, rare_docs: int) -> DataFrame:
+    """Where a run of ``length`` lines starts again that more than ``rare_docs`` documents hold.
+
+    ``lines`` comes from ``repeated_lines``. The first occurrence of a run has no row.
+    """
+    stretch = Window.partitionBy(*_STRETCH).orderBy("line_no")
+    following = {f"rank_{step}": F.lead("rank", step).over(stretch) for step in range(1, length)}
+    run, first = ["rank", *following], [f"first_{name}" for name in _PLACE]
+    copies = lines.withColumns(following).where(F.col("line_no") + length <= F.col("stop"))
+    widespread = (
+        copies.groupBy(*run, *DOCUMENT_KEY)
+        .agg(F.min("line_no").alias("line_no"))
+        .groupBy(*run)
+        .agg(F.count("*").alias("docs"), F.min(F.struct(*_PLACE)).alias("first"))
+        .where(F.col("docs") > rare_docs)
+        .select(*run, "first.*")
+        .toDF(*run, *first)
+    )
+    return (
+        copies.join(broadcast_if_small(widespread), run)
+        .where(F.struct(*_PLACE) != F.struct(*first))
+        .select(*_PLACE)
+    )
+
+
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """The lines that occur more than once, ranked as suffixes by their first line alone.
+
+    ``texts`` has a document key and ``text``.
+    """
     lines = settle(
         texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumns({"rank": F.lit(0).cast("bigint"), "next": F.unhex(F.md5("line"))})

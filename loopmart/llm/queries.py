@@ -92,7 +92,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines, of 40 characters or more, that came before."""
+    """Each document without later copies of runs of lines that are long or in many documents."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.col("kept_text").alias("text"),

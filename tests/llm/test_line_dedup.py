@@ -1,6 +1,7 @@
 from collections import defaultdict
 from os.path import commonprefix
 from random import Random
+from string import whitespace
 
 import pytest
 
@@ -13,18 +14,30 @@ from tests.llm.corpora import (
     odd_documents,
     prose,
     results,
+    runs_of,
     sample_rows,
 )
 
 
-def brute_force(rows: list[tuple], min_chars: int = 40, min_lines: int = 1) -> list[tuple]:
+def brute_force(
+    rows: list[tuple], min_chars: int = 40, min_lines: int = 1, rare_docs: int = 3
+) -> list[tuple]:
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        for start in range(len(lines)):
+            holders[tuple(lines[start : start + min_lines])].add((doc_id, text))
     earlier, outcomes = defaultdict(list), {}
     for doc_id, text in sorted(set(rows), key=lambda row: LAST_ID if row[0] is None else row[0]):
-        lines, maximal = (text or "").split("\n"), {}
+        lines, maximal, widespread = (text or "").split("\n"), {}, set()
         for start, line in enumerate(lines):
             if earlier[line]:
                 length = max(len(commonprefix([lines[start:], other])) for other in earlier[line])
                 maximal.setdefault(start + length, start)
+                shortest = tuple(lines[start : start + min_lines])
+                is_blank = not "".join(shortest).strip(whitespace)
+                if length >= min_lines and len(holders[shortest]) > rare_docs and not is_blank:
+                    widespread.update(range(start, start + min_lines))
             earlier[line].append(lines[start:])
         runs = [
             {"start": start, "end": end}
@@ -32,6 +45,10 @@ def brute_force(rows: list[tuple], min_chars: int = 40, min_lines: int = 1) -> l
             if end - start >= min_lines and len("".join(lines[start:end])) >= min_chars
         ]
         removed = {number for run in runs for number in range(run["start"], run["end"])}
+        short = widespread - removed
+        runs += runs_of([number in short for number in range(len(lines))])
+        runs.sort(key=lambda run: run["start"])
+        removed |= short
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         outcomes[doc_id, text] = (doc_id, text and kept, len(lines), len(removed), runs)
     return in_order(outcomes[row] for row in rows)
@@ -56,6 +73,38 @@ def test_short_lines_go_only_as_part_of_a_long_run(spark):
     assert [texts[1], texts[2], texts[3]] == [rows[0][1], "second\nmore\nYes.", "OK\nthird"]
 
 
+def test_short_lines_go_when_more_than_a_few_documents_hold_them(spark):
+    # All of these texts are made up for the test.
+    footer, banner = "All rights reserved.", "This site uses cookies to improve your stay."
+    cases = {
+        0: (f"a\n{footer}\nAnd.\nb\n{footer}", f"a\n{footer}\nAnd.\nb"),
+        1: (f"c\n{footer}\nAnd.\nd", "c\nAnd.\nd"),
+        2: (f"{banner}\n{footer}\nHi", f"{banner}\nHi"),
+        3: (f"{footer}\n{banner}\n{footer}\nHi\n{footer}\ne", "e"),
+        4: ("Four\nf\nThree\ng\nThree", "Four\nf\nThree\ng\nThree"),
+        5: ("Four\nh\nThree", "h\nThree"),
+        6: ("Four\ni\nThree", "i\nThree"),
+        7: (f"Four\n{footer}", ""),
+    }
+    for n in range(10, 60):
+        cases[n] = (f"{n}a\n\n{n}b\n{footer}\n{n}c\n \n{n}d", f"{n}a\n\n{n}b\n{n}c\n \n{n}d")
+    rows = [(n, text) for n, (text, _) in cases.items()]
+    rows += [rows[6], *odd_documents()]
+    found = dedup(spark, rows)
+    texts = {doc_id: text for doc_id, text, *_ in found if doc_id in cases}
+    assert texts == {n: kept for n, (_, kept) in cases.items()}
+    assert found == brute_force(rows)
+
+
+def test_a_short_run_of_several_lines_is_counted_as_a_whole(spark):
+    rows = [(n, f"{n}a\nShare\nPrint\n{n}b\nShare") for n in range(6)]
+    rows += [(n, f"{n}a\nPrint\nShare\n{n}b") for n in range(6, 11)]
+    found = dedup(spark, rows, 40, 2, 100_000, 5)
+    edited = {n: f"{n}a\n{n}b\nShare" for n in range(1, 6)}
+    assert {doc_id: text for doc_id, text, *_ in found} == dict(rows) | edited
+    assert found == brute_force(rows, 40, 2, 5)
+
+
 @pytest.mark.parametrize("min_chars, min_lines, ranks_per_block", [(9, 1, 400), (0, 5, 100_000)])
 def test_overlapping_runs_of_a_tiny_alphabet(spark, min_chars, min_lines, ranks_per_block):
     random = Random(min_chars)
