@@ -38,23 +38,36 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 _EXCERPT_CHARS = 200
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainCrf, placeholder: str | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: ChainCrf, placeholder: str | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` in code points of each one in the text.
 
     They are ordered by start and then by kind. Every match of the ``PATTERNS`` is listed, even if
     kinds overlap. A span of the tagger has the kind ``tagged``, and is listed unless it lies within
     a match. With a ``placeholder``, ``redacted_text`` has it in the place of the secrets.
 
+    The span of an assignment is its value or, with ``whole_matches``, starts at the name before it.
+    Either way only the value is redacted.
+
     A null text has no secrets, and stays null. Every input row is returned with its other columns.
     """
 
     def scan(texts: pa.Array) -> dict:
-        found = _pattern_spans(texts)
-        for text, tagged in _tagged_spans(texts, tagger).items():
-            found[text] = _with_uncovered(found[text], tagged)
+        tagged = _tagged_spans(texts, tagger)
+
+        def all_spans(whole: bool) -> list[list[tuple]]:
+            spans = _pattern_spans(texts, whole)
+            for text, own in tagged.items():
+                spans[text] = _with_uncovered(spans[text], own)
+            return spans
+
+        found = all_spans(whole_matches)
+        if not is_redacting:
+            return {"secrets": found}
         redacted = [
-            _redact(texts[index].as_py(), spans, placeholder) if spans and is_redacting else None
-            for index, spans in enumerate(found)
+            _redact(texts[index].as_py(), spans, placeholder) if spans else None
+            for index, spans in enumerate(all_spans(False) if whole_matches else found)
         ]
         return {"secrets": found, "redacted_text": redacted}
 
@@ -94,12 +107,12 @@ def training_examples(docs: DataFrame, size: int = 2000) -> list[Example]:
     return made_up_examples(sorted(excerpt for (excerpt,) in excerpts.collect()), size)
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    found = [[] for _ in range(len(texts))]
+def _pattern_spans(texts: pa.Array, whole: bool = False) -> list[list[tuple[str, int, int]]]:
+    found, group = [[] for _ in range(len(texts))], 0 if whole else 1
     for kind, (pattern, shortest) in PATTERNS.items():
         for index in np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist():
             matches = re.finditer(pattern, texts[index].as_py(), re.ASCII)
-            found[index] += [(kind, *each.span(1)) for each in matches if len(each[1]) >= shortest]
+            found[index] += [(kind, *hit.span(group)) for hit in matches if len(hit[1]) >= shortest]
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 

@@ -17,9 +17,9 @@ from tests.llm.corpora import documents, in_order, odd_documents, prose, results
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, group: int = 2) -> list[tuple]:
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if m[2][5:]]
+    spans = [("assign", *m.span(group)) for m in re.finditer(ASSIGN, text, re.I | re.A) if m[2][5:]]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][19:]]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if m[0][23:]]
     return sorted(spans, key=lambda span: span[1])
@@ -118,8 +118,22 @@ def test_the_job_on_the_sample_documents(spark, sample_tables):
     found = secret_findings(spark, sample_tables).collect()
     assert len(found) == len(texts) and sum("tagged" in row.spans for row in found) < 10
     for doc_id, *counts, digest, listed in found:
-        spans = pattern_spans(texts[doc_id])
+        spans = pattern_spans(texts[doc_id], group=0)
         entries = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(entries).encode()).hexdigest()
         assert set(entries) <= set(listed.split(","))
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"é😀 Token = '{'ab12' * 6}' passwd=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.base_sha256 == hashlib.sha256(b"assign:3:36,hex:12:36").hexdigest()
+
+
+def test_whole_matches_leave_the_name_unredacted(spark, tagger):
+    docs = documents(spark, [(1, "password = hunter22")])
+    [row] = scan_secrets(docs, tagger, "<KEY>", whole_matches=True).collect()
+    assert (row.secrets, row.redacted_text) == ([("assign", 0, 19)], "password = <KEY>")
