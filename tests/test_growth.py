@@ -94,3 +94,12 @@ def test_corrections_go_a_few_dates_at_a_time_and_move_only_what_changes(
     run_job(spark, tmp_path, "corrected_facts", first + second)
     assert [(w.rows, w.shuffled) for w in writes("hourly_facts")[2:]] == [(240, 1), (240, 1)]
     assert [write.shuffled for write in writes("staging")] == [482]
+
+
+def test_a_withdrawal_shuffles_a_restored_reading_once_per_table(spark, tmp_path, writes):
+    later = [{"ingest_batch_id": "b2", "samples": 1}, {"ingest_batch_id": "b3", "samples": 2}]
+    run_job(spark, tmp_path, "batch_rollback", [*whole_day(1), *later])
+    # A few more rows tell which dates have become empty.
+    assert writes("staging")[-1].shuffled < 250
+    assert writes("hourly_facts")[-1].shuffled < 10
+    assert [(write.rows, write.shuffled) for write in writes("facts")] == [(240, 241)]
