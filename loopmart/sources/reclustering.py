@@ -7,7 +7,9 @@ a run that was stopped leaves no state behind and the next one takes up what is
 """
 
 import math
-from itertools import batched
+from collections import defaultdict
+from functools import reduce
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.fixed_point import quotient
 from loopmart.operators.materialize import broadcast_if_small, checkpoint
+from loopmart.operators.packing import MIN_ROWS_PER_TASK
 from loopmart.sources.tables import PartitionedTable
 
 ROWS_PER_FILE = 2_000_000
@@ -22,6 +25,11 @@ ROWS_PER_FILE = 2_000_000
 # This bounds the spare disk that a run needs, and the work that a failure loses.
 PARTITIONS_PER_WRITE = 128
 
+# Each file that a hot cluster reaches reads all of it. Beyond so many files a shuffle is safer.
+MAX_FILES_WITHOUT_SHUFFLE = 8
+
+_HASH_RANGE = 2**30
+
 
 class Footprint(NamedTuple):
     """The files that hold a table's rows, and their size together."""
@@ -90,23 +98,68 @@ def _out_of_order(files: DataFrame, rows_per_file: int) -> DataFrame:
 
 
 def _rewrite_in_order(table: PartitionedTable, sizes: dict, rows_per_file: int) -> None:
-    """Lay each partition's clusters end to end and cut that line into files, a task for each.
+    """Lay each partition's clusters end to end and cut that line into files.
 
     A row's hash gives its place within its cluster, so a hot cluster is spread over several files.
+    Only partitions that are too small for a task of their own, or very large, are shuffled.
     """
+    most = MAX_FILES_WITHOUT_SHUFFLE * rows_per_file
+    direct = [value for value, rows in sizes.items() if MIN_ROWS_PER_TASK <= rows <= most]
+    others = {value: rows for value, rows in sizes.items() if value not in direct}
+    # Spark runs a union in one task if all its parts have one. This empty part has none.
+    nulls = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.schema.items()]
+    parts = [table.spark.range(0).select(*nulls)]
+    if direct:
+        parts += _read_file_by_file(table, direct, rows_per_file)
+    if others:
+        parts.append(_shuffled_into_files(table, others, rows_per_file))
+    table.replace_partitions(
+        reduce(DataFrame.unionByName, parts), arranged=True, partition_rows=max(sizes.values())
+    )
+
+
+def _read_file_by_file(
+    table: PartitionedTable, values: list, rows_per_file: int
+) -> list[DataFrame]:
+    """The rows of each new file as one task, which skips other clusters in the sorted old files."""
+    [partition], cluster = table.partition_by, F.col(table.sort_by[0])
+    start, length = F.col("_start"), F.col("_length")
+    files_reached = F.sequence(*[quotient(at, rows_per_file) for at in (start, start + length - 1)])
+    file_starts = (
+        _clusters(table, table.read_partitions(values))
+        .withColumn("_file", F.explode(files_reached))
+        .withColumn("_share", (F.col("_file") * rows_per_file - start) / length)
+        .where("_file > 0 AND _share >= 0")
+        .select(partition, cluster, F.floor(F.col("_share") * _HASH_RANGE))
+    )
+    place, cuts = F.pmod(F.xxhash64(*table.sort_by), _HASH_RANGE), defaultdict(list)
+    for value, first, first_place in sorted(file_starts.collect()):
+        cuts[value].append((cluster > first) | ((cluster == first) & (place >= first_place)))
+    files = []
+    for value in values:
+        rows = table.read_partitions([value])
+        for is_past_start, is_past_end in pairwise([F.lit(True), *cuts[value], F.lit(False)]):
+            files.append(rows.where(is_past_start & ~is_past_end).coalesce(1))
+    return files
+
+
+def _shuffled_into_files(table: PartitionedTable, sizes: dict, rows_per_file: int) -> DataFrame:
     [partition], cluster = table.partition_by, table.sort_by[0]
     rows = table.read_partitions(sizes)
-    up_to_here = F.sum("_length").over(Window.partitionBy(partition).orderBy(cluster))
-    clusters = (
-        rows.groupBy(partition, cluster)
-        .agg(F.count("*").alias("_length"))
-        .withColumn("_start", up_to_here - F.col("_length"))
-    )
     cores = table.spark.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(sum(sizes.values()) / rows_per_file))
     place = F.col("_start") + F.pmod(F.xxhash64(*table.sort_by), "_length")
     task = F.pmod(F.hash(partition) + quotient(place, F.lit(rows_per_file)), tasks).cast("int")
-    placed = rows.join(broadcast_if_small(clusters), [partition, cluster]).withColumn("_task", task)
-    table.replace_partitions(
-        placed.repartitionById(tasks, "_task"), arranged=True, partition_rows=max(sizes.values())
+    placed = rows.join(broadcast_if_small(_clusters(table, rows)), [partition, cluster])
+    return placed.withColumn("_task", task).repartitionById(tasks, "_task").select(*table.schema)
+
+
+def _clusters(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    """The ``_length`` of each cluster, and its ``_start`` within its partition."""
+    [partition], cluster = table.partition_by, table.sort_by[0]
+    up_to_here = F.sum("_length").over(Window.partitionBy(partition).orderBy(cluster))
+    return (
+        rows.groupBy(partition, cluster)
+        .agg(F.count("*").alias("_length"))
+        .withColumn("_start", up_to_here - F.col("_length"))
     )

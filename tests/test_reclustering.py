@@ -6,7 +6,7 @@ import pytest
 
 from loopmart.sources.reclustering import recluster
 from loopmart.sources.tables import PartitionedTable
-from tests.builders import copy_in_mid_swap, parquet_files
+from tests.builders import copy_in_mid_swap, final_plan, parquet_files
 from tests.compare import assert_same_rows, rows_of
 
 SCHEMA = {"district": "bigint", "id": "bigint", "day": "int"}
@@ -57,3 +57,24 @@ def test_a_day_lost_in_the_middle_of_a_swap_comes_back(fragmented, tmp_path):
     crashed = replace(fragmented, path=copy_in_mid_swap(fragmented.path, tmp_path / "b", "day=1"))
     assert recluster(crashed).after.files == 3
     assert_same_rows(crashed.read(), fragmented.read())
+
+
+@pytest.mark.parametrize("files_per_day", [1, 4])
+def test_large_days_get_a_task_per_file_and_no_shuffle(fragmented, files_per_day, monkeypatch):
+    def observed(table, rows, **options):
+        assert "Exchange" not in final_plan(rows)
+        assert rows.rdd.getNumPartitions() == 2 * files_per_day
+        replace_partitions(table, rows, **options)
+
+    more = fragmented.spark.range(36_000, 48_000)
+    fragmented.append(more.selectExpr("id % 3 district", "id", "INT(id % 2) day"))
+    rows, size = rows_of(fragmented.read()), 24_000 // files_per_day
+    replace_partitions = PartitionedTable.replace_partitions
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", observed)
+    assert recluster(fragmented, rows_per_file=size).rewritten == [1, 0]
+
+    files = Path(fragmented.path).glob("day=0/*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sizes == [pytest.approx(size, 0.1)] * files_per_day
+    assert recluster(fragmented, rows_per_file=size).rewritten == []
+    assert_same_rows(fragmented.read(), rows)
