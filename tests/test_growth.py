@@ -103,3 +103,18 @@ def test_a_withdrawal_shuffles_a_restored_reading_once_per_table(spark, tmp_path
     assert writes("staging")[-1].shuffled < 250
     assert writes("hourly_facts")[-1].shuffled < 10
     assert [(write.rows, write.shuffled) for write in writes("facts")] == [(240, 241)]
+
+
+def test_a_recovery_goes_a_few_dates_at_a_time_and_moves_only_what_it_recovers(
+    spark, tmp_path, writes, monkeypatch
+):
+    monkeypatch.setattr("loopmart.operators.packing.MAX_ROWS_PER_TASK", 1)
+    lost = [{"district": 99}, {"sample_datetime": "2024-01-02 07:00", "freeway": None}]
+    others = {
+        "raw_station_meta": [USUAL_READING | {"meta_effective_date": "2023-01-01"}],
+        "districts": [{"district_sk": 11, "district_name": "South"}],
+    }
+    readings = [*whole_day(1), *whole_day(2), *lost]
+    run_job(spark, tmp_path, "lost_readings_recovery", readings, **others)
+    moved = [(write.rows, write.shuffled) for write in writes("hourly_facts")]
+    assert moved == [(240, 0), (239, 0), (240, 1), (240, 1)]
