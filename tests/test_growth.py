@@ -118,3 +118,13 @@ def test_a_recovery_goes_a_few_dates_at_a_time_and_moves_only_what_it_recovers(
     run_job(spark, tmp_path, "lost_readings_recovery", readings, **others)
     moved = [(write.rows, write.shuffled) for write in writes("hourly_facts")]
     assert moved == [(240, 0), (239, 0), (240, 1), (240, 1)]
+
+
+def test_a_late_reading_does_not_cost_the_new_dates_of_its_batch_more_shuffles(
+    spark, tmp_path, writes
+):
+    late = {"ingest_batch_id": "b2", "sample_datetime": "2024-01-01 07:30"}
+    readings = [{}, late, *whole_day(2, ingest_batch_id="b2")]
+    run_job(spark, tmp_path, "daily_rollup_refresh", readings)
+    last = writes("hourly_facts")[-1]
+    assert last.rows == 241 and last.shuffled < 250
