@@ -128,3 +128,14 @@ def test_a_late_reading_does_not_cost_the_new_dates_of_its_batch_more_shuffles(
     run_job(spark, tmp_path, "daily_rollup_refresh", readings)
     last = writes("hourly_facts")[-1]
     assert last.rows == 241 and last.shuffled < 250
+
+
+def test_late_readings_are_compared_with_stored_days_instead_of_hours(
+    spark, tmp_path, writes, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    times = ["2024-01-01 07:00", "2024-01-01 07:30"]
+    late = [{"ingest_batch_id": "b2", "sample_datetime": time} for time in times]
+    run_job(spark, tmp_path, "hourly_facts_incremental", [*whole_day(1), *late])
+    last = writes("hourly_facts")[-1]
+    assert last.rows == 1 and last.shuffled < 20
