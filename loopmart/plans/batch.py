@@ -7,14 +7,17 @@ the history. Every step can be repeated straight away without changing the resul
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.calendar import UNKNOWN_DATE_KEY
 from loopmart.functions.clock import is_sampled_on, sample_date
-from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES
-from loopmart.operators.packing import DateSize, date_groups, date_sizes
+from loopmart.operators.hour_sets import hour_sets, without_hours
+from loopmart.operators.latest import latest_per_key
+from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES, checkpoint
+from loopmart.operators.packing import DateSize, date_groups, date_sizes, merge_by_date
 from loopmart.schemas import LINEAGE, READING_KEY
 from loopmart.sources.tables import PartitionedTable
 from loopmart.warehouse import facts
@@ -84,18 +87,22 @@ def upsert_readings(table: PartitionedTable, batch: Batch) -> None:
 def merged_readings(table: PartitionedTable, batch: Batch) -> DataFrame:
     """The batch's latest copies, and the other stored readings of its dates, arranged by date.
 
-    Only the batch is ranked. While it brings few rows for stored dates, their keys are broadcast
-    and the stored rows pass from the old files to the new without a shuffle.
+    While the batch names few enough station-days of stored dates, their hours are broadcast and the
+    stored rows pass from the old files to the new without a shuffle. Otherwise they share the
+    batch's only one.
     """
     new_days = table.missing_partitions(batch.sample_dates)
     late = [size for size in batch.sizes if size.day not in new_days]
-    stored = table.read_partitions(size.day for size in late)
-    keys = batch.raw.where(is_sampled_on(size.day for size in late)).select(*READING_KEY)
-    if sum(size.length for size in late) * _BYTES_PER_BROADCAST_KEY <= BROADCAST_LIMIT_BYTES:
-        kept = stored.join(F.broadcast(keys), list(READING_KEY), "left_anti")
-    else:
-        kept = stored.join(keys.distinct(), list(READING_KEY), "left_anti")
-        kept = kept.hint("rebalance", "sample_date")
+    hours = hour_sets(batch.raw.where(is_sampled_on(size.day for size in late)))
+    most = BROADCAST_LIMIT_BYTES // _BYTES_PER_BROADCAST_KEY
+    if sum(size.length for size in late) > most:
+        hours = checkpoint(hours)
+        if hours.count() > most:
+            new = batch.raw.withColumns({"sample_date": sample_date(), "_is_new": F.lit(True)})
+            latest = partial(latest_per_key, order=["_is_new", *LINEAGE])
+            merged = merge_by_date(table, new, list(READING_KEY), latest, batch.sizes)
+            return merged.select(*table.schema)
+    kept = without_hours(table.read_partitions(size.day for size in late), F.broadcast(hours))
     return latest_readings_by_date(batch.raw, batch.sizes).select(*table.schema).unionByName(kept)
 
 

@@ -139,3 +139,14 @@ def test_late_readings_are_compared_with_stored_days_instead_of_hours(
     run_job(spark, tmp_path, "hourly_facts_incremental", [*whole_day(1), *late])
     last = writes("hourly_facts")[-1]
     assert last.rows == 1 and last.shuffled < 20
+
+
+@pytest.mark.parametrize(("limit_bytes", "shuffled"), [(1000, 48), (0, 48 + 240)])
+def test_resent_days_shuffle_the_staged_rows_at_most_once(
+    spark, tmp_path, writes, monkeypatch, configure, limit_bytes, shuffled
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("loopmart.plans.batch.BROADCAST_LIMIT_BYTES", limit_bytes)
+    resent = whole_day(1, station_count=2, ingest_batch_id="b2", samples=None)
+    run_job(spark, tmp_path, "staging_merge", [*whole_day(1), *resent])
+    assert [write.shuffled for write in writes("staging")] == [240, shuffled]
