@@ -14,6 +14,7 @@ from loopmart.queries.catalog import QUERIES
 from loopmart.queries.duckdb_sql import sql_for
 from loopmart.queries.inputs import INPUT_TABLES
 from loopmart.sources.tables import PartitionedTable
+from loopmart.warehouse import derived
 from tests.builders import USUAL_READING, arrow_table, final_plan, raw_readings
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
@@ -150,3 +151,39 @@ def test_resent_days_shuffle_the_staged_rows_at_most_once(
     resent = whole_day(1, station_count=2, ingest_batch_id="b2", samples=None)
     run_job(spark, tmp_path, "staging_merge", [*whole_day(1), *resent])
     assert [write.shuffled for write in writes("staging")] == [240, shuffled]
+
+
+def inputs_of(monkeypatch, module, name: str) -> list[DataFrame]:
+    """The tables that a module passes to some function from now on."""
+    seen, function = [], getattr(module, name)
+
+    def observed(rows, *rest):
+        seen.append(rows)
+        return function(rows, *rest)
+
+    monkeypatch.setattr(module, name, observed)
+    return seen
+
+
+def largest_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def even_readings(spark, monkeypatch) -> list[dict]:
+    """Four tasks of 50 readings for each core, all of different stations and times."""
+    monkeypatch.setattr("loopmart.operators.packing.MAX_ROWS_PER_TASK", 50)
+    return [
+        {"station_id": no, "sample_datetime": datetime(2024, 1, 1, microsecond=no)}
+        for no in range(200 * spark.sparkContext.defaultParallelism)
+    ]
+
+
+def test_the_flow_balance_takes_more_tasks_for_more_readings(
+    spark, tmp_path, monkeypatch, even_readings
+):
+    clustered = inputs_of(monkeypatch, derived, "latest_readings")
+    listed = USUAL_READING | {"meta_effective_date": "2023-01-01", "station_type": "ML"}
+    inventory = [listed | {"station_id": no, "abs_pm": no} for no in range(3)]
+    run_job(spark, tmp_path, "flow_conservation", even_readings, raw_station_meta=inventory)
+    assert largest_task(*clustered) < 100
