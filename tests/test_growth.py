@@ -187,3 +187,13 @@ def test_the_flow_balance_takes_more_tasks_for_more_readings(
     inventory = [listed | {"station_id": no, "abs_pm": no} for no in range(3)]
     run_job(spark, tmp_path, "flow_conservation", even_readings, raw_station_meta=inventory)
     assert largest_task(*clustered) < 100
+
+
+def test_the_search_for_anomalies_takes_more_tasks_for_more_readings(
+    spark, tmp_path, monkeypatch, even_readings
+):
+    clustered = inputs_of(monkeypatch, derived, "latest_readings")
+    usual = [{"sample_datetime": datetime(2024, 1, 1, 7, minute)} for minute in range(1, 11)]
+    readings = [*even_readings, *usual, {"avg_speed_mph": 10}]
+    assert run_job(spark, tmp_path, "speed_anomalies", readings).count() == 1
+    assert largest_task(*clustered) < 100
