@@ -14,7 +14,7 @@ from loopmart.queries.catalog import QUERIES
 from loopmart.queries.duckdb_sql import sql_for
 from loopmart.queries.inputs import INPUT_TABLES
 from loopmart.sources.tables import PartitionedTable
-from loopmart.warehouse import derived
+from loopmart.warehouse import derived, stations
 from tests.builders import USUAL_READING, arrow_table, final_plan, raw_readings
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
@@ -197,3 +197,10 @@ def test_the_search_for_anomalies_takes_more_tasks_for_more_readings(
     readings = [*even_readings, *usual, {"avg_speed_mph": 10}]
     assert run_job(spark, tmp_path, "speed_anomalies", readings).count() == 1
     assert largest_task(*clustered) < 100
+
+
+def test_the_station_history_ranks_days_instead_of_readings(spark, tmp_path, monkeypatch):
+    ranked = inputs_of(monkeypatch, stations, "latest_per_key")
+    readings = [*whole_day(1), *whole_day(2, ingest_batch_id="b2", freeway=8)]
+    assert run_job(spark, tmp_path, "station_history", readings).count() == 20
+    assert [rows.count() for rows in ranked] == [20]
