@@ -204,3 +204,12 @@ def test_the_station_history_ranks_days_instead_of_readings(spark, tmp_path, mon
     readings = [*whole_day(1), *whole_day(2, ingest_batch_id="b2", freeway=8)]
     assert run_job(spark, tmp_path, "station_history", readings).count() == 20
     assert [rows.count() for rows in ranked] == [20]
+
+
+def test_the_audit_of_corrections_takes_more_tasks_for_more_readings(
+    spark, tmp_path, monkeypatch, even_readings
+):
+    clustered = inputs_of(monkeypatch, derived, "latest_readings_per_batch")
+    readings = [*even_readings, {}, {"ingest_batch_id": "b2", "total_flow_veh": 9}]
+    assert run_job(spark, tmp_path, "unapplied_corrections", readings).count() == 1
+    assert largest_task(*clustered) < 100
