@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
 from loopmart.functions.measures import is_congested
+from loopmart.operators.clustering import cluster_unless_skewed
+from loopmart.operators.packing import merge_by_date
 from loopmart.schemas import READING_KEY, ROAD, SAMPLE_DATE
 from loopmart.streaming.drain import StreamJob, covers_any, dates_in, shifted
 
@@ -43,14 +45,17 @@ class RoadWindowStream(StreamJob):
             .selectExpr(*_STATION_HOUR, "avg_speed_mph AS min_speed_mph")
         )
         days = dates_in(arrived)
-        self._hours.replace_partitions(
-            self._hours.read_partitions(days)
-            .unionByName(arrived)
-            .groupBy(*_STATION_HOUR)
-            .agg(F.min("min_speed_mph").alias("min_speed_mph"))
+        lowest = F.min("min_speed_mph").alias("min_speed_mph")
+        merged = merge_by_date(
+            self._hours,
+            arrived,
+            list(_STATION_HOUR),
+            lambda rows, keys: rows.groupBy(*keys).agg(lowest),
         )
+        self._hours.replace_partitions(merged, arranged=True)
         # A window is stored under the date on which it starts, and may run into the next.
-        windows = _windows(self._hours.read_partitions(shifted(days, -1, 0, 1)))
+        around = self._hours.read_partitions(shifted(days, -1, 0, 1))
+        windows = _windows(cluster_unless_skewed(around, "station_id"))
         start = F.col("sample_date")
         self._windows.replace_partitions(windows.where(covers_any(start, start + 1, days)))
 

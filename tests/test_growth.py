@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle, keep and give to one task, which decides how they scale."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -213,3 +214,14 @@ def test_the_audit_of_corrections_takes_more_tasks_for_more_readings(
     readings = [*even_readings, {}, {"ingest_batch_id": "b2", "total_flow_veh": 9}]
     assert run_job(spark, tmp_path, "unapplied_corrections", readings).count() == 1
     assert largest_task(*clustered) < 100
+
+
+def test_road_windows_group_readings_only_in_tasks_of_bounded_size(
+    spark, tmp_path, writes, even_readings
+):
+    run_job(spark, tmp_path, "stream_corridor_windows", even_readings)
+    [hours], [windows] = writes("station_hours"), writes("windows")
+    for write in (hours, windows):
+        assert "Aggregate" not in re.split(r"\bExchange", write.plan)[-1]
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\(station_id#\w+, {tasks}\)", windows.plan)
