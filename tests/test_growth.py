@@ -225,3 +225,11 @@ def test_road_windows_group_readings_only_in_tasks_of_bounded_size(
         assert "Aggregate" not in re.split(r"\bExchange", write.plan)[-1]
     tasks = 4 * spark.sparkContext.defaultParallelism
     assert re.search(rf"hashpartitioning\(station_id#\w+, {tasks}\)", windows.plan)
+
+
+def test_inventory_conflicts_rank_days_instead_of_readings(spark, tmp_path, monkeypatch):
+    ranked = inputs_of(monkeypatch, stations, "latest_per_key")
+    inventory = [USUAL_READING | {"meta_effective_date": "2023-01-01"}]
+    readings = [*whole_day(1), {"sample_datetime": "2024-01-01 23:00", "freeway": None}]
+    run_job(spark, tmp_path, "metadata_conflicts", readings, raw_station_meta=inventory)
+    assert [rows.count() for rows in ranked] == [11]
