@@ -233,3 +233,12 @@ def test_inventory_conflicts_rank_days_instead_of_readings(spark, tmp_path, monk
     readings = [*whole_day(1), {"sample_datetime": "2024-01-01 23:00", "freeway": None}]
     run_job(spark, tmp_path, "metadata_conflicts", readings, raw_station_meta=inventory)
     assert [rows.count() for rows in ranked] == [11]
+
+
+def test_the_station_merge_ranks_days_instead_of_readings(spark, tmp_path, monkeypatch):
+    moved = {"sample_datetime": "2024-01-01 23:00", "freeway": 8}
+    run_job(spark, tmp_path, "station_profiles", [*whole_day(1), moved, {}])
+    ranked = inputs_of(monkeypatch, stations, "latest_per_key")
+    merged = QUERIES["station_version_merge"](spark, str(tmp_path))
+    assert_same_rows(merged.where("freeway = 8").select("station_nk"), [(1,)])
+    assert [rows.count() for rows in ranked] == [11]
