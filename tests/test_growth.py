@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.operators.hour_sets import hour_sets, without_hours
+from loopmart.plans import upkeep
+from loopmart.plans.rebuild import rebuild, split_batches
 from loopmart.queries.catalog import QUERIES
 from loopmart.queries.duckdb_sql import sql_for
 from loopmart.queries.inputs import INPUT_TABLES
@@ -242,3 +244,19 @@ def test_the_station_merge_ranks_days_instead_of_readings(spark, tmp_path, monke
     merged = QUERIES["station_version_merge"](spark, str(tmp_path))
     assert_same_rows(merged.where("freeway = 8").select("station_nk"), [(1,)])
     assert [rows.count() for rows in ranked] == [11]
+
+
+def test_a_repair_computes_its_new_rollup_once(spark, warehouse, monkeypatch):
+    computed, roll_up = spark.sparkContext.accumulator(0), upkeep.roll_up_as_loaded
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted(facts):
+        return roll_up(facts).mapInArrow(count, roll_up(facts).schema)
+
+    rebuild(warehouse, split_batches(raw_readings(spark, whole_day(1))), with_rollup=False)
+    monkeypatch.setattr(upkeep, "roll_up_as_loaded", counted)
+    assert upkeep.repair_rollup(warehouse).count() == 10 and computed.value == 10
