@@ -260,3 +260,12 @@ def test_a_repair_computes_its_new_rollup_once(spark, warehouse, monkeypatch):
     rebuild(warehouse, split_batches(raw_readings(spark, whole_day(1))), with_rollup=False)
     monkeypatch.setattr(upkeep, "roll_up_as_loaded", counted)
     assert upkeep.repair_rollup(warehouse).count() == 10 and computed.value == 10
+
+
+def test_resent_days_do_not_shuffle_the_readings_behind_the_restatements(
+    spark, tmp_path, writes, monkeypatch
+):
+    monkeypatch.setattr("loopmart.plans.batch.BROADCAST_LIMIT_BYTES", 1000)
+    resent = whole_day(1, station_count=2, ingest_batch_id="b2", total_flow_veh=9)
+    run_job(spark, tmp_path, "daily_restatement_feed", [*whole_day(1), *resent])
+    assert [write.shuffled for write in writes("readings")] == [240, 48]
