@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopmart.functions.clock import sample_date
-from loopmart.operators.packing import reduce_by_date
+from loopmart.operators.packing import merge_by_date
 from loopmart.schemas import (
     BATCH,
     LINEAGE,
@@ -13,7 +13,7 @@ from loopmart.schemas import (
     READING_VALUES,
     STAGED_READINGS,
 )
-from loopmart.streaming.drain import StreamJob, dates_in
+from loopmart.streaming.drain import StreamJob
 from loopmart.warehouse.store import BY_DISTRICT_AND_STATION
 
 _STORED = RAW_READINGS | {"copies": "bigint", "last_delivery": "bigint"}
@@ -29,14 +29,13 @@ class StagingStream(StreamJob):
     def apply(self, raw: DataFrame, delivery: int) -> None:
         """Upsert one delivery. Rows carry its number, so a repeat does not count them again."""
         arrived = raw.withColumns({"sample_date": sample_date(), "copies": F.lit(1)})
-        stored = self._readings.read_partitions(dates_in(arrived))
         newest = F.max(F.struct(*LINEAGE, *BATCH, *READING_VALUES)).alias("newest")
         is_repeat = F.max("last_delivery") >= delivery
         copies = F.when(is_repeat, F.max("copies")).otherwise(F.sum("copies")).alias("copies")
-        merged = reduce_by_date(
-            stored.unionByName(arrived, allowMissingColumns=True),
+        merged = merge_by_date(
+            self._readings,
+            arrived,
             list(READING_KEY),
-            "sample_date",
             lambda rows, keys: rows.groupBy(*keys, "sample_date").agg(newest, copies),
         )
         number = F.lit(delivery).cast("bigint").alias("last_delivery")

@@ -17,6 +17,7 @@ from loopmart.queries.catalog import QUERIES
 from loopmart.queries.duckdb_sql import sql_for
 from loopmart.queries.inputs import INPUT_TABLES
 from loopmart.sources.tables import PartitionedTable
+from loopmart.streaming.staging import StagingStream
 from loopmart.warehouse import derived, stations
 from tests.builders import USUAL_READING, arrow_table, final_plan, raw_readings
 from tests.compare import assert_matches_sql, assert_same_rows, connect
@@ -269,3 +270,18 @@ def test_resent_days_do_not_shuffle_the_readings_behind_the_restatements(
     resent = whole_day(1, station_count=2, ingest_batch_id="b2", total_flow_veh=9)
     run_job(spark, tmp_path, "daily_restatement_feed", [*whole_day(1), *resent])
     assert [write.shuffled for write in writes("readings")] == [240, 48]
+
+
+def test_streamed_staging_scans_a_delivery_twice(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    raw, job = raw_readings(spark, whole_day(1)), StagingStream(spark, str(tmp_path))
+    job.apply(raw, 0)
+    job.apply(raw.mapInArrow(count, raw.schema), 1)
+    assert scanned.value == 2 * 240
+    assert_same_rows(job.read().groupBy("copies").count(), [(2, 240)])
