@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopmart.functions.clock import sample_date
+from loopmart.operators.materialize import checkpoint
 from loopmart.operators.ranking import with_next, with_position
 from loopmart.operators.sequences import merge_chains, merge_runs
 from loopmart.schemas import ROAD, STATION_TRACKED
@@ -41,19 +43,19 @@ def reported_periods(readings: DataFrame) -> DataFrame:
 
     The dimension dates a change by the load that noticed it, and misses one that was undone before
     the next load. These periods follow the sample times instead. No station is sorted in one task,
-    however many readings it has and however often it changes.
+    however many readings it has and however often it changes: each of its days is merged by itself,
+    and only the resulting pieces are numbered and chained.
     """
     time, keys = F.col("sample_datetime"), ["station_id", *STATION_TRACKED]
-    rows = readings.withColumnRenamed("lane_type", "station_type").select(*keys, time)
-    links = with_position(rows, ["station_id"], [time], "chain_start").withColumns(
-        {
-            "chain_reach": F.col("chain_start") + 1,
-            "first_sample": time,
-            "last_sample": time,
-            "readings": F.lit(1),
-        }
+    rows = readings.withColumnRenamed("lane_type", "station_type").withColumns(
+        {"day": sample_date(), "first_sample": time, "last_sample": time, "readings": F.lit(1)}
     )
     combine = {"first_sample": F.min, "last_sample": F.max, "readings": F.sum}
+    runs = merge_runs(rows, ["station_id", "day"], "first_sample", list(STATION_TRACKED), combine)
+    pieces = checkpoint(runs.select(*keys, *combine))
+    links = with_position(pieces, ["station_id"], ["first_sample"], "chain_start").withColumn(
+        "chain_reach", F.col("chain_start") + 1
+    )
     periods = merge_chains(links, keys, combine, longest_step=1)
     return with_position(periods, ["station_id"], ["chain_start"], "period_no").selectExpr(
         "station_id", "INT(period_no) AS period_no", *STATION_TRACKED, *combine

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loopmart.operators.hour_sets import hour_sets, without_hours
 from loopmart.plans import upkeep
 from loopmart.plans.rebuild import rebuild, split_batches
+from loopmart.quality import station_records
 from loopmart.queries.catalog import QUERIES
 from loopmart.queries.duckdb_sql import sql_for
 from loopmart.queries.inputs import INPUT_TABLES
@@ -285,3 +286,10 @@ def test_streamed_staging_scans_a_delivery_twice(spark, tmp_path):
     job.apply(raw.mapInArrow(count, raw.schema), 1)
     assert scanned.value == 2 * 240
     assert_same_rows(job.read().groupBy("copies").count(), [(2, 240)])
+
+
+def test_station_periods_number_pieces_of_days_instead_of_readings(spark, tmp_path, monkeypatch):
+    numbered = inputs_of(monkeypatch, station_records, "with_position")
+    readings = [*whole_day(1), *whole_day(2), {"freeway": None}]
+    assert run_job(spark, tmp_path, "station_periods", readings).count() == 12
+    assert numbered[0].count() == 22
