@@ -1,7 +1,7 @@
 """What is usual for a station's speed, and what departs from it.
 
-All functions take deduplicated readings. Exact quantiles are read from histograms of the speeds,
-which have two decimals, so their size does not grow with a station's history.
+All functions take deduplicated readings. Exact quantiles over a whole station are read from
+histograms of the speeds, which have two decimals, so their size does not grow with its history.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,27 +64,32 @@ def anomalies(
     """Readings far slower than the median of their station, kind of day and hour: likely incidents.
 
     The spread is the median absolute deviation, which the incidents themselves hardly move.
+
+    A group gains one hourly reading a day, so the calendar bounds it. One sort by group serves both
+    medians, and readings that are clustered by station stay in their tasks.
     """
-    group = ["station_id", "hour", "is_weekend"]
+    group = Window.partitionBy("station_id", "hour", "is_weekend")
+    drop = F.col("drop_mph")
+
+    def median(value: str) -> Column:
+        # It is one of the values, whose six digits a double keeps.
+        middle = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY DOUBLE({value}))")
+        return middle.over(group).cast("decimal(6,2)")
+
     speeds = readings.where("avg_speed_mph > 0").select(
         *READING_KEY,
         "avg_speed_mph",
         F.hour("sample_datetime").alias("hour"),
         is_weekend().alias("is_weekend"),
     )
-    histogram = speeds.groupBy(*group, "avg_speed_mph").agg(F.count("*").alias("times"))
-    centred = with_quantile(histogram, group, "avg_speed_mph", 50, "usual_speed_mph", "times")
-    drop = (F.col("usual_speed_mph") - F.col("avg_speed_mph")).cast("decimal(6,2)")
-    deviations = centred.withColumns({"drop_mph": drop, "deviation": F.abs(drop)})
-    unusual = (
-        with_quantile(deviations, group, "deviation", 50, "usual_spread_mph", "times")
-        .withColumn("readings", F.sum("times").over(Window.partitionBy(*group)))
+    usual = {"usual_speed_mph": median("avg_speed_mph"), "readings": F.count("*").over(group)}
+    return (
+        speeds.withColumns(usual)
         .where(F.col("readings") >= min_readings)
-        .where(F.col("drop_mph") > min_drop_mph)
-        .where(F.col("drop_mph") > min_spreads * F.col("usual_spread_mph"))
-    )
-    return speeds.join(unusual, [*group, "avg_speed_mph"]).select(
-        *READING_KEY, "avg_speed_mph", "usual_speed_mph", "usual_spread_mph", "drop_mph"
+        .withColumn("drop_mph", F.expr("usual_speed_mph - avg_speed_mph").cast("decimal(6,2)"))
+        .withColumn("usual_spread_mph", median("abs(drop_mph)"))
+        .where((drop > min_drop_mph) & (drop > min_spreads * F.col("usual_spread_mph")))
+        .select(*READING_KEY, "avg_speed_mph", "usual_speed_mph", "usual_spread_mph", "drop_mph")
     )
 
 

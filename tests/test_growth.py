@@ -293,3 +293,18 @@ def test_station_periods_number_pieces_of_days_instead_of_readings(spark, tmp_pa
     readings = [*whole_day(1), *whole_day(2), {"freeway": None}]
     assert run_job(spark, tmp_path, "station_periods", readings).count() == 12
     assert numbered[0].count() == 22
+
+
+def test_the_search_for_anomalies_shuffles_a_reading_once(
+    spark, tmp_path, configure, even_readings
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    speeds = [10, 60.01, 60.03, 60.05, 60.07, 60.11, 60.13, 60.17, 60.19, 9999.99, 0, None]
+    readings = even_readings + [
+        {"sample_datetime": datetime(2024, 1, 1, 7, minute), "avg_speed_mph": speed}
+        for minute, speed in enumerate(speeds)
+    ]
+    found = run_job(spark, tmp_path, "speed_anomalies", readings)
+    [row] = found.collect()
+    assert [str(value) for value in row[2:]] == ["10.00", "60.07", "0.06", "50.07"]
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) == len(readings)
