@@ -308,3 +308,13 @@ def test_the_search_for_anomalies_shuffles_a_reading_once(
     [row] = found.collect()
     assert [str(value) for value in row[2:]] == ["10.00", "60.07", "0.06", "50.07"]
     assert shuffled_rows(found._jdf.queryExecution().executedPlan()) == len(readings)
+
+
+def test_the_audit_of_corrections_compares_resent_hours_in_tasks_of_bounded_size(
+    spark, tmp_path, configure, even_readings
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    resent = [row | {"ingest_batch_id": "b2", "total_flow_veh": 9} for row in even_readings]
+    found = run_job(spark, tmp_path, "unapplied_corrections", [*even_readings, *resent])
+    assert found.count() == len(resent)
+    assert largest_task(found) < 50
