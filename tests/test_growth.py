@@ -318,3 +318,24 @@ def test_the_audit_of_corrections_compares_resent_hours_in_tasks_of_bounded_size
     found = run_job(spark, tmp_path, "unapplied_corrections", [*even_readings, *resent])
     assert found.count() == len(resent)
     assert largest_task(found) < 50
+
+
+def test_inventory_conflicts_rank_one_row_for_all_days_of_a_file(spark, tmp_path, monkeypatch):
+    ranked = inputs_of(monkeypatch, stations, "latest_per_key")
+    inventory = [USUAL_READING | {"meta_effective_date": "2023-01-01"}]
+    month = [row for day in range(1, 32) for row in whole_day(day, station_count=2)]
+    run_job(spark, tmp_path, "metadata_conflicts", month, raw_station_meta=inventory)
+    assert [rows.count() for rows in ranked] == [2]
+
+
+def test_condensed_profiles_follow_the_time_and_then_the_line(spark):
+    times = ["1969-12-31 23:59:59.999999", "1970-01-01", "1970-04-10 23:59:59.999999", "1970-04-11"]
+    cases = [(time, line) for time in times for line in (0, 2**20 - 1, 2**20, 2**40 + 5)]
+    names = ("station_id", "sample_datetime", "file_row_number", "freeway")
+    rows = [
+        dict(zip(names, (no, *values)))
+        for no, (time, line) in enumerate(cases)
+        for values in [(time, line, 8), (time, line - 1, 5), ("1969-12-30", line + 1, 5)]
+    ]
+    profiles = stations.station_profiles(raw_readings(spark, rows))
+    assert_same_rows(profiles.groupBy("freeway").count(), [(8, len(cases))])
