@@ -339,3 +339,13 @@ def test_condensed_profiles_follow_the_time_and_then_the_line(spark):
     ]
     profiles = stations.station_profiles(raw_readings(spark, rows))
     assert_same_rows(profiles.groupBy("freeway").count(), [(8, len(cases))])
+
+
+def test_the_station_merge_ranks_one_row_for_all_days_of_a_file(spark, tmp_path, monkeypatch):
+    month = [row for day in range(1, 32) for row in whole_day(day, station_count=2)]
+    moved = {"sample_datetime": "2024-01-31 23:00", "freeway": 8}
+    run_job(spark, tmp_path, "station_profiles", [*month, moved])
+    ranked = inputs_of(monkeypatch, stations, "latest_per_key")
+    merged = QUERIES["station_version_merge"](spark, str(tmp_path))
+    assert_same_rows(merged.select("station_nk", "freeway"), [(0, 5), (1, 8)])
+    assert [rows.count() for rows in ranked] == [3]
