@@ -4,10 +4,13 @@ They are exact for any time: those that lie equally far past their hour share a
 for each hour. Hourly readings therefore take up to 24 times fewer rows to shuffle or broadcast.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopmart.functions.clock import hours_of_day
+from loopmart.functions.clock import hours_of_day, is_sampled_on, sample_date
 
 
 def hour_sets(rows: DataFrame, station: str = "station_id") -> DataFrame:
@@ -16,6 +19,16 @@ def hour_sets(rows: DataFrame, station: str = "station_id") -> DataFrame:
     return rows.groupBy(*day).agg(hours_of_day().alias("_hours"))
 
 
+def sets_per_date(sets: DataFrame) -> dict[date, int]:
+    """Count, now, the ``hour_sets`` of each date."""
+    return dict(sets.groupBy(sample_date("_first_hour")).count().collect())
+
+
+def sets_on(sets: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The ``hour_sets`` of some dates."""
+    return sets.where(is_sampled_on(days, "_first_hour"))
+
+
 def without_hours(rows: DataFrame, sets: DataFrame, station: str = "station_id") -> DataFrame:
     """The rows whose station and sample time are in none of the ``hour_sets``."""
     is_in_set = (

@@ -4,17 +4,18 @@ A step reads only the partitions of the batch's own dates, so its cost follows t
 the history. Every step can be repeated straight away without changing the result.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopmart.functions.calendar import UNKNOWN_DATE_KEY
 from loopmart.functions.clock import is_sampled_on, sample_date
-from loopmart.operators.hour_sets import hour_sets, without_hours
+from loopmart.operators.hour_sets import hour_sets, sets_on, sets_per_date, without_hours
 from loopmart.operators.latest import latest_per_key
 from loopmart.operators.materialize import BROADCAST_LIMIT_BYTES, checkpoint
 from loopmart.operators.packing import DateSize, date_groups, date_sizes, merge_by_date
@@ -55,6 +56,12 @@ class Batch:
         """The most readings that one date has."""
         return max((size.length for size in self.sizes), default=0)
 
+    def on_dates(self, days: Collection[date]) -> Self:
+        """The part of the batch that was sampled on some days."""
+        is_own, sizes = is_sampled_on(days), [size for size in self.sizes if size.day in days]
+        raw, digest = self.raw.where(is_own), self.digest.where(is_own)
+        return replace(self, raw=raw, digest=digest, sizes=sizes)
+
 
 def as_one_batch(raw: DataFrame, batch_id: str, run_ts: datetime) -> Batch:
     """All rows of a raw table as a single batch. They are scanned once, now."""
@@ -81,31 +88,53 @@ def stage_readings(warehouse: Warehouse, batch: Batch) -> None:
 
 def upsert_readings(table: PartitionedTable, batch: Batch) -> None:
     """Rewrite the batch's dates in a table of one reading per station and time."""
-    table.replace_partitions(merged_readings(table, batch), arranged=True)
+    for merged in _merged_parts(table, batch):
+        table.replace_partitions(merged, arranged=True)
 
 
-def merged_readings(table: PartitionedTable, batch: Batch) -> DataFrame:
+def merged_readings(
+    table: PartitionedTable, batch: Batch, hours: DataFrame | None = None
+) -> DataFrame:
     """The batch's latest copies, and the other stored readings of its dates, arranged by date.
 
-    While the batch names few enough station-days of stored dates, their hours are broadcast and the
-    stored rows pass from the old files to the new without a shuffle. Otherwise they share the
-    batch's only one.
+    The batch's sets of ``hours`` on stored dates are broadcast, so they must be few. The stored
+    rows then pass from the old files to the new without a shuffle.
     """
-    new_days = table.missing_partitions(batch.sample_dates)
-    late = [size for size in batch.sizes if size.day not in new_days]
-    hours = hour_sets(batch.raw.where(is_sampled_on(size.day for size in late)))
-    most = BROADCAST_LIMIT_BYTES // _BYTES_PER_BROADCAST_KEY
-    if sum(size.length for size in late) > most:
-        hours = checkpoint(hours)
-        if hours.count() > most:
-            new = batch.raw.withColumns({"sample_date": sample_date(), "_is_new": F.lit(True)})
-            latest = partial(latest_per_key, order=["_is_new", *LINEAGE])
-            merged = merge_by_date(table, new, list(READING_KEY), latest, batch.sizes)
-            return merged.select(*table.schema)
-    kept = without_hours(table.read_partitions(size.day for size in late), F.broadcast(hours))
+    late = [size.day for size in _late_sizes(table, batch)]
+    if hours is None:
+        hours = hour_sets(batch.raw.where(is_sampled_on(late)))
+    kept = without_hours(table.read_partitions(late), F.broadcast(hours))
     return latest_readings_by_date(batch.raw, batch.sizes).select(*table.schema).unionByName(kept)
 
 
+def _merged_parts(table: PartitionedTable, batch: Batch) -> Iterator[DataFrame]:
+    """The merged readings of as many dates at a time as one broadcast can serve.
+
+    Only the stored rows of a date that is too much for it alone share a shuffle with the batch.
+    """
+    late = _late_sizes(table, batch)
+    most = BROADCAST_LIMIT_BYTES // _BYTES_PER_BROADCAST_KEY
+    if sum(size.length for size in late) <= most:
+        yield merged_readings(table, batch)
+        return
+    hours = checkpoint(hour_sets(batch.raw.where(is_sampled_on(size.day for size in late))))
+    counts = sets_per_date(hours)
+    crowded = {day for day, count in counts.items() if count > most}
+    others = {day: counts.get(day, 0) for day in batch.sample_dates if day not in crowded}
+    for days in date_groups(table.spark, others, most):
+        yield merged_readings(table, batch.on_dates(days), sets_on(hours, days))
+    if crowded:
+        part = batch.on_dates(crowded)
+        new = part.raw.withColumns({"sample_date": sample_date(), "_is_new": F.lit(True)})
+        latest = partial(latest_per_key, order=["_is_new", *LINEAGE])
+        yield merge_by_date(table, new, list(READING_KEY), latest, part.sizes).select(*table.schema)
+
+
+def _late_sizes(table: PartitionedTable, batch: Batch) -> list[DateSize]:
+    new_days = table.missing_partitions(batch.sample_dates)
+    return [size for size in batch.sizes if size.day not in new_days]
+
+
 def recover_staging(warehouse: Warehouse, batch: Batch) -> None:
     """Put back, from raw staging, what earlier batches had staged on dates that are now missing.
 

@@ -349,3 +349,19 @@ def test_the_station_merge_ranks_one_row_for_all_days_of_a_file(spark, tmp_path,
     merged = QUERIES["station_version_merge"](spark, str(tmp_path))
     assert_same_rows(merged.select("station_nk", "freeway"), [(0, 5), (1, 8)])
     assert [rows.count() for rows in ranked] == [3]
+
+
+def test_restatements_of_many_resent_days_shuffle_stored_rows_only_on_a_crowded_date(
+    spark, tmp_path, writes, monkeypatch
+):
+    # One broadcast has room for four station-days.
+    monkeypatch.setattr("loopmart.plans.batch.BROADCAST_LIMIT_BYTES", 256)
+    stored = [row for day in (1, 2, 3, 4) for row in whole_day(day)]
+    resent = [
+        row
+        for day, station_count in {1: 2, 2: 2, 3: 2, 4: 5, 5: 1}.items()
+        for row in whole_day(day, station_count, ingest_batch_id="b2", total_flow_veh=9)
+    ]
+    run_job(spark, tmp_path, "daily_restatement_feed", stored + resent)
+    parts = [(write.rows, write.shuffled) for write in writes("readings")[1:]]
+    assert parts == [(480, 96), (264, 72), (240, 120 + 240)]
